@@ -1,0 +1,58 @@
+"""Customers' addresses over time, as a slowly changing dimension of type 2."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from shopstrata.operators.asof import asof_join
+from shopstrata.shop import Shop, open_shop
+from shopstrata.silver.parties import clean_address
+from shopstrata.sources.lakehouse import GOLD
+
+_ADDRESS = ("zip_prefix", "city", "state_code")
+
+
+def _address_changes(exports: DataFrame, *within: Column | str) -> DataFrame:
+    address = F.struct(*_ADDRESS)
+    previous = F.lag(address).over(Window.partitionBy(*within).orderBy("exported_at"))
+    return exports.withColumn("moved", ~address.eqNullSafe(previous)).where("moved").drop("moved")
+
+
+def address_history(exports: DataFrame) -> DataFrame:
+    """One row per period in which a customer's cleaned address stayed the same.
+
+    ``valid_to`` is exclusive and null on the current version. Exports that change nothing are
+    first dropped within each day, so the window over a whole customer sees real moves and at most
+    one more row a day, however often the account was exported.
+    """
+    versions = clean_address(exports).select("customer_id", *_ADDRESS, "exported_at").distinct()
+    candidates = _address_changes(versions, "customer_id", F.to_date("exported_at"))
+    in_order = Window.partitionBy("customer_id").orderBy("exported_at")
+    return (
+        _address_changes(candidates, "customer_id")
+        .select(
+            "customer_id",
+            F.row_number().over(in_order).alias("version_no"),
+            *_ADDRESS,
+            F.col("exported_at").alias("valid_from"),
+            F.lead("exported_at").over(in_order).alias("valid_to"),
+        )
+        .withColumn("is_current", F.isnull("valid_to"))
+    )
+
+
+def with_state_at_purchase(orders: DataFrame, customer_exports: DataFrame) -> DataFrame:
+    """Add ``state_code`` as the customer's last export at or before ``purchased_at`` had it."""
+    states = clean_address(customer_exports).selectExpr(
+        "customer_id", "exported_at AS known_since", "state_code"
+    )
+    matched = asof_join(orders, states.distinct(), ["customer_id"], "purchased_at", "known_since")
+    return matched.drop("known_since")
+
+
+def dim_customer_history(spark: SparkSession, source: str | Shop) -> DataFrame:
+    """Store every customer's address history, with gapless validity periods."""
+    shop = open_shop(spark, source)
+    history = address_history(shop.raw("market_customers"))
+    return shop.lake.store(GOLD, "dim_customer_history", history)

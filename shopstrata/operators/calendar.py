@@ -1,0 +1,12 @@
+"""Gapless runs of dates."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def days_spanned(rows: DataFrame, name: str) -> DataFrame:
+    """One row per day from the earliest to the latest date in the named column."""
+    span = rows.agg(F.sequence(F.min(name), F.max(name)).alias("days"))
+    return span.select(F.explode("days").alias(name))
