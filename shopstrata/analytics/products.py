@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.json_values import json_boolean, json_number, json_string
 from shopstrata.functions.measures import ratio
 from shopstrata.operators.pagerank import pagerank
-from shopstrata.operators.sessions import consecutive_values
+from shopstrata.operators.sessions import transition_counts
 from shopstrata.runtime import checkpointed
 from shopstrata.shop import Shop, open_shop
 from shopstrata.sources.json_lines import json_field, parse_objects
@@ -57,6 +57,6 @@ def product_browse_rank(spark: SparkSession, source: str | Shop) -> DataFrame:
         .events("event_type", "product_id")
         .where("event_type = 'page_view' AND product_id IS NOT NULL")
     )
-    steps = consecutive_values(views, "product_id").where("earlier <> later")
-    ranks = pagerank(views.select("product_id").distinct(), steps.groupBy("earlier", "later").count())
+    steps = checkpointed(transition_counts(views, "product_id"))
+    ranks = pagerank(steps.select("later"), steps.where("earlier <> later"))
     return ranks.withColumnRenamed("node", "product_id")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.operators.joins import lookup, union_all
 from shopstrata.operators.ranking import most_frequent, number_rows, top_k
-from shopstrata.operators.sessions import consecutive_values
+from shopstrata.operators.sessions import transition_counts
 from shopstrata.runtime import checkpointed
 from shopstrata.shop import Shop, open_shop
 
@@ -30,11 +30,11 @@ MIN_ANCHOR_LIFT = 3
 
 def _anchors(events: DataFrame, popularity: DataFrame) -> DataFrame:
     links = checkpointed(
-        consecutive_values(events, "product_id")
+        transition_counts(events, "product_id")
         .where("earlier <> later")
-        .selectExpr("stack(2, earlier, later, later, earlier) AS (product_id, anchor)")
+        .selectExpr("stack(2, earlier, later, later, earlier) AS (product_id, anchor)", "steps")
         .groupBy("product_id", "anchor")
-        .agg(F.count("*").alias("steps"))
+        .agg(F.sum("steps").alias("steps"))
     )
     ends = checkpointed(
         links.groupBy("product_id")

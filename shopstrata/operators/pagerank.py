@@ -12,63 +12,76 @@ from shopstrata.runtime import checkpointed
 STEPS_PER_CHECKPOINT = 8
 MAX_CHECKPOINTS = 100
 
+# With more edges than this leaving one node, a step's join must be able to split that node.
+MAX_EDGES_PER_TASK = 1_000_000
+
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
 ) -> DataFrame:
     """``node``, ``in_weight``, ``out_weight`` and ``score`` of a weighted, directed graph.
 
-    ``nodes`` has one column, and ``edges`` has source, target and a positive weight. A node
-    without outgoing edges spreads its score over all nodes; scores add up to 1.
+    ``nodes`` has one column. ``edges`` has source, target and a positive weight, and is read more
+    than once. A node without outgoing edges spreads its score over all nodes; scores add up to 1.
 
     What every node gets alike, from teleporting and from such dead ends, is a sum over the whole
     graph. It is held constant between checkpoints, which leaves the fixed point unchanged and lets
     the steps in between run as one job. Iteration ends when the scores of two checkpoints differ
     by less than ``tolerance`` in total.
     """
-    edges = checkpointed(edges.toDF("node", "target", "weight"))
-    degrees = checkpointed(
-        union_all(
-            [
-                nodes.toDF("node"),
-                edges.selectExpr("target AS node", "weight AS inward"),
-                edges.selectExpr("node", "weight AS outward"),
-            ]
-        )
+    edges = edges.toDF("node", "target", "weight")
+    ends = [
+        nodes.toDF("node"),
+        edges.selectExpr("target AS node", "weight AS inward"),
+        edges.selectExpr("node", "weight AS outward"),
+    ]
+    scores = checkpointed(
+        union_all(ends)
         .groupBy("node")
-        .agg(count_total("inward").alias("in_weight"), count_total("outward").alias("out_weight"))
+        .agg(
+            count_total("inward").alias("in_weight"),
+            count_total("outward").alias("out_weight"),
+            F.count("outward").alias("out_edges"),
+        )
+        .withColumns({"score": F.lit(1.0), "before": F.lit(0.0)})
     )
     shares = checkpointed(
-        lookup(edges, degrees, "node", "inner").select(
+        lookup(edges, scores, "node", "inner").select(
             "node", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")
         )
     )
-
-    scores = degrees.selectExpr("node", "out_weight = 0 AS is_dead_end", "1D AS score", "0D AS before")
     for _ in range(MAX_CHECKPOINTS):
-        size, total, stranded, change = scores.selectExpr(
-            "count(*)", "sum(score)", "sum(IF(is_dead_end, score, 0))", "sum(abs(score - before))"
+        size, most_edges, total, stranded, change = scores.selectExpr(
+            "count(*)",
+            "max(out_edges)",
+            "sum(score)",
+            "sum(IF(out_edges = 0, score, 0))",
+            "sum(abs(score - before))",
         ).first()
         if not size or change < tolerance * total:
-            return degrees.join(scores, "node").select(
-                *degrees.columns, (F.col("score") / (total or 1.0)).alias("score")
-            )
+            score = (F.col("score") / (total or 1.0)).alias("score")
+            return scores.select("node", "in_weight", "out_weight", score)
         common = ((1 - damping) * total + damping * stranded) / size
-        scores = checkpointed(_advance(scores, shares, common))
+        scores = checkpointed(_advance(scores, shares, common, most_edges > MAX_EDGES_PER_TASK))
     raise RuntimeError(f"PageRank did not converge to {tolerance}")
 
 
-def _advance(scores: DataFrame, shares: DataFrame, common: float) -> DataFrame:
-    start = scores.select(
-        "node", "is_dead_end", F.lit(common).alias("score"), F.col("score").alias("before")
-    )
-    totals = [
-        F.expr("some(is_dead_end) AS is_dead_end"),
-        F.expr("sum(score) AS score"),
-        F.expr("max(before) AS before"),
-    ]
+def _advance(scores: DataFrame, shares: DataFrame, common: float, has_hub: bool) -> DataFrame:
+    """Take the steps up to the next checkpoint, in units of what every node gets alike.
+
+    Without a hub, the edges are shuffled once for all steps and each step's sums are joined where
+    they arrive, which makes one shuffle a step.
+    """
+    scores = scores.withColumn("score", F.col("score") / common)
+    inflows = scores.selectExpr("node", "score - 1 AS inflow")
+    score = F.expr("coalesce(inflow, 0) + 1")
     for _ in range(STEPS_PER_CHECKPOINT):
-        flows = lookup(shares, scores, "node", "inner")
-        inflow = flows.selectExpr("target AS node", "score * share AS score")
-        scores = union_all([start, inflow]).groupBy("node").agg(*totals)
-    return scores
+        if has_hub:
+            flows = lookup(shares, inflows, "node")
+        else:
+            flows = shares.join(inflows.hint("shuffle_hash"), "node", "left")
+        inflows = flows.groupBy(F.col("target").alias("node")).agg(
+            F.sum(score * F.col("share")).alias("inflow")
+        )
+    advanced = scores.join(inflows, "node", "left")
+    return advanced.withColumns({"score": score, "before": F.col("score")}).drop("inflow")

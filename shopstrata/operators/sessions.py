@@ -18,7 +18,8 @@ from shopstrata.operators.joins import lookup
 
 SESSION_GAP_SECS = 1800
 
-_SLICE_KEYS = ["user_id", "slice_no"]
+# The number comes first because it sorts much faster than ids with a common prefix.
+_SLICE_KEYS = ["slice_no", "user_id"]
 
 
 def _sliced(events: DataFrame, gap_secs: int) -> DataFrame:
@@ -58,40 +59,46 @@ def with_session_start(events: DataFrame, gap_secs: int = SESSION_GAP_SECS) -> D
     return lookup(_sliced(events, gap_secs), starts, _SLICE_KEYS).drop("slice_no")
 
 
-def sessionize(events: DataFrame, gap_secs: int = SESSION_GAP_SECS) -> DataFrame:
-    """Place each distinct event in its user's history, ordered by time and then ``event_id``.
+def sessionize(deliveries: DataFrame, gap_secs: int = SESSION_GAP_SECS) -> DataFrame:
+    """Place each event, once, in its user's history, ordered by time and then ``event_id``.
 
-    Adds ``session_seq`` (the user's sessions from 1), ``event_index`` (the session's events from
-    1) and ``secs_since_prev`` (across sessions, null for the user's first event).
+    Adds ``source_rows`` (the event's identical deliveries), ``session_seq`` (the user's sessions
+    from 1), ``event_index`` (the session's events from 1) and ``secs_since_prev`` (across
+    sessions, null for the user's first event).
     """
+    timeline = deliveries.select("event_id", "user_id", "event_at").distinct()
     in_session = Window.partitionBy("user_id", "session_seq").orderBy("slice_no")
-    slices = session_slices(events, F.count("*").alias("size"), gap_secs=gap_secs).select(
+    slices = session_slices(timeline, F.count("*").alias("size"), gap_secs=gap_secs).select(
         *_SLICE_KEYS,
         "session_seq",
         "previous_at",
         (F.sum("size").over(in_session) - F.col("size")).alias("events_before"),
     )
+    events = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("source_rows"))
     in_slice = Window.partitionBy(*_SLICE_KEYS).orderBy("event_at", "event_id")
-    previous_at = F.coalesce(F.lag("event_at").over(in_slice), "previous_at")
     return (
         _sliced(events, gap_secs)
+        .withColumns(
+            {"place": F.row_number().over(in_slice), "neighbour_at": F.lag("event_at").over(in_slice)}
+        )
         .join(slices, _SLICE_KEYS, "left")
-        .select(
+        .selectExpr(
             *events.columns,
             "session_seq",
-            (F.col("events_before") + F.row_number().over(in_slice)).alias("event_index"),
-            (F.col("event_at") - previous_at).cast("bigint").alias("secs_since_prev"),
+            "events_before + place AS event_index",
+            "bigint(event_at - coalesce(neighbour_at, previous_at)) AS secs_since_prev",
         )
     )
 
 
-def consecutive_values(
+def transition_counts(
     events: DataFrame, column: str, gap_secs: int = SESSION_GAP_SECS
 ) -> DataFrame:
-    """``column`` of each two consecutive events of a user at most ``gap_secs`` apart.
+    """Count the ``steps`` from each ``earlier`` to each ``later`` value of ``column``.
 
-    Returns ``user_id``, ``earlier`` and ``later``. So close a predecessor lies in the same slice
-    or is the last event of the slice before, which is therefore lent to the next slice.
+    Every distinct event is one step, from the user's previous event; ``earlier`` is null if that
+    is more than ``gap_secs`` ago. So close a predecessor lies in the same slice or is the last
+    event of the slice before, which is therefore lent to the next slice.
     """
     own = _sliced(events, gap_secs).selectExpr(
         *_SLICE_KEYS, f"struct(event_at, event_id, {column} AS value) AS event", "false AS lent"
@@ -99,12 +106,15 @@ def consecutive_values(
     lent = (
         own.groupBy(*_SLICE_KEYS)
         .agg(F.max("event").alias("event"))
-        .selectExpr("user_id", "slice_no + 1 AS slice_no", "event", "true AS lent")
+        .selectExpr("slice_no + 1 AS slice_no", "user_id", "event", "true AS lent")
     )
     in_slice = Window.partitionBy(*_SLICE_KEYS).orderBy("event.event_at", "event.event_id")
+    is_close = f"event.event_at - previous.event_at <= INTERVAL {gap_secs} SECONDS"
     return (
         own.unionByName(lent)
         .withColumn("previous", F.lag("event").over(in_slice))
-        .where(f"NOT lent AND event.event_at - previous.event_at <= INTERVAL {gap_secs} SECONDS")
-        .selectExpr("user_id", "previous.value AS earlier", "event.value AS later")
+        .where("NOT lent")
+        .selectExpr(f"IF({is_close}, previous.value, NULL) AS earlier", "event.value AS later")
+        .groupBy("earlier", "later")
+        .agg(F.count("*").alias("steps"))
     )

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shopstrata.functions.evaluation import evaluated_once
 from shopstrata.functions.flags import all_flags, first_flag, is_not_one_of
 from shopstrata.functions.text import lower_trimmed
 from shopstrata.functions.times import parse_event_time
@@ -23,7 +24,7 @@ def typed_events(deliveries: DataFrame) -> DataFrame:
         {
             "event_type": lower_trimmed("event_type"),
             "device": lower_trimmed("device"),
-            "event_at": parse_event_time("event_time"),
+            "event_at": evaluated_once(parse_event_time("event_time")),
         }
     )
 
@@ -44,10 +45,9 @@ def rejected_events(deliveries: DataFrame) -> DataFrame:
 def flag_events(events: DataFrame) -> DataFrame:
     """Drop repeated deliveries, then add each event's place in its session and the flags."""
     kept = events.drop("event_time").withColumnRenamed("session_id", "source_session_id")
-    distinct = kept.groupBy(*kept.columns).count().withColumnRenamed("count", "source_rows")
     flags = all_flags(
         unknown_type=is_not_one_of("event_type", EVENT_TYPES),
         missing_product="product_id IS NULL",
         late=f"received_at - event_at > INTERVAL {TIMELY_WITHIN_SECS} SECONDS",
     )
-    return sessionize(distinct).withColumn("dq_flags", flags)
+    return sessionize(kept).withColumn("dq_flags", flags)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.functions.evaluation import evaluated_once
 from shopstrata.operators.ranking import number_rows
 
 
@@ -35,10 +36,9 @@ def parse_objects(lines: DataFrame) -> DataFrame:
         try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(raw_line),
         try_variant_get(_sealed, '$[0]', 'map<string,variant>'),
         NULL)"""
-    # Generators keep filters from being pushed into these expressions, which would parse again.
     return (
-        lines.selectExpr("*", f"explode(array({sealed})) AS _sealed")
-        .selectExpr("*", f"explode(array({fields})) AS fields")
+        lines.withColumn("_sealed", evaluated_once(F.expr(sealed)))
+        .withColumn("fields", evaluated_once(F.expr(fields)))
         .drop("_sealed")
     )
 

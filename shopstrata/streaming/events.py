@@ -24,6 +24,10 @@ from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.schemas import LANDED_CLICKSTREAM
 from shopstrata.streaming.queries import Pace, file_stream
 
+# Spark's watermark starts at 1970 and drops anything older, so the stream's clock runs exactly
+# 2000 years ahead: a watermark of 4024-05-01 in a progress report means 2024-05-01.
+_CLOCK_ORIGIN = "TIMESTAMP_NTZ '-0030-01-01 00:00:00'"
+
 
 def _folder(lake: Lakehouse) -> str:
     return lake.config.landing_path(lake.config.clickstream.subpath)
@@ -45,13 +49,13 @@ def land_heartbeat(lake: Lakehouse, moment: datetime) -> None:
 def timely_events(landed: DataFrame, condition: str = "true") -> DataFrame:
     """The timely events that meet ``condition``, each once, with a watermark on ``event_at``.
 
-    Watermarks need instants, so ``event_at`` is the device's time read as UTC; ``as_wall_clock``
-    turns it back. Filtering belongs in ``condition``, where it lets heartbeats through.
+    Watermarks need instants, so ``event_at`` is on the stream's clock; ``as_wall_clock`` turns it
+    back. Filtering belongs in ``condition``, where it lets heartbeats through.
     """
     is_timely = f"received_at BETWEEN event_at AND event_at + INTERVAL {TIMELY_WITHIN_SECS} SECONDS"
 
     def instant(name: str) -> str:
-        return f"timestamp_seconds(bigint({name} - TIMESTAMP_NTZ '1970-01-01 00:00:00'))"
+        return f"timestamp_seconds(bigint({name} - {_CLOCK_ORIGIN}))"
 
     return (
         typed_events(landed.withColumnRenamed("timestamp", "event_time"))
@@ -74,4 +78,4 @@ def timely_events(landed: DataFrame, condition: str = "true") -> DataFrame:
 
 def as_wall_clock(instant: str) -> str:
     """SQL for the ``timestamp_ntz`` that an instant of ``timely_events`` stands for."""
-    return f"timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    return f"timestampadd(SECOND, unix_seconds({instant}), {_CLOCK_ORIGIN})"
