@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.measures import money_total, ratio, total_or_zero
 from shopstrata.functions.text import UNKNOWN
 from shopstrata.functions.times import month_label
-from shopstrata.gold.customer_history import with_state_at_purchase
+from shopstrata.gold.histories import with_state_at_purchase
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.ranking import top_k
 from shopstrata.runtime import checkpointed

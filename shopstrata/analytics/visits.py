@@ -12,7 +12,7 @@ from shopstrata.functions.text import or_unknown
 from shopstrata.functions.times import WEEK_SECS
 from shopstrata.operators.asof import asof_join
 from shopstrata.operators.joins import lookup
-from shopstrata.operators.sessions import session_slices, with_session_start
+from shopstrata.operators.sessions import session_slices
 from shopstrata.runtime import checkpointed
 from shopstrata.shop import Shop, open_shop
 from shopstrata.sources.lakehouse import SILVER
@@ -28,8 +28,7 @@ def _position_of(aggregate: str, event_type: str) -> Column:
 def summarize_sessions(events: DataFrame) -> DataFrame:
     """One row per session of distinct events: its span, counts, products and entry device."""
     return (
-        with_session_start(events)
-        .groupBy("user_id", "session_start")
+        events.groupBy("user_id", "session_start")
         .agg(
             F.expr("max(event_at) AS session_end"),
             F.expr("bigint(max(event_at) - session_start) AS duration_secs"),
@@ -48,7 +47,7 @@ def summarize_sessions(events: DataFrame) -> DataFrame:
 def session_summary(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Store a summary of every visit, and whether it led to a purchase."""
     shop = open_shop(spark, source)
-    sessions = summarize_sessions(shop.events("event_type", "product_id", "device"))
+    sessions = summarize_sessions(shop.session_events("event_type", "product_id", "device"))
     return shop.lake.store(SILVER, "silver_sessions", sessions)
 
 
@@ -87,10 +86,9 @@ def session_funnel(spark: SparkSession, source: str | Shop) -> DataFrame:
 def cart_abandonment(spark: SparkSession, source: str | Shop) -> DataFrame:
     """The products left in the cart when a visit ends, and their purchase within a week, if any."""
     shop = open_shop(spark, source)
-    events = shop.events("event_type", "product_id", allow_repeats=True)
+    events = shop.session_events("event_type", "product_id", allow_repeats=True)
     actions = checkpointed(
-        with_session_start(events)
-        .where("product_id IS NOT NULL AND event_type IN ('add_to_cart', 'purchase')")
+        events.where("product_id IS NOT NULL AND event_type IN ('add_to_cart', 'purchase')")
     )
     abandoned = (
         actions.groupBy("user_id", "session_start", "product_id")
@@ -108,6 +106,7 @@ def cart_abandonment(spark: SparkSession, source: str | Shop) -> DataFrame:
         abandoned, purchases, keys, "last_added_at", "bought_at", forward=True, strict=True
     )
     in_time = f"bought_at - last_added_at <= INTERVAL {WEEK_SECS} SECONDS"
-    return lookup(followed, shop.products().select("product_id", "list_price"), "product_id").selectExpr(
+    prices = shop.products().select("product_id", "list_price")
+    return lookup(followed, prices, "product_id").selectExpr(
         *abandoned.columns, "list_price", f"IF({in_time}, bought_at, NULL) AS recovered_at"
     )

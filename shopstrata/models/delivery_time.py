@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.text import UNKNOWN
 from shopstrata.functions.times import DAY_SECS, days_between
-from shopstrata.gold.customer_history import with_state_at_purchase
+from shopstrata.gold.histories import with_state_at_purchase
 from shopstrata.runtime import checkpointed
 from shopstrata.shop import Shop, open_shop
 

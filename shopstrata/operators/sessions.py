@@ -53,9 +53,14 @@ def session_slices(
     )
 
 
-def with_session_start(events: DataFrame, gap_secs: int = SESSION_GAP_SECS) -> DataFrame:
-    """Add ``session_start``, which together with ``user_id`` identifies each event's session."""
-    starts = session_slices(events, gap_secs=gap_secs).select(*_SLICE_KEYS, "session_start")
+def with_session_start(
+    events: DataFrame, timeline: DataFrame, gap_secs: int = SESSION_GAP_SECS
+) -> DataFrame:
+    """Add ``session_start``, which together with ``user_id`` identifies each event's session.
+
+    The sessions are those of ``timeline``, which holds the ``events`` and may hold more.
+    """
+    starts = session_slices(timeline, gap_secs=gap_secs).select(*_SLICE_KEYS, "session_start")
     return lookup(_sliced(events, gap_secs), starts, _SLICE_KEYS).drop("slice_no")
 
 
@@ -63,14 +68,15 @@ def sessionize(deliveries: DataFrame, gap_secs: int = SESSION_GAP_SECS) -> DataF
     """Place each event, once, in its user's history, ordered by time and then ``event_id``.
 
     Adds ``source_rows`` (the event's identical deliveries), ``session_seq`` (the user's sessions
-    from 1), ``event_index`` (the session's events from 1) and ``secs_since_prev`` (across
-    sessions, null for the user's first event).
+    from 1), ``session_start``, ``event_index`` (the session's events from 1) and
+    ``secs_since_prev`` (across sessions, null for the user's first event).
     """
     timeline = deliveries.select("event_id", "user_id", "event_at").distinct()
     in_session = Window.partitionBy("user_id", "session_seq").orderBy("slice_no")
     slices = session_slices(timeline, F.count("*").alias("size"), gap_secs=gap_secs).select(
         *_SLICE_KEYS,
         "session_seq",
+        "session_start",
         "previous_at",
         (F.sum("size").over(in_session) - F.col("size")).alias("events_before"),
     )
@@ -78,13 +84,13 @@ def sessionize(deliveries: DataFrame, gap_secs: int = SESSION_GAP_SECS) -> DataF
     in_slice = Window.partitionBy(*_SLICE_KEYS).orderBy("event_at", "event_id")
     return (
         _sliced(events, gap_secs)
-        .withColumns(
-            {"place": F.row_number().over(in_slice), "neighbour_at": F.lag("event_at").over(in_slice)}
-        )
+        .withColumn("place", F.row_number().over(in_slice))
+        .withColumn("neighbour_at", F.lag("event_at").over(in_slice))
         .join(slices, _SLICE_KEYS, "left")
         .selectExpr(
             *events.columns,
             "session_seq",
+            "session_start",
             "events_before + place AS event_index",
             "bigint(event_at - coalesce(neighbour_at, previous_at)) AS secs_since_prev",
         )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.bronze.loads import INGESTED_AT
 from shopstrata.operators.joins import union_all
+from shopstrata.operators.sessions import with_session_start
 from shopstrata.silver.clickstream import clean_events
 from shopstrata.silver.orders import clean_order_lines, clean_orders
 from shopstrata.silver.parties import clean_customers, clean_sellers
@@ -105,6 +106,13 @@ class Shop:
         events = self.cleanse("clickstream").select(*wanted)
         return events if allow_repeats else events.distinct()
 
+    def session_events(self, *columns: str, allow_repeats: bool = False) -> DataFrame:
+        """``events`` with their ``session_start``, which is worked out unless silver holds it."""
+        if self.lake.exists(SILVER, "silver_clickstream"):
+            return self.events("session_start", *columns)
+        events = self.events(*columns, allow_repeats=allow_repeats)
+        return with_session_start(events, timeline=self.events(allow_repeats=True))
+
 
 class FolderShop(Shop):
     """A shop whose raw sources are the Parquet tables ``<folder>/<source>.parquet``."""

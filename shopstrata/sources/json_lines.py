@@ -6,19 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.evaluation import evaluated_once
-from shopstrata.operators.ranking import number_rows
+from shopstrata.operators.ranking import number_runs
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file or folder as ``line_no`` and ``raw_line``, files in name order."""
-    lines = spark.read.text(path).selectExpr(
-        "value AS raw_line",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "monotonically_increasing_id() AS place_in_block",
-    )
-    order = ["file_path", "file_block_start", "place_in_block"]
-    return number_rows(lines, order, "line_no").select("line_no", "raw_line")
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    lines = number_runs(spark.read.text(path), block, "line_no")
+    return lines.selectExpr("line_no", "value AS raw_line")
 
 
 def parse_objects(lines: DataFrame) -> DataFrame:

@@ -137,8 +137,10 @@ class Lakehouse:
             # Rebalancing gives each value few files, yet splits a value that is too large.
             rows = rows.hint("rebalance", partition_by)
         observation = Observation()
-        rows.observe(observation, F.count("*").alias("rows"), *measures).write.saveAsTable(
-            name, self.config.table_format, mode, partition_by, path=self.table_path(layer, table)
+        (
+            rows.observe(observation, F.count("*").alias("rows"), *measures)
+            .write.options(path=self.table_path(layer, table), partitionOverwriteMode="static")
+            .saveAsTable(name, self.config.table_format, mode, partition_by)
         )
         observed = observation.get
         log.info("Wrote %d rows to %s", observed["rows"], name)
@@ -159,13 +161,15 @@ class Lakehouse:
         """
         path, table_format = self.table_path(layer, table), self.config.table_format
         observation = Observation()
-        rows.hint("rebalance", column).observe(observation, F.collect_set(column).alias("filled")).write.save(
-            path, table_format, "overwrite", column, partitionOverwriteMode="dynamic"
+        (
+            rows.hint("rebalance", column)
+            .observe(observation, F.collect_set(column).alias("filled"))
+            .write.save(path, table_format, "overwrite", column, partitionOverwriteMode="dynamic")
         )
         # A dynamic overwrite passes over the partitions that have lost all their rows.
         for value in set(values) - set(observation.get["filled"]):
-            nothing = rows.drop(column).limit(0)
-            nothing.write.save(f"{path}/{column}={quote(value, safe='')}", table_format, "overwrite")
+            folder = f"{path}/{column}={quote(value, safe='')}"
+            rows.drop(column).limit(0).write.save(folder, table_format, "overwrite")
         self.spark.catalog.recoverPartitions(self.table_name(layer, table))
 
     def row_counts(self, tables: Iterable[tuple[str, str]]) -> DataFrame:

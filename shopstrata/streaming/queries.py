@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from shopstrata.runtime import session_settings
 from shopstrata.sources.lakehouse import Lakehouse
 
 
@@ -17,10 +19,13 @@ class Pace:
 
     With an ``interval`` such as '30 seconds' it keeps running. ``max_files`` bounds a batch;
     files are taken oldest first, so they must then have landed in the order of their rows.
+    ``state_partitions`` is the number of tasks that share the stream's state. It defaults to the
+    session's shuffle partitions, and the first start fixes it for the life of the checkpoint.
     """
 
     interval: str | None = None
     max_files: int | None = None
+    state_partitions: int | None = None
 
 
 def file_stream(spark: SparkSession, schema: str, pace: Pace) -> DataStreamReader:
@@ -28,10 +33,14 @@ def file_stream(spark: SparkSession, schema: str, pace: Pace) -> DataStreamReade
     return reader.option("maxFilesPerTrigger", pace.max_files) if pace.max_files else reader
 
 
-def _writer(lake: Lakehouse, name: str, rows: DataFrame, pace: Pace) -> DataStreamWriter:
+@contextmanager
+def _writer(lake: Lakehouse, name: str, rows: DataFrame, pace: Pace) -> Iterator[DataStreamWriter]:
+    """A writer to start within the block; the stream keeps a copy of the settings made for it."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     checkpoint = lake.config.checkpoint_path("streams", name)
-    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    partitions = {"spark.sql.shuffle.partitions": pace.state_partitions}
+    with session_settings(lake.spark, partitions if pace.state_partitions else {}):
+        yield rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
 def append_to_table(
@@ -39,13 +48,14 @@ def append_to_table(
 ) -> StreamingQuery:
     """Append a stream to a lakehouse table. The sink's log makes every batch count once."""
     lake.create_schema(layer)
-    return _writer(lake, table, rows, pace).toTable(
-        lake.table_name(layer, table), lake.config.table_format, path=lake.table_path(layer, table)
-    )
+    name, path = lake.table_name(layer, table), lake.table_path(layer, table)
+    with _writer(lake, table, rows, pace) as writer:
+        return writer.toTable(name, lake.config.table_format, path=path)
 
 
 def for_each_batch(
     lake: Lakehouse, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None], pace: Pace
 ) -> StreamingQuery:
-    """Hand each batch and its number to ``store``, which must take a replay in its stride."""
-    return _writer(lake, name, rows, pace).foreachBatch(store).start()
+    """Hand each batch and its number to ``store``, to which a replay must do no harm."""
+    with _writer(lake, name, rows, pace) as writer:
+        return writer.foreachBatch(store).start()

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.functions.text import UNKNOWN
 from shopstrata.operators.sessions import SESSION_GAP_SECS
+from shopstrata.runtime import session_settings
 from shopstrata.sources.lakehouse import GOLD, Lakehouse
 from shopstrata.streaming.events import as_wall_clock, landed_events, timely_events
 from shopstrata.streaming.queries import Pace, append_to_table
@@ -18,6 +19,9 @@ CART_CONVERSIONS = "live_cart_conversions"
 
 CONVERSION_SECS = 1800
 
+# Merging before the shuffle sends a busy account's sessions to its task, not its events.
+_MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True}
+
 
 def hourly_traffic(landed: DataFrame) -> DataFrame:
     """Events and exact distinct users per hour and type.
@@ -32,9 +36,8 @@ def hourly_traffic(landed: DataFrame) -> DataFrame:
         .count()
         .groupBy("window", "event_type")
         .agg(F.sum("count").alias("event_count"), F.count("user_id").alias("user_count"))
-        .selectExpr(
-            f"{as_wall_clock('window.start')} AS hour_start", "event_type", "event_count", "user_count"
-        )
+        .withColumn("hour_start", F.expr(as_wall_clock("window.start")))
+        .select("hour_start", "event_type", "event_count", "user_count")
     )
 
 
@@ -64,12 +67,16 @@ def cart_conversions(landed: DataFrame) -> DataFrame:
     """
 
     def side(event_type: str) -> DataFrame:
-        condition = f"event_type = '{event_type}' AND user_id IS NOT NULL AND product_id IS NOT NULL"
-        return timely_events(landed, condition)
+        has_ids = "user_id IS NOT NULL AND product_id IS NOT NULL"
+        return timely_events(landed, f"event_type = '{event_type}' AND {has_ids}")
 
     period = f"floor(unix_seconds(event_at) / {CONVERSION_SECS})"
     carts = side("add_to_cart").selectExpr(
-        "event_id AS cart_event_id", "user_id", "product_id", "event_at AS added_at", f"{period} AS period"
+        "event_id AS cart_event_id",
+        "user_id",
+        "product_id",
+        "event_at AS added_at",
+        f"{period} AS period",
     )
     purchases = side("purchase").selectExpr(
         "event_id AS purchase_event_id",
@@ -92,16 +99,18 @@ def cart_conversions(landed: DataFrame) -> DataFrame:
 
 def start_hourly_traffic(lake: Lakehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Append each hour's traffic to its gold table when the hour has closed."""
-    return append_to_table(lake, GOLD, HOURLY_TRAFFIC, hourly_traffic(landed_events(lake, pace)), pace)
+    hours = hourly_traffic(landed_events(lake, pace))
+    return append_to_table(lake, GOLD, HOURLY_TRAFFIC, hours, pace)
 
 
 def start_sessions(lake: Lakehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Append each visit to its gold table when no timely event can extend it any more."""
-    # Merging before the shuffle sends a busy account's sessions to its task, not its events.
-    lake.spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    return append_to_table(lake, GOLD, SESSIONS, closed_sessions(landed_events(lake, pace)), pace)
+    sessions = closed_sessions(landed_events(lake, pace))
+    with session_settings(lake.spark, _MERGE_EARLY):
+        return append_to_table(lake, GOLD, SESSIONS, sessions, pace)
 
 
 def start_cart_conversions(lake: Lakehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Append matches as they happen, and unbought additions when their half hour is over."""
-    return append_to_table(lake, GOLD, CART_CONVERSIONS, cart_conversions(landed_events(lake, pace)), pace)
+    conversions = cart_conversions(landed_events(lake, pace))
+    return append_to_table(lake, GOLD, CART_CONVERSIONS, conversions, pace)
