@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from shopstrata.runtime import map_concurrently
 from shopstrata.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -32,7 +34,8 @@ def sorted_rows(rows: DataFrame) -> list[tuple]:
 
 
 def _rows(table: pa.Table) -> list[tuple]:
-    exact_first = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table[i].type))
+    is_inexact = [pa.types.is_floating(kind) for kind in table.schema.types]
+    exact_first = sorted(range(table.num_columns), key=is_inexact.__getitem__)
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(row[i] is None, row[i]) for i in exact_first])
 
@@ -43,11 +46,28 @@ def _same(found: object, expected: object) -> bool:
     return found == expected
 
 
+def _columns(table: pa.Table) -> list[str]:
+    return [f"{field.name} {field.type}" for field in table.schema]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The result has the SQL's column names, types and rows, in any row order."""
     found, expected = result.toArrow(), run_sql(sql, folder)
-    columns = [[(field.name, str(field.type)) for field in side.schema] for side in (found, expected)]
-    assert columns[0] == columns[1], f"columns {columns[0]} are not {columns[1]}"
-    for found_row, expected_row in zip(_rows(found), _rows(expected)):
-        assert all(map(_same, found_row, expected_row)), f"{found_row} is not {expected_row}"
-    assert found.num_rows == expected.num_rows, f"{found.num_rows} rows, not {expected.num_rows}"
+    assert _columns(found) == _columns(expected), f"{_columns(found)} != {_columns(expected)}"
+    for row, expected_row in zip(_rows(found), _rows(expected)):
+        assert all(map(_same, row, expected_row)), f"{folder}: {row} != {expected_row}"
+    assert len(found) == len(expected), f"{folder}: {len(found)} rows, not {len(expected)}"
+
+
+def assert_job_matches_sql(
+    spark: SparkSession,
+    job: Callable[[SparkSession, str], DataFrame],
+    sql: str,
+    folders: Iterable[str],
+) -> None:
+    """Compare a job with SQL on several sets of tables, side by side to save time."""
+
+    def compare(folder: str) -> None:
+        assert_matches_sql(job(spark, folder), sql, folder)
+
+    map_concurrently(spark, compare, folders)
