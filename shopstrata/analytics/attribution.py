@@ -1,16 +1,16 @@
 """Crediting web purchases to the sites that referred the buyer during the week before.
 
 Pairing each purchase with its touches is quadratic for a busy account, and so is Spark's sliding
-window. Instead, time is cut into periods as long as the look-back. A purchase at some offset into
-its period looks back on that period's touches up to the same offset, and on the previous period's
-touches from that offset on. Sorted by offset, one part is a prefix and the other a suffix, and
-both come from running aggregates. Events are reduced to one row per user and second beforehand,
-which bounds each window by the length of two periods.
+window. Here every total over a week is the difference of two running totals instead, and each
+touch collects its credit from the purchases in the week ahead of it.
+
+A hot user's events are first reduced to one row per second, and their time is cut into overlapping
+periods. That bounds each window by the seconds in two weeks, however many events there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,94 +18,125 @@ from pyspark.sql import functions as F
 from shopstrata.functions.measures import count_total
 from shopstrata.functions.text import url_host
 from shopstrata.functions.times import WEEK_SECS, epoch_seconds
-from shopstrata.operators.joins import lookup, union_all
+from shopstrata.operators.joins import lookup
+from shopstrata.operators.skew import route_by_size
 from shopstrata.runtime import checkpointed
 from shopstrata.shop import Shop, open_shop
 
 DIRECT = "(direct)"
 
+_CREDITS = ("first_touch", "last_touch", "linear_credit")
 
-def _credit_moments(activity: DataFrame, lookback_secs: int) -> DataFrame:
-    """Per user and second: its purchases' first and last touch, and the credit of one touch."""
-    moments = (
-        activity.groupBy("user_id", "second")
-        .agg(
-            F.sum("touches").alias("touches"),
-            F.sum("purchases").alias("purchases"),
-            F.expr("min((second, first_id, host)) FILTER (WHERE touches > 0) AS first"),
-            F.expr("max((second, last_id, host)) FILTER (WHERE touches > 0) AS last"),
-        )
-        .selectExpr("*", "explode(IF(touches > 0, array(false, true), array(false))) AS carried")
+
+def _with_credit(moments: DataFrame, partition: Sequence[str], lookback_secs: int) -> DataFrame:
+    """Add the credits of rows that count ``touches`` and ``purchases`` at some ``second``.
+
+    A row with touches gets the credit of its first one, of its last one, and the linear credit of
+    each. A row without is kept only for purchases that have no touch at all, and gets theirs.
+    """
+    by_time = Window.partitionBy(*partition).orderBy("second")
+    in_order = Window.partitionBy(*partition).orderBy("second", "event_id")
+
+    def up_to(name: str, offset_secs: int) -> Column:
+        frame = by_time.rangeBetween(Window.unboundedPreceding, offset_secs)
+        return F.coalesce(F.sum(name).over(frame), F.lit(0))
+
+    # A touch reaches the purchases numbered after bought_before, up to bought_by_end. It is first
+    # for those that the touch before doesn't reach, and last for those before the next touch.
+    start, end = F.col("bought_before"), F.col("bought_by_end")
+    is_touch = F.col("touches") > 0
+    earned = {
+        "first_touch": end - F.greatest(start, F.lag(F.when(is_touch, end)).over(in_order)),
+        "last_touch": F.least(end, F.lead(start).over(in_order)) - start,
+        "linear_credit": F.col("shares_ahead"),
+    }
+    return (
+        moments.withColumn("seen", up_to("touches", 0) - up_to("touches", -lookback_secs - 1))
+        .withColumn("share", F.try_divide("purchases", "seen"))
         .withColumns(
             {
-                "period": F.expr(f"floor(second / {lookback_secs}) + int(carried)"),
-                "offset": F.pmod("second", lookback_secs),
-                "purchases": F.expr("IF(carried, 0, purchases)"),
+                "bought_before": up_to("purchases", -1),
+                "bought_by_end": up_to("purchases", lookback_secs),
+                "shares_ahead": up_to("share", lookback_secs) - up_to("share", -1),
             }
         )
-    )
-    in_period = Window.partitionBy("user_id", "period")
-    up_to_here, from_here = in_period.orderBy("offset"), in_period.orderBy(F.desc("offset"))
-    carried = F.col("carried")
-
-    def looking_back(aggregate: Callable[[Column], Column], name: str) -> tuple[Column, Column]:
-        own, previous = F.when(~carried, F.col(name)), F.when(carried, F.col(name))
-        return aggregate(own).over(up_to_here), aggregate(previous).over(from_here)
-
-    touches_seen = sum(map(F.zeroifnull, looking_back(F.sum, "touches")))
-    # Seen from a touch, the purchases that look back on it form the mirrored suffix or prefix.
-    earned = F.when(carried, F.sum("share").over(up_to_here)).otherwise(F.sum("share").over(from_here))
-    return moments.withColumns(
-        {
-            "share": F.try_divide("purchases", touches_seen),
-            "first_host": F.least(*looking_back(F.min, "first"))["host"],
-            "last_host": F.greatest(*looking_back(F.max, "last"))["host"],
-        }
-    ).select("user_id", "second", "purchases", "first_host", "last_host", earned.alias("per_touch"))
-
-
-def attribute_purchases(events: DataFrame, lookback_secs: int = WEEK_SECS) -> DataFrame:
-    """Per referring host, its first-touch, last-touch and linear credit for distinct events.
-
-    Each column adds up to the number of purchases; those without a touch go to ``DIRECT``.
-    """
-    activity = checkpointed(
-        events.withColumn("host", url_host("referrer"))
-        .where("host IS NOT NULL OR event_type = 'purchase'")
-        .groupBy("user_id", epoch_seconds("event_at").alias("second"), "host")
-        .agg(
-            F.expr("count(host) AS touches"),
-            F.expr("count_if(event_type = 'purchase') AS purchases"),
-            F.expr("min(event_id) AS first_id"),
-            F.expr("max(event_id) AS last_id"),
+        .where("touches > 0 OR seen = 0")
+        .withColumns(
+            {name: F.when(is_touch, earned[name]).otherwise(F.col("purchases")) for name in earned}
         )
     )
-    moments = checkpointed(
-        _credit_moments(activity, lookback_secs).where("purchases > 0 OR per_touch > 0")
+
+
+def _credit_events(actions: DataFrame, lookback_secs: int) -> DataFrame:
+    in_order = Window.partitionBy("user_id").orderBy("second", "event_id")
+    numbered = actions.withColumn("previous_id", F.lag("event_id").over(in_order))
+    events = numbered.where("NOT previous_id <=> event_id")
+    return _with_credit(events, ["user_id"], lookback_secs).select("host", *_CREDITS)
+
+
+def _credit_seconds(actions: DataFrame, lookback_secs: int) -> DataFrame:
+    """Credit each second, then hand its credit to the hosts that touched the user in it."""
+    moment = ["user_id", "second"]
+    totals = (
+        F.sum("touches").alias("touches"),
+        F.sum("purchases").alias("purchases"),
+        F.expr("min(event_id) FILTER (WHERE touches > 0) AS event_id"),
+        F.expr("max(last_id) FILTER (WHERE touches > 0) AS last_id"),
+    )
+    events = actions.distinct().withColumn("last_id", F.col("event_id"))
+    per_host = checkpointed(events.groupBy(*moment, "host").agg(*totals))
+    # A purchase counts in its own period only. A touch is also carried into the next one.
+    in_periods = (
+        per_host.groupBy(*moment)
+        .agg(*totals)
+        .withColumn("carried", F.expr("explode(IF(touches > 0, array(0, 1), array(0)))"))
+        .withColumn("period", F.expr(f"floor(second / {lookback_secs}) + carried"))
+        .withColumn("purchases", F.expr("purchases * (1 - carried)"))
+    )
+    per_second = (
+        _with_credit(in_periods, ["user_id", "period"], lookback_secs)
+        .groupBy(*moment, F.expr("event_id AS opener"), F.expr("last_id AS closer"))
+        .agg(*(F.sum(name).alias(name) for name in _CREDITS))
+    )
+    return lookup(per_host, per_second, moment, "inner").selectExpr(
+        "host",
+        "IF(event_id <=> opener, first_touch, 0) AS first_touch",
+        "IF(last_id <=> closer, last_touch, 0) AS last_touch",
+        "IF(opener IS NULL, 1, touches) * linear_credit AS linear_credit",
     )
-    buying = moments.where("purchases > 0")
-    credited = lookup(
-        activity.where("touches > 0"), moments.where("per_touch > 0"), ["user_id", "second"], "inner"
+
+
+def attribute_purchases(deliveries: DataFrame, lookback_secs: int = WEEK_SECS) -> DataFrame:
+    """Per referring host with any credit, its first-touch, last-touch and linear credit.
+
+    Each column adds up to the number of distinct purchases; those without a touch go to ``DIRECT``.
+    """
+    actions = (
+        deliveries.where("referrer IS NOT NULL OR event_type = 'purchase'")
+        .withColumns({"host": url_host("referrer"), "second": epoch_seconds("event_at")})
+        .selectExpr(
+            "user_id",
+            "second",
+            "event_id",
+            "host",
+            "bigint(host IS NOT NULL) AS touches",
+            "bigint(event_type <=> 'purchase') AS purchases",
+        )
     )
-    credits = union_all(
-        [
-            buying.selectExpr("first_host AS host", "purchases AS first"),
-            buying.selectExpr("last_host AS host", "purchases AS last"),
-            buying.where("first_host IS NULL").selectExpr("double(purchases) AS linear"),
-            credited.selectExpr("host", "touches * per_touch AS linear"),
-        ]
+    credits = route_by_size(
+        actions,
+        ["user_id"],
+        whole=lambda rows: _credit_events(rows, lookback_secs),
+        split=lambda rows: _credit_seconds(rows, lookback_secs),
     )
     return (
-        credits.fillna(DIRECT, "host")
+        credits.where("linear_credit > 0 OR first_touch > 0 OR last_touch > 0")
+        .fillna(DIRECT, "host")
         .groupBy("host")
-        .agg(
-            count_total("first").alias("first_touch"),
-            count_total("last").alias("last_touch"),
-            count_total("linear").alias("linear_credit"),
-        )
+        .agg(*(count_total(name).alias(name) for name in _CREDITS))
     )
 
 
 def referrer_attribution(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Credit purchases to referring sites by first touch, last touch and equal shares."""
-    return attribute_purchases(open_shop(spark, source).events("event_type", "referrer"))
+    return attribute_purchases(open_shop(spark, source).deliveries("event_type", "referrer"))

@@ -24,7 +24,7 @@ def rolling_active_users(spark: SparkSession, source: str | Shop) -> DataFrame:
     days_to_next = F.datediff(F.lead("activity_date").over(by_user), "activity_date")
     visits = checkpointed(
         open_shop(spark, source)
-        .events(allow_repeats=True)
+        .deliveries()
         .selectExpr("user_id", "to_date(event_at) AS activity_date")
         .distinct()
         .select(

@@ -54,7 +54,7 @@ def product_browse_rank(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Rank products by PageRank over the steps that visitors take between product pages."""
     views = (
         open_shop(spark, source)
-        .events("event_type", "product_id")
+        .deliveries("event_type", "product_id")
         .where("event_type = 'page_view' AND product_id IS NOT NULL")
     )
     steps = checkpointed(transition_counts(views, "product_id"))

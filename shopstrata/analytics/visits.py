@@ -20,9 +20,9 @@ from shopstrata.sources.lakehouse import SILVER
 FUNNEL_STEPS = ("page_view", "add_to_cart", "checkout", "purchase")
 
 
-def _position_of(aggregate: str, event_type: str) -> Column:
-    """The time and id of the first (``min``) or last (``max``) event of a type."""
-    return F.expr(f"{aggregate}((event_at, event_id)) FILTER (WHERE event_type = '{event_type}')")
+def _first_of(event_type: str) -> Column:
+    """Aggregate the time and id of the first event of a type."""
+    return F.expr(f"min((event_at, event_id)) FILTER (WHERE event_type = '{event_type}')")
 
 
 def summarize_sessions(events: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def summarize_sessions(events: DataFrame) -> DataFrame:
 def session_summary(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Store a summary of every visit, and whether it led to a purchase."""
     shop = open_shop(spark, source)
-    sessions = summarize_sessions(shop.session_events("event_type", "product_id", "device"))
+    sessions = shop.over_sessions(summarize_sessions, "event_type", "product_id", "device")
     return shop.lake.store(SILVER, "silver_sessions", sessions)
 
 
@@ -57,8 +57,8 @@ def session_funnel(spark: SparkSession, source: str | Shop) -> DataFrame:
     A session reaches a step if it reached the one before, and the step's first event follows that
     step's first event. Only first occurrences matter, so repeated deliveries needn't be removed.
     """
-    events = open_shop(spark, source).events("event_type", "device", allow_repeats=True)
-    firsts = [_position_of("min", step).alias(step) for step in FUNNEL_STEPS]
+    events = open_shop(spark, source).deliveries("event_type", "device")
+    firsts = [_first_of(step).alias(step) for step in FUNNEL_STEPS]
     sessions = (
         session_slices(events, F.expr("min((event_at, event_id, device)) AS entry"), *firsts)
         .groupBy("user_id", "session_start")
@@ -83,23 +83,29 @@ def session_funnel(spark: SparkSession, source: str | Shop) -> DataFrame:
     )
 
 
+def _left_in_cart(events: DataFrame) -> DataFrame:
+    """The products of each session whose last cart addition no purchase follows."""
+    is_add = "event_type = 'add_to_cart'"
+    return (
+        events.where("product_id IS NOT NULL AND event_type IN ('add_to_cart', 'purchase')")
+        .groupBy("user_id", "session_start", "product_id")
+        .agg(
+            F.expr(f"max_by({is_add}, event_index) AS is_left"),
+            F.expr("max(event_at) AS last_added_at"),
+        )
+        .where("is_left")
+        .drop("is_left")
+    )
+
+
 def cart_abandonment(spark: SparkSession, source: str | Shop) -> DataFrame:
     """The products left in the cart when a visit ends, and their purchase within a week, if any."""
     shop = open_shop(spark, source)
-    events = shop.session_events("event_type", "product_id", allow_repeats=True)
-    actions = checkpointed(
-        events.where("product_id IS NOT NULL AND event_type IN ('add_to_cart', 'purchase')")
-    )
-    abandoned = (
-        actions.groupBy("user_id", "session_start", "product_id")
-        .agg(F.expr("max((event_at, event_id, event_type)) AS last"))
-        .where("last.event_type = 'add_to_cart'")
-        .selectExpr("user_id", "session_start", "product_id", "last.event_at AS last_added_at")
-    )
+    abandoned = checkpointed(shop.over_sessions(_left_in_cart, "event_type", "product_id"))
     purchases = (
-        actions.where("event_type = 'purchase'")
+        shop.deliveries("event_type", "product_id")
+        .where("event_type = 'purchase'")
         .selectExpr("user_id", "product_id", "event_at AS bought_at")
-        .distinct()
     )
     keys = ["user_id", "product_id"]
     followed = asof_join(

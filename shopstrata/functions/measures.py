@@ -29,6 +29,16 @@ def count_total(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def varies(name: str) -> Column:
+    """Aggregate whether the named column has more than one non-null value.
+
+    Values are compared by a 64-bit hash. Keeping the text itself would make Spark sort the rows
+    instead of aggregating them in a hash table.
+    """
+    hashed = F.when(F.isnotnull(name), F.xxhash64(name))
+    return ~F.min(hashed).eqNullSafe(F.max(hashed))
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` as a double, null if ``whole`` is 0. Decimals would keep too few digits."""
     part, whole = (F.col(side) if isinstance(side, str) else side for side in (part, whole))

@@ -14,7 +14,6 @@ from shopstrata.functions.text import or_unknown
 from shopstrata.functions.times import days_between, month_label
 from shopstrata.gold.dimensions import CUSTOMER, PRODUCT, SELLER, Dimension, member_keys
 from shopstrata.operators.joins import lookup, union_all
-from shopstrata.operators.sessions import session_slices
 from shopstrata.runtime import map_concurrently
 from shopstrata.shop import Shop, open_shop
 from shopstrata.silver.orders import with_order_value
@@ -28,6 +27,7 @@ _EVENT_COUNTS = {
     "cart_adds": "count_if(event_type = 'add_to_cart')",
     "checkouts": "count_if(event_type = 'checkout')",
     "web_purchases": "count_if(event_type = 'purchase')",
+    "sessions_started": "count_if(event_index = 1)",
 }
 
 
@@ -95,24 +95,23 @@ def return_rows(shop: Shop) -> DataFrame:
     )
 
 
+def _daily_browsing(events: DataFrame) -> DataFrame:
+    day = F.expr("user_id AS customer_id"), F.expr("to_date(event_at) AS activity_date")
+    counts = (F.expr(f"{aggregate} AS {name}") for name, aggregate in _EVENT_COUNTS.items())
+    return events.groupBy(*day).agg(*counts)
+
+
 def activity_rows(shop: Shop) -> DataFrame:
     """One row per customer and day with a web event or an order.
 
-    Session slices never cross midnight, so they can stand in for the events. Stacking them with
-    the orders and summing once replaces a full outer join of two aggregates.
+    Stacking the browsing with the orders and summing once replaces a full outer join.
     """
-    counts = (F.expr(f"{aggregate} AS {name}") for name, aggregate in _EVENT_COUNTS.items())
-    browsing = session_slices(shop.events("event_type"), *counts).selectExpr(
-        "user_id AS customer_id",
-        "to_date(first_at) AS activity_date",
-        *_EVENT_COUNTS,
-        "int(opens_session) AS sessions_started",
-    )
+    browsing = shop.over_sessions(_daily_browsing, "event_type")
     orders = shop.orders().where("customer_id IS NOT NULL AND purchased_at IS NOT NULL")
     buying = with_order_value(orders, shop.order_lines()).selectExpr(
         "customer_id", "to_date(purchased_at) AS activity_date", "1 AS order_count", "order_value"
     )
-    tallies = (*_EVENT_COUNTS, "sessions_started", "order_count")
+    tallies = (*_EVENT_COUNTS, "order_count")
     days = (
         union_all([browsing, buying])
         .groupBy("customer_id", "activity_date")

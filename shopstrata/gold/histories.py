@@ -17,7 +17,7 @@ def with_state_at_purchase(orders: DataFrame, customer_exports: DataFrame) -> Da
     states = clean_address(customer_exports).selectExpr(
         "customer_id", "exported_at AS known_since", "state_code"
     )
-    matched = asof_join(orders, states.distinct(), ["customer_id"], "purchased_at", "known_since")
+    matched = asof_join(orders, states, ["customer_id"], "purchased_at", "known_since")
     return matched.drop("known_since")
 
 

@@ -68,7 +68,7 @@ def customer_measures(shop: Shop) -> DataFrame:
         shop.customers()
         .join(ordering, "customer_id", "left")
         .join(_spending(shop.order_lines(), orders, shop.products()), "customer_id", "left")
-        .join(_browsing(shop.events(allow_repeats=True)), "customer_id", "left")
+        .join(_browsing(shop.deliveries()), "customer_id", "left")
         .select(
             "customer_id",
             "state_code",

@@ -115,5 +115,5 @@ def product_recommendations(
     spark: SparkSession, source: str | Shop, cutoff: date = date(2024, 10, 1), size: int = 10
 ) -> DataFrame:
     """Recommend unseen products to every visitor, learned from the events before ``cutoff``."""
-    events = open_shop(spark, source).events("product_id").dropna(subset="product_id")
+    events = open_shop(spark, source).deliveries("product_id").dropna(subset="product_id")
     return recommend(events.where(F.to_date("event_at") < cutoff), size)

@@ -1,4 +1,4 @@
-"""An as-of join that neither pairs up a key's rows nor holds them in one task."""
+"""An as-of join that neither pairs up a key's rows nor holds a hot key in one task."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.times import DAY_SECS, time_slice
 from shopstrata.operators.joins import union_all
+from shopstrata.operators.skew import route_by_size
 
 
 def asof_join(
@@ -29,8 +30,8 @@ def asof_join(
     the greatest wins, compared column by column (the smallest with ``forward``). Null keys and
     times match nothing.
 
-    Both sides are merged into one timeline per key and slice of time. Each slice is seeded with
-    the best match of all slices before it, so a hot key spreads over as many tasks as slices.
+    Both sides are merged into one timeline per key, along which the best match is carried. A hot
+    key's timeline is cut into slices of time, each seeded with the best match of those before it.
     """
     values = [right_time, *(name for name in right.columns if name not in (*keys, right_time))]
     nearest, direction = (F.min, F.desc_nulls_first) if forward else (F.max, F.asc_nulls_first)
@@ -41,28 +42,36 @@ def asof_join(
         F.struct(*values).alias("_match"),
         F.lit(False).alias("_is_probe"),
     )
-    timeline = union_all([probes, offers]).withColumn("_slice", time_slice("_at", slice_secs))
 
-    earlier_slices = (
-        Window.partitionBy(*keys)
-        .orderBy(direction("_slice"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    seeds = (
-        timeline.groupBy(*keys, "_slice")
-        .agg(nearest("_match").alias("_match"))
-        .withColumn("_match", nearest("_match").over(earlier_slices))
-        .where("_match IS NOT NULL")
-    )
-    # A seed has no time, which sorts it to the front of its slice.
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(direction("_at"), F.desc("_is_probe") if strict else F.asc("_is_probe"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        union_all([timeline, seeds])
-        .withColumn("_match", nearest("_match").over(so_far))
-        .where("_is_probe")
-        .select(*left.columns, "_match.*")
+    def carry(timeline: DataFrame, *partition: str) -> DataFrame:
+        so_far = (
+            Window.partitionBy(*partition)
+            .orderBy(direction("_at"), F.desc("_is_probe") if strict else F.asc("_is_probe"))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        matched = timeline.withColumn("_match", nearest("_match").over(so_far))
+        return matched.where("_is_probe").select(*left.columns, "_match.*")
+
+    def carry_in_slices(timeline: DataFrame) -> DataFrame:
+        sliced = timeline.withColumn("_slice", time_slice("_at", slice_secs))
+        earlier_slices = (
+            Window.partitionBy(*keys)
+            .orderBy(direction("_slice"))
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        # A seed has no time, which sorts it to the front of its slice.
+        seeds = (
+            sliced.groupBy(*keys, "_slice")
+            .agg(nearest("_match").alias("_match"))
+            .withColumn("_match", nearest("_match").over(earlier_slices))
+            .where("_match IS NOT NULL")
+        )
+        parts = [sliced.where("_is_probe"), sliced.where("NOT _is_probe").distinct(), seeds]
+        return carry(union_all(parts), *keys, "_slice")
+
+    return route_by_size(
+        union_all([probes, offers]),
+        keys,
+        whole=lambda timeline: carry(timeline, *keys),
+        split=carry_in_slices,
     )

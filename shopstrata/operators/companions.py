@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.operators.joins import lookup, union_all
 from shopstrata.operators.ranking import top_k
-from shopstrata.runtime import checkpointed
+from shopstrata.runtime import checkpointed, shuffle_partitions
 
 TILE_ITEMS = 500
 MASK_BITS = 63
@@ -36,7 +36,7 @@ def _shared_baskets(owners: DataFrame, others: DataFrame, tile_items: int) -> Da
         "basket", "other", "pmod(xxhash64(other), tiles) AS tile"
     )
     # The join's output dwarfs its input, so its partitions mustn't be merged by input size.
-    partitions = int(owners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(owners.sparkSession)
     return (
         owners.repartition(partitions, "basket", "tile")
         .join(others.repartition(partitions, "basket", "tile"), ["basket", "tile"])

@@ -7,62 +7,69 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstrata.operators.skew import route_by_size
 
-def _changes_within_days(exports: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """Each day's first export of a key and the changes after it, numbered by ``place``."""
-    whole_day = Window.partitionBy(key, "day")
-    in_day = whole_day.orderBy("exported_at")
+
+def _periods(states: DataFrame, *partition: str) -> DataFrame:
+    """Each partition's first state and its changes, with ``version_no`` and ``valid_to``."""
+    in_order = Window.partitionBy(*partition).orderBy("valid_from")
     return (
-        exports.select(key, "exported_at", F.struct(*tracked).alias("state"))
-        .distinct()
-        .withColumn("day", F.to_date("exported_at"))
-        .withColumn("previous_state", F.lag("state").over(in_day))
+        states.withColumn("previous_state", F.lag("state").over(in_order))
         .where("NOT state <=> previous_state")
-        .withColumns(
-            {
-                "place": F.row_number().over(in_day),
-                "next_at": F.lead("exported_at").over(in_day),
-                "places": F.count("*").over(whole_day),
-                "closing_state": F.max_by("state", "exported_at").over(whole_day),
-            }
+        .select(
+            *states.columns,
+            F.row_number().over(in_order).alias("version_no"),
+            F.lead("valid_from").over(in_order).alias("valid_to"),
         )
     )
 
 
-def validity_periods(exports: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """One row per period in which a key's ``tracked`` columns stayed the same, nulls being equal.
-
-    Periods are numbered by ``version_no`` and leave no gaps. ``valid_from`` is the opening
-    ``exported_at``; ``valid_to`` is exclusive, and null where ``is_current``.
+def _periods_day_by_day(states: DataFrame, key: str) -> DataFrame:
+    """Find the periods within each day, then join them up through one summary row per day."""
+    whole_day = Window.partitionBy(key, "day")
+    dated = states.distinct().withColumn("day", F.to_date("valid_from"))
+    within_days = _periods(dated, key, "day")
 
-    Exports are compared within each day. The window over a whole key sees one summary per day,
-    however often the key was exported or changed.
-    """
-    changes = _changes_within_days(exports, key, tracked)
     by_day = Window.partitionBy(key).orderBy("day")
     later_days = by_day.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    versions_so_far = F.sum(F.expr("places - int(continues)")).over(by_day)
-    first_opening = F.expr("IF(continues, next_at, exported_at)")
+    versions_so_far = F.sum(F.expr("versions - int(continues)")).over(by_day)
+    first_opening = F.expr("IF(continues, valid_to, valid_from)")
     days = (
-        changes.where("place = 1")
+        within_days.withColumn("versions", F.count("*").over(whole_day))
+        .withColumn("closing_state", F.max_by("state", "valid_from").over(whole_day))
+        .where("version_no = 1")
         .withColumn("continues", F.lag("closing_state").over(by_day).eqNullSafe(F.col("state")))
         .select(
             key,
             "day",
             "continues",
-            (versions_so_far - F.col("places")).alias("version_shift"),
+            (versions_so_far - F.col("versions")).alias("version_shift"),
             F.min(first_opening).over(later_days).alias("next_opening"),
         )
     )
     return (
-        changes.join(days, [key, "day"])
-        .where("place > 1 OR NOT continues")
+        within_days.join(days, [key, "day"])
+        .where("version_no > 1 OR NOT continues")
         .selectExpr(
-            key,
-            "int(place + version_shift) AS version_no",
-            "state.*",
-            "exported_at AS valid_from",
-            "coalesce(next_at, next_opening) AS valid_to",
+            *states.columns,
+            "int(version_no + version_shift) AS version_no",
+            "coalesce(valid_to, next_opening) AS valid_to",
         )
-        .withColumn("is_current", F.isnull("valid_to"))
+    )
+
+
+def validity_periods(exports: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """One row per period in which a key's ``tracked`` columns stayed the same, nulls being equal.
+
+    Periods are numbered by ``version_no`` and leave no gaps. ``valid_from`` is the opening
+    ``exported_at``; ``valid_to`` is exclusive, and null where ``is_current``.
+    """
+    periods = route_by_size(
+        exports.select(key, F.struct(*tracked).alias("state"), F.expr("exported_at AS valid_from")),
+        [key],
+        whole=lambda states: _periods(states, key),
+        split=lambda states: _periods_day_by_day(states, key),
+    )
+    return periods.selectExpr(
+        key, "version_no", "state.*", "valid_from", "valid_to", "valid_to IS NULL AS is_current"
     )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopstrata.functions.measures import count_total
 from shopstrata.operators.joins import lookup, union_all
-from shopstrata.runtime import checkpointed
+from shopstrata.runtime import checkpointed, session_settings
 
 STEPS_PER_CHECKPOINT = 8
 MAX_CHECKPOINTS = 100
@@ -15,6 +15,43 @@ MAX_CHECKPOINTS = 100
 # With more edges than this leaving one node, a step's join must be able to split that node.
 MAX_EDGES_PER_TASK = 1_000_000
 
+# All steps generate the same code. Without a stage number in its name, it is compiled only once.
+_SHARE_GENERATED_CODE = {"spark.sql.codegen.useIdInClassName": False}
+
+_TOTALS = (
+    "count(*) AS nodes",
+    "max(out_edges) AS most_edges",
+    "sum(score) AS score",
+    "sum(IF(out_edges = 0, score, 0)) AS stranded",
+    "sum(abs(score - before)) / sum(score) AS change",
+)
+
+
+def _save(scores: DataFrame) -> tuple[DataFrame, dict]:
+    """Checkpoint the scores and take their totals in the same pass."""
+    totals = Observation()
+    return checkpointed(scores.observe(totals, *map(F.expr, _TOTALS))), totals.get
+
+
+def _advance(scores: DataFrame, shares: DataFrame, common: float, has_hub: bool) -> DataFrame:
+    """Take the steps up to the next checkpoint, in units of what every node gets alike.
+
+    Without a hub, the edges are shuffled once for all steps and each step's sums are joined where
+    they arrive, which makes one shuffle a step.
+    """
+    scores = scores.withColumn("score", F.col("score") / common)
+    inflows = scores.selectExpr("node", "score - 1 AS inflow")
+    score = F.expr("coalesce(inflow, 0) + 1")
+    target, inflow = F.col("target").alias("node"), F.sum(score * F.col("share")).alias("inflow")
+    for _ in range(STEPS_PER_CHECKPOINT):
+        if has_hub:
+            flows = lookup(shares, inflows, "node")
+        else:
+            flows = shares.join(inflows.hint("shuffle_hash"), "node", "left")
+        inflows = flows.groupBy(target).agg(inflow)
+    advanced = scores.join(inflows.hint("shuffle_hash"), "node", "left")
+    return advanced.withColumns({"score": score, "before": F.col("score")}).drop("inflow")
+
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
@@ -35,7 +72,7 @@ def pagerank(
         edges.selectExpr("target AS node", "weight AS inward"),
         edges.selectExpr("node", "weight AS outward"),
     ]
-    scores = checkpointed(
+    degrees = (
         union_all(ends)
         .groupBy("node")
         .agg(
@@ -43,45 +80,21 @@ def pagerank(
             count_total("outward").alias("out_weight"),
             F.count("outward").alias("out_edges"),
         )
-        .withColumns({"score": F.lit(1.0), "before": F.lit(0.0)})
     )
-    shares = checkpointed(
-        lookup(edges, scores, "node", "inner").select(
-            "node", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")
-        )
-    )
-    for _ in range(MAX_CHECKPOINTS):
-        size, most_edges, total, stranded, change = scores.selectExpr(
-            "count(*)",
-            "max(out_edges)",
-            "sum(score)",
-            "sum(IF(out_edges = 0, score, 0))",
-            "sum(abs(score - before))",
-        ).first()
-        if not size or change < tolerance * total:
-            score = (F.col("score") / (total or 1.0)).alias("score")
-            return scores.select("node", "in_weight", "out_weight", score)
-        common = ((1 - damping) * total + damping * stranded) / size
-        scores = checkpointed(_advance(scores, shares, common, most_edges > MAX_EDGES_PER_TASK))
-    raise RuntimeError(f"PageRank did not converge to {tolerance}")
+    # Observed traffic is already close to where a walk along it settles.
+    guess = degrees.withColumns({"score": F.col("in_weight") + 1.0, "before": F.lit(0.0)})
+    if nodes.isEmpty():
+        return guess.drop("out_edges", "before")
+    scores, totals = _save(guess)
+    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    shares = checkpointed(lookup(edges, scores, "node", "inner").select("node", "target", share))
+    has_hub = totals["most_edges"] > MAX_EDGES_PER_TASK
 
-
-def _advance(scores: DataFrame, shares: DataFrame, common: float, has_hub: bool) -> DataFrame:
-    """Take the steps up to the next checkpoint, in units of what every node gets alike.
-
-    Without a hub, the edges are shuffled once for all steps and each step's sums are joined where
-    they arrive, which makes one shuffle a step.
-    """
-    scores = scores.withColumn("score", F.col("score") / common)
-    inflows = scores.selectExpr("node", "score - 1 AS inflow")
-    score = F.expr("coalesce(inflow, 0) + 1")
-    for _ in range(STEPS_PER_CHECKPOINT):
-        if has_hub:
-            flows = lookup(shares, inflows, "node")
-        else:
-            flows = shares.join(inflows.hint("shuffle_hash"), "node", "left")
-        inflows = flows.groupBy(F.col("target").alias("node")).agg(
-            F.sum(score * F.col("share")).alias("inflow")
-        )
-    advanced = scores.join(inflows, "node", "left")
-    return advanced.withColumns({"score": score, "before": F.col("score")}).drop("inflow")
+    with session_settings(nodes.sparkSession, _SHARE_GENERATED_CODE):
+        for _ in range(MAX_CHECKPOINTS):
+            spread = (1 - damping) * totals["score"] + damping * totals["stranded"]
+            scores, totals = _save(_advance(scores, shares, spread / totals["nodes"], has_hub))
+            if totals["change"] < tolerance:
+                normalized = scores.withColumn("score", F.col("score") / totals["score"])
+                return normalized.drop("out_edges", "before")
+    raise RuntimeError(f"PageRank did not converge to {tolerance}")

@@ -1,20 +1,22 @@
 """Sessionization by user and time gap that no single user can overload.
 
-A window over each user's events would put a shared account or a robot into one task. Instead,
-time is cut into slices as wide as the gap. No session can end inside such a slice, so a user's
-events are first reduced to one row per slice, and only those rows pass through a window per user:
-at most 17,520 a year for a gap of 30 minutes, however many events the user has.
-
-All operators expect the columns ``user_id`` and ``event_at``, in whole seconds.
+An ordinary user's events pass through one window, which also drops repeated deliveries. That would
+put a shared account or a robot into one task, so a hot user's time is cut into slices as wide as
+the gap. No session can end inside such a slice. The events are reduced to one row per slice, and
+only those rows pass through the user's window: at most 17,568 a year for a gap of 30 minutes,
+however many events the user has.
+
+Events have ``event_id``, ``user_id`` and ``event_at``, in whole seconds. They are ordered by time
+and then by id, and rows with the same id are copies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopstrata.functions.times import time_slice
-from shopstrata.operators.joins import lookup
+from shopstrata.operators.skew import Transform, route_by_size
 
 SESSION_GAP_SECS = 1800
 
@@ -22,10 +24,26 @@ SESSION_GAP_SECS = 1800
 _SLICE_KEYS = ["slice_no", "user_id"]
 
 
+def _in_order(*partition: str) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy("event_at", "event_id")
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _sliced(events: DataFrame, gap_secs: int) -> DataFrame:
     return events.withColumn("slice_no", time_slice("event_at", gap_secs))
 
 
+def _session_columns(by_user: WindowSpec, time: str) -> dict[str, Column]:
+    """The session's number and start, for rows on which ``opens_session`` is set."""
+    return {
+        "session_seq": F.count_if("opens_session").over(_so_far(by_user)),
+        "session_start": F.max(F.expr(f"IF(opens_session, {time}, NULL)")).over(_so_far(by_user)),
+    }
+
+
 def session_slices(
     events: DataFrame, *measures: Column, gap_secs: int = SESSION_GAP_SECS
 ) -> DataFrame:
@@ -33,10 +51,10 @@ def session_slices(
 
     ``first_at`` and ``last_at`` span the slice's events and ``previous_at`` is the user's last
     event before them. ``opens_session`` marks a pause of more than ``gap_secs``; ``session_seq``
-    and ``session_start`` identify the session.
+    and ``session_start`` identify the session. Slices are summed before the shuffle, which makes
+    this the cheapest route for any user if repeated deliveries can't change the aggregates.
     """
     by_user = Window.partitionBy("user_id").orderBy("slice_no")
-    so_far = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opens = f"previous_at IS NULL OR first_at - previous_at > INTERVAL {gap_secs} SECONDS"
     return (
         _sliced(events, gap_secs)
@@ -44,83 +62,120 @@ def session_slices(
         .agg(F.min("event_at").alias("first_at"), F.max("event_at").alias("last_at"), *measures)
         .withColumn("previous_at", F.lag("last_at").over(by_user))
         .withColumn("opens_session", F.expr(opens))
+        .withColumns(_session_columns(by_user, "first_at"))
+    )
+
+
+def _sessionize_whole(deliveries: DataFrame, gap_secs: int) -> DataFrame:
+    """An event's copies are neighbours, so the distance to the next event counts them."""
+    by_user = _in_order("user_id")
+    next_delivery = F.coalesce(F.lead("delivery_no").over(by_user), F.col("deliveries") + 1)
+    opening_no = F.max(F.expr("IF(opens_session, event_no, NULL)")).over(_so_far(by_user))
+    return (
+        deliveries.withColumns(
+            {
+                "previous_id": F.lag("event_id").over(by_user),
+                "previous_at": F.lag("event_at").over(by_user),
+                "delivery_no": F.row_number().over(by_user),
+                "deliveries": F.count("*").over(
+                    by_user.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+                ),
+            }
+        )
+        .where("NOT previous_id <=> event_id")
+        .withColumn("secs_since_prev", F.expr("bigint(event_at - previous_at)"))
+        .withColumn("opens_session", F.expr(f"(secs_since_prev <= {gap_secs}) IS NOT TRUE"))
         .withColumns(
             {
-                "session_seq": F.count_if("opens_session").over(so_far),
-                "session_start": F.max(F.expr("IF(opens_session, first_at, NULL)")).over(so_far),
+                "source_rows": next_delivery - F.col("delivery_no"),
+                "event_no": F.count("*").over(_so_far(by_user)),
+                **_session_columns(by_user, "event_at"),
             }
         )
+        .withColumn("event_index", F.col("event_no") - opening_no + 1)
     )
 
 
-def with_session_start(
-    events: DataFrame, timeline: DataFrame, gap_secs: int = SESSION_GAP_SECS
-) -> DataFrame:
-    """Add ``session_start``, which together with ``user_id`` identifies each event's session.
-
-    The sessions are those of ``timeline``, which holds the ``events`` and may hold more.
-    """
-    starts = session_slices(timeline, gap_secs=gap_secs).select(*_SLICE_KEYS, "session_start")
-    return lookup(_sliced(events, gap_secs), starts, _SLICE_KEYS).drop("slice_no")
-
-
-def sessionize(deliveries: DataFrame, gap_secs: int = SESSION_GAP_SECS) -> DataFrame:
-    """Place each event, once, in its user's history, ordered by time and then ``event_id``.
-
-    Adds ``source_rows`` (the event's identical deliveries), ``session_seq`` (the user's sessions
-    from 1), ``session_start``, ``event_index`` (the session's events from 1) and
-    ``secs_since_prev`` (across sessions, null for the user's first event).
-    """
+def _sessionize_sliced(deliveries: DataFrame, gap_secs: int) -> DataFrame:
     timeline = deliveries.select("event_id", "user_id", "event_at").distinct()
     in_session = Window.partitionBy("user_id", "session_seq").orderBy("slice_no")
-    slices = session_slices(timeline, F.count("*").alias("size"), gap_secs=gap_secs).select(
-        *_SLICE_KEYS,
-        "session_seq",
-        "session_start",
-        "previous_at",
-        (F.sum("size").over(in_session) - F.col("size")).alias("events_before"),
+    slices = session_slices(timeline, F.count("*").alias("size"), gap_secs=gap_secs).withColumn(
+        "events_before", F.sum("size").over(in_session) - F.col("size")
     )
     events = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("source_rows"))
-    in_slice = Window.partitionBy(*_SLICE_KEYS).orderBy("event_at", "event_id")
+    in_slice = _in_order(*_SLICE_KEYS)
     return (
         _sliced(events, gap_secs)
         .withColumn("place", F.row_number().over(in_slice))
         .withColumn("neighbour_at", F.lag("event_at").over(in_slice))
         .join(slices, _SLICE_KEYS, "left")
         .selectExpr(
-            *events.columns,
-            "session_seq",
-            "session_start",
+            "*",
             "events_before + place AS event_index",
             "bigint(event_at - coalesce(neighbour_at, previous_at)) AS secs_since_prev",
         )
     )
 
 
+def sessionize(
+    deliveries: DataFrame, gap_secs: int = SESSION_GAP_SECS, then: Transform | None = None
+) -> DataFrame:
+    """Place each event, once, in its user's history.
+
+    Adds ``source_rows`` (the event's deliveries), ``session_seq`` (the user's sessions from 1),
+    ``session_start``, ``event_index`` (the session's events from 1) and ``secs_since_prev``
+    (across sessions, null for the user's first event).
+
+    ``then`` is further work that keeps users apart, such as a summary per session. Given here, it
+    runs where an ordinary user's events already lie, without another shuffle.
+    """
+    added = ("source_rows", "session_seq", "session_start", "event_index", "secs_since_prev")
+
+    def finish(events: DataFrame) -> DataFrame:
+        events = events.select(*deliveries.columns, *added)
+        return then(events) if then else events
+
+    return route_by_size(
+        deliveries,
+        ["user_id"],
+        whole=lambda rows: finish(_sessionize_whole(rows, gap_secs)),
+        split=lambda rows: finish(_sessionize_sliced(rows, gap_secs)),
+    )
+
+
 def transition_counts(
-    events: DataFrame, column: str, gap_secs: int = SESSION_GAP_SECS
+    deliveries: DataFrame, column: str, gap_secs: int = SESSION_GAP_SECS
 ) -> DataFrame:
     """Count the ``steps`` from each ``earlier`` to each ``later`` value of ``column``.
 
     Every distinct event is one step, from the user's previous event; ``earlier`` is null if that
-    is more than ``gap_secs`` ago. So close a predecessor lies in the same slice or is the last
-    event of the slice before, which is therefore lent to the next slice.
+    is more than ``gap_secs`` ago. For a hot user, so close a predecessor lies in the same slice or
+    is the last event of the slice before, which is therefore lent to the next slice.
     """
-    own = _sliced(events, gap_secs).selectExpr(
-        *_SLICE_KEYS, f"struct(event_at, event_id, {column} AS value) AS event", "false AS lent"
-    )
-    lent = (
-        own.groupBy(*_SLICE_KEYS)
-        .agg(F.max("event").alias("event"))
-        .selectExpr("slice_no + 1 AS slice_no", "user_id", "event", "true AS lent")
-    )
-    in_slice = Window.partitionBy(*_SLICE_KEYS).orderBy("event.event_at", "event.event_id")
-    is_close = f"event.event_at - previous.event_at <= INTERVAL {gap_secs} SECONDS"
-    return (
-        own.unionByName(lent)
-        .withColumn("previous", F.lag("event").over(in_slice))
-        .where("NOT lent")
-        .selectExpr(f"IF({is_close}, previous.value, NULL) AS earlier", "event.value AS later")
-        .groupBy("earlier", "later")
-        .agg(F.count("*").alias("steps"))
+    event = F.struct("event_at", "event_id", "later")
+
+    def steps(events: DataFrame, *partition: str) -> DataFrame:
+        is_close = f"event_at - previous.event_at <= INTERVAL {gap_secs} SECONDS"
+        return (
+            events.withColumn("previous", F.lag(event).over(_in_order(*partition)))
+            .where("NOT previous.event_id <=> event_id")
+            .withColumn("earlier", F.expr(f"IF({is_close}, previous.later, NULL)"))
+        )
+
+    def steps_in_slices(events: DataFrame) -> DataFrame:
+        own = _sliced(events.distinct(), gap_secs)
+        lent = (
+            own.groupBy(*_SLICE_KEYS)
+            .agg(F.max(event).alias("last"))
+            .selectExpr("slice_no + 1 AS slice_no", "user_id", "last.*")
+        )
+        is_own = F.col("slice_no") == time_slice("event_at", gap_secs)
+        return steps(own.unionByName(lent), *_SLICE_KEYS).where(is_own).drop("slice_no")
+
+    routed = route_by_size(
+        deliveries.select("user_id", "event_at", "event_id", F.col(column).alias("later")),
+        ["user_id"],
+        whole=lambda events: steps(events, "user_id"),
+        split=steps_in_slices,
     )
+    return routed.groupBy("earlier", "later").agg(F.count("*").alias("steps"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.functions.measures import varies
 from shopstrata.functions.times import parse_event_time
 from shopstrata.shop import Shop, open_shop
 from shopstrata.silver.clickstream import TIMELY_WITHIN_SECS
@@ -26,7 +27,7 @@ def clickstream_arrival_audit(spark: SparkSession, source: str | Shop) -> DataFr
     ``shared_session_ids`` counts the ids that several users sent that day. Summing by session on
     the way to the day finds them without a second scan.
     """
-    delay = (F.col("received_at") - parse_event_time("event_time")).cast("decimal(20,6)")
+    delay = (F.col("received_at") - parse_event_time("event_time")).cast("decimal(18,6)")
     return (
         open_shop(spark, source)
         .raw("clickstream")
@@ -37,7 +38,7 @@ def clickstream_arrival_audit(spark: SparkSession, source: str | Shop) -> DataFr
         .agg(
             *(F.expr(f"{aggregate} AS {name}") for name, aggregate in _COUNTS.items()),
             F.expr("max(delay) AS max_delay"),
-            F.expr("min(user_id) <> max(user_id) AS is_shared"),
+            varies("user_id").alias("is_shared"),
         )
         .groupBy("received_date")
         .agg(

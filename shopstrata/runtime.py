@@ -59,6 +59,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="shopstrata-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shopstrata.bronze.loads import INGESTED_AT
 from shopstrata.operators.joins import union_all
-from shopstrata.operators.sessions import with_session_start
+from shopstrata.operators.sessions import sessionize
+from shopstrata.operators.skew import Transform
 from shopstrata.silver.clickstream import clean_events
 from shopstrata.silver.orders import clean_order_lines, clean_orders
 from shopstrata.silver.parties import clean_customers, clean_sellers
@@ -22,6 +23,8 @@ from shopstrata.silver.reviews import clean_order_reviews, clean_product_reviews
 from shopstrata.sources.lakehouse import BRONZE, SILVER, Lakehouse
 from shopstrata.sources.schemas import SOURCE_SCHEMAS, conform
 
+_SILVER_EVENTS = "silver_clickstream"
+
 _CLEANSERS = {
     "clickstream": clean_events,
     "market_customers": clean_customers,
@@ -95,23 +98,28 @@ class Shop:
     def retail_lines(self) -> DataFrame:
         return self._silver("silver_retail_lines", "retail_lines")
 
-    def events(self, *columns: str, allow_repeats: bool = False) -> DataFrame:
+    def deliveries(self, *columns: str) -> DataFrame:
         """``event_id``, ``user_id``, ``event_at`` and the given columns of the usable web events.
 
-        A job whose result repeats can't change saves a shuffle with ``allow_repeats``.
+        An event may come more than once. This saves a shuffle for the jobs that drop repeats on
+        their way, or whose result repeats can't change.
+        """
+        events = self._silver(_SILVER_EVENTS, "clickstream")
+        return events.select("event_id", "user_id", "event_at", *columns)
+
+    def events(self, *columns: str) -> DataFrame:
+        """The ``deliveries``, each event once."""
+        deliveries = self.deliveries(*columns)
+        return deliveries if self.lake.exists(SILVER, _SILVER_EVENTS) else deliveries.distinct()
+
+    def over_sessions(self, work: Transform, *columns: str) -> DataFrame:
+        """Apply ``work``, which must keep users apart, to the ``events`` in their sessions.
+
+        It also gets ``session_start`` and ``event_index``, worked out unless silver holds them.
         """
-        wanted = ("event_id", "user_id", "event_at", *columns)
-        if self.lake.exists(SILVER, "silver_clickstream"):
-            return self.lake.read(SILVER, "silver_clickstream").select(*wanted)
-        events = self.cleanse("clickstream").select(*wanted)
-        return events if allow_repeats else events.distinct()
-
-    def session_events(self, *columns: str, allow_repeats: bool = False) -> DataFrame:
-        """``events`` with their ``session_start``, which is worked out unless silver holds it."""
-        if self.lake.exists(SILVER, "silver_clickstream"):
-            return self.events("session_start", *columns)
-        events = self.events(*columns, allow_repeats=allow_repeats)
-        return with_session_start(events, timeline=self.events(allow_repeats=True))
+        if self.lake.exists(SILVER, _SILVER_EVENTS):
+            return work(self.deliveries("session_start", "event_index", *columns))
+        return sessionize(self.deliveries(*columns), then=work)
 
 
 class FolderShop(Shop):

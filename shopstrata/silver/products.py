@@ -20,7 +20,11 @@ def clean_products(exports: DataFrame, translations: DataFrame) -> DataFrame:
             "list_price": money("list_price"),
         }
     )
-    return lookup(products, translations, "category_name").select(
+    # Grouping proves to Spark that names are unique, so jobs without categories skip the join.
+    english = translations.groupBy("category_name").agg(
+        F.min("category_english").alias("category_english")
+    )
+    return lookup(products, english, "category_name").select(
         *products.columns,
         or_unknown("category_english").alias("category"),
         F.isnotnull("category_english").alias("is_translated"),

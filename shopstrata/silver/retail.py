@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.flags import all_flags, first_flag
-from shopstrata.functions.measures import MONEY_TOTAL, money
+from shopstrata.functions.measures import MONEY_TOTAL, money, varies
 
 
 def clean_retail_lines(sheets: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def clean_retail_lines(sheets: DataFrame) -> DataFrame:
         sheets.groupBy(*(name for name in sheets.columns if name != "sheet_name"))
         .agg(
             F.count("*").alias("source_rows"),
-            F.expr("min(sheet_name) <> max(sheet_name) AS in_several_sheets"),
+            varies("sheet_name").alias("in_several_sheets"),
         )
         .withColumns(
             {

@@ -12,6 +12,17 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from shopstrata.runtime import session_settings
 from shopstrata.sources.lakehouse import Lakehouse
 
+# Merging before the shuffle sends a busy account's sessions to its task, not its events.
+_STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True}
+
+# On a mounted folder a plain rename is atomic, while Hadoop's default starts a process for each.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -37,9 +48,13 @@ def file_stream(spark: SparkSession, schema: str, pace: Pace) -> DataStreamReade
 def _writer(lake: Lakehouse, name: str, rows: DataFrame, pace: Pace) -> Iterator[DataStreamWriter]:
     """A writer to start within the block; the stream keeps a copy of the settings made for it."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    checkpoint = lake.config.checkpoint_path("streams", name)
-    partitions = {"spark.sql.shuffle.partitions": pace.state_partitions}
-    with session_settings(lake.spark, partitions if pace.state_partitions else {}):
+    checkpoint = lake.files.qualified(lake.config.checkpoint_path("streams", name))
+    settings: dict[str, object] = dict(_STREAM_SETTINGS)
+    if pace.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = pace.state_partitions
+    if checkpoint.startswith("file:"):
+        settings |= _MOUNTED_CHECKPOINT_SETTINGS
+    with session_settings(lake.spark, settings):
         yield rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from shopstrata.config import LakehouseConfig
+from shopstrata.operators.skew import MIN_HOT_ROWS_SETTING
 from shopstrata.runtime import build_session
 from shopstrata.sources.lakehouse import Lakehouse
 from tests.awkward_tables import awkward_rows, write_tables
@@ -22,6 +23,8 @@ TEST_SETTINGS = {
     "spark.default.parallelism": "4",
     # No result may depend on the zone, so the tests run in one with summer time.
     "spark.sql.session.timeZone": "America/New_York",
+    # The busiest keys of the small test tables then take the route for hot keys.
+    MIN_HOT_ROWS_SETTING: "0",
     "spark.ui.showConsoleProgress": "false",
 }
 
