@@ -1,11 +1,13 @@
-"""Exact counts of active users over rolling periods."""
+"""Exact counts of active users and buyers over time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstrata.operators.calendar import days_spanned
+from shopstrata.analytics.revenue import purchased_orders
+from shopstrata.functions.times import month_label
+from shopstrata.operators.ranges import days_spanned
 from shopstrata.runtime import checkpointed
 from shopstrata.shop import Shop, open_shop
 
@@ -44,3 +46,39 @@ def rolling_active_users(spark: SparkSession, source: str | Shop) -> DataFrame:
         )
     )
     return days_spanned(visits, "activity_date").join(active, "activity_date", "left").fillna(0)
+
+
+def buyer_lifecycle(spark: SparkSession, source: str | Shop) -> DataFrame:
+    """Explain each month's change in buyers: who is new, who stayed, who came back and who left.
+
+    Retained buyers also bought in the month before and returning ones only earlier. Lapsed ones
+    bought in the month before but not in this one. Windows see one row per month.
+    """
+    by_customer = Window.partitionBy("customer_id").orderBy("month")
+    monthly = checkpointed(
+        purchased_orders(open_shop(spark, source))
+        .dropna(subset="customer_id")
+        .select("customer_id", F.trunc(F.to_date("purchased_at"), "month").alias("month"))
+        .distinct()
+        .withColumn("due", F.add_months(F.lag("month").over(by_customer), 1))
+        .groupBy("month")
+        .agg(
+            F.expr("count(*) AS buyers"),
+            F.expr("count_if(due IS NULL) AS new_buyers"),
+            F.expr("count_if(due = month) AS retained_buyers"),
+            F.expr("count_if(due < month) AS returning_buyers"),
+        )
+    )
+    months = monthly.selectExpr("explode(sequence(min(month), max(month), INTERVAL 1 MONTH))")
+    month_before = monthly.selectExpr("add_months(month, 1) AS month", "buyers AS buyers_before")
+    return (
+        months.toDF("month")
+        .join(monthly, "month", "left")
+        .join(month_before, "month", "left")
+        .fillna(0)
+        .select(
+            month_label("month").alias("purchase_month"),
+            *monthly.drop("month").columns,
+            F.expr("buyers_before - retained_buyers AS lapsed_buyers"),
+        )
+    )

@@ -100,10 +100,11 @@ def delivery_by_distance(spark: SparkSession, source: str | Shop) -> DataFrame:
     )
     orders = lookup(delivered, places(shop.customers(), "customer"), "customer_id")
     lines = lookup(shop.order_lines(), orders, "order_id", "inner")
+    km = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
     band = first_flag(unknown="km IS NULL", local="km < 100", regional="km < 1000", far="true")
     histogram = (
         lookup(lines, places(shop.sellers(), "seller"), "seller_id")
-        .withColumn("km", great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"))
+        .withColumn("km", km)
         .withColumns({"shipping_method": or_unknown("shipping_method"), "distance_band": band})
         .groupBy("shipping_method", "distance_band", "delivery_days")
         .agg(

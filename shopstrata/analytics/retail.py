@@ -24,7 +24,7 @@ MIN_BUNDLE_PERCENT = 1
 
 
 def customer_totals(lines: DataFrame) -> DataFrame:
-    """Per customer with a sale: recency, number of invoices, and spend before and net of credits."""
+    """Per customer with a sale: recency, invoices, and spend before and net of credits."""
     is_sale = "line_type = 'sale'"
     totals = checkpointed(
         lines.where("line_type <> 'adjustment'")
@@ -57,7 +57,7 @@ def retail_rfm_scores(spark: SparkSession, source: str | Shop) -> DataFrame:
 
 
 def retail_return_matching(spark: SparkSession, source: str | Shop) -> DataFrame:
-    """Match each credited item to the same customer's latest purchase of it, not after the credit."""
+    """Match each credited item to the same customer's latest purchase of it up to then."""
     groups = checkpointed(
         open_shop(spark, source)
         .retail_lines()
@@ -68,7 +68,10 @@ def retail_return_matching(spark: SparkSession, source: str | Shop) -> DataFrame
     )
     keys = ["stock_code", "customer_no"]
     credits = groups.where("units < 0").selectExpr(
-        "invoice AS credit_invoice", *keys, "invoice_date AS credited_at", "-units AS returned_units"
+        "invoice AS credit_invoice",
+        *keys,
+        "invoice_date AS credited_at",
+        "-units AS returned_units",
     )
     sales = groups.where("units > 0").selectExpr(
         *keys, "invoice_date AS sold_at", "invoice AS sale_invoice", "units AS sold_units"

@@ -20,7 +20,8 @@ TOP_PRODUCTS = 5
 
 def purchased_orders(shop: Shop) -> DataFrame:
     """The orders with a purchase time: ``order_id``, ``customer_id`` and ``purchased_at``."""
-    return shop.orders().select("order_id", "customer_id", "purchased_at").dropna(subset="purchased_at")
+    orders = shop.orders().dropna(subset="purchased_at")
+    return orders.select("order_id", "customer_id", "purchased_at")
 
 
 def purchased_lines(shop: Shop) -> DataFrame:

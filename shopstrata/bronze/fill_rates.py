@@ -28,7 +28,8 @@ def column_fill(lake: Lakehouse, tables: Iterable[str]) -> DataFrame:
 
     def measure(table: str) -> DataFrame:
         rows = lake.read(BRONZE, table).drop(INGESTED_AT)
-        totals = [_totals(table, place, *column) for place, column in enumerate(rows.dtypes, start=1)]
+        numbered = enumerate(rows.dtypes, start=1)
+        totals = [_totals(table, column_no, *column) for column_no, column in numbered]
         return rows.select(F.inline(F.array(*totals)))
 
     return union_all(map(measure, tables)).toDF(

@@ -34,7 +34,7 @@ def _infer_key_types(objects: DataFrame) -> dict[str, str]:
     value = F.col("value")
     found = (
         objects.select(F.explode("fields"))
-        .select("key", json_type(value).alias("type"), json_integer(value).isNotNull().alias("is_integer"))
+        .withColumns({"type": json_type(value), "is_integer": json_integer(value).isNotNull()})
         .where("type <> 'null'")
         .groupBy("key")
         .agg(F.expr(_COLUMN_TYPE).alias("column_type"), F.count("*").alias("lines"))

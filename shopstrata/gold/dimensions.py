@@ -17,8 +17,8 @@ from shopstrata.functions.keys import date_key, surrogate_key
 from shopstrata.functions.measures import ratio
 from shopstrata.functions.text import lower_trimmed, upper_trimmed
 from shopstrata.functions.times import parse_event_time
-from shopstrata.operators.calendar import days_spanned
 from shopstrata.operators.joins import lookup, mark_known, union_all
+from shopstrata.operators.ranges import days_spanned
 from shopstrata.operators.ranking import most_frequent
 from shopstrata.runtime import checkpointed, map_concurrently, small_table
 from shopstrata.shop import Shop, open_shop

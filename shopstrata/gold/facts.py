@@ -37,7 +37,7 @@ def _with_key(rows: DataFrame, shop: Shop, dimension: Dimension) -> DataFrame:
     return keyed.fillna(UNKNOWN_KEY, dimension.key)
 
 
-def _with_members(rows: DataFrame, shop: Shop, *dimensions: Dimension) -> DataFrame:
+def with_members(rows: DataFrame, shop: Shop, *dimensions: Dimension) -> DataFrame:
     """Add the dimensions' keys, and clear the ids that led to an unknown member."""
     for dimension in dimensions:
         known_id = F.expr(f"IF({dimension.key} = '{UNKNOWN_KEY}', NULL, {dimension.natural_key})")
@@ -52,7 +52,7 @@ def order_line_rows(shop: Shop) -> DataFrame:
     )
     lines = lookup(shop.order_lines(), orders, "order_id")
     # Promotions and shipping methods are derived from these very rows, so they need no lookup.
-    return _with_members(lines, shop, CUSTOMER, PRODUCT, SELLER).select(
+    return with_members(lines, shop, CUSTOMER, PRODUCT, SELLER).select(
         "order_id",
         "item_no",
         date_key("purchased_at").alias("date_key"),
@@ -79,7 +79,7 @@ def return_rows(shop: Shop) -> DataFrame:
     """One row per line that is returned in its latest version. Freight isn't refunded."""
     orders = shop.orders().select("order_id", "customer_id", "purchased_at", "delivered_at")
     returns = lookup(shop.order_lines().where("returned_at IS NOT NULL"), orders, "order_id")
-    return _with_members(returns, shop, CUSTOMER, PRODUCT).select(
+    return with_members(returns, shop, CUSTOMER, PRODUCT).select(
         "order_id",
         "item_no",
         date_key("returned_at").alias("return_date_key"),
@@ -173,20 +173,21 @@ def build_gold_facts(spark: SparkSession, source: str | Shop) -> DataFrame:
     )
 
 
-def _publish(spark: SparkSession, source: str | Shop, fact: Fact) -> DataFrame:
+def publish_fact(spark: SparkSession, source: str | Shop, fact: Fact) -> DataFrame:
+    """Store a fact, and return it without the columns that only joins and partitions need."""
     return write_fact(open_shop(spark, source), fact).drop(FACT_MONTH, *fact.join_keys)
 
 
 def fact_order_line(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Store the order-line fact; the result shows members by their ids, null if unknown."""
-    return _publish(spark, source, ORDER_LINE)
+    return publish_fact(spark, source, ORDER_LINE)
 
 
 def fact_return(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Store the return fact, with refund, reason and days since delivery."""
-    return _publish(spark, source, RETURN)
+    return publish_fact(spark, source, RETURN)
 
 
 def fact_customer_activity(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Store each customer's daily web events, sessions, orders and spend."""
-    return _publish(spark, source, ACTIVITY)
+    return publish_fact(spark, source, ACTIVITY)

@@ -52,9 +52,10 @@ def _totals(shop: Shop) -> DataFrame:
     for dimension in _LINKED_DIMENSIONS:
         lines = mark_known(lines, gold(dimension.table), dimension.key, f"has_{dimension.key}")
     is_linked = " AND ".join(f"has_{dimension.key}" for dimension in _LINKED_DIMENSIONS)
+    customers = shop.raw("market_customers")
     per_table = union_all(
         [
-            shop.raw("market_customers").selectExpr("count(DISTINCT customer_id) AS source_customers"),
+            customers.selectExpr("count(DISTINCT customer_id) AS source_customers"),
             gold(MART_TABLE).selectExpr(
                 "count(*) AS mart_rows",
                 "count(DISTINCT customer_id) AS mart_keys",
@@ -87,7 +88,8 @@ def check_mart(shop: Shop) -> DataFrame:
         )
         for check in CHECKS
     ]
-    return shop.lake.store(GOLD, VALIDATION_TABLE, _totals(shop).select(F.inline(F.array(*results))))
+    checked = _totals(shop).select(F.inline(F.array(*results)))
+    return shop.lake.store(GOLD, VALIDATION_TABLE, checked)
 
 
 def validate_mart(spark: SparkSession, source: str | Shop) -> DataFrame:

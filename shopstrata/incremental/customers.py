@@ -14,7 +14,8 @@ from shopstrata.sources.schemas import SOURCE_SCHEMAS
 def current_customers(lake: Lakehouse) -> MergeTable:
     """Each customer's latest export, with the loads that first and last wrote the row."""
     schema = f"{SOURCE_SCHEMAS['market_customers']}, inserted_in int, written_in int"
-    return MergeTable(lake.spark, lake.table_path(SILVER, "current_customers"), schema, ["customer_id"])
+    path = lake.table_path(SILVER, "current_customers")
+    return MergeTable(lake.spark, path, schema, ["customer_id"])
 
 
 def upsert_customers(lake: Lakehouse, exports: DataFrame) -> int:

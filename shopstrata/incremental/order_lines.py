@@ -33,6 +33,15 @@ def build_order_lines(lake: Lakehouse, order_exports: DataFrame, line_exports: D
     lake.write(SILVER, TABLE, _current_lines(order_exports, line_exports), partition_by=MONTH)
 
 
+def _mark_touched(stored: DataFrame, new_orders: DataFrame, new_lines: DataFrame) -> DataFrame:
+    new_keys = new_lines.select(*_LINE_KEY, F.lit(True).alias("has_new_version")).distinct()
+    return (
+        mark_known(stored, new_orders, "order_id", "has_new_order")
+        .join(new_keys, _LINE_KEY, "left")
+        .selectExpr(*stored.columns, "has_new_order OR has_new_version IS NOT NULL AS is_touched")
+    )
+
+
 def refresh_order_lines(
     lake: Lakehouse, order_exports: DataFrame, line_exports: DataFrame, since: datetime
 ) -> list[str]:
@@ -43,22 +52,21 @@ def refresh_order_lines(
     ``order_exports`` must reach back to any order that a new line may belong to.
     """
     is_new = F.col("exported_at") >= wall_clock(since)
-    new_lines, columns = line_exports.where(is_new), line_exports.columns
-    new_line_keys = new_lines.select(*_LINE_KEY, F.lit(True).alias("has_new_version")).distinct()
-    stored = (
-        mark_known(lake.read(SILVER, TABLE), order_exports.where(is_new), "order_id", "has_new_order")
-        .join(new_line_keys, _LINE_KEY, "left")
-        .withColumn("is_touched", F.expr("has_new_order OR has_new_version IS NOT NULL"))
-    )
-    outdated = checkpointed(stored.where("is_touched").select(*columns, MONTH))
+    new_lines = line_exports.where(is_new)
+    stored = _mark_touched(lake.read(SILVER, TABLE), order_exports.where(is_new), new_lines)
+    outdated = checkpointed(stored.where("is_touched").drop("is_touched"))
+
     versions = outdated.drop(MONTH).unionByName(new_lines)
-    their_orders = lookup(order_exports, versions.select("order_id").distinct(), "order_id", "left_semi")
+    order_ids = versions.select("order_id").distinct()
+    their_orders = lookup(order_exports, order_ids, "order_id", "left_semi")
     renewed = checkpointed(_current_lines(their_orders, versions))
 
-    months = sorted(row[0] for row in outdated.unionByName(renewed).select(MONTH).distinct().collect())
+    touched_months = outdated.unionByName(renewed).select(MONTH).distinct()
+    months = sorted(row[MONTH] for row in touched_months.collect())
     if months:
-        kept = stored.where(F.col(MONTH).isin(months) & ~F.col("is_touched")).select(*columns, MONTH)
-        lake.replace_partitions(SILVER, TABLE, checkpointed(kept.unionByName(renewed)), MONTH, months)
+        kept = stored.where(F.col(MONTH).isin(months) & ~F.col("is_touched")).drop("is_touched")
+        content = checkpointed(kept.unionByName(renewed))
+        lake.replace_partitions(SILVER, TABLE, content, MONTH, months)
     return months
 
 

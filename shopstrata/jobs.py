@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.analytics import (
+    assortment,
     attribution,
     audience,
     fulfilment,
@@ -18,7 +19,7 @@ from shopstrata.analytics import (
     visits,
 )
 from shopstrata.bronze import clickstream
-from shopstrata.gold import dimensions, facts, histories, mart, validation
+from shopstrata.gold import dimensions, facts, histories, mart, snapshots, validation
 from shopstrata.landing import generator, retail_sheets, review_lines
 from shopstrata.models import (
     clusters,
@@ -29,7 +30,7 @@ from shopstrata.models import (
     sentiment,
     uplift,
 )
-from shopstrata.quality import arrivals, drift, payments, source_checks
+from shopstrata.quality import arrivals, drift, payments, source_checks, volumes
 from shopstrata.shop import Shop
 from shopstrata.silver import tables as silver
 from shopstrata.sketches import distinct_counts, hot_keys, order_values
@@ -68,6 +69,8 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str | Shop], DataFrame]] = {
         facts.fact_order_line,
         facts.fact_return,
         facts.fact_customer_activity,
+        snapshots.fact_order_fulfilment,
+        snapshots.fact_order_backlog,
         mart.mart_customer_360,
         validation.validate_mart,
         source_checks.dq_row_flags,
@@ -76,11 +79,13 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str | Shop], DataFrame]] = {
         payments.payment_reconciliation,
         arrivals.clickstream_arrival_audit,
         drift.schema_drift_report,
+        volumes.source_volume_anomalies,
         visits.session_summary,
         visits.session_funnel,
         visits.cart_abandonment,
         attribution.referrer_attribution,
         audience.rolling_active_users,
+        audience.buyer_lifecycle,
         revenue.revenue_rollup,
         revenue.revenue_by_state_at_purchase,
         revenue.top_products_by_category,
@@ -94,6 +99,9 @@ BATCH_JOBS: dict[str, Callable[[SparkSession, str | Shop], DataFrame]] = {
         retail.retail_frequent_itemsets,
         products.product_rating_summary,
         products.product_browse_rank,
+        assortment.product_abc_classes,
+        assortment.product_conversion,
+        assortment.price_realization,
         identity.customer_identity_groups,
         distinct_counts.approx_active_users,
         distinct_counts.approx_audience_overlap,

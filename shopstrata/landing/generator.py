@@ -73,9 +73,10 @@ def generate_events(spark: SparkSession, settings: GeneratorSettings) -> DataFra
         _labelled("https://www.site", draw("site", *REFERRING_SITES)),
         _labelled(".example/page", draw("page", *REFERRING_PAGES)),
     )
+    session_no = F.coalesce("session_no", draw("session", *NOISE_SESSIONS))
     fields = {
         "event_id": _event_uuid(settings.seed),
-        "session_id": _labelled("sess_", F.coalesce("session_no", draw("session", *NOISE_SESSIONS))),
+        "session_id": _labelled("sess_", session_no),
         "user_id": _labelled("user_", draw("user", 1, settings.num_users, per="visit")),
         "event_type": F.coalesce(F.get(F.lit(funnel), "step"), choose("type", allowed)),
         "product_id": _labelled("prod_", draw("product", 1, settings.num_products)),
@@ -92,7 +93,7 @@ def _batches(spark: SparkSession, settings: GeneratorSettings) -> DataFrame:
     count = math.ceil(total / size)
     tasks = max(spark.sparkContext.defaultParallelism, total // 1_000_000)
     return spark.range(0, count, numPartitions=max(1, min(count, tasks))).selectExpr(
-        "CAST(id + 1 AS INT) AS batch_no", f"CAST(least({size}, {total} - id * {size}) AS INT) AS size"
+        "int(id + 1) AS batch_no", f"int(least({size}, {total} - id * {size})) AS size"
     )
 
 

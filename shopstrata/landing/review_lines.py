@@ -25,7 +25,7 @@ def _last_line_needed(lines: DataFrame, max_records: int) -> int | None:
         .limit(max_records)
     )
     reached = F.sum("lines").over(Window.orderBy("block")) >= max_records
-    return blocks.select(F.when(reached, F.col("last_line")).alias("end")).agg(F.min("end")).first()[0]
+    return blocks.withColumn("reached", reached).where("reached").agg(F.min("last_line")).first()[0]
 
 
 def first_records(feed: DataFrame, max_records: int | None) -> DataFrame:
@@ -36,7 +36,8 @@ def first_records(feed: DataFrame, max_records: int | None) -> DataFrame:
     lines = feed.where("raw_line <> ''")
     if max_records and (last_line := _last_line_needed(lines, max_records)) is not None:
         lines = lines.where(F.col("line_no") <= last_line)
-    records = number_rows(lines, ["line_no"], "record_no").select("line_no", "record_no", "raw_line")
+    numbered = number_rows(lines, ["line_no"], "record_no")
+    records = numbered.select("line_no", "record_no", "raw_line")
     return records.where(F.col("record_no") <= max_records) if max_records else records
 
 

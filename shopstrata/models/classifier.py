@@ -26,6 +26,9 @@ def with_probability(
     model = LogisticRegression(**parameters).fit(training)
     # model.transform would ship the training summary to the tasks, and with it the session, which
     # Spark can't serialize once it has observed a write.
-    weigh = ElementwiseProduct(scalingVec=model.coefficients, inputCol="features", outputCol="terms")
-    margin = F.aggregate(F.unwrap_udt("terms")["values"], F.lit(model.intercept), lambda a, b: a + b)
-    return weigh.transform(scoring).select(*kept, (1 / (1 + F.exp(-margin))).alias("probability"))
+    weights = ElementwiseProduct(
+        scalingVec=model.coefficients, inputCol="features", outputCol="terms"
+    )
+    terms = F.unwrap_udt("terms")["values"]
+    margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return weights.transform(scoring).select(*kept, (1 / (1 + F.exp(-margin))).alias("probability"))

@@ -55,8 +55,8 @@ def delivery_time_model(
     if training.isEmpty():
         scored = scoring.withColumn("prediction", F.col("log_promised_days"))
     else:
-        regression = LinearRegression(regParam=0.001, solver="normal")
-        scored = regression.fit(training.withColumn("label", F.log("actual_days"))).transform(scoring)
+        labelled = training.withColumn("label", F.log("actual_days"))
+        scored = LinearRegression(regParam=0.001, solver="normal").fit(labelled).transform(scoring)
     shortest, longest = (F.lit(math.log(days)) for days in PLAUSIBLE_DAYS)
     predicted = F.exp(F.least(F.greatest("prediction", shortest), longest))
     return scored.select("order_id", "actual_days", predicted.alias("predicted_days"))

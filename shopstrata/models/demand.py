@@ -28,18 +28,18 @@ def forecast_units(history: DataFrame, start: date, days: int) -> DataFrame:
     age = F.datediff(F.lit(start), "day")
     all_weights = history.select((1 - F.pow(decay, F.max(age))) / (1 - decay)).scalar()
     weekday_units = [
-        F.sum(F.when(F.weekday("day") == weekday, F.col("units")).otherwise(0)) + WEEKDAY_PRIOR_UNITS
+        F.expr(f"sum(IF(weekday(day) = {weekday}, units, 0))") + WEEKDAY_PRIOR_UNITS
         for weekday in range(7)
     ]
     mean_units = F.sum("units") / 7 + WEEKDAY_PRIOR_UNITS
     factors = history.select(F.array(*(units / mean_units for units in weekday_units))).scalar()
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
-    level = F.col("weighted_units") / all_weights
+    forecast = F.col("weighted_units") / all_weights * F.get(factors, F.weekday("day"))
     return (
         history.groupBy("category")
         .agg(F.sum(F.col("units") * F.pow(decay, age - 1)).alias("weighted_units"))
         .withColumn("day", F.explode(horizon))
-        .select("category", "day", (level * F.get(factors, F.weekday("day"))).alias("forecast_units"))
+        .select("category", "day", forecast.alias("forecast_units"))
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.operators.joins import lookup, union_all
+from shopstrata.operators.ranges import explode_range
 from shopstrata.operators.ranking import most_frequent, number_rows, top_k
 from shopstrata.operators.sessions import transition_counts
 from shopstrata.runtime import checkpointed
@@ -98,11 +99,10 @@ def recommend(events: DataFrame, size: int) -> DataFrame:
     charts = number_rows(entries, ["chart", F.desc("score"), "product_id"], "place")
     spans = charts.groupBy("chart").agg(F.min("place").alias("top"), F.max("place").alias("bottom"))
     readers = tastes.selectExpr("*", "explode(array(array(taste), array())) AS chart")
-    places = lookup(readers, spans, "chart", "inner").selectExpr(
-        "user_id", f"explode(sequence(top, least(bottom, top + seen_count + {size} - 1))) AS place"
-    )
+    last_needed = f"least(bottom, top + seen_count + {size} - 1)"
+    places = explode_range(lookup(readers, spans, "chart", "inner"), "place", "top", last_needed)
     unseen = (
-        lookup(places, charts, "place", "inner")
+        lookup(places, charts.drop("chart"), "place", "inner")
         .groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"))
         .join(seen, ["user_id", "product_id"], "left_anti")

@@ -20,11 +20,12 @@ _TOKEN = r"[\p{L}\p{M}\p{N}']+|\p{So}"
 def _with_features(reviews: DataFrame) -> DataFrame:
     """Hash the words and word pairs of the whole message; pairs tell 'not good' from 'good'."""
     words = F.regexp_extract_all(F.lower("review_message"), F.lit(_TOKEN), 0)
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(reviews.withColumn("words", words))
-    hashing = HashingTF(numFeatures=HASHED_TERMS, binary=True, inputCol="terms", outputCol="present")
+    pairing = NGram(n=2, inputCol="words", outputCol="pairs")
+    hashing = HashingTF(numFeatures=HASHED_TERMS, binary=True, inputCol="terms", outputCol="found")
+    scaling = Normalizer(inputCol="found", outputCol="features")
+    paired = pairing.transform(reviews.withColumn("words", words))
     hashed = hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
-    scaled = Normalizer(inputCol="present", outputCol="features").transform(hashed)
-    return scaled.select("review_id", "order_id", "is_negative", "features")
+    return scaling.transform(hashed).select("review_id", "order_id", "is_negative", "features")
 
 
 def review_sentiment_model(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopstrata.analytics.revenue import purchased_lines, with_category
 from shopstrata.functions.flags import first_flag
 from shopstrata.functions.measures import money_total, ratio
-from shopstrata.operators.joins import lookup, union_all
+from shopstrata.operators.joins import lookup
 from shopstrata.runtime import checkpointed
 from shopstrata.shop import Shop, open_shop
 
@@ -37,7 +37,7 @@ def _running_totals(sales: DataFrame) -> DataFrame:
     return (
         grid.selectExpr("scope", "explode(days) AS day")
         .join(daily, ["scope", "day"], "left")
-        .select("scope", "day", *(F.sum(F.zeroifnull(name)).over(so_far).alias(name) for name in _MEASURES))
+        .withColumns({name: F.sum(F.zeroifnull(name)).over(so_far) for name in _MEASURES})
     )
 
 
@@ -54,13 +54,38 @@ def _period_totals(sales: DataFrame, promotions: DataFrame) -> DataFrame:
         baseline_to, 0, 1) AS (day, during, baseline)"""
     scopes = sales.select("promotion_code", "scope").distinct().join(promotions, "promotion_code")
     sums = (
-        F.expr(f"sum({period} * {name}) FILTER (WHERE size(scope) = {size}) AS {side}_{period}_{name}")
-        for side, size in (("own", 1), ("shop", 0))
+        F.expr(f"sum({period} * {name}) FILTER (WHERE {condition}) AS {side}_{period}_{name}")
+        for side, condition in (("own", "size(scope) = 1"), ("shop", "size(scope) = 0"))
         for period in ("during", "baseline")
         for name in _MEASURES
     )
     probes = scopes.selectExpr("promotion_code", "scope", boundaries)
-    return lookup(probes, _running_totals(sales), ["scope", "day"]).groupBy("promotion_code").agg(*sums)
+    at_boundaries = lookup(probes, _running_totals(sales), ["scope", "day"])
+    return at_boundaries.groupBy("promotion_code").agg(*sums)
+
+
+def _with_estimates(totals: DataFrame) -> DataFrame:
+    """Add what was to be expected without the promotion, the excess over it, and its error."""
+    days = F.datediff("last_day", "first_day") + 1
+    baseline_days = F.datediff("baseline_to", "baseline_from") + 1 - days
+    has_baseline = baseline_days >= F.greatest(F.lit(MIN_BASELINE_DAYS), days / 4)
+    stretch = F.when(has_baseline, days / baseline_days)
+
+    control_during = F.expr("shop_during_units - own_during_units")
+    control_usual = stretch * F.expr("shop_baseline_units - own_baseline_units")
+    control_seen = control_during + CONTROL_PRIOR_UNITS
+    control_variance = (control_during + stretch * control_usual) / control_seen**2
+
+    scale, actual = F.col("scale"), F.col("own_during_units")
+    expected = scale * F.col("own_baseline_units")
+    estimates = {
+        "expected_units": expected,
+        "extra_units": actual - expected,
+        "extra_units_error": F.sqrt(actual + scale * expected + expected**2 * control_variance),
+        "extra_revenue": F.col("own_during_revenue") - scale * F.col("own_baseline_revenue"),
+    }
+    trend = control_seen / (control_usual + CONTROL_PRIOR_UNITS)
+    return totals.withColumn("scale", stretch * trend).withColumns(estimates)
 
 
 def estimate_uplift(lines: DataFrame) -> DataFrame:
@@ -94,45 +119,26 @@ def estimate_uplift(lines: DataFrame) -> DataFrame:
         .withColumn("baseline_from", F.greatest(F.col("first_day") - BASELINE_DAYS, shop_first))
         .withColumn("baseline_to", F.least(F.col("last_day") + BASELINE_DAYS, shop_last))
     )
-
-    def others(period: str) -> str:
-        return f"(shop_{period}_units - own_{period}_units)"
-
     verdict = first_flag(
         no_baseline="extra_units IS NULL",
         raised="extra_units > 2 * extra_units_error",
         lowered="extra_units < -2 * extra_units_error",
         unclear="true",
     )
-    estimates = {
-        "days": "datediff(last_day, first_day) + 1",
-        "baseline_days": "datediff(baseline_to, baseline_from) + 1 - days",
-        "stretch": f"IF(baseline_days >= greatest({MIN_BASELINE_DAYS}, days / 4), days / baseline_days, NULL)",
-        "control_units": f"{others('during')} + {CONTROL_PRIOR_UNITS}",
-        "scale": f"stretch * control_units / (stretch * {others('baseline')} + {CONTROL_PRIOR_UNITS})",
-        "expected_units": "scale * own_baseline_units",
-        "extra_units": "own_during_units - expected_units",
-        "control_variance": f"({others('during')} + stretch * stretch * {others('baseline')}) / pow(control_units, 2)",
-        "extra_units_error": "sqrt(own_during_units + scale * expected_units + pow(expected_units, 2) * control_variance)",
-        "extra_revenue": "double(own_during_revenue) - scale * own_baseline_revenue",
-    }
-    return (
-        promotions.join(_period_totals(sales, promotions), "promotion_code")
-        .selectExpr("*", *(f"{formula} AS {name}" for name, formula in estimates.items()))
-        .select(
-            "promotion_code",
-            "first_day",
-            "last_day",
-            "promoted_units",
-            "discount_total",
-            ratio("promoted_units", "own_during_coded_units").alias("share_of_coded_units"),
-            F.col("own_during_units").alias("actual_units"),
-            "expected_units",
-            "extra_units",
-            "extra_units_error",
-            "extra_revenue",
-            verdict.alias("verdict"),
-        )
+    totals = promotions.join(_period_totals(sales, promotions), "promotion_code")
+    return _with_estimates(totals).select(
+        "promotion_code",
+        "first_day",
+        "last_day",
+        "promoted_units",
+        "discount_total",
+        ratio("promoted_units", "own_during_coded_units").alias("share_of_coded_units"),
+        F.col("own_during_units").alias("actual_units"),
+        "expected_units",
+        "extra_units",
+        "extra_units_error",
+        "extra_revenue",
+        verdict.alias("verdict"),
     )
 
 

@@ -46,7 +46,8 @@ def _shared_baskets(owners: DataFrame, others: DataFrame, tile_items: int) -> Da
 
 
 def _pair_counts(members: DataFrame, tile_items: int) -> DataFrame:
-    owners, others = (members.selectExpr("basket", f"item AS {side}") for side in ("owner", "other"))
+    owners = members.selectExpr("basket", "item AS owner")
+    others = members.selectExpr("basket", "item AS other")
     return _shared_baskets(owners, others, tile_items).withColumnRenamed("owner", "item")
 
 

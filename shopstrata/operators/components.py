@@ -76,7 +76,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
         )
         passes.append(roots)
         contracted = _relabel(_relabel(edges, "a", roots), "b", roots).where("a <> b")
-        edges = checkpointed(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        oriented = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = checkpointed(oriented.distinct())
 
     final = passes.pop()
     for roots in reversed(passes):

@@ -1,4 +1,4 @@
-"""Top-k lists, modes and global row numbers, none of which gathers a group in one task."""
+"""Top-k lists, modes, row numbers and running totals that never gather a group in one task."""
 
 from __future__ import annotations
 
@@ -54,3 +54,22 @@ def number_runs(rows: DataFrame, run: Column, name: str) -> DataFrame:
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, by a range sort over many partitions."""
     return number_runs(rows.orderBy(*order), F.spark_partition_id(), name)
+
+
+def running_total(
+    rows: DataFrame, order: Sequence[Column | str], value: str, name: str
+) -> DataFrame:
+    """Add the sum of the non-null ``value`` up to each row, in an ``order`` without ties.
+
+    Rows are cut into ranges that sum by themselves. Only one total per range meets in one task.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    placed = checkpointed(ranged)
+    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_range").agg(F.sum(F.sum(value)).over(earlier_ranges).alias("_start"))
+    in_range = F.sum(value).over(Window.partitionBy("_range").orderBy(*order))
+    return (
+        placed.join(F.broadcast(starts), "_range")
+        .withColumn(name, F.zeroifnull("_start") + in_range)
+        .drop("_range", "_start")
+    )

@@ -32,14 +32,3 @@ def collapse_copies(rows: DataFrame, *keys: str) -> DataFrame:
         *(F.expr(f"any_value(`{name}`) AS `{name}`") for name in values),
         F.expr("count(*) AS source_rows"),
     )
-
-
-def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
-    """Each row as often as its ``times`` column says. Large counts are shared among tasks."""
-    return (
-        rows.where(f"{times} > 0")
-        .selectExpr("*", f"explode(sequence(1, {times}, {chunk})) AS _first")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        .selectExpr("*", f"explode(sequence(_first, least(_first + {chunk} - 1, {times})))")
-        .select(*rows.columns)
-    )

@@ -34,8 +34,8 @@ def _bronze(shop: Shop) -> list[str]:
     # Later stages need every mapped source, so the stage stays open until all of them load.
     unloaded = [each for each in outcomes if each.status != "ok" and each.reason != "no_mapping"]
     if unloaded:
-        details = "; ".join(f"{each.source_name}: {each.error_text or each.reason}" for each in unloaded)
-        raise RuntimeError(f"Sources were not loaded: {details}")
+        details = (f"{each.source_name}: {each.error_text or each.reason}" for each in unloaded)
+        raise RuntimeError(f"Sources were not loaded: {'; '.join(details)}")
     return [each.bronze_table for each in outcomes if each.status == "ok"]
 
 

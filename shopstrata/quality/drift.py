@@ -18,7 +18,7 @@ def field_drift(lines: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     """Count well-formed lines per top-level key and JSON type, against the ``declared`` types."""
     names = F.lit(list(declared))
     declared_types = F.map_from_arrays(names, F.lit(list(declared.values())))
-    present = F.transform_values("fields", lambda _, value: json_type(value))
+    present = F.map_entries(F.transform_values("fields", lambda _, value: json_type(value)))
     absent = F.transform(
         F.array_except(names, F.map_keys("fields")),
         lambda name: F.struct(name.alias("key"), F.lit("absent").alias("value")),
@@ -31,7 +31,7 @@ def field_drift(lines: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     )
     return (
         parse_objects(lines)
-        .select(F.inline(F.concat(F.map_entries(present), absent)).alias("field_name", "found_type"))
+        .select(F.inline(F.concat(present, absent)).alias("field_name", "found_type"))
         .groupBy("field_name", "found_type")
         .agg(F.count("*").alias("line_count"))
         .withColumn("declared_type", F.try_element_at(declared_types, "field_name"))

@@ -9,7 +9,7 @@ from shopstrata.bronze.loads import quarantine_of
 from shopstrata.functions.flags import first_flag, is_not_one_of
 from shopstrata.functions.measures import money, money_total, total_or_zero
 from shopstrata.operators.joins import mark_known, union_all
-from shopstrata.operators.versions import repeat_rows
+from shopstrata.operators.ranges import explode_range
 from shopstrata.runtime import checkpointed, map_concurrently
 from shopstrata.shop import Shop, open_shop
 from shopstrata.silver.orders import distinct_payments
@@ -34,10 +34,11 @@ def split_payments(payments: DataFrame, orders: DataFrame) -> tuple[DataFrame, D
     screened = checkpointed(
         mark_known(distinct_payments(payments), orders, "order_id", "has_order")
         .withColumns({"payment_type": F.lower(F.trim("payment_type")), "amount": money("amount")})
-        .select(*payments.columns, fault.alias("reason"), F.expr("source_rows - 1 AS repeats"))
+        .select(*payments.columns, fault.alias("reason"), "source_rows")
     )
-    repeats = repeat_rows(screened, "repeats").withColumn("reason", F.lit("repeat"))
-    rejected = screened.where("reason IS NOT NULL").unionByName(repeats).drop("repeats")
+    repeats = explode_range(screened, "copy_no", "2", "source_rows")
+    faulty = screened.where("reason IS NOT NULL").drop("source_rows")
+    rejected = faulty.unionByName(repeats.selectExpr(*payments.columns, "'repeat' AS reason"))
     return screened.where("reason IS NULL").select(*payments.columns), rejected
 
 
@@ -46,7 +47,10 @@ def dq_quarantine_payments(spark: SparkSession, source: str | Shop) -> DataFrame
     shop = open_shop(spark, source)
     payments = shop.raw("market_payments")
     sound, rejected = split_payments(payments, shop.raw("market_orders"))
-    outputs = {"silver": (PAYMENTS_TABLE, sound), "quarantine": (quarantine_of(PAYMENTS_TABLE), rejected)}
+    outputs = {
+        "silver": (PAYMENTS_TABLE, sound),
+        "quarantine": (quarantine_of(PAYMENTS_TABLE), rejected),
+    }
 
     def store(destination: str) -> DataFrame:
         stored = shop.lake.store(SILVER, *outputs[destination])

@@ -67,8 +67,8 @@ class KeyRule(Rule, ABC):
         """Those of the distinct keys, counted in ``key_rows``, that break the rule."""
 
     def failing_keys(self, rows: DataFrame, read: TableReader) -> DataFrame:
-        counts = rows.where(self.applies()).groupBy(*self.inputs).agg(F.count("*").alias("key_rows"))
-        return self.failing(counts, read)
+        by_key = rows.where(self.applies()).groupBy(*self.inputs)
+        return self.failing(by_key.agg(F.count("*").alias("key_rows")), read)
 
 
 @dataclass(frozen=True)
@@ -205,6 +205,6 @@ def measure_rules(rules: Sequence[Rule], read: TableReader) -> DataFrame:
     return (
         union_all(tallies)
         .groupBy("rule_name", "table_name")
-        .agg(count_total("checked").alias("checked_rows"), count_total("failed").alias("failed_rows"))
+        .agg(*(count_total(name).alias(f"{name}_rows") for name in ("checked", "failed")))
         .withColumn("failure_rate", ratio("failed_rows", "checked_rows"))
     )

@@ -1 +1 @@
-"""Estimates from mergeable summaries of bounded size, where exact answers would need a big shuffle."""
+"""Estimates from mergeable summaries of bounded size, where exact answers need a big shuffle."""

@@ -37,8 +37,10 @@ class BatchTable:
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
-        folders = [self._folder(number) for number in (self.numbers() if numbers is None else numbers)]
-        return self._spark.read.schema(self._empty.schema).parquet(*folders) if folders else self._empty
+        folders = list(map(self._folder, self.numbers() if numbers is None else numbers))
+        if not folders:
+            return self._empty
+        return self._spark.read.schema(self._empty.schema).parquet(*folders)
 
     def _folder(self, number: int) -> str:
         return f"{self._path}/batch={number}"
@@ -53,7 +55,12 @@ class MergeTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = 16,
     ):
         versioned = f"{schema}, merge_no bigint"
         self._changes = BatchTable(spark, f"{path}/changes", versioned)

@@ -42,7 +42,8 @@ def landed_events(lake: Lakehouse, pace: Pace) -> DataFrame:
 
 def land_heartbeat(lake: Lakehouse, moment: datetime) -> None:
     """Declare that every event received before ``moment`` has landed."""
-    heartbeat = lake.spark.range(0, 1, numPartitions=1).select(wall_clock(moment).alias("heartbeat_at"))
+    one_row = lake.spark.range(0, 1, numPartitions=1)
+    heartbeat = one_row.select(wall_clock(moment).alias("heartbeat_at"))
     heartbeat.write.json(_folder(lake), mode="append")
 
 

@@ -20,7 +20,8 @@ def start_clickstream_ingest(lake: Lakehouse, pace: Pace = Pace()) -> StreamingQ
     line is kept as a row with its text. The table is apart from the batch load's, because a
     streaming table shows only the files in its own log.
     """
-    run_no = lake.files.take_next_number(lake.config.checkpoint_path("stream_runs", STREAMED_EVENTS))
+    runs = lake.config.checkpoint_path("stream_runs", STREAMED_EVENTS)
+    run_no = lake.files.take_next_number(runs)
     events = landed_events(lake, pace).where("heartbeat_at IS NULL").drop("heartbeat_at")
     rows = stamped(events.withColumn("run_no", F.lit(run_no)))
     return append_to_table(lake, BRONZE, STREAMED_EVENTS, rows, pace)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,4 +39,4 @@ def start_order_upsert(lake: Lakehouse, pace: Pace = Pace()) -> StreamingQuery:
         .options(**read_options(keep_empty_text=True))
         .csv(lake.config.landing_path(ORDER_EXPORTS_FOLDER), mode="FAILFAST", enforceSchema=False)
     )
-    return for_each_batch(lake, _TABLE, exports, lambda *batch: merge_orders(lake, *batch), pace)
+    return for_each_batch(lake, _TABLE, exports, partial(merge_orders, lake), pace)

@@ -7,6 +7,8 @@ bound. A profile holds only the number of open items, and moves by what each bat
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,7 +62,8 @@ def update_profiles(lake: Lakehouse, events: DataFrame, batch_no: int) -> None:
 
     The second merge reads what the first one stored, so a stop between them loses nothing.
     """
-    events = checkpointed(events.select("event_id", "user_id", "event_at", "event_type", "product_id"))
+    needed = ("event_id", "user_id", "event_at", "event_type", "product_id")
+    events = checkpointed(events.select(*needed))
     carts = _cart_table(lake)
     actions = (
         events.where("product_id IS NOT NULL AND event_type IN ('add_to_cart', 'purchase')")
@@ -69,7 +72,8 @@ def update_profiles(lake: Lakehouse, events: DataFrame, batch_no: int) -> None:
         .agg(F.expr("max((event_at, event_id, in_cart)) AS action"))
         .withColumn("count_change", F.col("action.in_cart"))
     )
-    change = "IF(new.action > old.action, new.action.in_cart - old.action.in_cart, old.count_change)"
+    step = "new.action.in_cart - old.action.in_cart"
+    change = f"IF(new.action > old.action, {step}, old.count_change)"
     carts.merge(batch_no, actions, later_wins(["action"], "action") | {"count_change": change})
 
     is_view = "event_type = 'page_view' AND product_id IS NOT NULL"
@@ -97,4 +101,4 @@ def update_profiles(lake: Lakehouse, events: DataFrame, batch_no: int) -> None:
 def start_profiles(lake: Lakehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Update the profiles from the landing folder, publishing the changed ones batch by batch."""
     events = clean_events(landed_events(lake, pace).withColumnRenamed("timestamp", "event_time"))
-    return for_each_batch(lake, _PROFILES, events, lambda *batch: update_profiles(lake, *batch), pace)
+    return for_each_batch(lake, _PROFILES, events, partial(update_profiles, lake), pace)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,4 +77,4 @@ def start_review_routing(lake: Lakehouse, pace: Pace = Pace()) -> StreamingQuery
     """Route the numbered feed, ``{"line_no": ..., "raw_line": ...}``, landing in line order."""
     reader = file_stream(lake.spark, SOURCE_SCHEMAS["review_feed"], pace)
     lines = reader.json(lake.config.landing_path(REVIEW_LINES_FOLDER), mode="FAILFAST")
-    return for_each_batch(lake, _TABLE, lines, lambda *batch: route_lines(lake, *batch), pace)
+    return for_each_batch(lake, _TABLE, lines, partial(route_lines, lake), pace)

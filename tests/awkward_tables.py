@@ -23,11 +23,12 @@ TEXTS = [
     *(None, "", "  ", " Padded ", "padded", "tab\there\t", "two\nlines", "crlf\r\nend", "cr\ronly"),
     *('say "hi"', 'slash\\"', "a,b", "Ünï", "😀", "\uff5e", "unknown", "all", "-1", "null", "#x"),
 ]
-AMOUNTS = [None, *map(Decimal, ["0", "-0.5", "0.01", "2.5", "24.99", "25", "100", "10000", "10000.01"])]
+AMOUNTS = [None, *map(Decimal, "0 -0.5 0.01 2.5 24.99 25 100 10000 10000.01".split())]
 ZIPS = [None, "", "01234", " 01234", "22222", "33333", "44444", "99999", "1234", "12345\n", "١٢٣٤٥"]
 STATES = [None, "", " qa", "QA", "xv", "unknown"]
 USERS = ["", " user_1", *(f"user_{number}" for number in range(1, 25))]
 PRODUCTS = ["", "-1", "PROD_1", *(f"prod_{number}" for number in range(1, 14))]
+TRANSLATIONS = [("casa", "home"), ("jogos", " Games"), ("outros", "unknown"), ("", "")]
 BAD_EVENT_TIMES = [
     *(None, "", "not set", "2024-02-30T10:00:00", "2024-03-01T24:00:00", "2024-03-01T10:00:60"),
     *("2024-03-01 10:00:00", "2024-03-01T10:00:00Z", "2024-03-01T10:00:00.5", "2024-3-1T10:00:00"),
@@ -90,7 +91,7 @@ def _clickstream(draw: _Draws) -> list[tuple]:
             f"{draw.getrandbits(40):x}",
             draw.pick(None, "sess_1", "sess_2", ""),
             draw.pick("user_1", "user_1", "user_2", None, "stranger", draw.choice(USERS)),
-            draw.pick(*EVENT_TYPES, *EVENT_TYPES, "page_view", " PURCHASE ", "purchase\t", "", None),
+            draw.pick(*EVENT_TYPES * 2, "page_view", " PURCHASE ", "purchase\t", "", None),
             draw.pick("prod_1", "prod_1", "prod_2", None, "gone", *draw.sample(PRODUCTS, 3)),
             draw.choice(BAD_EVENT_TIMES) if draw.random() < 0.08 else at.isoformat(),
             draw.pick("mobile", " Mobile", "tablet", "", None),
@@ -131,7 +132,7 @@ def _review_feed(draw: _Draws) -> list[tuple]:
 def _retail_lines(draw: _Draws) -> list[tuple]:
     lines = [
         (
-            draw.pick(None, "", "C", "c1", "A1", "C1", "C2", *(str(draw.randrange(14)) for _ in range(14))),
+            draw.pick(None, "", "C", "c1", "A1", "C1", "C2", *map(str, range(14))),
             draw.pick(None, "", " ", " a1", "A1", "B", "C", "D", "E", "😀", "\uff5e", *"FGHIJKL"),
             draw.choice(TEXTS),
             draw.pick(None, 0, -2, -30, 1, 1, 2, 3, 12, 2**31 - 1),
@@ -177,7 +178,7 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         return prefix, *pick(usual, usual, odd), pick(None, "", "b", " B", "a"), choice(STATES)
 
     def order() -> tuple:
-        method = pick(None, "", "1-Express ", "007-a-b", "1234-x", "9-", "-x", "2-two\nlines", "van")
+        method = pick(None, "", "1-Express ", "007-a-b", "1234-x", "9-", "-x", "2-a\nb", "van")
         return (
             draw.randrange(-3, 110),
             pick("user_1", None, "stranger", *draw.sample(USERS, 5)),
@@ -196,7 +197,7 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
             pick(None, 1, draw.randrange(-1, 11)),
             choice(AMOUNTS),
             choice(AMOUNTS),
-            pick(None, None, "", "SAVE10", " save10", "SAVE10\n", "10", f"RARE{draw.randrange(20)}"),
+            pick(None, None, "", "SAVE10", " save10", "SAVE10\n", "10", f"X{draw.randrange(20)}"),
             choice(AMOUNTS),
             pick(None, None, moment()),
             pick(None, "", "damaged", " Damaged", "wrong size", "other"),
@@ -217,7 +218,7 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         "market_customers": draw.table(150, (0, -1), customer),
         "market_sellers": draw.table(25, (0, -1), seller),
         "market_products": draw.table(40, (0, -1), product),
-        "category_translation": [("casa", "home"), ("jogos", " Games"), ("outros", "unknown"), ("", "")],
+        "category_translation": TRANSLATIONS,
         "market_geolocation": [point() for _ in range(120)],
         "market_orders": draw.table(220, (0, -1), order),
         "market_order_items": draw.table(400, (0, 1, -1), order_line),

@@ -10,7 +10,7 @@ import pytest
 
 from shopstrata.config import LakehouseConfig
 from shopstrata.operators.skew import MIN_HOT_ROWS_SETTING
-from shopstrata.runtime import build_session
+from shopstrata.runtime import build_session, small_table
 from shopstrata.sources.lakehouse import Lakehouse
 from tests.awkward_tables import awkward_rows, write_tables
 
@@ -62,6 +62,12 @@ def table_sets(sample_tables, awkward_tables, empty_tables) -> list[str]:
     return [sample_tables, awkward_tables, empty_tables]
 
 
+@pytest.fixture(scope="session")
+def table(spark):
+    """Builds a DataFrame from DDL and rows, spread over several partitions."""
+    return lambda ddl, rows: small_table(spark, rows, ddl)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lakehouse:
     """An empty lakehouse with schemas of its own."""
