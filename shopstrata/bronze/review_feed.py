@@ -11,16 +11,19 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shopstrata.bronze.loads import INGESTED_AT, Load, load_rows, set_aside
+from shopstrata.bronze.loads import INGESTED_AT, Load, load_rows, quarantine_of, set_aside
 from shopstrata.functions.json_values import json_boolean, json_integer, json_number, json_type
-from shopstrata.functions.text import is_blank_line
+from shopstrata.functions.text import exact_column, is_blank_line
+from shopstrata.operators.joins import union_all
 from shopstrata.sources.json_lines import json_field, parse_objects, read_numbered_lines
 from shopstrata.sources.lakehouse import BRONZE, Lakehouse
 from shopstrata.sources.schemas import REVIEW_FIELDS, SOURCE_SCHEMAS
 
 MAX_KEY_COLUMNS = 200
 
-_OWN_COLUMNS = ("line_no", "raw_line", "_other_keys", INGESTED_AT)
+_OTHER_KEYS = "_other_keys"
+_OWN_COLUMNS = ("line_no", "raw_line", _OTHER_KEYS, INGESTED_AT)
+_SCALAR_READERS = {"bigint": json_integer, "double": json_number, "boolean": json_boolean}
 _COLUMN_TYPE = """CASE
     WHEN every(is_integer) THEN 'bigint'
     WHEN every(type = 'number') THEN 'double'
@@ -50,49 +53,66 @@ def _infer_key_types(objects: DataFrame) -> dict[str, str]:
     return types
 
 
-def _key_column(key: str, column_type: str) -> Column:
-    """A key's values. A text column holds strings decoded and anything else as its JSON text."""
-    if column_type == "string":
-        return F.try_element_at("texts", F.lit(key))
-    readers = {"bigint": json_integer, "double": json_number, "boolean": json_boolean}
-    return readers[column_type](json_field(key)) if column_type in readers else json_field(key)
+def _as_columns(objects: DataFrame, types: dict[str, str]) -> DataFrame:
+    """One column per key of ``types``; ``_OTHER_KEYS`` holds the values that fit none of them.
+
+    Text holds strings decoded and anything else as its JSON text.
+    """
+
+    def column(key: str) -> Column:
+        if types[key] == "string":
+            return F.try_element_at(_OTHER_KEYS, F.lit(key))
+        read = _SCALAR_READERS.get(types[key])
+        return read(json_field(key)) if read else json_field(key)
+
+    def is_left_over(key: Column, text: Column) -> Column:
+        scalars = (name for name, kind in types.items() if kind in _SCALAR_READERS)
+        unfilled = F.array(*(F.when(exact_column(name).isNull(), name) for name in scalars))
+        return ~key.isin(*types) | (text.isNotNull() & F.array_contains(unfilled, key))
+
+    return (
+        objects.withColumn(_OTHER_KEYS, F.from_json("raw_line", "map<string,string>"))
+        .select(*(column(key).alias(key) for key in types), _OTHER_KEYS, "line_no", "raw_line")
+        .withColumn(_OTHER_KEYS, F.map_filter(_OTHER_KEYS, is_left_over))
+    )
+
+
+def _read_lines(lake: Lakehouse, path: str, continues: bool) -> DataFrame:
+    """The landed lines, numbered after those already stored if the load ``continues`` a table."""
+    feed = lake.config.reviews
+    if feed.numbered:
+        return lake.spark.read.json(path, schema=SOURCE_SCHEMAS["review_feed"], mode="FAILFAST")
+    lines = read_numbered_lines(lake.spark, path)
+    if not continues:
+        return lines
+    tables = [name for name in (feed.table, quarantine_of(feed.table)) if lake.exists(BRONZE, name)]
+    taken = union_all(lake.read(BRONZE, name).select("line_no") for name in tables)
+    last_taken = taken.agg(F.max("line_no")).first()[0] or 0
+    return lines.withColumn("line_no", F.col("line_no") + last_taken)
 
 
 def ingest_review_feed(lake: Lakehouse, path: str | None = None, mode: str = "overwrite") -> Load:
     """Load the feed, by default from the configured path.
 
     Blank lines are skipped and lines that aren't one JSON object are quarantined. Every key is
-    stored: nested values as variants, and keys without a column of their own in the map
+    stored: nested values as variants, and values without a fitting column in the map
     ``_other_keys``. Appending keeps the table's columns. ``line_no`` and ``raw_line`` are kept too.
     """
-    spark, feed = lake.spark, lake.config.reviews
+    feed = lake.config.reviews
     path = path or lake.config.landing_path(feed.subpath)
-    if feed.numbered:
-        lines = spark.read.json(path, schema=SOURCE_SCHEMAS["review_feed"], mode="FAILFAST")
-    else:
-        lines = read_numbered_lines(spark, path)
-    parsed = parse_objects(lines)
-    is_object, is_blank = F.isnotnull("fields"), is_blank_line("raw_line")
-    is_malformed = ~is_object & ~is_blank
-
-    if mode != "overwrite" and lake.exists(BRONZE, feed.table):
+    continues = mode != "overwrite" and lake.exists(BRONZE, feed.table)
+    parsed = parse_objects(_read_lines(lake, path, continues))
+    if continues:
         types = dict(lake.read(BRONZE, feed.table).drop(*_OWN_COLUMNS).dtypes)
     else:
         types = _infer_key_types(parsed)
-    observation = Observation()
+
+    is_object, is_blank = F.isnotnull("fields"), is_blank_line("raw_line")
+    is_malformed = ~is_object & ~is_blank
     tallies = F.count_if(is_blank).alias("skipped"), F.count_if(is_malformed).alias("quarantined")
-    rows = (
-        parsed.observe(observation, *tallies)
-        .where(is_object)
-        .withColumn("texts", F.from_json("raw_line", "map<string,string>"))
-        .select(
-            *(_key_column(key, column_type).alias(key) for key, column_type in types.items()),
-            F.map_filter("texts", lambda key, _: ~key.isin(*types)).alias("_other_keys"),
-            "line_no",
-            "raw_line",
-        )
-    )
-    load = load_rows(lake, feed.table, rows, mode)
+    observation = Observation()
+    objects = parsed.observe(observation, *tallies).where(is_object)
+    load = load_rows(lake, feed.table, _as_columns(objects, types), mode)
     if load.outcome == "ignored":
         return load
     load = replace(load, **observation.get)

@@ -61,7 +61,8 @@ def test_types_are_inferred_and_the_byte_order_mark_belongs_to_no_name(lake):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_free_text_keeps_every_character(lake, line_end):
     rows = list(enumerate([*TEXTS, "long " * 10_000]))
-    ingest_csv(lake, land(lake.config, "notes.csv", csv_text(["id", "note"], rows, line_end)), NOTES)
+    path = land(lake.config, "notes.csv", csv_text(["id", "note"], rows, line_end))
+    ingest_csv(lake, path, NOTES)
     assert stored(lake, "notes") == [(number, text or None) for number, text in rows]
 
 

@@ -22,7 +22,8 @@ def test_late_and_replayed_customer_loads_do_no_harm(lake, table):
     load(*recent)
     load(("user_1", "late", FEBRUARY), ("user_2", "late", FEBRUARY))
     assert load(*recent) == 4
-    found = current_customers(lake).read().select("customer_id", "city", "inserted_in", "written_in")
+    customers = current_customers(lake).read()
+    found = customers.select("customer_id", "city", "inserted_in", "written_in")
     assert sorted_rows(found) == [("user_1", None, 1, 2), ("user_2", "late", 3, 3)]
 
 

@@ -173,7 +173,8 @@ def test_uplift_finds_a_planted_effect_and_not_a_busy_season(table):
     # Made-up sales: everything sells half as much again during days 40 to 49. On top of that
     # WORKS adds 30 toys a day, while IDLE only labels books that would have sold anyway.
     draw, lines = random.Random(4), []
-    ranges = [("toys", "WORKS", 30), ("books", "IDLE", 0), *((name, None, 0) for name in "abcdefgh")]
+    ranges = [("toys", "WORKS", 30), ("books", "IDLE", 0)]
+    ranges += [(name, None, 0) for name in "abcdefgh"]
     for day in range(90):
         is_on = 40 <= day < 50
         for category, code, extra in ranges:

@@ -111,5 +111,5 @@ def test_validation_notices_damage_to_the_stored_tables(spark, lake, awkward_tab
     mart, sellers = lake.read(GOLD, MART_TABLE), lake.read(GOLD, "dim_seller")
     lake.write(GOLD, MART_TABLE, checkpointed(mart.union(mart)))
     lake.write(GOLD, "dim_seller", checkpointed(sellers.where(F.isnull("seller_id"))))
-    newly_failed = failed(check_mart(shop)) - limits_exceeded
-    assert newly_failed == set("mart_rows net_spend return_count session_count dangling_keys".split())
+    broken = {"mart_rows", "net_spend", "return_count", "session_count", "dangling_keys"}
+    assert failed(check_mart(shop)) == limits_exceeded | broken

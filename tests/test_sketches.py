@@ -26,9 +26,10 @@ def about(count: int, of: int | None = None):
 
 def test_active_users(spark, folder):
     exact = sql_rows(
-        f"""SELECT grain, strftime(event_at, shape), count(*), count(DISTINCT user_id)
-            FROM ({SQL["usable_events"]}),
-                (VALUES ('day', '%Y-%m-%d'), ('month', '%Y-%m'), ('all', 'all')) g(grain, shape)
+        f"""SELECT grain, label, count(*), count(DISTINCT user_id)
+            FROM ({SQL["usable_events"]}), LATERAL (
+                VALUES ('day', event_time[:10]), ('month', event_time[:7]), ('all', 'all')
+            ) periods(grain, label)
             GROUP BY ALL""",
         folder,
     )
@@ -54,7 +55,8 @@ def test_column_profile(spark, folder):
     assert len(found) == 39
     per_column = (
         f"""SELECT '{table}', '{name}', count(*), count(*) - count({name}),
-                count(*) FILTER (trim({name}::TEXT, ' ') = ''), count(DISTINCT {name}) FROM {table}"""
+                count(*) FILTER (trim({name}::TEXT, ' ') = ''), count(DISTINCT {name})
+            FROM {table}"""
         for table, name, *_ in found
     )
     exact = sql_rows(" UNION ALL ".join(per_column), folder)

@@ -25,7 +25,8 @@ def test_a_new_catalog_finds_stored_tables_and_their_partitions(spark, lake, tab
     rows = [(1, "2024-01"), (2, "2024-02")]
     written = lake.write(GOLD, "sales", table("sale int, month string", rows), partition_by="month")
     assert written.rows == 2
-    reopened = Lakehouse(spark, replace(lake.config, schema_prefix=f"re{lake.config.schema_prefix}"))
+    unseen_schemas = f"{lake.config.schema_prefix}again_"
+    reopened = Lakehouse(spark, replace(lake.config, schema_prefix=unseen_schemas))
     assert sorted_rows(reopened.read(GOLD, "sales")) == rows
     with pytest.raises(LookupError):
         reopened.read(GOLD, "absent")

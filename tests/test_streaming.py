@@ -1,4 +1,4 @@
-"""Streaming jobs, restarted after every delivery. All events and lines are made up for the tests."""
+"""Streaming jobs, restarted after every delivery. Their input is made up for the tests."""
 
 import uuid
 from datetime import datetime, timedelta
@@ -67,7 +67,8 @@ def test_hours_are_written_when_closed_and_a_future_clock_loses_nothing(lake):
     assert lake.read(GOLD, windows.HOURLY_TRAFFIC).isEmpty()
 
     just_in_time = event("c", 59, user=None, received=119)
-    run(lake, start, just_in_time, event("late", 58, received=119), event("b", 119), event("d", 121))
+    too_late = event("late", 58, received=119)
+    run(lake, start, just_in_time, too_late, event("b", 119), event("d", 121))
     assert sorted_rows(lake.read(GOLD, windows.HOURLY_TRAFFIC)) == [(at(0), "page_view", 2, 1)]
     finish(lake, start)
     later_hours = sorted_rows(lake.read(GOLD, windows.HOURLY_TRAFFIC))[1:]
