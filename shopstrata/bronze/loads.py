@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopstrata.functions.text import exact_column
+from shopstrata.operators.joins import union_all
+from shopstrata.runtime import small_table
 from shopstrata.sources.csv_files import UNREADABLE
 from shopstrata.sources.lakehouse import BRONZE, Lakehouse
 
@@ -86,3 +89,29 @@ def attempt(table: str, load: Callable[[], Load]) -> Load:
         message = f"{type(error).__name__}: {error}".split("\n\tat ")[0]
         log.warning("Loading %s failed: %s", table, message)
         return Load(table, "failed", error=message)
+
+
+def load_batches(
+    lake: Lakehouse, table: str, batches: Iterable[tuple[DataFrame, str]]
+) -> DataFrame:
+    """Load batches into one table in turn, each under its own save mode, and go on after a failure.
+
+    The report has each load's outcome, the rows it wrote and the rows that the table then held.
+    """
+    report = []
+    for load_no, (rows, mode) in enumerate(batches, start=1):
+        load = attempt(table, partial(load_rows, lake, table, rows, mode))
+        held = lake.read(BRONZE, table).count() if lake.exists(BRONZE, table) else 0
+        report.append((load_no, mode, load.outcome, load.rows, held))
+    schema = "load_no int, save_mode string, outcome string, rows_written bigint, table_rows bigint"
+    return small_table(lake.spark, report, schema)
+
+
+def with_quarantined(lake: Lakehouse, table: str) -> DataFrame:
+    """Every record of a source by ``status``: 'loaded' with its values or 'quarantined' as text."""
+    loaded = lake.read(BRONZE, table).drop(INGESTED_AT)
+    parts = [loaded.selectExpr("'loaded' AS status", "*", "string(NULL) AS raw_line")]
+    if lake.exists(BRONZE, quarantine_of(table)):
+        quarantine = lake.read(BRONZE, quarantine_of(table))
+        parts.append(quarantine.selectExpr("'quarantined' AS status", "raw_line"))
+    return union_all(parts)

@@ -11,7 +11,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -79,7 +79,8 @@ def _run(lake: Lakehouse, options: Namespace) -> None:
 
 def _job(lake: Lakehouse, options: Namespace) -> None:
     """Run one batch job and show its result."""
-    result = BATCH_JOBS[options.name](lake.spark, _shop(lake, options))
+    parameters = {"cutoff": options.cutoff} if options.cutoff else {}
+    result = BATCH_JOBS[options.name](lake.spark, _shop(lake, options), **parameters)
     _show(lake.store(GOLD, options.save_as, result) if options.save_as else result)
 
 
@@ -145,6 +146,7 @@ def _parser() -> ArgumentParser:
     job = command("job", _job, reads_sources=True)
     job.add_argument("name", choices=BATCH_JOBS, metavar="name", help="as shown by 'list'")
     job.add_argument("--save-as", metavar="TABLE", help="also store the result as this gold table")
+    job.add_argument("--cutoff", type=date.fromisoformat, help="a model's first day to predict")
 
     check = command("check", _check, reads_sources=True)
     check.add_argument("rules", help="a YAML or JSON list of rules")
@@ -171,6 +173,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
             for name, job in jobs.items():
                 print(f"{kind} {name}: {_summary(job)}")
         return 0
+    if options.command == "job" and options.cutoff:
+        if "cutoff" not in inspect.signature(BATCH_JOBS[options.name]).parameters:
+            parser.error(f"{options.name} takes no cutoff")
     try:
         config = load_config(options.config, root=options.root)
     except (OSError, TypeError, ValueError) as error:

@@ -27,7 +27,7 @@ _EVENT_COUNTS = {
     "cart_adds": "count_if(event_type = 'add_to_cart')",
     "checkouts": "count_if(event_type = 'checkout')",
     "web_purchases": "count_if(event_type = 'purchase')",
-    "sessions_started": "count_if(event_index = 1)",
+    "sessions_started": "int(to_date(session_start) = to_date(min(event_at)))",
 }
 
 
@@ -96,9 +96,10 @@ def return_rows(shop: Shop) -> DataFrame:
 
 
 def _daily_browsing(events: DataFrame) -> DataFrame:
+    """The counts of each session on each of its days. It starts on the first of them."""
     day = F.expr("user_id AS customer_id"), F.expr("to_date(event_at) AS activity_date")
     counts = (F.expr(f"{aggregate} AS {name}") for name, aggregate in _EVENT_COUNTS.items())
-    return events.groupBy(*day).agg(*counts)
+    return events.groupBy(*day, "session_start").agg(*counts)
 
 
 def activity_rows(shop: Shop) -> DataFrame:

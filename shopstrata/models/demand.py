@@ -44,16 +44,16 @@ def forecast_units(history: DataFrame, start: date, days: int) -> DataFrame:
 
 
 def category_demand_forecast(
-    spark: SparkSession, source: str | Shop, start: date = date(2024, 9, 2), days: int = 28
+    spark: SparkSession, source: str | Shop, cutoff: date = date(2024, 9, 2), days: int = 28
 ) -> DataFrame:
-    """Forecast units per category and day from ``start`` on, beside the units actually ordered."""
+    """Forecast units per category and day from ``cutoff`` on, beside those actually ordered."""
     shop = open_shop(spark, source)
     daily = checkpointed(
         with_category(purchased_lines(shop), shop)
         .groupBy("category", F.to_date("purchased_at").alias("day"))
         .agg(F.count("*").alias("units"))
     )
-    forecast = forecast_units(daily.where(F.col("day") < start), start, days)
+    forecast = forecast_units(daily.where(F.col("day") < cutoff), cutoff, days)
     return forecast.join(daily, ["category", "day"], "left").selectExpr(
         "category", "day AS forecast_date", "zeroifnull(units) AS actual_units", "forecast_units"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstrata.quality.rules import (
     AcceptedValues,
@@ -18,6 +19,7 @@ from shopstrata.quality.rules import (
     flag_rows,
     measure_rules,
 )
+from shopstrata.runtime import checkpointed
 from shopstrata.shop import Shop, open_shop
 from shopstrata.sources.lakehouse import SILVER
 from shopstrata.sources.schemas import DEVICES, RETURN_REASONS, ZIP_PREFIX_PATTERN
@@ -66,6 +68,9 @@ def dq_row_flags(
 def dq_rule_metrics(
     spark: SparkSession, source: str | Shop, rules: Sequence[Rule] = SOURCE_RULES
 ) -> DataFrame:
-    """Measure how often each rule fails across the raw sources, and store the metrics."""
+    """Measure how often each rule fails across the raw sources, and add that to their history."""
     shop = open_shop(spark, source)
-    return shop.lake.store(SILVER, "dq_rule_metrics", measure_rules(rules, shop.raw))
+    metrics = checkpointed(measure_rules(rules, shop.raw))
+    this_run = metrics.withColumn("measured_at", F.current_timestamp())
+    shop.lake.write(SILVER, "dq_rule_metrics", this_run, mode="append")
+    return metrics

@@ -115,10 +115,10 @@ class Shop:
     def over_sessions(self, work: Transform, *columns: str) -> DataFrame:
         """Apply ``work``, which must keep users apart, to the ``events`` in their sessions.
 
-        It also gets ``session_start`` and ``event_index``, worked out unless silver holds them.
+        A session is known by ``user_id`` and ``session_start``, worked out unless silver holds it.
         """
         if self.lake.exists(SILVER, _SILVER_EVENTS):
-            return work(self.deliveries("session_start", "event_index", *columns))
+            return work(self.deliveries("session_start", *columns))
         return sessionize(self.deliveries(*columns), then=work)
 
 

@@ -12,7 +12,7 @@ from shopstrata.bronze.loads import quarantine_of
 from shopstrata.functions.flags import first_flag
 from shopstrata.functions.json_values import json_number, json_string
 from shopstrata.functions.text import fingerprint, is_blank_line
-from shopstrata.operators.joins import lookup
+from shopstrata.operators.joins import lookup, union_all
 from shopstrata.runtime import checkpointed
 from shopstrata.sources.batch_tables import BatchTable
 from shopstrata.sources.json_lines import json_field, parse_objects
@@ -39,6 +39,14 @@ def quarantined_lines(lake: Lakehouse) -> BatchTable:
     return BatchTable(lake.spark, path, "line_no bigint, reason string, raw_line string")
 
 
+def routed_lines(lake: Lakehouse) -> DataFrame:
+    """Where every line so far has gone, with its decoded values or the reason for its rejection."""
+    accepted = accepted_reviews(lake).read().withColumn("destination", F.lit("reviews"))
+    rejected = quarantined_lines(lake).read().withColumn("destination", F.lit("quarantine"))
+    both = union_all([accepted, rejected])
+    return both.select("line_no", "destination", "reason", "user_id", "product_id", "rating")
+
+
 def route_lines(lake: Lakehouse, lines: DataFrame, batch_no: int) -> None:
     """Send each line of a batch that isn't blank to the reviews or, with a reason, to quarantine.
 
