@@ -14,11 +14,13 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.config import GeneratorSettings
+from shopstrata.functions.times import wall_clock
 from shopstrata.shop import Shop, open_shop
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.schemas import DEVICES
@@ -27,7 +29,7 @@ log = logging.getLogger(__name__)
 
 # The shape of generated traffic: a session's opening steps, and inclusive ranges of the draws.
 SESSION_FUNNEL = ("page_view", "page_view", "add_to_cart", "checkout", "purchase")
-FIRST_START = "2024-01-01 00:00:00"
+FIRST_START = datetime(2024, 1, 1)
 START_MINUTES = (0, 500_000)
 STEP_SECONDS = (15, 180)
 NOISE_SESSIONS = (1, 500_000)
@@ -68,14 +70,15 @@ def generate_events(spark: SparkSession, settings: GeneratorSettings) -> DataFra
     funnel = [step for step in SESSION_FUNNEL if step in allowed] or allowed
     start_secs = 60 * draw("start", *START_MINUTES, per="visit")
     event_secs = start_secs + F.zeroifnull("step") * draw("pause", *STEP_SECONDS)
-    event_at = F.timestamp_add("SECOND", event_secs, F.lit(FIRST_START).cast("timestamp_ntz"))
+    event_at = wall_clock(FIRST_START) + event_secs.cast("interval second")
     url = F.concat(
         _labelled("https://www.site", draw("site", *REFERRING_SITES)),
         _labelled(".example/page", draw("page", *REFERRING_PAGES)),
     )
     session_no = F.coalesce("session_no", draw("session", *NOISE_SESSIONS))
+    position = F.concat_ws(":", F.lit(str(settings.seed)), "batch_no", "event_no")
     fields = {
-        "event_id": _event_uuid(settings.seed),
+        "event_id": _as_uuid(F.md5(position)),
         "session_id": _labelled("sess_", session_no),
         "user_id": _labelled("user_", draw("user", 1, settings.num_users, per="visit")),
         "event_type": F.coalesce(F.get(F.lit(funnel), "step"), choose("type", allowed)),
@@ -101,10 +104,11 @@ def _labelled(prefix: str, number: Column) -> Column:
     return F.concat(F.lit(prefix), number.cast("string"))
 
 
-def _event_uuid(seed: int) -> Column:
-    """A name-based (version 3) UUID of the seed and the event's position."""
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), "batch_no", "event_no"))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
+def _as_uuid(digest: Column) -> Column:
+    """An MD5 digest in the form of a name-based (version 3) UUID."""
+    version, variant = _labelled("3", digest.substr(14, 3)), _labelled("8", digest.substr(18, 3))
+    groups = digest.substr(1, 8), digest.substr(9, 4), version, variant, digest.substr(21, 12)
+    return F.concat_ws("-", *groups)
 
 
 def land_clickstream(lake: Lakehouse, settings: GeneratorSettings | None = None) -> tuple[str, int]:

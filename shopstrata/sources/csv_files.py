@@ -24,6 +24,8 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # One task will have to read a whole part.
+    "maxRecordsPerFile": 100_000,
 }
 
 
