@@ -2,44 +2,78 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.analytics.revenue import purchased_lines, with_category
+from shopstrata.functions.measures import ratio
 from shopstrata.runtime import checkpointed
 from shopstrata.shop import Shop, open_shop
 
-HALF_LIFE_DAYS = 42
+# The ages at which a day counts half, for a category's level and for the shop's trend.
+LEVEL_HALF_LIFE_DAYS = 42
+TREND_HALF_LIFE_DAYS = 90
 
-# Each weekday starts with this many units, so that a short history gives a flat week.
+# A short history gives a flat week and a flat trend: each weekday starts with this many units, and
+# the trend is damped unless the history's days spread much wider than this.
 WEEKDAY_PRIOR_UNITS = 10
+TREND_PRIOR_DAYS = 28
+
+
+def _weight(half_life_days: int) -> Column:
+    return F.pow(0.5, F.col("age") / half_life_days)
+
+
+def _shop_pattern(history: DataFrame) -> DataFrame:
+    """One struct with what all categories share. Days without a row weigh in as 0 units."""
+    days = (
+        history.selectExpr("explode(sequence(1, max(age))) AS age")
+        .join(history.groupBy("age").agg(F.sum("units").alias("units")), "age", "left")
+        .fillna(0)
+    )
+
+    def mean(value: str, half_life_days: int = TREND_HALF_LIFE_DAYS) -> Column:
+        return F.sum(_weight(half_life_days) * F.expr(value)) / F.sum(_weight(half_life_days))
+
+    covariance = mean("age * units") - mean("age") * mean("units")
+    spread = mean("pow(age, 2)") - mean("age") ** 2 + TREND_PRIOR_DAYS**2
+    weekday_factors = (
+        (F.expr(f"sum(IF(pmod(-age, 7) = {weekday}, units, 0))") + WEEKDAY_PRIOR_UNITS)
+        / (F.sum("units") / 7 + WEEKDAY_PRIOR_UNITS)
+        for weekday in range(7)
+    )
+    return days.select(
+        F.struct(
+            F.sum(_weight(LEVEL_HALF_LIFE_DAYS)).alias("level_weight"),
+            mean("age", LEVEL_HALF_LIFE_DAYS).alias("level_age"),
+            ratio(-covariance / spread, mean("units", LEVEL_HALF_LIFE_DAYS)).alias("daily_growth"),
+            F.array(*weekday_factors).alias("weekday_factors"),
+        )
+    )
 
 
 def forecast_units(history: DataFrame, start: date, days: int) -> DataFrame:
     """Forecast each ``category`` from its ``units`` per ``day`` before ``start``.
 
-    The forecast is the category's exponentially weighted daily level times a weekday factor.
-    Factors are shared by all categories, most of which sell too little to show their own. Days
-    without a row weigh in as 0, since the weights of all days are summed in closed form.
+    The forecast is the category's exponentially weighted daily level, grown from the mean age of
+    that level to the day in question, times a weekday factor. Growth and factors are those of the
+    whole shop, since most categories sell too little to show their own.
     """
-    decay = 0.5 ** (1 / HALF_LIFE_DAYS)
-    age = F.datediff(F.lit(start), "day")
-    all_weights = history.select((1 - F.pow(decay, F.max(age))) / (1 - decay)).scalar()
-    weekday_units = [
-        F.expr(f"sum(IF(weekday(day) = {weekday}, units, 0))") + WEEKDAY_PRIOR_UNITS
-        for weekday in range(7)
-    ]
-    mean_units = F.sum("units") / 7 + WEEKDAY_PRIOR_UNITS
-    factors = history.select(F.array(*(units / mean_units for units in weekday_units))).scalar()
-    horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
-    forecast = F.col("weighted_units") / all_weights * F.get(factors, F.weekday("day"))
+    history = history.withColumn("age", F.datediff(F.lit(start), "day"))
+    level = "weighted_units / shop.level_weight"
+    growth = "greatest(0, 1 + shop.daily_growth * (shop.level_age + ahead))"
     return (
         history.groupBy("category")
-        .agg(F.sum(F.col("units") * F.pow(decay, age - 1)).alias("weighted_units"))
-        .withColumn("day", F.explode(horizon))
-        .select("category", "day", forecast.alias("forecast_units"))
+        .agg(F.sum(_weight(LEVEL_HALF_LIFE_DAYS) * F.col("units")).alias("weighted_units"))
+        .withColumn("shop", _shop_pattern(history).scalar())
+        .withColumn("ahead", F.explode(F.lit(list(range(days)))))
+        .select(
+            "category",
+            F.date_add(F.lit(start), "ahead").alias("day"),
+            F.expr(f"{level} * {growth} * shop.weekday_factors[ahead % 7] AS forecast_units"),
+        )
     )
 
 

@@ -1,10 +1,18 @@
-"""The extra units and revenue that each promotion caused, by difference in differences.
+"""The extra units and revenue that each promotion caused.
 
-Lines with a code overstate a promotion, as many would have been bought anyway. So the estimate
-compares all sales of the categories that the code was used in, from its first to its last day of
-use, with what was to be expected of them: their daily sales in the weeks before and after, moved
-as the other categories moved meanwhile. Whole categories are compared because the products sold
-with a code were picked for having sold, and because a promotion can draw sales from neighbours.
+Lines with a code overstate a promotion, as many would have been bought anyway. To find the share
+that was extra, each category's sales from the code's first to its last day are modelled as
+
+    units = season * baseline units + extra share * coded units
+
+where the baseline is the weeks before and after. Two comparisons bear on the extra share, and each
+counts as much as it is precise:
+
+* Across categories, by difference in differences. Those in which a larger portion of the lines
+  carries the code should outgrow the others, whatever the season. Unlike a count of coded lines,
+  this exposure doesn't rise just because a category happened to sell well.
+* Across time. The whole shop should outgrow its baseline. This is all there is for a code that is
+  used evenly everywhere, and it is weak, since the season isn't known.
 """
 
 from __future__ import annotations
@@ -15,130 +23,188 @@ from pyspark.sql import functions as F
 from shopstrata.analytics.revenue import purchased_lines, with_category
 from shopstrata.functions.flags import first_flag
 from shopstrata.functions.measures import money_total, ratio
-from shopstrata.operators.joins import lookup
+from shopstrata.operators.joins import lookup, union_all
 from shopstrata.runtime import checkpointed
 from shopstrata.shop import Shop, open_shop
 
 BASELINE_DAYS = 28
 MIN_BASELINE_DAYS = 14
 
-# Other categories with far fewer units than this hardly move the expectation.
-CONTROL_PRIOR_UNITS = 50
+# How far from 0 the extra share is thought likely to lie before any sales are seen.
+PRIOR_SHARE_ERROR = 0.5
+
+# The share by which the shop's sales commonly stray from their baseline without any promotion.
+SEASON_ERROR = 0.1
+
 
-_MEASURES = ("units", "revenue", "coded_units")
+def _daily_sales(lines: DataFrame) -> DataFrame:
+    """Sales per day, code and ``scope``: a list of one category, or none for the whole shop.
+
+    Orders rather than units arrive at random, so ``variance`` sums their squared sizes.
+    """
+    cell = ["category", "day", "promotion_code"]
+    amounts = [money_total(name).alias(name) for name in ("net_amount", "discount")]
+    return (
+        lines.withColumn("day", F.to_date("purchased_at"))
+        .groupBy(*cell, "order_id")
+        .agg(F.count("*").alias("size"), *amounts)
+        .groupBy(*cell)
+        .agg(F.expr("sum(size) AS units"), F.expr("sum(pow(size, 2)) AS variance"), *amounts)
+        .withColumn("scope", F.expr("explode(array(array(category), array()))"))
+    )
 
 
 def _running_totals(sales: DataFrame) -> DataFrame:
-    """Sales up to and including every day, per ``scope``: one category, or none for the shop."""
-    daily = sales.groupBy("scope", "day").agg(*(F.sum(name).alias(name) for name in _MEASURES))
+    """Each scope's units and their variance up to and including every day."""
+    measures = ("units", "variance")
+    daily = sales.groupBy("scope", "day").agg(*(F.sum(name).alias(name) for name in measures))
     calendar = sales.select(F.sequence(F.min("day") - 1, F.max("day"))).scalar()
     grid = sales.select("scope").distinct().withColumn("days", calendar)
     so_far = Window.partitionBy("scope").orderBy("day")
     return (
         grid.selectExpr("scope", "explode(days) AS day")
         .join(daily, ["scope", "day"], "left")
-        .withColumns({name: F.sum(F.zeroifnull(name)).over(so_far) for name in _MEASURES})
+        .withColumns({name: F.sum(F.zeroifnull(name)).over(so_far) for name in measures})
+    )
+
+
+def _promotions(sales: DataFrame) -> DataFrame:
+    """Each code's days of use and coded sales, and its baseline as far as the shop was open.
+
+    ``stretch`` is the days of use over those of the baseline, null if the baseline is too short.
+    """
+    days = F.datediff("last_day", "first_day") + 1
+    baseline_days = F.datediff("baseline_to", "baseline_from") + 1 - days
+    has_baseline = baseline_days >= F.greatest(F.lit(MIN_BASELINE_DAYS), days / 4)
+    shop_first, shop_last = (sales.select(bound("day")).scalar() for bound in (F.min, F.max))
+    return (
+        sales.where("promotion_code IS NOT NULL AND size(scope) = 0")
+        .groupBy("promotion_code")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.sum("units").alias("promoted_units"),
+            money_total("net_amount").alias("promoted_revenue"),
+            money_total("discount").alias("discount_total"),
+        )
+        .withColumn("baseline_from", F.greatest(F.col("first_day") - BASELINE_DAYS, shop_first))
+        .withColumn("baseline_to", F.least(F.col("last_day") + BASELINE_DAYS, shop_last))
+        .withColumn("stretch", F.when(has_baseline, days / baseline_days))
     )
 
 
-def _period_totals(sales: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Each promotion's sales during it and in its baseline, in its own categories and the shop.
+def _periods(sales: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Per promotion and scope in which its code was used: the sales during it and in its baseline.
 
-    A period's total is a difference of two running totals, so a promotion needs four days' rows
-    per category however long it ran.
+    A period's total is a difference of two running totals, so four days' rows are enough however
+    long the promotion ran.
     """
     boundaries = """stack(4,
         baseline_from - 1, 0, -1,
         first_day - 1, -1, 1,
         last_day, 1, -1,
         baseline_to, 0, 1) AS (day, during, baseline)"""
-    scopes = sales.select("promotion_code", "scope").distinct().join(promotions, "promotion_code")
+    probes = (
+        sales.groupBy("promotion_code", "scope")
+        .agg(F.sum("units").alias("coded_units"))
+        .join(promotions, "promotion_code")
+        .selectExpr("promotion_code", "scope", "coded_units", "stretch", boundaries)
+    )
     sums = (
-        F.expr(f"sum({period} * {name}) FILTER (WHERE {condition}) AS {side}_{period}_{name}")
-        for side, condition in (("own", "size(scope) = 1"), ("shop", "size(scope) = 0"))
+        F.expr(f"sum({period} * {name}) AS {period}_{name}")
         for period in ("during", "baseline")
-        for name in _MEASURES
+        for name in ("units", "variance")
     )
-    probes = scopes.selectExpr("promotion_code", "scope", boundaries)
     at_boundaries = lookup(probes, _running_totals(sales), ["scope", "day"])
-    return at_boundaries.groupBy("promotion_code").agg(*sums)
+    return at_boundaries.groupBy("promotion_code", "scope", "coded_units", "stretch").agg(*sums)
 
 
-def _with_estimates(totals: DataFrame) -> DataFrame:
-    """Add what was to be expected without the promotion, the excess over it, and its error."""
-    days = F.datediff("last_day", "first_day") + 1
-    baseline_days = F.datediff("baseline_to", "baseline_from") + 1 - days
-    has_baseline = baseline_days >= F.greatest(F.lit(MIN_BASELINE_DAYS), days / 4)
-    stretch = F.when(has_baseline, days / baseline_days)
-
-    control_during = F.expr("shop_during_units - own_during_units")
-    control_usual = stretch * F.expr("shop_baseline_units - own_baseline_units")
-    control_seen = control_during + CONTROL_PRIOR_UNITS
-    control_variance = (control_during + stretch * control_usual) / control_seen**2
+def _across_categories(periods: DataFrame) -> DataFrame:
+    """Weigh categories by how far their exposure lies from its mean, which cancels the season.
 
-    scale, actual = F.col("scale"), F.col("own_during_units")
-    expected = scale * F.col("own_baseline_units")
-    estimates = {
-        "expected_units": expected,
-        "extra_units": actual - expected,
-        "extra_units_error": F.sqrt(actual + scale * expected + expected**2 * control_variance),
-        "extra_revenue": F.col("own_during_revenue") - scale * F.col("own_baseline_revenue"),
-    }
-    trend = control_seen / (control_usual + CONTROL_PRIOR_UNITS)
-    return totals.withColumn("scale", stretch * trend).withColumns(estimates)
-
-
-def estimate_uplift(lines: DataFrame) -> DataFrame:
-    """One row per promotion code of dated, categorized order lines.
-
-    ``extra_units_error`` is a standard error that takes counts to be Poisson, and ``verdict`` says
-    whether the estimate lies more than two of them from 0. A code in use nearly all the time has
-    'no_baseline' and no estimates. A low ``share_of_coded_units`` warns that other promotions ran
-    in the same categories at the same time.
+    The shop's row carries that mean for all categories, the unexposed ones included.
     """
-    sales = checkpointed(
-        lines.groupBy("category", F.to_date("purchased_at").alias("day"), "promotion_code")
+    is_shop = F.size("scope") == 0
+    promotion = Window.partitionBy("promotion_code")
+    shop_during, shop_baseline = (
+        F.max(F.when(is_shop, F.col(name))).over(promotion)
+        for name in ("during_units", "baseline_units")
+    )
+    exposure = F.when(~is_shop, ratio("coded_units", "during_units"))
+    mean = ratio(F.sum(exposure * F.col("baseline_units")).over(promotion), shop_baseline)
+    season = ratio(shop_during, shop_baseline)
+    # Exposures would differ by this much even if codes were handed out at random.
+    by_chance = ratio(F.col("coded_units") * (1 - exposure), F.col("during_units") - 1)
+    terms = {
+        "weight": F.coalesce(exposure, -mean),
+        "squared_weight": F.coalesce(exposure * (exposure - 2 * mean), mean**2),
+        "variance": F.col("during_variance") + season**2 * F.col("baseline_variance"),
+        "by_chance": F.when(is_shop, 0).otherwise(F.coalesce(by_chance, F.lit(1))),
+    }
+    return (
+        periods.withColumns(terms)
+        .groupBy("promotion_code")
         .agg(
-            F.count("*").alias("units"),
-            F.count("promotion_code").alias("coded_units"),
-            money_total("net_amount").alias("revenue"),
-            F.sum("discount").alias("discounts"),
+            F.expr("sum(weight * during_units) AS excess"),
+            F.expr("greatest(0, sum(weight * coded_units - by_chance)) AS coded"),
+            F.expr("sum(squared_weight * variance) AS noise"),
         )
-        .withColumn("scope", F.expr("explode(array(array(category), array()))"))
     )
-    shop_first, shop_last = (sales.select(bound("day")).scalar() for bound in (F.min, F.max))
-    promotions = checkpointed(
-        sales.where("promotion_code IS NOT NULL AND size(scope) = 0")
+
+
+def _across_time(periods: DataFrame) -> DataFrame:
+    """Compare the shop with its baseline. A change that the code can't explain counts as noise."""
+    return periods.where("size(scope) = 0").selectExpr(
+        "promotion_code",
+        "stretch * baseline_units AS expected",
+        "during_units - expected AS excess",
+        "coded_units AS coded",
+        f"""during_variance + pow(stretch, 2) * baseline_variance
+            + pow({SEASON_ERROR} * expected, 2)
+            + pow(greatest(0, -excess, excess - coded), 2) AS noise""",
+    )
+
+
+def _extra_shares(periods: DataFrame) -> DataFrame:
+    """Pool the comparisons, in each of which excess = extra share * coded, give or take noise."""
+    precision = f"(sum(coded * coded / (noise + 1)) + {PRIOR_SHARE_ERROR**-2})"
+    return (
+        union_all([_across_categories(periods), _across_time(periods)])
         .groupBy("promotion_code")
         .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.sum("units").alias("promoted_units"),
-            money_total("discounts").alias("discount_total"),
+            F.expr(f"sum(excess * coded / (noise + 1)) / {precision} AS extra_share"),
+            F.expr(f"1 / sqrt({precision}) AS share_error"),
         )
-        .withColumn("baseline_from", F.greatest(F.col("first_day") - BASELINE_DAYS, shop_first))
-        .withColumn("baseline_to", F.least(F.col("last_day") + BASELINE_DAYS, shop_last))
-    )
-    verdict = first_flag(
-        no_baseline="extra_units IS NULL",
-        raised="extra_units > 2 * extra_units_error",
-        lowered="extra_units < -2 * extra_units_error",
-        unclear="true",
     )
-    totals = promotions.join(_period_totals(sales, promotions), "promotion_code")
-    return _with_estimates(totals).select(
-        "promotion_code",
-        "first_day",
-        "last_day",
-        "promoted_units",
-        "discount_total",
-        ratio("promoted_units", "own_during_coded_units").alias("share_of_coded_units"),
-        F.col("own_during_units").alias("actual_units"),
-        "expected_units",
-        "extra_units",
-        "extra_units_error",
-        "extra_revenue",
-        verdict.alias("verdict"),
+
+
+def estimate_uplift(lines: DataFrame) -> DataFrame:
+    """One row per promotion code of dated, categorized order lines.
+
+    ``extra_revenue`` is what the extra units brought in, less the discounts on those that would
+    have sold anyway. ``verdict`` says whether ``extra_units`` lies more than two standard errors
+    from 0. A code in use nearly all the time has 'no_baseline' and no estimates.
+    """
+    sales = checkpointed(_daily_sales(lines))
+    promotions = checkpointed(_promotions(sales))
+    periods = checkpointed(_periods(sales, promotions.dropna(subset="stretch")))
+    estimates = {
+        "extra_units": F.expr("extra_share * promoted_units"),
+        "extra_units_error": F.expr("share_error * promoted_units"),
+        "extra_revenue": F.expr(
+            "extra_share * promoted_revenue - (1 - extra_share) * discount_total"
+        ),
+        "verdict": first_flag(
+            no_baseline="extra_share IS NULL",
+            raised="extra_share > 2 * share_error",
+            lowered="extra_share < -2 * share_error",
+            unclear="true",
+        ),
+    }
+    return (
+        promotions.join(_extra_shares(periods), "promotion_code", "left")
+        .withColumns(estimates)
+        .drop("baseline_from", "baseline_to", "stretch", "extra_share", "share_error")
     )
 
 

@@ -3,8 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
-from decimal import Decimal
+from datetime import date, datetime, timedelta
 from itertools import islice
 
 import numpy as np
@@ -13,7 +12,7 @@ import pytest
 
 from shopstrata.models.clusters import customer_clusters
 from shopstrata.models.delivery_time import delivery_time_model
-from shopstrata.models.demand import category_demand_forecast
+from shopstrata.models.demand import category_demand_forecast, forecast_units
 from shopstrata.models.recommendations import product_recommendations
 from shopstrata.models.repeat_purchase import repeat_purchase_model
 from shopstrata.models.sentiment import review_sentiment_model
@@ -59,7 +58,7 @@ def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
         (delivery_time_model, "predicted_days", 0.001, 366),
         (category_demand_forecast, "forecast_units", 0, 1000),
         (customer_clusters, "cluster_no", 1, 5),
-        (promotion_uplift, "share_of_coded_units", 0, 1),
+        (promotion_uplift, "promoted_units", 1, 400),
     ],
 )
 def test_awkward_and_empty_tables_give_usable_results(
@@ -112,6 +111,18 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_the_future(spark, la
     assert np.allclose(found.forecast_units, blind.forecast_units, rtol=1e-9)
 
 
+def test_the_forecast_follows_steady_growth_and_a_weekly_rhythm(table):
+    def units(day):
+        return round((1000 + (day - date(2023, 1, 1)).days) * (0.7 if day.weekday() >= 5 else 1))
+
+    start = date(2024, 6, 5)
+    past = [start - timedelta(age) for age in range(1, 491)]
+    history = table("category string, day date, units bigint", [("a", d, units(d)) for d in past])
+    forecast = {day: amount for _, day, amount in forecast_units(history, start, 28).collect()}
+    days = (start + timedelta(ahead) for ahead in range(28))
+    assert forecast == {day: pytest.approx(units(day), rel=0.02) for day in days}
+
+
 def test_clusters_are_tight_and_numbered_by_spend(spark, large_tables):
     (found,) = results(spark, customer_clusters, large_tables)
     measures = found[["recency_days", "frequency", "gross_spend"]].astype(float)
@@ -169,6 +180,14 @@ def test_recommendations_run_short_only_when_products_run_out(spark, awkward_tab
     assert empty.empty
 
 
+def uplift_of(table, lines: list[tuple]) -> list:
+    """The estimates for orders of one line each, sold for 10 after a discount of 1."""
+    ddl = "order_id int, category string, purchased_at timestamp_ntz, promotion_code string"
+    orders = table(ddl, [(number, *line) for number, line in enumerate(lines)])
+    priced = orders.selectExpr("*", "10.0 AS net_amount", "1.0 AS discount")
+    return estimate_uplift(priced).orderBy("promotion_code").collect()
+
+
 def test_uplift_finds_a_planted_effect_and_not_a_busy_season(table):
     # Made-up sales: everything sells half as much again during days 40 to 49. On top of that
     # WORKS adds 30 toys a day, while IDLE only labels books that would have sold anyway.
@@ -180,12 +199,29 @@ def test_uplift_finds_a_planted_effect_and_not_a_busy_season(table):
         for category, code, extra in ranges:
             mean = 60 + extra if is_on else 40
             line = (category, datetime(2024, 1, 1) + timedelta(day), code if is_on else None)
-            lines += [(*line, Decimal(10), Decimal(0))] * round(draw.gauss(mean, math.sqrt(mean)))
-    ddl = (
-        "category string, purchased_at timestamp_ntz, promotion_code string, "
-        "net_amount decimal(18,2), discount decimal(18,2)"
-    )
-    idle, works = estimate_uplift(table(ddl, lines)).orderBy("promotion_code").collect()
+            lines += [line] * round(draw.gauss(mean, math.sqrt(mean)))
+    idle, works = uplift_of(table, lines)
     assert (works.verdict, idle.verdict) == ("raised", "unclear")
     assert works.extra_units == pytest.approx(300, abs=2 * works.extra_units_error)
-    assert works.extra_revenue == pytest.approx(10 * works.extra_units)
+    assert works.extra_revenue == pytest.approx(11 * works.extra_units - works.promoted_units)
+
+
+def test_codes_handed_out_at_random_show_no_uplift(table):
+    # Made-up sales with a peak, in which every code labels a few lines of its own three weeks.
+    draw, lines = random.Random(5), []
+    for day in range(200):
+        for _ in range(90 if 95 <= day < 110 else 40):
+            code = f"WEEK{day // 7 + draw.randrange(3)}" if draw.random() < 0.15 else None
+            category = str(int(draw.expovariate(0.1)))
+            lines.append((category, datetime(2024, 1, 1) + timedelta(day), code))
+    estimates = uplift_of(table, lines)
+    assert sum(each.verdict != "unclear" for each in estimates) <= 0.05 * len(estimates)
+    extra, promoted = np.sum([(each.extra_units, each.promoted_units) for each in estimates], 0)
+    assert abs(extra) <= 0.1 * promoted
+
+
+def test_uplift_finds_a_promotion_that_doubles_the_whole_shop(table):
+    usual = [(name, datetime(2024, 1, 1) + timedelta(day)) for day in range(70) for name in "abcd"]
+    promoted = [(*sale, "DOUBLE") for sale in usual if sale[1].month == 2 and sale[1].day <= 10]
+    (double,) = uplift_of(table, ([(*sale, None) for sale in usual] + promoted) * 10)
+    assert (double.verdict, double.extra_units) == ("raised", pytest.approx(400, rel=0.1))
