@@ -63,7 +63,7 @@ def customer_measures(shop: Shop) -> DataFrame:
     ordering = orders.groupBy("customer_id").agg(
         F.count("*").alias("order_count"), F.max("purchased_at").alias("last_purchase_at")
     )
-    latest_purchase = orders.select(F.max("purchased_at")).scalar()
+    latest_purchase = ordering.select(F.max("last_purchase_at")).scalar()
     return (
         shop.customers()
         .join(ordering, "customer_id", "left")

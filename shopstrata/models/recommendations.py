@@ -71,11 +71,43 @@ def _tastes(seen: DataFrame, popularity: DataFrame, anchors: DataFrame) -> DataF
     )
 
 
+def _charts(seen: DataFrame, popularity: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Products by falling ``score``, once per taste and once overall, all numbered by ``place``.
+
+    A ``chart`` is named by a list of tastes, so that the overall chart has a name: the empty list.
+    """
+    peers = lookup(seen, tastes, "user_id", "inner").groupBy("taste", "product_id").count()
+    per_taste = lookup(peers, popularity, "product_id", "inner").selectExpr(
+        "array(taste) AS chart", "product_id", "count + share AS score"
+    )
+    overall = popularity.selectExpr("array() AS chart", "product_id", "share AS score")
+    order = ["chart", F.desc("score"), "product_id"]
+    return number_rows(union_all([per_taste, overall]), order, "place")
+
+
+def _candidates(tastes: DataFrame, charts: DataFrame, size: int) -> DataFrame:
+    """The top of each visitor's chart, and of the overall one if theirs is too short."""
+    spans = charts.groupBy("chart").agg(F.min("place").alias("top"), F.count("*").alias("length"))
+    overall = spans.where("size(chart) = 0").select(F.struct("top", "length")).scalar()
+    depth = f"seen_count + {size}"
+    readings = (
+        lookup(tastes.withColumn("chart", F.array("taste")), spans, "chart", "inner")
+        .withColumns({"own": F.struct("top", "length"), "overall": overall})
+        .selectExpr(
+            "user_id",
+            "seen_count",
+            f"inline(IF(length < {depth}, array(own, overall), array(own)))",
+        )
+    )
+    places = explode_range(readings, "place", "top", f"top + least(length, {depth}) - 1")
+    return lookup(places.select("user_id", "place"), charts, "place", "inner")
+
+
 def recommend(events: DataFrame, size: int) -> DataFrame:
     """For every visitor, the ``size`` best products that they have no event on, or all there are.
 
-    Products are charted once per taste and once overall. A visitor who has seen n products finds
-    their best unseen ones within the first n + ``size`` places of those two charts.
+    A visitor who has seen n products finds their best unseen ones within the first n + ``size``
+    places of a chart, so the work grows with the events and not with visitors times products.
     """
     seen = checkpointed(events.select("user_id", "product_id").distinct())
     all_visitors = seen.select(F.count_distinct("user_id")).scalar()
@@ -85,27 +117,13 @@ def recommend(events: DataFrame, size: int) -> DataFrame:
         .withColumn("share", F.col("visitors") / (all_visitors + 1))
     )
     tastes = checkpointed(_tastes(seen, popularity, _anchors(events, popularity)))
-
-    # A chart is named by a list of tastes, so that the overall chart has a name: the empty list.
-    peers = lookup(seen, tastes, "user_id", "inner").groupBy("taste", "product_id").count()
-    entries = union_all(
-        [
-            lookup(peers, popularity, "product_id", "inner").selectExpr(
-                "array(taste) AS chart", "product_id", "count + share AS score"
-            ),
-            popularity.selectExpr("array() AS chart", "product_id", "share AS score"),
-        ]
-    )
-    charts = number_rows(entries, ["chart", F.desc("score"), "product_id"], "place")
-    spans = charts.groupBy("chart").agg(F.min("place").alias("top"), F.max("place").alias("bottom"))
-    readers = tastes.selectExpr("*", "explode(array(array(taste), array())) AS chart")
-    last_needed = f"least(bottom, top + seen_count + {size} - 1)"
-    places = explode_range(lookup(readers, spans, "chart", "inner"), "place", "top", last_needed)
+    candidates = _candidates(tastes, _charts(seen, popularity, tastes), size)
+    # A seen product joins in without a score, which strikes it off in the same shuffle.
     unseen = (
-        lookup(places, charts.drop("chart"), "place", "inner")
+        union_all([candidates, seen])
         .groupBy("user_id", "product_id")
-        .agg(F.max("score").alias("score"))
-        .join(seen, ["user_id", "product_id"], "left_anti")
+        .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_unseen"))
+        .where("is_unseen")
     )
     best = top_k(unseen, ["user_id"], [F.desc("score"), "product_id"], size)
     return best.select("user_id", "rank_no", "product_id", "score")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.joins import lookup, union_all
-from shopstrata.runtime import checkpointed
+from shopstrata.runtime import checkpointed, shuffle_partitions
 
 
 def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -22,8 +22,10 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int) -> Da
     the set's parent to a frequent set. Nothing else can be frequent, so the result is exact.
     """
     frequent = members.groupBy("item").count().where(f"count >= {min_baskets}").select("item")
+    # Later levels dwarf the baskets, so their partitions mustn't be merged by size.
     cursors = checkpointed(
         lookup(members, frequent, "item", "inner")
+        .repartition(shuffle_partitions(members.sparkSession), "basket")
         .groupBy("basket")
         .agg(F.expr("sort_array(collect_list(item)) AS later"))
         .selectExpr("slice(later, 1, 0) AS prefix", "later")
