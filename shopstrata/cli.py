@@ -71,7 +71,7 @@ def _ingest(lake: Lakehouse, options: Namespace) -> None:
 
 def _run(lake: Lakehouse, options: Namespace) -> None:
     """Build every layer up to the validated mart, resuming the run if it was stopped."""
-    _show(run_all_layers(lake, options.run_id))
+    _show(run_all_layers(lake, options.run_id).orderBy("stage", "table_name"))
     checks = lake.read(GOLD, VALIDATION_TABLE).collect()
     if failed := [check.check_name for check in checks if not check.passed]:
         raise FaultFound(f"Mart checks failed: {', '.join(failed)}")

@@ -64,6 +64,7 @@ def append_to_table(
     """Append a stream to a lakehouse table. The sink's log makes every batch count once."""
     lake.create_schema(layer)
     name, path = lake.table_name(layer, table), lake.table_path(layer, table)
+    lake.files.make_folder(path)
     with _writer(lake, table, rows, pace) as writer:
         return writer.toTable(name, lake.config.table_format, path=path)
 
