@@ -19,7 +19,8 @@ from shopstrata.sources.json_lines import json_field, parse_objects, read_number
 from shopstrata.sources.lakehouse import BRONZE, Lakehouse
 from shopstrata.sources.schemas import REVIEW_FIELDS, SOURCE_SCHEMAS
 
-MAX_KEY_COLUMNS = 200
+# Rarer keys than the most frequent ones are stored in a map instead of columns of their own.
+MAX_KEY_COLUMNS = 50
 
 _OTHER_KEYS = "_other_keys"
 _OWN_COLUMNS = ("line_no", "raw_line", _OTHER_KEYS, INGESTED_AT)

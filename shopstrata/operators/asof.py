@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.functions.times import DAY_SECS, time_slice
+from shopstrata.functions.times import HOUR_SECS, time_slice
 from shopstrata.operators.joins import union_all
 from shopstrata.operators.skew import route_by_size
 
@@ -21,7 +21,7 @@ def asof_join(
     *,
     forward: bool = False,
     strict: bool = False,
-    slice_secs: int = DAY_SECS,
+    slice_secs: int = HOUR_SECS,
 ) -> DataFrame:
     """Give each left row the columns of the nearest right row of its key, or nulls.
 

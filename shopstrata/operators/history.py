@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstrata.functions.times import HOUR_SECS, time_slice
 from shopstrata.operators.skew import route_by_size
 
 
@@ -24,31 +25,31 @@ def _periods(states: DataFrame, *partition: str) -> DataFrame:
     )
 
 
-def _periods_day_by_day(states: DataFrame, key: str) -> DataFrame:
-    """Find the periods within each day, then join them up through one summary row per day."""
-    whole_day = Window.partitionBy(key, "day")
-    dated = states.distinct().withColumn("day", F.to_date("valid_from"))
-    within_days = _periods(dated, key, "day")
+def _periods_in_slices(states: DataFrame, key: str, slice_secs: int) -> DataFrame:
+    """Find the periods within each slice of time, then join them up through one row per slice."""
+    sliced = states.distinct().withColumn("slice_no", time_slice("valid_from", slice_secs))
+    within_slices = _periods(sliced, key, "slice_no")
 
-    by_day = Window.partitionBy(key).orderBy("day")
-    later_days = by_day.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    versions_so_far = F.sum(F.expr("versions - int(continues)")).over(by_day)
+    whole_slice = Window.partitionBy(key, "slice_no")
+    by_slice = Window.partitionBy(key).orderBy("slice_no")
+    later_slices = by_slice.orderBy(F.desc("slice_no")).rowsBetween(Window.unboundedPreceding, -1)
+    versions_so_far = F.sum(F.expr("versions - int(continues)")).over(by_slice)
     first_opening = F.expr("IF(continues, valid_to, valid_from)")
-    days = (
-        within_days.withColumn("versions", F.count("*").over(whole_day))
-        .withColumn("closing_state", F.max_by("state", "valid_from").over(whole_day))
+    slices = (
+        within_slices.withColumn("versions", F.count("*").over(whole_slice))
+        .withColumn("closing_state", F.max_by("state", "valid_from").over(whole_slice))
         .where("version_no = 1")
-        .withColumn("continues", F.lag("closing_state").over(by_day).eqNullSafe(F.col("state")))
+        .withColumn("continues", F.lag("closing_state").over(by_slice).eqNullSafe(F.col("state")))
         .select(
             key,
-            "day",
+            "slice_no",
             "continues",
             (versions_so_far - F.col("versions")).alias("version_shift"),
-            F.min(first_opening).over(later_days).alias("next_opening"),
+            F.min(first_opening).over(later_slices).alias("next_opening"),
         )
     )
     return (
-        within_days.join(days, [key, "day"])
+        within_slices.join(slices, [key, "slice_no"])
         .where("version_no > 1 OR NOT continues")
         .selectExpr(
             *states.columns,
@@ -58,7 +59,9 @@ def _periods_day_by_day(states: DataFrame, key: str) -> DataFrame:
     )
 
 
-def validity_periods(exports: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+def validity_periods(
+    exports: DataFrame, key: str, tracked: Sequence[str], slice_secs: int = HOUR_SECS
+) -> DataFrame:
     """One row per period in which a key's ``tracked`` columns stayed the same, nulls being equal.
 
     Periods are numbered by ``version_no`` and leave no gaps. ``valid_from`` is the opening
@@ -68,7 +71,7 @@ def validity_periods(exports: DataFrame, key: str, tracked: Sequence[str]) -> Da
         exports.select(key, F.struct(*tracked).alias("state"), F.expr("exported_at AS valid_from")),
         [key],
         whole=lambda states: _periods(states, key),
-        split=lambda states: _periods_day_by_day(states, key),
+        split=lambda states: _periods_in_slices(states, key, slice_secs),
     )
     return periods.selectExpr(
         key, "version_no", "state.*", "valid_from", "valid_to", "valid_to IS NULL AS is_current"

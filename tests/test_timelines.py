@@ -18,7 +18,7 @@ def skewed_rows(seed: int, count: int, keys: list) -> list[tuple]:
     return [
         (
             draw.choice(["hot", draw.choice(keys)]),
-            datetime(1969, 12, 20) + timedelta(hours=draw.randrange(0, 720, 6)),
+            datetime(1969, 12, 31, 12) + timedelta(minutes=draw.randrange(0, 1800, 15)),
             draw.randrange(3),
         )
         for _ in range(count)
