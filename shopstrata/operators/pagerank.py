@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.measures import count_total
 from shopstrata.operators.joins import lookup, union_all
-from shopstrata.runtime import checkpointed, session_settings
+from shopstrata.runtime import SHARE_GENERATED_CODE, checkpointed, session_settings
 
 STEPS_PER_CHECKPOINT = 8
 MAX_CHECKPOINTS = 100
@@ -15,9 +15,6 @@ MAX_CHECKPOINTS = 100
 # With more edges than this leaving one node, a step's join must be able to split that node.
 MAX_EDGES_PER_TASK = 1_000_000
 
-# All steps generate the same code. Without a stage number in its name, it is compiled only once.
-_SHARE_GENERATED_CODE = {"spark.sql.codegen.useIdInClassName": False}
-
 _TOTALS = (
     "count(*) AS nodes",
     "max(out_edges) AS most_edges",
@@ -90,7 +87,7 @@ def pagerank(
     shares = checkpointed(lookup(edges, scores, "node", "inner").select("node", "target", share))
     has_hub = totals["most_edges"] > MAX_EDGES_PER_TASK
 
-    with session_settings(nodes.sparkSession, _SHARE_GENERATED_CODE):
+    with session_settings(nodes.sparkSession, SHARE_GENERATED_CODE):
         for _ in range(MAX_CHECKPOINTS):
             spread = (1 - damping) * totals["score"] + damping * totals["stranded"]
             scores, totals = _save(_advance(scores, shares, spread / totals["nodes"], has_hub))

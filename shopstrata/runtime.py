@@ -22,7 +22,12 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
+# Without a stage number in its name, the code that several stages share is compiled only once.
+SHARE_GENERATED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+
 SESSION_SETTINGS = {
+    **SHARE_GENERATED_CODE,
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

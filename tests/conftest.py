@@ -18,7 +18,7 @@ TEST_SETTINGS = {
     "spark.driver.memory": "6g",
     # Tests run many small plans, which never repay the optimizing compiler.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.shuffle.partitions": "4",
     "spark.default.parallelism": "4",
     # No result may depend on the zone, so the tests run in one with summer time.
