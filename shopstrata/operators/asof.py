@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.functions.times import HOUR_SECS, time_slice
 from shopstrata.operators.joins import union_all
+from shopstrata.operators.ranking import cut_into_ranges
 from shopstrata.operators.skew import route_by_size
 
 
@@ -21,7 +21,6 @@ def asof_join(
     *,
     forward: bool = False,
     strict: bool = False,
-    slice_secs: int = HOUR_SECS,
 ) -> DataFrame:
     """Give each left row the columns of the nearest right row of its key, or nulls.
 
@@ -31,7 +30,7 @@ def asof_join(
     times match nothing.
 
     Both sides are merged into one timeline per key, along which the best match is carried. A hot
-    key's timeline is cut into slices of time, each seeded with the best match of those before it.
+    key's timeline is cut into even ranges, each seeded with the best match of those before it.
     """
     values = [right_time, *(name for name in right.columns if name not in (*keys, right_time))]
     nearest, direction = (F.min, F.desc_nulls_first) if forward else (F.max, F.asc_nulls_first)
@@ -42,36 +41,31 @@ def asof_join(
         F.struct(*values).alias("_match"),
         F.lit(False).alias("_is_probe"),
     )
+    order = [direction("_at"), F.desc("_is_probe") if strict else F.asc("_is_probe")]
 
     def carry(timeline: DataFrame, *partition: str) -> DataFrame:
-        so_far = (
-            Window.partitionBy(*partition)
-            .orderBy(direction("_at"), F.desc("_is_probe") if strict else F.asc("_is_probe"))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
+        in_order = Window.partitionBy(*partition).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         matched = timeline.withColumn("_match", nearest("_match").over(so_far))
         return matched.where("_is_probe").select(*left.columns, "_match.*")
 
-    def carry_in_slices(timeline: DataFrame) -> DataFrame:
-        sliced = timeline.withColumn("_slice", time_slice("_at", slice_secs))
-        earlier_slices = (
-            Window.partitionBy(*keys)
-            .orderBy(direction("_slice"))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        # A seed has no time, which sorts it to the front of its slice.
+    def carry_in_ranges(timeline: DataFrame) -> DataFrame:
+        parts = [timeline.where("_is_probe"), timeline.where("NOT _is_probe").distinct()]
+        # The hash lets the cuts fall between left rows of the very same time, too.
+        ranges = cut_into_ranges(union_all(parts), [*keys, *order, F.xxhash64(*left.columns)])
+        by_range = Window.partitionBy(*keys).orderBy("_range")
+        earlier_ranges = by_range.rowsBetween(Window.unboundedPreceding, -1)
+        # A seed has no time, which sorts it to the front of its range.
         seeds = (
-            sliced.groupBy(*keys, "_slice")
+            ranges.groupBy(*keys, "_range")
             .agg(nearest("_match").alias("_match"))
-            .withColumn("_match", nearest("_match").over(earlier_slices))
-            .where("_match IS NOT NULL")
+            .withColumn("_match", nearest("_match").over(earlier_ranges))
         )
-        parts = [sliced.where("_is_probe"), sliced.where("NOT _is_probe").distinct(), seeds]
-        return carry(union_all(parts), *keys, "_slice")
+        return carry(union_all([ranges, seeds]), *keys, "_range")
 
     return route_by_size(
         union_all([probes, offers]),
         keys,
         whole=lambda timeline: carry(timeline, *keys),
-        split=carry_in_slices,
+        split=carry_in_ranges,
     )

@@ -7,16 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.functions.times import HOUR_SECS, time_slice
+from shopstrata.operators.joins import lookup
+from shopstrata.operators.ranking import number_rows, with_neighbour
 from shopstrata.operators.skew import route_by_size
 
+_IS_CHANGE = "NOT state <=> previous_state"
 
-def _periods(states: DataFrame, *partition: str) -> DataFrame:
-    """Each partition's first state and its changes, with ``version_no`` and ``valid_to``."""
-    in_order = Window.partitionBy(*partition).orderBy("valid_from")
+
+def _periods_whole(states: DataFrame, key: str) -> DataFrame:
+    in_order = Window.partitionBy(key).orderBy("valid_from")
     return (
         states.withColumn("previous_state", F.lag("state").over(in_order))
-        .where("NOT state <=> previous_state")
+        .where(_IS_CHANGE)
         .select(
             *states.columns,
             F.row_number().over(in_order).alias("version_no"),
@@ -25,53 +27,31 @@ def _periods(states: DataFrame, *partition: str) -> DataFrame:
     )
 
 
-def _periods_in_slices(states: DataFrame, key: str, slice_secs: int) -> DataFrame:
-    """Find the periods within each slice of time, then join them up through one row per slice."""
-    sliced = states.distinct().withColumn("slice_no", time_slice("valid_from", slice_secs))
-    within_slices = _periods(sliced, key, "slice_no")
-
-    whole_slice = Window.partitionBy(key, "slice_no")
-    by_slice = Window.partitionBy(key).orderBy("slice_no")
-    later_slices = by_slice.orderBy(F.desc("slice_no")).rowsBetween(Window.unboundedPreceding, -1)
-    versions_so_far = F.sum(F.expr("versions - int(continues)")).over(by_slice)
-    first_opening = F.expr("IF(continues, valid_to, valid_from)")
-    slices = (
-        within_slices.withColumn("versions", F.count("*").over(whole_slice))
-        .withColumn("closing_state", F.max_by("state", "valid_from").over(whole_slice))
-        .where("version_no = 1")
-        .withColumn("continues", F.lag("closing_state").over(by_slice).eqNullSafe(F.col("state")))
-        .select(
-            key,
-            "slice_no",
-            "continues",
-            (versions_so_far - F.col("versions")).alias("version_shift"),
-            F.min(first_opening).over(later_slices).alias("next_opening"),
-        )
-    )
-    return (
-        within_slices.join(slices, [key, "slice_no"])
-        .where("version_no > 1 OR NOT continues")
-        .selectExpr(
-            *states.columns,
-            "int(version_no + version_shift) AS version_no",
-            "coalesce(valid_to, next_opening) AS valid_to",
-        )
+def _periods_split(states: DataFrame, key: str) -> DataFrame:
+    """The same steps for hot keys, with range sorts and joins in place of the window."""
+    exports = number_rows(states.distinct(), [key, "valid_from"], "row_no")
+    compared = with_neighbour(exports, key, "row_no", -1, F.expr("state AS previous_state"))
+    changes = compared.where(_IS_CHANGE).select(*states.columns)
+    openings = number_rows(changes, [key, "valid_from"], "row_no")
+    periods = with_neighbour(openings, key, "row_no", 1, F.expr("valid_from AS valid_to"))
+    firsts = openings.groupBy(key).agg(F.min("row_no").alias("first_no"))
+    return lookup(periods, firsts, key).selectExpr(
+        *states.columns, "int(row_no - first_no + 1) AS version_no", "valid_to"
     )
 
 
-def validity_periods(
-    exports: DataFrame, key: str, tracked: Sequence[str], slice_secs: int = HOUR_SECS
-) -> DataFrame:
+def validity_periods(exports: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """One row per period in which a key's ``tracked`` columns stayed the same, nulls being equal.
 
     Periods are numbered by ``version_no`` and leave no gaps. ``valid_from`` is the opening
-    ``exported_at``; ``valid_to`` is exclusive, and null where ``is_current``.
+    ``exported_at``; ``valid_to`` is exclusive, and null where ``is_current``. The key must be
+    filled, and exports of one key and time must agree.
     """
     periods = route_by_size(
         exports.select(key, F.struct(*tracked).alias("state"), F.expr("exported_at AS valid_from")),
         [key],
-        whole=lambda states: _periods(states, key),
-        split=lambda states: _periods_in_slices(states, key, slice_secs),
+        whole=lambda states: _periods_whole(states, key),
+        split=lambda states: _periods_split(states, key),
     )
     return periods.selectExpr(
         key, "version_no", "state.*", "valid_from", "valid_to", "valid_to IS NULL AS is_current"

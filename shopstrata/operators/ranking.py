@@ -56,6 +56,23 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return number_runs(rows.orderBy(*order), F.spark_partition_id(), name)
 
 
+def with_neighbour(
+    numbered: DataFrame, key: str, number: str, offset: int, value: Column
+) -> DataFrame:
+    """Add ``value`` from the row of the same ``key`` whose ``number`` is greater by ``offset``.
+
+    On rows from ``number_rows`` this does what ``lead`` and ``lag`` do, by an evenly spread join.
+    """
+    neighbours = numbered.select((F.col(number) - offset).alias(number), key, value)
+    return numbered.join(neighbours, [number, key], "left")
+
+
+def cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_range``, which numbers consecutive stretches of ``order`` of about equal size."""
+    ranges = rows.repartitionByRange(*order)
+    return checkpointed(ranges.withColumn("_range", F.spark_partition_id()))
+
+
 def running_total(
     rows: DataFrame, order: Sequence[Column | str], value: str, name: str
 ) -> DataFrame:
@@ -63,8 +80,7 @@ def running_total(
 
     Rows are cut into ranges that sum by themselves. Only one total per range meets in one task.
     """
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    placed = checkpointed(ranged)
+    placed = cut_into_ranges(rows, order)
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("_range").agg(F.sum(F.sum(value)).over(earlier_ranges).alias("_start"))
     in_range = F.sum(value).over(Window.partitionBy("_range").orderBy(*order))

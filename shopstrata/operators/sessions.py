@@ -1,10 +1,13 @@
 """Sessionization by user and time gap that no single user can overload.
 
 An ordinary user's events pass through one window, which also drops repeated deliveries. That would
-put a shared account or a robot into one task, so a hot user's time is cut into slices as wide as
-the gap. No session can end inside such a slice. The events are reduced to one row per slice, and
-only those rows pass through the user's window: at most 17,568 a year for a gap of 30 minutes,
-however many events the user has.
+put a shared account or a robot into one task, so a hot user is treated differently:
+
+* Their time is cut into slices as wide as the gap. No session can end inside such a slice, so the
+  events are reduced to one row per slice, and only those rows pass through the user's window: at
+  most 17,568 a year for a gap of 30 minutes, however many events the user has.
+* Where the order of single events matters, they are numbered by a range sort, which spreads them
+  over all tasks even if they share one second.
 
 Events have ``event_id``, ``user_id`` and ``event_at``, in whole seconds. They are ordered by time
 and then by id, and rows with the same id are copies.
@@ -16,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopstrata.functions.times import time_slice
+from shopstrata.operators.joins import lookup
+from shopstrata.operators.ranking import number_rows, with_neighbour
 from shopstrata.operators.skew import Transform, route_by_size
 
 SESSION_GAP_SECS = 1800
@@ -24,8 +29,8 @@ SESSION_GAP_SECS = 1800
 _SLICE_KEYS = ["slice_no", "user_id"]
 
 
-def _in_order(*partition: str) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy("event_at", "event_id")
+def _by_user() -> WindowSpec:
+    return Window.partitionBy("user_id").orderBy("event_at", "event_id")
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -68,7 +73,7 @@ def session_slices(
 
 def _sessionize_whole(deliveries: DataFrame, gap_secs: int) -> DataFrame:
     """An event's copies are neighbours, so the distance to the next event counts them."""
-    by_user = _in_order("user_id")
+    by_user = _by_user()
     next_delivery = F.coalesce(F.lead("delivery_no").over(by_user), F.col("deliveries") + 1)
     opening_no = F.max(F.expr("IF(opens_session, event_no, NULL)")).over(_so_far(by_user))
     return (
@@ -96,86 +101,84 @@ def _sessionize_whole(deliveries: DataFrame, gap_secs: int) -> DataFrame:
     )
 
 
-def _sessionize_sliced(deliveries: DataFrame, gap_secs: int) -> DataFrame:
-    timeline = deliveries.select("event_id", "user_id", "event_at").distinct()
-    in_session = Window.partitionBy("user_id", "session_seq").orderBy("slice_no")
-    slices = session_slices(timeline, F.count("*").alias("size"), gap_secs=gap_secs).withColumn(
-        "events_before", F.sum("size").over(in_session) - F.col("size")
-    )
+def _numbered(deliveries: DataFrame) -> DataFrame:
+    """The distinct events with their ``source_rows``, numbered user after user by ``event_no``."""
     events = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("source_rows"))
-    in_slice = _in_order(*_SLICE_KEYS)
-    return (
-        _sliced(events, gap_secs)
-        .withColumn("place", F.row_number().over(in_slice))
-        .withColumn("neighbour_at", F.lag("event_at").over(in_slice))
-        .join(slices, _SLICE_KEYS, "left")
-        .selectExpr(
-            "*",
-            "events_before + place AS event_index",
-            "bigint(event_at - coalesce(neighbour_at, previous_at)) AS secs_since_prev",
-        )
+    return number_rows(events, ["user_id", "event_at", "event_id"], "event_no")
+
+
+def _with_previous(numbered: DataFrame, *columns: str) -> DataFrame:
+    """Add ``previous``, a struct of the given columns of the user's previous event."""
+    return with_neighbour(numbered, "user_id", "event_no", -1, F.struct(*columns).alias("previous"))
+
+
+def _sessionize_split(deliveries: DataFrame, gap_secs: int) -> DataFrame:
+    events = _numbered(deliveries)
+    slices = session_slices(events, F.min("event_no").alias("first_no"), gap_secs=gap_secs)
+    opening_no = F.min("first_no").over(Window.partitionBy("user_id", "session_seq"))
+    sessions = slices.withColumn("opening_no", opening_no)
+    sequenced = _sliced(_with_previous(events, "event_at"), gap_secs)
+    return lookup(sequenced, sessions, _SLICE_KEYS).selectExpr(
+        "*",
+        "event_no - opening_no + 1 AS event_index",
+        "bigint(event_at - previous.event_at) AS secs_since_prev",
     )
 
 
-def sessionize(
-    deliveries: DataFrame, gap_secs: int = SESSION_GAP_SECS, then: Transform | None = None
-) -> DataFrame:
+def sessionize(deliveries: DataFrame, gap_secs: int = SESSION_GAP_SECS) -> DataFrame:
     """Place each event, once, in its user's history.
 
     Adds ``source_rows`` (the event's deliveries), ``session_seq`` (the user's sessions from 1),
     ``session_start``, ``event_index`` (the session's events from 1) and ``secs_since_prev``
     (across sessions, null for the user's first event).
-
-    ``then`` is further work that keeps users apart, such as a summary per session. Given here, it
-    runs where an ordinary user's events already lie, without another shuffle.
     """
-    added = ("source_rows", "session_seq", "session_start", "event_index", "secs_since_prev")
-
-    def finish(events: DataFrame) -> DataFrame:
-        events = events.select(*deliveries.columns, *added)
-        return then(events) if then else events
-
+    added = ["source_rows", "session_seq", "session_start", "event_index", "secs_since_prev"]
     return route_by_size(
         deliveries,
         ["user_id"],
-        whole=lambda rows: finish(_sessionize_whole(rows, gap_secs)),
-        split=lambda rows: finish(_sessionize_sliced(rows, gap_secs)),
+        whole=lambda rows: _sessionize_whole(rows, gap_secs).select(rows.columns + added),
+        split=lambda rows: _sessionize_split(rows, gap_secs).select(rows.columns + added),
     )
 
 
+def over_sessions(
+    deliveries: DataFrame, work: Transform, gap_secs: int = SESSION_GAP_SECS
+) -> DataFrame:
+    """Apply ``work``, which must keep users apart, to distinct events with ``session_start``.
+
+    The work runs where an ordinary user's events already lie, so summing it up per session or per
+    day takes no further shuffle.
+    """
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return work(_sessionize_whole(rows, gap_secs).select(*rows.columns, "session_start"))
+
+    def split(rows: DataFrame) -> DataFrame:
+        slices = session_slices(rows, gap_secs=gap_secs)
+        events = lookup(_sliced(rows.distinct(), gap_secs), slices, _SLICE_KEYS)
+        return work(events.select(*rows.columns, "session_start"))
+
+    return route_by_size(deliveries, ["user_id"], whole=whole, split=split)
+
+
 def transition_counts(
     deliveries: DataFrame, column: str, gap_secs: int = SESSION_GAP_SECS
 ) -> DataFrame:
     """Count the ``steps`` from each ``earlier`` to each ``later`` value of ``column``.
 
     Every distinct event is one step, from the user's previous event; ``earlier`` is null if that
-    is more than ``gap_secs`` ago. For a hot user, so close a predecessor lies in the same slice or
-    is the last event of the slice before, which is therefore lent to the next slice.
+    is more than ``gap_secs`` ago.
     """
-    event = F.struct("event_at", "event_id", "later")
-
-    def steps(events: DataFrame, *partition: str) -> DataFrame:
-        is_close = f"event_at - previous.event_at <= INTERVAL {gap_secs} SECONDS"
-        return (
-            events.withColumn("previous", F.lag(event).over(_in_order(*partition)))
-            .where("NOT previous.event_id <=> event_id")
-            .withColumn("earlier", F.expr(f"IF({is_close}, previous.later, NULL)"))
-        )
-
-    def steps_in_slices(events: DataFrame) -> DataFrame:
-        own = _sliced(events.distinct(), gap_secs)
-        lent = (
-            own.groupBy(*_SLICE_KEYS)
-            .agg(F.max(event).alias("last"))
-            .selectExpr("slice_no + 1 AS slice_no", "user_id", "last.*")
-        )
-        is_own = F.col("slice_no") == time_slice("event_at", gap_secs)
-        return steps(own.unionByName(lent), *_SLICE_KEYS).where(is_own).drop("slice_no")
-
-    routed = route_by_size(
-        deliveries.select("user_id", "event_at", "event_id", F.col(column).alias("later")),
+    event = ("event_at", "event_id", "later")
+    sequenced = route_by_size(
+        deliveries.withColumnRenamed(column, "later").select("user_id", *event),
         ["user_id"],
-        whole=lambda events: steps(events, "user_id"),
-        split=steps_in_slices,
+        whole=lambda rows: rows.withColumn("previous", F.lag(F.struct(*event)).over(_by_user())),
+        split=lambda rows: _with_previous(_numbered(rows), *event).drop("event_no", "source_rows"),
+    )
+    is_close = f"event_at - previous.event_at <= INTERVAL {gap_secs} SECONDS"
+    return (
+        sequenced.where("NOT previous.event_id <=> event_id")
+        .groupBy(F.expr(f"IF({is_close}, previous.later, NULL) AS earlier"), "later")
+        .agg(F.count("*").alias("steps"))
     )
-    return routed.groupBy("earlier", "later").agg(F.count("*").alias("steps"))

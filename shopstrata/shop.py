@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.bronze.loads import INGESTED_AT
 from shopstrata.operators.joins import union_all
-from shopstrata.operators.sessions import sessionize
+from shopstrata.operators.sessions import over_sessions
 from shopstrata.operators.skew import Transform
 from shopstrata.silver.clickstream import clean_events
 from shopstrata.silver.orders import clean_order_lines, clean_orders
@@ -119,7 +119,7 @@ class Shop:
         """
         if self.lake.exists(SILVER, _SILVER_EVENTS):
             return work(self.deliveries("session_start", *columns))
-        return sessionize(self.deliveries(*columns), then=work)
+        return over_sessions(self.deliveries(*columns), work)
 
 
 class FolderShop(Shop):

@@ -10,7 +10,7 @@ import pytest
 
 from shopstrata.config import LakehouseConfig
 from shopstrata.operators.skew import MIN_HOT_ROWS_SETTING
-from shopstrata.runtime import build_session, small_table
+from shopstrata.runtime import build_session, session_settings, small_table
 from shopstrata.sources.lakehouse import Lakehouse
 from tests.awkward_tables import awkward_rows, write_tables
 
@@ -68,6 +68,13 @@ def table(spark):
     return lambda ddl, rows: small_table(spark, rows, ddl)
 
 
+@pytest.fixture
+def partitions_stay_apart(spark):
+    """Keeps Spark from merging tiny partitions, so that their boundaries are put to the test."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        yield
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lakehouse:
     """An empty lakehouse with schemas of its own."""

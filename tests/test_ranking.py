@@ -12,14 +12,9 @@ from pyspark.sql import functions as F
 from shopstrata.operators.quantiles import quantile_cuts, with_rfm_scores
 from shopstrata.operators.ranges import days_spanned, explode_range
 from shopstrata.operators.ranking import most_frequent, number_rows, running_total, top_k
-from shopstrata.runtime import session_settings
 from tests.comparison import sorted_rows
 
-
-@pytest.fixture(autouse=True)
-def partitions_stay_apart(spark):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        yield
+pytestmark = pytest.mark.usefixtures("partitions_stay_apart")
 
 
 def test_numbers_and_running_totals_continue_across_partitions(table):

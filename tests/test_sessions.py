@@ -8,7 +8,12 @@ from itertools import groupby
 import pytest
 
 from shopstrata.analytics.attribution import DIRECT, attribute_purchases
-from shopstrata.operators.sessions import session_slices, sessionize, transition_counts
+from shopstrata.operators.sessions import (
+    over_sessions,
+    session_slices,
+    sessionize,
+    transition_counts,
+)
 from shopstrata.operators.skew import MIN_HOT_ROWS_SETTING
 from shopstrata.runtime import session_settings
 from tests.comparison import sorted_rows
@@ -19,7 +24,7 @@ GAP = 20
 
 
 @pytest.fixture(params=["whole", "split"], autouse=True)
-def route(request, spark):
+def route(request, spark, partitions_stay_apart):
     with session_settings(spark, {MIN_HOT_ROWS_SETTING: 0 if request.param == "split" else 10**9}):
         yield
 
@@ -64,6 +69,16 @@ def test_sessionize_agrees_with_a_loop(table, deliveries):
     starts = sorted({(row[0], row[5], row[6]) for row in expected})
     assert sorted_rows(sessions.select("user_id", "session_seq", "session_start")) == starts
 
+    sizes = over_sessions(events, lambda own: own.groupBy("user_id", "session_start").count(), GAP)
+    found = {(user, start): size for user, start, size in sorted_rows(sizes)}
+    assert found == Counter((row[0], row[6]) for row in expected)
+
+
+def test_a_burst_within_one_second_is_ordered_by_event_id(table):
+    burst = [("robot", START, f"{number:04d}", "a") for number in range(1, 501)]
+    numbered = sessionize(table(EVENTS, burst[::-1])).select("event_id", "event_index")
+    assert sorted_rows(numbered) == [(f"{number:04d}", number) for number in range(1, 501)]
+
 
 def test_only_a_pause_of_more_than_half_an_hour_ends_a_session(table):
     offsets = [0, 1799, 1799 + 1800, 1799 + 1800 + 1801]

@@ -11,6 +11,8 @@ from shopstrata.operators.history import validity_periods
 from shopstrata.operators.versions import collapse_copies, latest_rows
 from tests.comparison import sorted_rows
 
+pytestmark = pytest.mark.usefixtures("partitions_stay_apart")
+
 
 def skewed_rows(seed: int, count: int, keys: list) -> list[tuple]:
     """Key, time and a small value; half of the rows have the key 'hot'."""
