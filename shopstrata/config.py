@@ -17,8 +17,7 @@ class CsvSource:
 
     ``schema`` declares column types as DDL; without it they are inferred. ``path`` names the
     export below the group's folder, for groups that aren't discovered by listing. ``multiline``
-    lets quoted fields span lines, but a file can then no longer be split among tasks: switch it
-    off for large single files without free text.
+    lets quoted fields span lines. Switching it off saves searching large files for such fields.
     """
 
     table: str

@@ -1,20 +1,30 @@
 """CSV exports with a header, in the dialect of RFC 4180: a backslash is an ordinary character.
 
 An export is one file or a folder of parts. Parts are what keep a large export parallel, since a
-file whose fields may span lines can't be split.
+file in which fields span lines can't be split.
 """
 
 from __future__ import annotations
 
+import csv
 import re
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shopstrata.sources.files import Files
+
 UNREADABLE = "_unreadable_line"
 
+# Files above this size are worth an extra pass to find out whether they can be split.
+LARGE_FILE_BYTES = 128 << 20
+
+# Quoted headings may hold line breaks.
+_MAX_HEADER_LINES = 200
+
 # The characters that table formats forbid in column names.
 _FORBIDDEN_IN_NAMES = re.compile(r"[,;{}()\n\t= ]+")
 
@@ -60,6 +70,24 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     rows.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
+def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """The headings of an export, and the line end that follows them."""
+    beginning = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    lines = [f"{row.value}\n" for row in beginning.take(_MAX_HEADER_LINES)]
+    records = csv.reader(lines)
+    headings = next(filter(None, records), None)
+    if headings is None:
+        raise ValueError(f"{path} has no header line.")
+    return headings, "\r\n" if lines[records.line_num - 1].endswith("\r\n") else "\n"
+
+
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether the files are large, and no line in them leaves a quoted field open."""
+    if Files(spark).mean_file_bytes(path) <= LARGE_FILE_BYTES:
+        return False
+    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -74,16 +102,13 @@ def read_csv(
     are matched to the header by name and undeclared columns are text; the added column
     ``UNREADABLE`` then holds each short, long or mistyped record as it was landed.
     """
+    headings, line_end = _read_header(spark, path)
+    names = sanitize_names(headings)
+    multiline = multiline and not _is_worth_splitting(spark, path)
     options = read_options(multiline=multiline, keep_empty_text=keep_empty_text)
-    header = spark.read.options(**options).csv(path, header=False, lineSep="\n").first()
-    if header is None:
-        raise ValueError(f"{path} has no header line.")
-    headings = [heading or "" for heading in header]
-    if headings[-1].endswith("\r"):
-        headings[-1] = headings[-1].removesuffix("\r")
+    if multiline and line_end == "\r\n":
         # A parser left to detect CRLF line ends would also turn them into LF inside fields.
-        options["lineSep"] = "\r\n"
-    names = sanitize_names(headings)
+        options["lineSep"] = line_end
 
     reader = spark.read.options(**options)
     if schema is None:

@@ -29,6 +29,12 @@ class Files:
         """Whether a Spark job has finished writing the folder."""
         return self.exists(f"{folder}/_SUCCESS")
 
+    def mean_file_bytes(self, path: str) -> float:
+        """The size of a file, or the mean size of the files below a folder."""
+        system, location = self._locate(path)
+        content = system.getContentSummary(location)
+        return content.getLength() / max(content.getFileCount(), 1)
+
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
         system.mkdirs(location)

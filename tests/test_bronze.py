@@ -16,7 +16,8 @@ from shopstrata.bronze.loads import INGESTED_AT, attempt, quarantine_of
 from shopstrata.bronze.review_feed import ingest_review_feed
 from shopstrata.config import CsvGroup, CsvSource
 from shopstrata.runtime import session_settings
-from shopstrata.sources.csv_files import sanitize_names
+from shopstrata.sources import csv_files
+from shopstrata.sources.csv_files import read_csv, sanitize_names
 from shopstrata.sources.json_lines import read_numbered_lines
 from shopstrata.sources.lakehouse import BRONZE, Lakehouse
 from shopstrata.sources.listing import folder_manifest
@@ -66,6 +67,27 @@ def test_free_text_keeps_every_character(lake, line_end):
     assert stored(lake, "notes") == [(number, text or None) for number, text in rows]
 
 
+@pytest.mark.parametrize(("last_note", "is_split"), [('say "hi"', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(
+    spark, lake, monkeypatch, last_note, is_split
+):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
+    rows = list(enumerate(["a, b"] * 99 + [last_note]))
+    path = land(lake.config, "notes.csv", csv_text(["id", "note"], rows))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
+        records = read_csv(spark, path, NOTES.schema)
+        found = sorted_rows(records.selectExpr("id", "note", "spark_partition_id()"))
+    assert [row[:2] for row in found] == rows
+    assert (len({task for *_, task in found}) > 1) == is_split
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_an_export_may_quote_every_field(lake, line_end):
+    text = line_end.join(['"id","note"', '"1","a\r\nb"', '"2","c"', ""])
+    ingest_csv(lake, land(lake.config, "notes.csv", text), NOTES)
+    assert stored(lake, "notes", "id", "note") == [(1, "a\r\nb"), (2, "c")]
+
+
 def test_empty_text_can_be_kept_apart_from_null(spark, lake):
     lake = Lakehouse(spark, replace(lake.config, keep_empty_text=True))
     ingest_csv(lake, land(lake.config, "notes.csv", 'note,id\n"",1\n,2\n'), NOTES)
