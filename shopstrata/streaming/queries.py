@@ -15,12 +15,14 @@ from shopstrata.sources.lakehouse import Lakehouse
 # Merging before the shuffle sends a busy account's sessions to its task, not its events.
 _STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True}
 
-# On a mounted folder a plain rename is atomic, while Hadoop's default starts a process for each.
 _MOUNTED_CHECKPOINT_SETTINGS = {
+    # On a mounted folder a plain rename is atomic, while the default starts a process for each.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
-    )
+    ),
+    # Hadoop already keeps and verifies a checksum of every file there.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
 }
 
 

@@ -1,10 +1,15 @@
 """Streaming jobs, restarted after every delivery. Their input is made up for the tests."""
 
+import shutil
 import uuid
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from shopstrata.sources.lakehouse import BRONZE, GOLD
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from shopstrata.sources.lakehouse import BRONZE, GOLD, Lakehouse
 from shopstrata.streaming import ingest, orders, profiles, reviews, windows
 from shopstrata.streaming.events import land_heartbeat
 from shopstrata.streaming.queries import Pace
@@ -75,6 +80,18 @@ def test_hours_are_written_when_closed_and_a_future_clock_loses_nothing(lake):
     assert later_hours == [(at(60), "page_view", 1, 1), (at(120), "page_view", 1, 1)]
 
 
+def test_a_damaged_state_file_stops_the_job(lake, tmp_path):
+    run(lake, windows.start_sessions, event("a", 0))
+    # A copy of the checkpoint makes the job read its state from the files, not from memory.
+    copy = shutil.copytree(lake.config.checkpoint_path(), tmp_path / "copy")
+    elsewhere = Lakehouse(lake.spark, replace(lake.config, checkpoint_folder=str(copy)))
+    for state in copy.rglob("[0-9]*.delta"):
+        state.write_bytes(state.read_bytes()[:-1] + b"?")
+    with pytest.raises(StreamingQueryException, match="CANNOT_LOAD_STATE_STORE") as stop:
+        run(elsewhere, windows.start_sessions, event("b", 1))
+    assert "ChecksumException" in stop.value.getStackTrace()
+
+
 def test_an_event_out_of_order_joins_two_sessions(lake):
     start = windows.start_sessions
     run(lake, start, event("a", 0), event("c", 60, " Purchase"))
