@@ -33,10 +33,14 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(f"job {name}: " in listing for name in BATCH_JOBS)
 
 
-def test_a_missing_root_is_a_usage_error(capsys):
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [("setup", "root folder"), ("--root shop job dim_date --cutoff 2024-01-01", "no cutoff")],
+)
+def test_usage_errors_are_reported_before_any_work(capsys, command, complaint):
     with pytest.raises(SystemExit, match="2"):
-        main(["setup"])
-    assert "root folder" in capsys.readouterr().err
+        main(command.split())
+    assert complaint in capsys.readouterr().err
 
 
 def test_generated_events_load_although_the_other_sources_are_missing(shopstrata, lake):

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shopstrata.runtime import session_settings
 from shopstrata.sources.lakehouse import BRONZE, GOLD, Lakehouse
 from shopstrata.streaming import ingest, orders, profiles, reviews, windows
 from shopstrata.streaming.events import land_heartbeat
@@ -89,7 +90,8 @@ def test_a_damaged_state_file_stops_the_job(lake, tmp_path):
         state.write_bytes(state.read_bytes()[:-1] + b"?")
     with pytest.raises(StreamingQueryException, match="CANNOT_LOAD_STATE_STORE") as stop:
         run(elsewhere, windows.start_sessions, event("b", 1))
-    assert "ChecksumException" in stop.value.getStackTrace()
+    with session_settings(lake.spark, {"spark.sql.pyspark.jvmStacktrace.enabled": True}):
+        assert "ChecksumException" in str(stop.value)
 
 
 def test_an_event_out_of_order_joins_two_sessions(lake):
