@@ -66,10 +66,11 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     edges = checkpointed(edges.toDF("a", "b").dropna())
     node_type = edges.schema["a"].dataType.simpleString()
     passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
+    while (edge_count := edges.count()) or not passes:
         priority = partial(F.xxhash64, F.lit(len(passes)))
         roots = checkpointed(
-            edges.withColumns({"a_priority": priority("a"), "b_priority": priority("b")})
+            edges.coalesce(edge_count // chunk_edges + 1)
+            .withColumns({"a_priority": priority("a"), "b_priority": priority("b")})
             .mapInPandas(_chunk_roots(chunk_edges), f"node {node_type}, root {node_type}")
             .groupBy("node")
             .agg(F.min_by("root", priority("root")).alias("root"))

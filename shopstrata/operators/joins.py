@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The session setting for the measured size up to which ``broadcast_if_small`` broadcasts.
+MAX_BROADCAST_SETTING = "spark.shopstrata.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
@@ -26,6 +30,17 @@ def lookup(
     return left.join(right, [*keys, "_key_is_null"], how).drop("_key_is_null")
 
 
+def broadcast_if_small(table: DataFrame, row_bytes: Column) -> DataFrame:
+    """Prepare a stored ``table`` for a join to rows that are far wider, such as whole texts.
+
+    It is broadcast if ``row_bytes`` add up to no more than the session allows. Otherwise the wide
+    rows are shuffled, but not sorted.
+    """
+    limit = table.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return table.hint("broadcast" if size <= int(limit) else "shuffle_hash")
+
+
 def mark_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether the row's ``key`` occurs in ``table``."""
     known = table.select(key).distinct().withColumn(flag, F.lit(True))

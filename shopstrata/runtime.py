@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import atexit
+import io
 import shutil
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shopstrata.sources.files import Files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -37,6 +43,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -103,6 +112,40 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _new_temporary_folder(spark: SparkSession, label: str) -> str:
+    folder = scratch_folder(spark, label)
+    Files(spark).make_temporary_folder(folder)
+    return folder
+
+
+def spooled(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: for large rows, or rows read a few columns at a time.
+
+    The files last as long as the application.
+    """
+    spark = rows.sparkSession
+    path = f"{_new_temporary_folder(spark, 'spool')}/rows"
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package on executors where it isn't installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        files = Files(spark)
+        path = files.qualified(f"{_new_temporary_folder(spark, 'code')}/{package.name}.zip")
+        files.publish(path, content.getvalue())
+        context.addPyFile(path)
+        _shipped_to.add(context.applicationId)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -1,4 +1,4 @@
-"""Small metadata operations on any file system that Spark can read. Nothing here deletes."""
+"""Small metadata operations on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -65,13 +65,24 @@ class Files:
         finally:
             stream.close()
 
+    def make_temporary_folder(self, path: str) -> None:
+        """Create a new folder that goes, with its content, when the application ends."""
+        system, location = self._locate(path)
+        if system.exists(location):
+            raise FileExistsError(path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+
     def publish_text(self, path: str, text: str) -> None:
+        self.publish(path, text.encode())
+
+    def publish(self, path: str, content: bytes) -> None:
         """Create a small file that appears complete or not at all."""
         system, location = self._locate(path)
         draft = location.suffix(".draft")
         stream = system.create(draft, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not system.rename(draft, location):
