@@ -84,6 +84,8 @@ class Encoder:
         """The ids of all UTF-8 ``texts`` in a row, and the offsets of the texts among them."""
         data, text_edges = b"".join(texts), offsets([len(text) for text in texts])
         is_edge = self._safe_cuts(data)
+        # A text's last blank doesn't stand before the next text's first word.
+        is_edge[text_edges - 1] = False
         is_edge[text_edges] = True
         edges = np.flatnonzero(is_edge)
         fragments = pa.Array.from_buffers(
