@@ -1,83 +1,104 @@
 """For each item, the items that share most baskets with it, exactly and at any basket size.
 
-Ordinary baskets are counted by a join that sums as it goes, so only counts are shuffled. That
-would be quadratic for a giant basket, so the giants are taken out of the join, and each item
-records in a bit mask which of them hold it:
-
-* Two items that also share an ordinary basket add the bits that their masks share.
-* Items with equal masks are alike as far as the giants go, and ties go to the smallest item. So
-  only the first k + 1 items of a mask can enter any list on the strength of giants alone.
+Identical baskets collapse into one with a weight. Ordinary baskets are counted by a join that sums
+as it goes, each pair once, so only counts are shuffled. That would be quadratic for a large basket.
+But items that lie in exactly the same large baskets are alike as far as those go, however many
+such baskets there are. They form a class, and only one item of each class takes part in the join:
+
+* Two items that also share an ordinary basket add the count of their classes.
+* Ties go to the smallest item. So only the first k + 1 items of the best k + 1 classes can enter a
+  list on the strength of large baskets alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.operators.joins import lookup, union_all
+from shopstrata.operators.joins import lookup
 from shopstrata.operators.ranking import top_k
 from shopstrata.runtime import checkpointed, shuffle_partitions
 
 TILE_ITEMS = 500
-MASK_BITS = 63
+
+_SIGNATURE = ["size", "low_hash", "high_hash"]
+
+
+def _signature(member: str) -> list[Column]:
+    """Aggregates that identify a set without gathering it: its size and 128 bits of hash."""
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in (0, 1))
+    return [each.alias(name) for each, name in zip([F.count("*"), *hashes], _SIGNATURE)]
+
+
+def _best(counts: DataFrame, owner: str, k: int) -> DataFrame:
+    return top_k(counts, [owner], [F.desc("shared"), "other"], k)
+
+
+def _weighted_baskets(members: DataFrame) -> DataFrame:
+    """The members of one of each set of identical baskets, with its ``size`` and ``weight``."""
+    distinct = (
+        members.groupBy("basket")
+        .agg(*_signature("item"))
+        .groupBy(*_SIGNATURE)
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("weight"))
+    )
+    return lookup(members, distinct.select("basket", "size", "weight"), "basket", "inner")
 
 
-def _shared_baskets(owners: DataFrame, others: DataFrame, tile_items: int) -> DataFrame:
-    """Count the baskets that each ``owner`` shares with each ``other``.
+def _pair_counts(members: DataFrame, condition: str, tile_items: int) -> DataFrame:
+    """The baskets ``shared`` by each ``item`` and ``other`` that meet the ``condition``.
 
     A basket's others are dealt into tiles of about ``tile_items``, so that no join key, and no
     task, gets a whole large basket.
     """
-    tiles = others.groupBy("basket").agg(F.ceil(F.count("*") / tile_items).alias("tiles"))
-    owners = lookup(owners, tiles, "basket", "inner").selectExpr(
-        "basket", "owner", "explode(sequence(0, tiles - 1)) AS tile"
-    )
-    others = lookup(others, tiles, "basket", "inner").selectExpr(
-        "basket", "other", "pmod(xxhash64(other), tiles) AS tile"
+    tiles = f"ceil(size / {tile_items})"
+    items = members.selectExpr("basket", "item", f"explode(sequence(0, {tiles} - 1)) AS tile")
+    others = members.selectExpr(
+        "basket", "item AS other", "weight", f"pmod(xxhash64(item), {tiles}) AS tile"
     )
     # The join's output dwarfs its input, so its partitions mustn't be merged by input size.
-    partitions = shuffle_partitions(owners.sparkSession)
+    partitions = shuffle_partitions(members.sparkSession)
     return (
-        owners.repartition(partitions, "basket", "tile")
+        items.repartition(partitions, "basket", "tile")
         .join(others.repartition(partitions, "basket", "tile"), ["basket", "tile"])
-        .groupBy("owner", "other")
-        .agg(F.count("*").alias("shared"))
+        .where(condition)
+        .groupBy("item", "other")
+        .agg(F.sum("weight").alias("shared"))
     )
 
 
-def _pair_counts(members: DataFrame, tile_items: int) -> DataFrame:
-    owners = members.selectExpr("basket", "item AS owner")
-    others = members.selectExpr("basket", "item AS other")
-    return _shared_baskets(owners, others, tile_items).withColumnRenamed("owner", "item")
+def _both_ways(counts: DataFrame) -> DataFrame:
+    mirrored = "stack(2, item, other, true, other, item, item <> other) AS (item, other, is_new)"
+    return counts.selectExpr(mirrored, "shared").where("is_new").drop("is_new")
 
 
-def _pair_counts_with_giants(
-    members: DataFrame, giants: DataFrame, k: int, min_shared: int, tile_items: int
+def _with_large_baskets(
+    ordinary: DataFrame, large: DataFrame, k: int, min_shared: int, tile_items: int
 ) -> DataFrame:
-    """Exact counts for a set of pairs that contains every item's top ``k``."""
-    marked = members.join(F.broadcast(giants), "basket", "left")
-    in_giants = marked.where("bit IS NOT NULL")
-    masks = checkpointed(in_giants.groupBy("item").agg(F.bit_or("bit").alias("mask")))
-
-    heavy = masks.where(f"bit_count(mask) >= {min_shared}")
-    leaders = top_k(heavy, ["mask"], ["item"], k + 1)
-    placed = checkpointed(in_giants.join(leaders, "item"))
-    mask_counts = _shared_baskets(
-        placed.where("rank_no = 1").selectExpr("basket", "mask AS owner"),
-        placed.selectExpr("basket", "item AS other"),
-        tile_items,
-    )
-    best = top_k(mask_counts, ["owner"], [F.desc("shared"), "other"], k + 1)
-    by_giants_alone = lookup(heavy, best.selectExpr("owner AS mask", "other"), "mask", "inner")
-
-    candidates = (
-        union_all([_pair_counts(marked.where("bit IS NULL"), tile_items), by_giants_alone])
+    """Exact counts, both ways, for a set of pairs that contains every item's top ``k``."""
+    signed = large.groupBy("item").agg(*_signature("basket"))
+    heads = signed.groupBy(*_SIGNATURE).agg(F.min("item").alias("head"))
+    classes = checkpointed(lookup(signed, heads, _SIGNATURE).select("item", "head"))
+    of_heads = lookup(large, classes.where("item = head"), "item", "semi")
+    class_counts = _pair_counts(of_heads, "item <= other", tile_items)
+
+    best_classes = _best(_both_ways(class_counts.where(f"shared >= {min_shared}")), "item", k + 1)
+    best_classes = best_classes.selectExpr("item AS head", "other AS other_head", "shared")
+    leaders = top_k(classes, ["head"], ["item"], k + 1).drop("rank_no").toDF("other", "other_head")
+    best_items = _best(lookup(best_classes, leaders, "other_head", "inner"), "head", k + 1)
+    by_large_alone = lookup(classes, best_items, "head", "inner").where("item <> other")
+
+    other_classes = classes.toDF("other", "other_head")
+    both_heads = F.sort_array(F.array("head", "other_head"))
+    classed = lookup(lookup(ordinary, classes, "item"), other_classes, "other")
+    classed = classed.withColumns({"low": both_heads[0], "high": both_heads[1]})
+    totals = lookup(classed, class_counts.toDF("low", "high", "in_large"), ["low", "high"])
+    totals = totals.withColumn("shared", F.expr("shared + zeroifnull(in_large)"))
+    return (
+        _both_ways(totals.where(f"shared >= {min_shared}"))
+        .union(by_large_alone.select("item", "other", "shared"))
         .groupBy("item", "other")
-        .agg(F.sum("shared").alias("ordinary"))
-    )
-    masked = lookup(lookup(candidates, masks, "item"), masks.toDF("other", "other_mask"), "other")
-    return masked.selectExpr(
-        "item", "other", "zeroifnull(ordinary) + zeroifnull(bit_count(mask & other_mask)) AS shared"
+        .agg(F.max("shared").alias("shared"))
     )
 
 
@@ -86,23 +107,13 @@ def top_companions(
 ) -> DataFrame:
     """``item``, ``other``, ``shared`` and ``rank_no``: each item's ``k`` closest companions.
 
-    ``members`` holds distinct ``basket`` and ``item`` rows and is read several times. Companions
-    share at least ``min_shared`` baskets; ties go to the smallest ``other``. The ``MASK_BITS``
-    largest baskets above ``tile_items`` count as giants, and any further large ones are tiled.
+    ``members`` holds distinct ``basket`` and ``item`` rows and is read twice. Companions share at
+    least ``min_shared`` baskets; ties go to the smallest ``other``. A basket is large above
+    ``tile_items``.
     """
-    largest_first = [F.desc("count"), "basket"]
-    giants = checkpointed(
-        members.groupBy("basket")
-        .count()
-        .where(f"count > {tile_items}")
-        .orderBy(*largest_first)
-        .limit(MASK_BITS)
-        .withColumn("place", F.row_number().over(Window.orderBy(*largest_first)))
-        .selectExpr("basket", "shiftleft(1L, place - 1) AS bit")
-    )
-    if giants.isEmpty():
-        counts = _pair_counts(members, tile_items)
-    else:
-        counts = _pair_counts_with_giants(members, giants, k, min_shared, tile_items)
-    companions = counts.where(f"item <> other AND shared >= {min_shared}")
-    return top_k(companions, ["item"], [F.desc("shared"), "other"], k)
+    members = checkpointed(_weighted_baskets(members))
+    large = members.where(f"size > {tile_items}")
+    ordinary = _pair_counts(members.where(f"size <= {tile_items}"), "item < other", tile_items)
+    if large.isEmpty():
+        return _best(_both_ways(ordinary.where(f"shared >= {min_shared}")), "item", k)
+    return _best(_with_large_baskets(ordinary, large, k, min_shared, tile_items), "item", k)

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations, groupby, permutations
+from itertools import chain, combinations, groupby, permutations
 
 import pytest
 
@@ -26,12 +26,15 @@ def members(table, baskets):
 
 
 @pytest.mark.parametrize(
-    ("tile_items", "mask_bits"),
-    [(500, 63), (8, 63), (3, 3)],
-    ids=["no giants", "all giants masked", "more giants than bits"],
+    ("tile_items", "wholesale_orders"),
+    [(500, 0), (8, 0), (3, 0), (8, 200)],
+    ids=["no large ones", "few large ones", "half are large", "hundreds are large"],
 )
-def test_top_companions_are_exact(members, baskets, monkeypatch, tile_items, mask_bits):
-    monkeypatch.setattr(companions, "MASK_BITS", mask_bits)
+def test_top_companions_are_exact(table, baskets, tile_items, wholesale_orders):
+    draw, ranges = random.Random(4), [range(first, first + 9) for first in range(10, 100, 9)]
+    baskets = baskets + [list(chain(*draw.sample(ranges, 3))) for _ in range(wholesale_orders)]
+    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    members = table("basket int, item int", rows)
     counts = Counter(pair for items in baskets for pair in permutations(items, 2))
     ranked = sorted((item, -count, other) for (item, other), count in counts.items() if count >= 3)
     expected = [
