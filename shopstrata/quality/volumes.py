@@ -24,11 +24,13 @@ ALERT_SHARE = 0.5
 ALERT_ERRORS = 4
 
 
-def judge_volumes(arrivals: DataFrame) -> DataFrame:
+def judge_volumes(arrivals: DataFrame, as_of: date | None = None) -> DataFrame:
     """Compare each ``source_name``'s rows per ``arrival_date`` with the weeks before.
 
-    ``expected_rows`` is the median of the same weekday, which one earlier incident can't move.
-    Days without rows are included between a source's first and last. Windows see one row per day.
+    Every source is judged on each day from its first to ``as_of``, by default the last on which
+    any source delivered. ``expected_rows`` is the median of the same weekday, which one earlier
+    incident can't move. It stands still while a source is silent, so that no outage comes to look
+    normal. Windows see one row per day.
     """
     by_date = Window.partitionBy("source_name").orderBy("arrival_date")
     earlier_weeks = (
@@ -42,28 +44,36 @@ def judge_volumes(arrivals: DataFrame) -> DataFrame:
     leeway = f"greatest({ALERT_SHARE} * expected_rows, {ALERT_ERRORS} * sqrt(expected_rows + 1))"
     status = first_flag(
         no_history="expected_rows IS NULL",
+        missing="row_count = 0 AND expected_rows >= 1",
         normal=f"abs(row_count - expected_rows) <= {leeway}",
-        missing="row_count = 0",
         low="row_count < expected_rows",
         high="true",
     )
+    same_silence = Window.partitionBy(
+        "source_name", F.weekday("arrival_date"), "last_arrival", F.col("row_count") == 0
+    ).orderBy("arrival_date")
+
+    daily = checkpointed(arrivals.groupBy("source_name", "arrival_date").count())
+    last_day = F.lit(as_of or daily.agg(F.max("arrival_date")).first()[0]).cast("date")
     return (
-        arrivals.groupBy("source_name", "arrival_date")
-        .count()
-        .withColumn("until", F.coalesce(F.lead("arrival_date").over(by_date) - 1, "arrival_date"))
-        .withColumn("day", F.explode(F.sequence("arrival_date", "until")))
-        .selectExpr("source_name", "day", "IF(day = arrival_date, count, 0) AS row_count")
-        .withColumnRenamed("day", "arrival_date")
+        daily.where(F.col("arrival_date") <= last_day)
+        .withColumn("until", F.coalesce(F.lead("arrival_date").over(by_date) - 1, last_day))
+        .withColumnRenamed("arrival_date", "last_arrival")
+        .withColumn("arrival_date", F.explode(F.sequence("last_arrival", "until")))
+        .withColumn("row_count", F.expr("IF(arrival_date = last_arrival, count, 0)"))
         .withColumn("expected_rows", F.when(has_history, median))
-        .withColumn("status", status)
+        .withColumn("expected_rows", F.first("expected_rows").over(same_silence))
+        .select("source_name", "arrival_date", "row_count", "expected_rows", status.alias("status"))
     )
 
 
-def source_volume_anomalies(spark: SparkSession, source: str | Shop) -> DataFrame:
+def source_volume_anomalies(
+    spark: SparkSession, source: str | Shop, as_of: date | None = None
+) -> DataFrame:
     """Mark the days on which a source delivered nothing, or far less or more than usual."""
     shop = open_shop(spark, source)
     arrivals = union_all(
         shop.raw(name).selectExpr(f"'{name}' AS source_name", f"to_date({time}) AS arrival_date")
         for name, time in ARRIVAL_TIMES.items()
     )
-    return judge_volumes(arrivals.dropna())
+    return judge_volumes(arrivals.dropna(), as_of)

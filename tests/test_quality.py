@@ -83,6 +83,15 @@ def test_an_outage_and_a_doubled_export_raise_one_alert_each(table):
     assert sorted_rows(alerts) == [(days[30], "missing"), (days[32], "high"), (days[33], "low")]
 
 
+@pytest.mark.parametrize(("as_of", "silent_days"), [(None, 50), (date(2024, 4, 9), 60)])
+def test_a_source_that_has_gone_silent_is_missing_every_day(table, as_of, silent_days):
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(100)]
+    arrivals = [("small", day) for day in days[:40] * 16] + [("other", days[89])]
+    judged = judge_volumes(table("source_name string, arrival_date date", arrivals), as_of)
+    missing = judged.where("status = 'missing'").drop("row_count", "status")
+    assert sorted_rows(missing) == [("small", day, 16) for day in days[40 : 40 + silent_days]]
+
+
 def test_silver_refuses_a_source_that_lacks_a_column(spark, tmp_path):
     folder, sellers = write_tables(tmp_path, {}), tmp_path / "market_sellers.parquet"
     pq.write_table(pq.read_table(sellers).drop_columns("city"), sellers)
