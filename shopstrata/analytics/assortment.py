@@ -10,6 +10,7 @@ from shopstrata.functions.flags import first_flag
 from shopstrata.functions.measures import money_total, ratio
 from shopstrata.functions.times import month_label
 from shopstrata.operators.asof import asof_join
+from shopstrata.operators.joins import union_all
 from shopstrata.operators.ranking import running_total
 from shopstrata.runtime import checkpointed
 from shopstrata.shop import Shop, open_shop
@@ -22,29 +23,30 @@ _ACTIONS = {"viewed": "page_view", "carted": "add_to_cart", "bought": "purchase"
 
 
 def product_abc_classes(spark: SparkSession, source: str | Shop) -> DataFrame:
-    """Sort the products that earned anything into classes A, B and C, to set stock priorities.
+    """Sort every product that is on file or was sold into class A, B or C, for stock priorities.
 
-    Products are taken by falling net revenue, and a class takes them until it has its share.
+    Products are taken by falling net revenue, and a class takes them until it has its share. Those
+    that earned nothing, or less, come last and fall into class C.
     """
-    earners = checkpointed(
-        open_shop(spark, source)
-        .order_lines()
-        .dropna(subset="product_id")
+    shop = open_shop(spark, source)
+    sold = shop.order_lines().dropna(subset="product_id").select("product_id", "net_amount")
+    products = checkpointed(
+        union_all([sold, shop.products().select("product_id")])
         .groupBy("product_id")
         .agg(money_total("net_amount").alias("net_revenue"))
-        .where("net_revenue > 0")
+        .withColumn("earned", F.greatest("net_revenue", F.lit(0)))
     )
-    before = "100 * (reached - net_revenue)"
+    before = "100 * (reached - earned)"
     abc_class = first_flag(
         A=f"{before} < {CLASS_A_PERCENT} * total",
         B=f"{before} < {CLASS_B_PERCENT} * total",
         C="true",
     )
     return (
-        running_total(earners, [F.desc("net_revenue"), "product_id"], "net_revenue", "reached")
-        .withColumn("total", earners.select(F.sum("net_revenue")).scalar())
+        running_total(products, [F.desc("earned"), "product_id"], "earned", "reached")
+        .withColumn("total", products.select(F.sum("earned")).scalar())
         .withColumns({"cumulative_share": ratio("reached", "total"), "abc_class": abc_class})
-        .drop("reached", "total")
+        .drop("earned", "reached", "total")
     )
 
 
