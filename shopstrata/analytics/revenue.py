@@ -39,7 +39,8 @@ def revenue_rollup(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Lines, orders, buyers and net revenue by month, category and state, with subtotals.
 
     Summing to orders, then to buyers, then to groups gives both distinct counts, without the
-    threefold copy of every line that two ``count(DISTINCT)`` would make.
+    threefold copy of every line that two ``count(DISTINCT)`` would make. An order has one month,
+    buyer and state, so lines are summed only twice: per order, and per order and category.
     """
     shop = open_shop(spark, source)
     states = shop.customers().select("customer_id", "state_code")
@@ -49,11 +50,15 @@ def revenue_rollup(spark: SparkSession, source: str | Shop) -> DataFrame:
         .withColumn("purchase_month", month_label("purchased_at"))
     )
     axes, per_order = ["purchase_month", "category", "state_code"], ["customer_id", "order_id"]
-    levels = [[*axes[:depth], *per_order] for depth in range(len(axes) + 1)]
+    # Each of the two sums also serves the level above it, without its last axis.
+    two_levels = f"""stack(2,
+        purchase_month, category, state_code,
+        IF(category IS NULL, NULL, purchase_month), category, NULL) AS ({", ".join(axes)})"""
     sums = F.sum("line_count").alias("line_count"), F.sum("revenue").alias("revenue")
     return (
-        lines.groupingSets(levels, *axes, *per_order)
+        lines.groupingSets([[*axes, *per_order], [axes[0], *per_order]], *axes, *per_order)
         .agg(F.count("*").alias("line_count"), F.sum("net_amount").alias("revenue"))
+        .selectExpr(two_levels, "customer_id", "line_count", "revenue")
         .groupBy(*axes, "customer_id")
         .agg(*sums, F.count("*").alias("orders"))
         .groupBy(*axes)
