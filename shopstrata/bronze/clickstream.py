@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.bronze.loads import Load, load_records, load_rows
 from shopstrata.shop import Shop, open_shop
-from shopstrata.sources.csv_files import UNREADABLE
+from shopstrata.sources.json_lines import decode_records
 from shopstrata.sources.lakehouse import BRONZE, Lakehouse
 from shopstrata.sources.schemas import LANDED_CLICKSTREAM
 
@@ -16,15 +16,11 @@ def ingest_clickstream(lake: Lakehouse, path: str | None = None, mode: str = "ov
     """Load a folder of JSON-lines events, by default the configured one, with values as text.
 
     The schema is declared: inferring it would read everything twice, and would lose a column
-    whose key is left out of every line.
+    whose key is left out of every line. Undeclared keys are kept in the map ``_other_keys``.
     """
     source = lake.config.clickstream
-    records = lake.spark.read.json(
-        path or lake.config.landing_path(source.subpath),
-        schema=f"{LANDED_CLICKSTREAM}, {UNREADABLE} string",
-        columnNameOfCorruptRecord=UNREADABLE,
-    )
-    return load_records(lake, source.table, records, mode)
+    lines = lake.spark.read.text(path or lake.config.landing_path(source.subpath))
+    return load_records(lake, source.table, decode_records(lines, LANDED_CLICKSTREAM), mode)
 
 
 def preview(table: DataFrame, order_by: str, size: int = 10) -> DataFrame:

@@ -1,7 +1,6 @@
-"""Loading the JSON-lines review feed into bronze, one column per key.
+"""Loading the JSON-lines review feed into bronze: a column per declared key, a map for the rest.
 
-Spark's own inference fails a whole load on keys that differ only in case or come twice, and
-builds a schema as wide as the feed has keys. So the keys are counted by an aggregate instead.
+The table's layout never depends on what the feed holds, and each line is parsed once.
 """
 
 from __future__ import annotations
@@ -11,79 +10,58 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shopstrata.bronze.loads import INGESTED_AT, Load, load_rows, quarantine_of, set_aside
+from shopstrata.bronze.loads import Load, load_rows, quarantine_of, set_aside
 from shopstrata.functions.json_values import json_boolean, json_integer, json_number, json_type
-from shopstrata.functions.text import exact_column, is_blank_line
+from shopstrata.functions.text import is_blank_line
 from shopstrata.operators.joins import union_all
-from shopstrata.sources.json_lines import json_field, parse_objects, read_numbered_lines
+from shopstrata.runtime import checkpointed
+from shopstrata.sources.json_lines import (
+    OTHER_KEYS,
+    json_field,
+    json_text,
+    parse_objects,
+    read_numbered_lines,
+)
 from shopstrata.sources.lakehouse import BRONZE, Lakehouse
 from shopstrata.sources.schemas import REVIEW_FIELDS, SOURCE_SCHEMAS
 
-# Rarer keys than the most frequent ones are stored in a map instead of columns of their own.
-MAX_KEY_COLUMNS = 50
-
-_OTHER_KEYS = "_other_keys"
-_OWN_COLUMNS = ("line_no", "raw_line", _OTHER_KEYS, INGESTED_AT)
-_SCALAR_READERS = {"bigint": json_integer, "double": json_number, "boolean": json_boolean}
-_COLUMN_TYPE = """CASE
-    WHEN every(is_integer) THEN 'bigint'
-    WHEN every(type = 'number') THEN 'double'
-    WHEN every(type = 'boolean') THEN 'boolean'
-    WHEN some(type IN ('array', 'object')) THEN 'variant'
-    ELSE 'string' END"""
-
-
-def _infer_key_types(objects: DataFrame) -> dict[str, str]:
-    """The column type of the declared keys and of the most frequent others whose name is free."""
-    value = F.col("value")
-    found = (
-        objects.select(F.explode("fields"))
-        .withColumns({"type": json_type(value), "is_integer": json_integer(value).isNotNull()})
-        .where("type <> 'null'")
-        .groupBy("key")
-        .agg(F.expr(_COLUMN_TYPE).alias("column_type"), F.count("*").alias("lines"))
-        .orderBy(F.desc("lines"), "key")
-        .limit(MAX_KEY_COLUMNS)
-    )
-    types = dict.fromkeys(REVIEW_FIELDS, "string")
-    taken = {"", *_OWN_COLUMNS, *types}
-    for key, column_type, _ in found.collect():
-        if key.lower() not in taken or REVIEW_FIELDS.get(key, "string") != "string":
-            types[key] = column_type
-            taken.add(key.lower())
-    return types
-
+# The declared keys whose columns can't take every value.
+_TYPED_KEYS = {
+    "rating": json_number,
+    "timestamp": json_integer,
+    "helpful_vote": json_integer,
+    "verified_purchase": json_boolean,
+}
 
-def _as_columns(objects: DataFrame, types: dict[str, str]) -> DataFrame:
-    """One column per key of ``types``; ``_OTHER_KEYS`` holds the values that fit none of them.
 
-    Text holds strings decoded and anything else as its JSON text.
-    """
+def _decode(lines: DataFrame) -> DataFrame:
+    """Add the declared keys' columns and ``OTHER_KEYS``, which is null unless a line is sound."""
 
     def column(key: str) -> Column:
-        if types[key] == "string":
-            return F.try_element_at(_OTHER_KEYS, F.lit(key))
-        read = _SCALAR_READERS.get(types[key])
-        return read(json_field(key)) if read else json_field(key)
+        if key in _TYPED_KEYS:
+            return _TYPED_KEYS[key](json_field(key))
+        return json_text(key) if REVIEW_FIELDS[key] == "string" else json_field(key)
 
-    def is_left_over(key: Column, text: Column) -> Column:
-        scalars = (name for name, kind in types.items() if kind in _SCALAR_READERS)
-        unfilled = F.array(*(F.when(exact_column(name).isNull(), name) for name in scalars))
-        return ~key.isin(*types) | (text.isNotNull() & F.array_contains(unfilled, key))
+    def is_left_over(key: Column, value: Column) -> Column:
+        unfilled = F.array(*(F.when(F.isnull(name), name) for name in _TYPED_KEYS))
+        is_mistyped = F.array_contains(unfilled, key) & (json_type(value) != "null")
+        return ~key.isin(*REVIEW_FIELDS) | is_mistyped
 
     return (
-        objects.withColumn(_OTHER_KEYS, F.from_json("raw_line", "map<string,string>"))
-        .select(*(column(key).alias(key) for key in types), _OTHER_KEYS, "line_no", "raw_line")
-        .withColumn(_OTHER_KEYS, F.map_filter(_OTHER_KEYS, is_left_over))
+        parse_objects(lines)
+        .withColumns({key: column(key) for key in REVIEW_FIELDS})
+        .withColumn(OTHER_KEYS, F.map_filter("fields", is_left_over))
+        .drop("fields")
     )
 
 
 def _read_lines(lake: Lakehouse, path: str, continues: bool) -> DataFrame:
-    """The landed lines, numbered after those already stored if the load ``continues`` a table."""
+    """The decoded lines, numbered after those already stored if the load ``continues`` a table."""
     feed = lake.config.reviews
     if feed.numbered:
-        return lake.spark.read.json(path, schema=SOURCE_SCHEMAS["review_feed"], mode="FAILFAST")
-    lines = read_numbered_lines(lake.spark, path)
+        lines = lake.spark.read.json(path, schema=SOURCE_SCHEMAS["review_feed"], mode="FAILFAST")
+        return checkpointed(_decode(lines))
+    lines = read_numbered_lines(lake.spark, path, _decode)
     if not continues:
         return lines
     tables = [name for name in (feed.table, quarantine_of(feed.table)) if lake.exists(BRONZE, name)]
@@ -96,27 +74,21 @@ def ingest_review_feed(lake: Lakehouse, path: str | None = None, mode: str = "ov
     """Load the feed, by default from the configured path.
 
     Blank lines are skipped and lines that aren't one JSON object are quarantined. Every key is
-    stored: nested values as variants, and values without a fitting column in the map
-    ``_other_keys``. Appending keeps the table's columns. ``line_no`` and ``raw_line`` are kept too.
+    stored: undeclared ones, and values that don't fit their column, as variants in the map
+    ``_other_keys``. ``line_no`` and ``raw_line`` are kept too.
     """
     feed = lake.config.reviews
     path = path or lake.config.landing_path(feed.subpath)
-    continues = mode != "overwrite" and lake.exists(BRONZE, feed.table)
-    parsed = parse_objects(_read_lines(lake, path, continues))
-    if continues:
-        types = dict(lake.read(BRONZE, feed.table).drop(*_OWN_COLUMNS).dtypes)
-    else:
-        types = _infer_key_types(parsed)
-
-    is_object, is_blank = F.isnotnull("fields"), is_blank_line("raw_line")
+    lines = _read_lines(lake, path, mode == "append" and lake.exists(BRONZE, feed.table))
+
+    is_object, is_blank = F.isnotnull(OTHER_KEYS), is_blank_line("raw_line")
     is_malformed = ~is_object & ~is_blank
     tallies = F.count_if(is_blank).alias("skipped"), F.count_if(is_malformed).alias("quarantined")
     observation = Observation()
-    objects = parsed.observe(observation, *tallies).where(is_object)
-    load = load_rows(lake, feed.table, _as_columns(objects, types), mode)
+    load = load_rows(lake, feed.table, lines.observe(observation, *tallies).where(is_object), mode)
     if load.outcome == "ignored":
         return load
     load = replace(load, **observation.get)
-    rejected = parsed.where(is_malformed).selectExpr("line_no", "raw_line", "'malformed' AS reason")
+    rejected = lines.where(is_malformed).selectExpr("line_no", "raw_line", "'malformed' AS reason")
     set_aside(lake, feed.table, rejected, load.quarantined, mode)
     return load

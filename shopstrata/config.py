@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, is_dataclass, replace
 from pathlib import Path
 from typing import Any
 
@@ -17,7 +17,8 @@ class CsvSource:
 
     ``schema`` declares column types as DDL; without it they are inferred. ``path`` names the
     export below the group's folder, for groups that aren't discovered by listing. ``multiline``
-    lets quoted fields span lines. Switching it off saves searching large files for such fields.
+    lets quoted fields span lines, at the price that one task reads a whole file. Without it, files
+    of any size are split among tasks, and the lines of such a record go to the quarantine.
     """
 
     table: str
@@ -56,6 +57,15 @@ class ClickstreamSource:
     table: str = "bronze_clickstream_json"
 
 
+@dataclass(frozen=True)
+class SchemaNames:
+    """The catalog's schema for each layer."""
+
+    bronze: str = "bronze"
+    silver: str = "silver"
+    gold: str = "gold"
+
+
 @dataclass(frozen=True)
 class GeneratorSettings:
     """Sizes of the synthetic clickstream. Equal settings always give equal events."""
@@ -94,10 +104,14 @@ MARKETPLACE_TABLES = {
     "category_translation": "bronze_product_category_translation_csv",
 }
 
+# The marketplace sources that hold only ids, codes, amounts and times.
+_WITHOUT_FREE_TEXT = ("market_orders", "market_order_items", "market_payments")
+
 
 def _default_marketplace() -> CsvGroup:
     sources = {
-        name: CsvSource(table, SOURCE_SCHEMAS[name]) for name, table in MARKETPLACE_TABLES.items()
+        name: CsvSource(table, SOURCE_SCHEMAS[name], multiline=name not in _WITHOUT_FREE_TEXT)
+        for name, table in MARKETPLACE_TABLES.items()
     }
     return CsvGroup("marketplace", sources)
 
@@ -115,7 +129,7 @@ class LakehouseConfig:
     """Everything a run needs to know. Only ``root`` has no default.
 
     Tables are stored under ``<root>/<layer>/<table>`` and named
-    ``<catalog>.<schema_prefix><layer>.<table>``. The landing zone and the checkpoint folder lie
+    ``<catalog>.<schema_prefix><schema>.<table>``. The landing zone and the checkpoint folder lie
     under ``root`` too unless they are given.
     """
 
@@ -124,6 +138,7 @@ class LakehouseConfig:
     checkpoint_folder: str | None = None
     catalog: str = "spark_catalog"
     schema_prefix: str = ""
+    schemas: SchemaNames = SchemaNames()
     table_format: str = "parquet"
     keep_empty_text: bool = False
     marketplace: CsvGroup = field(default_factory=_default_marketplace)
@@ -143,9 +158,9 @@ def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
-def read_settings(path: str) -> Any:
+def parse_settings(text: str, path: str) -> Any:
     """Parse a JSON file, or a YAML file if PyYAML is installed. A byte-order mark is ignored."""
-    text = Path(path).read_text(encoding="utf-8-sig")
+    text = text.removeprefix("\N{BYTE ORDER MARK}")
     if path.endswith(".json"):
         return json.loads(text)
     try:
@@ -155,17 +170,24 @@ def read_settings(path: str) -> Any:
     return yaml.safe_load(text)
 
 
-def load_config(path: str | None = None, *, root: str | None = None) -> LakehouseConfig:
-    """The built-in defaults, overlaid with the file at ``path``. Unknown keys are an error."""
-    settings = dict((read_settings(path) if path else None) or {})
-    if root:
-        settings["root"] = root
+def read_settings(path: str) -> Any:
+    return parse_settings(Path(path).read_text(encoding="utf-8"), path)
+
+
+def config_from(settings: Mapping[str, Any]) -> LakehouseConfig:
+    """The built-in defaults, overlaid with ``settings``. Unknown keys are an error."""
     if "root" not in settings:
         raise ValueError("The lakehouse needs a root folder.")
-    defaults = LakehouseConfig(settings["root"])
-    for name in settings.keys() & {"marketplace", "retail", "reviews", "clickstream", "generator"}:
+    defaults, settings = LakehouseConfig(settings["root"]), dict(settings)
+    for name in [name for name in settings if is_dataclass(getattr(defaults, name, None))]:
         section = dict(settings[name])
         if "sources" in section:
             section["sources"] = {key: CsvSource(**own) for key, own in section["sources"].items()}
         settings[name] = replace(getattr(defaults, name), **section)
     return replace(defaults, **settings)
+
+
+def load_config(path: str | None = None, *, root: str | None = None) -> LakehouseConfig:
+    """The settings in the file at ``path``, if any, with ``root`` in the place of its own."""
+    settings = (read_settings(path) if path else None) or {}
+    return config_from({**settings, "root": root} if root else settings)

@@ -183,8 +183,10 @@ def write_dimension(shop: Shop, dimension: Dimension) -> DataFrame:
     """Replace a dimension with its keyed members and the unknown member; return the table."""
     nobody = shop.lake.spark.sql(f"SELECT NULL AS {dimension.natural_key}")
     key = dimension.make_key(dimension.natural_key).alias(dimension.key)
-    rows = union_all([dimension.members(shop), nobody]).select(key, "*")
-    return shop.lake.store(GOLD, dimension.table, rows)
+    shop.build(
+        GOLD, dimension.table, lambda: union_all([dimension.members(shop), nobody]).select(key, "*")
+    )
+    return shop.lake.read(GOLD, dimension.table)
 
 
 def write_dimensions(shop: Shop, dimensions: tuple[Dimension, ...] = DIMENSIONS) -> None:
@@ -192,9 +194,9 @@ def write_dimensions(shop: Shop, dimensions: tuple[Dimension, ...] = DIMENSIONS)
 
 
 def member_keys(shop: Shop, dimension: Dimension) -> DataFrame:
-    """Natural and surrogate key of each member, from the stored dimension if there is one."""
+    """Natural and surrogate key of each member, from the stored dimension if that is fresh."""
     natural_key = dimension.natural_key
-    if shop.lake.exists(GOLD, dimension.table):
+    if shop.is_fresh(GOLD, dimension.table):
         return shop.lake.read(GOLD, dimension.table).select(natural_key, dimension.key)
     key = dimension.make_key(natural_key).alias(dimension.key)
     return dimension.members(shop).select(natural_key, key)
@@ -204,7 +206,8 @@ def _rebuild_and_audit(shop: Shop, dimension: Dimension) -> tuple:
     if not shop.lake.exists(GOLD, dimension.table):
         write_dimension(shop, dimension)
     key = dimension.key
-    earlier = checkpointed(member_keys(shop, dimension).withColumnRenamed(key, "earlier_key"))
+    stored = shop.lake.read(GOLD, dimension.table)
+    earlier = checkpointed(stored.select(dimension.natural_key, F.col(key).alias("earlier_key")))
     audit = (
         write_dimension(shop, dimension)
         .join(earlier, dimension.natural_key, "left")

@@ -155,7 +155,8 @@ FACTS = (ORDER_LINE, RETURN, ACTIVITY)
 
 
 def write_fact(shop: Shop, fact: Fact) -> DataFrame:
-    return shop.lake.store(GOLD, fact.table, fact.rows(shop), partition_by=FACT_MONTH)
+    shop.build(GOLD, fact.table, lambda: fact.rows(shop), partition_by=FACT_MONTH)
+    return shop.lake.read(GOLD, fact.table)
 
 
 def write_facts(shop: Shop) -> list[DataFrame]:

@@ -59,7 +59,7 @@ def customer_measures(shop: Shop) -> DataFrame:
     Each side is reduced to one row per customer first, so the joins share one partitioning and a
     customer with a third of all orders or events weighs no more in them than any other.
     """
-    orders = shop.orders()
+    orders = checkpointed(shop.orders().select("order_id", "customer_id", "purchased_at"))
     ordering = orders.groupBy("customer_id").agg(
         F.count("*").alias("order_count"), F.max("purchased_at").alias("last_purchase_at")
     )
@@ -84,12 +84,20 @@ def customer_measures(shop: Shop) -> DataFrame:
     )
 
 
-def mart_customer_360(spark: SparkSession, source: str | Shop) -> DataFrame:
-    """Store the mart: each customer's measures, recency-frequency-monetary scores and segment."""
-    shop = open_shop(spark, source)
+def _mart_rows(shop: Shop) -> DataFrame:
     measures = checkpointed(customer_measures(shop))
     scored = with_rfm_scores(measures, "recency_days", "order_count", "net_spend")
     segment = first_flag(
         prospect="r_score IS NULL", lapsed="r_score <= 2", loyal="f_score >= 4", active="true"
     )
-    return shop.lake.store(GOLD, MART_TABLE, scored.withColumn("segment", segment))
+    return scored.withColumn("segment", segment)
+
+
+def write_mart(shop: Shop) -> DataFrame:
+    shop.build(GOLD, MART_TABLE, lambda: _mart_rows(shop))
+    return shop.lake.read(GOLD, MART_TABLE)
+
+
+def mart_customer_360(spark: SparkSession, source: str | Shop) -> DataFrame:
+    """Store the mart: each customer's measures, recency-frequency-monetary scores and segment."""
+    return write_mart(open_shop(spark, source))

@@ -12,7 +12,7 @@ from shopstrata.functions.keys import UNKNOWN_KEY
 from shopstrata.functions.measures import MONEY_TOTAL, money_total
 from shopstrata.gold.dimensions import CUSTOMER, PRODUCT, SELLER, write_dimension
 from shopstrata.gold.facts import ACTIVITY, FACTS, ORDER_LINE, RETURN, write_fact
-from shopstrata.gold.mart import MART_TABLE, mart_customer_360
+from shopstrata.gold.mart import MART_TABLE, write_mart
 from shopstrata.operators.joins import mark_known, union_all
 from shopstrata.runtime import map_concurrently
 from shopstrata.shop import Shop, open_shop
@@ -88,16 +88,16 @@ def check_mart(shop: Shop) -> DataFrame:
         )
         for check in CHECKS
     ]
-    checked = _totals(shop).select(F.inline(F.array(*results)))
-    return shop.lake.store(GOLD, VALIDATION_TABLE, checked)
+    shop.build(GOLD, VALIDATION_TABLE, lambda: _totals(shop).select(F.inline(F.array(*results))))
+    return shop.lake.read(GOLD, VALIDATION_TABLE)
 
 
 def validate_mart(spark: SparkSession, source: str | Shop) -> DataFrame:
-    """Check the mart's counts, keys, totals and null limits, building missing gold tables first."""
+    """Check the mart's counts, keys, totals and null limits, rebuilding stale gold tables first."""
     shop = open_shop(spark, source)
     dimensions = {each.table: partial(write_dimension, shop, each) for each in _LINKED_DIMENSIONS}
     facts = {fact.table: partial(write_fact, shop, fact) for fact in FACTS}
-    for builds in (dimensions, {MART_TABLE: partial(mart_customer_360, spark, shop), **facts}):
-        missing = [build for table, build in builds.items() if not shop.lake.exists(GOLD, table)]
-        map_concurrently(spark, lambda build: build(), missing)
+    for builds in (dimensions, {MART_TABLE: partial(write_mart, shop), **facts}):
+        stale = [build for table, build in builds.items() if not shop.is_fresh(GOLD, table)]
+        map_concurrently(spark, lambda build: build(), stale)
     return check_mart(shop)

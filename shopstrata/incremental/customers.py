@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.versions import latest_rows
-from shopstrata.sources.batch_tables import MergeTable, later_wins
+from shopstrata.sources.batch_tables import BatchTable, latest_per_key
 from shopstrata.sources.lakehouse import SILVER, Lakehouse
 from shopstrata.sources.schemas import SOURCE_SCHEMAS
 
 
-def current_customers(lake: Lakehouse) -> MergeTable:
+def current_customers(lake: Lakehouse) -> BatchTable:
     """Each customer's latest export, with the loads that first and last wrote the row."""
     schema = f"{SOURCE_SCHEMAS['market_customers']}, inserted_in int, written_in int"
-    path = lake.table_path(SILVER, "current_customers")
-    return MergeTable(lake.spark, path, schema, ["customer_id"])
+    merge = latest_per_key("customer_id", "(exported_at, -written_in)", least=["inserted_in"])
+    return BatchTable(lake.spark, lake.table_path(SILVER, "current_customers"), schema, merge)
 
 
 def upsert_customers(lake: Lakehouse, exports: DataFrame) -> int:
@@ -24,9 +24,7 @@ def upsert_customers(lake: Lakehouse, exports: DataFrame) -> int:
     Only a strictly later export replaces a stored row, so late and replayed loads do no harm.
     """
     table = current_customers(lake)
-    load_no = table.next_number()
-    updates = latest_rows(exports, "customer_id").withColumns(
-        {"inserted_in": F.lit(load_no), "written_in": F.lit(load_no)}
-    )
-    table.merge(load_no, updates, later_wins(table.values) | {"inserted_in": "old.inserted_in"})
+    load_no = (table.last_number() or 0) + 1
+    stamps = {"inserted_in": F.lit(load_no), "written_in": F.lit(load_no)}
+    table.append(load_no, latest_rows(exports, "customer_id").withColumns(stamps))
     return load_no

@@ -48,8 +48,8 @@ def refresh_order_lines(
     """Apply the rows exported from ``since`` on, and return the months that were rewritten.
 
     A line is touched if it or its order has such a row. The months that hold a touched line,
-    before or after, are replaced; all other files stay. Earlier line exports aren't read, but
-    ``order_exports`` must reach back to any order that a new line may belong to.
+    before or after, are replaced in one step; all other files stay. Earlier line exports aren't
+    read, but ``order_exports`` must reach back to any order that a new line may belong to.
     """
     is_new = F.col("exported_at") >= wall_clock(since)
     new_lines = line_exports.where(is_new)
@@ -65,8 +65,7 @@ def refresh_order_lines(
     months = sorted(row[MONTH] for row in touched_months.collect())
     if months:
         kept = stored.where(F.col(MONTH).isin(months) & ~F.col("is_touched")).drop("is_touched")
-        content = checkpointed(kept.unionByName(renewed))
-        lake.replace_partitions(SILVER, TABLE, content, MONTH, months)
+        lake.rewrite(SILVER, TABLE, kept.unionByName(renewed), months)
     return months
 
 

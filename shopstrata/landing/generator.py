@@ -133,5 +133,5 @@ def generate_clickstream_landing(spark: SparkSession, source: str | Shop) -> Dat
     """Land as many synthetic events as the shop has real ones, for a load test; return them."""
     shop = open_shop(spark, source)
     settings = replace(shop.lake.config.generator, num_events=shop.raw("clickstream").count())
-    land_clickstream(shop.lake, settings)
+    land_clickstream(shop.export_lake(), settings)
     return generate_events(spark, settings)

@@ -41,6 +41,6 @@ def retail_sheet_export(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Export every retail sheet to the landing zone and return the exported rows."""
     shop = open_shop(spark, source)
     lines = shop.raw("retail_lines")
-    for folder, row_count in export_sheets(shop.lake, lines).toLocalIterator():
+    for folder, row_count in export_sheets(shop.export_lake(), lines).toLocalIterator():
         log.info("Exported %d rows to sheet folder %s", row_count, folder)
     return sheet_rows(lines).withColumn("price", money("price"))

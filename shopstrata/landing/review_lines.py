@@ -57,4 +57,4 @@ def land_review_feed(lake: Lakehouse, feed: DataFrame) -> DataFrame:
 def review_feed_cap(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Land the review feed up to the configured maximum and return the landed lines."""
     shop = open_shop(spark, source)
-    return land_review_feed(shop.lake, shop.raw("review_feed"))
+    return land_review_feed(shop.export_lake(), shop.raw("review_feed"))

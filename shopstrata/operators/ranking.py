@@ -27,35 +27,27 @@ def most_frequent(value: str, count: str) -> Column:
     return F.expr(f"min_by({value}, (-{count}, {value})) FILTER (WHERE {value} IS NOT NULL)")
 
 
-def number_runs(rows: DataFrame, run: Column, name: str) -> DataFrame:
-    """Number rows from 1, without gaps, that already lie in sorted runs.
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order, by a range sort over many partitions.
 
-    A run is the part of a partition with one value of ``run``, such as a block of a file, and
-    runs count in the order of that value. A checkpoint pins each row's place, so only one count
-    per run is needed to turn places into numbers.
+    A checkpoint pins each row's place, so one count per partition turns places into numbers.
     """
-    placed = checkpointed(
-        rows.withColumns({"_run": run, "_place": F.monotonically_increasing_id()})
-    )
+    places = {"_run": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = checkpointed(rows.orderBy(*order).withColumns(places))
     runs = sorted(placed.groupBy("_run").agg(F.count("*"), F.min("_place")).collect())
     first_numbers = accumulate((size for _, size, _ in runs), initial=1)
     shifts = small_table(
         rows.sparkSession,
         [(key, number - place) for (key, _, place), number in zip(runs, first_numbers)],
-        f"_run {placed.schema['_run'].dataType.simpleString()}, _shift bigint",
+        "_run int, _shift bigint",
     )
     return (
-        placed.join(shifts, "_run")
+        placed.join(F.broadcast(shifts), "_run")
         .withColumn(name, F.expr("_place + _shift"))
         .drop("_run", "_place", "_shift")
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order, by a range sort over many partitions."""
-    return number_runs(rows.orderBy(*order), F.spark_partition_id(), name)
-
-
 def with_neighbour(
     numbered: DataFrame, key: str, number: str, offset: int, value: Column
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from shopstrata.functions.times import time_slice
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.ranking import number_rows, with_neighbour
 from shopstrata.operators.skew import Transform, route_by_size
+from shopstrata.runtime import checkpointed
 
 SESSION_GAP_SECS = 1800
 
@@ -125,12 +126,14 @@ def _sessionize_split(deliveries: DataFrame, gap_secs: int) -> DataFrame:
     )
 
 
-def sessionize(deliveries: DataFrame, gap_secs: int = SESSION_GAP_SECS) -> DataFrame:
+def sessionize(
+    deliveries: DataFrame, gap_secs: int = SESSION_GAP_SECS, counted: DataFrame | None = None
+) -> DataFrame:
     """Place each event, once, in its user's history.
 
     Adds ``source_rows`` (the event's deliveries), ``session_seq`` (the user's sessions from 1),
     ``session_start``, ``event_index`` (the session's events from 1) and ``secs_since_prev``
-    (across sessions, null for the user's first event).
+    (across sessions, null for the user's first event). ``counted`` is as for ``route_by_size``.
     """
     added = ["source_rows", "session_seq", "session_start", "event_index", "secs_since_prev"]
     return route_by_size(
@@ -138,11 +141,15 @@ def sessionize(deliveries: DataFrame, gap_secs: int = SESSION_GAP_SECS) -> DataF
         ["user_id"],
         whole=lambda rows: _sessionize_whole(rows, gap_secs).select(rows.columns + added),
         split=lambda rows: _sessionize_split(rows, gap_secs).select(rows.columns + added),
+        counted=counted,
     )
 
 
 def over_sessions(
-    deliveries: DataFrame, work: Transform, gap_secs: int = SESSION_GAP_SECS
+    deliveries: DataFrame,
+    work: Transform,
+    gap_secs: int = SESSION_GAP_SECS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``work``, which must keep users apart, to distinct events with ``session_start``.
 
@@ -154,11 +161,12 @@ def over_sessions(
         return work(_sessionize_whole(rows, gap_secs).select(*rows.columns, "session_start"))
 
     def split(rows: DataFrame) -> DataFrame:
+        rows = checkpointed(rows.distinct())
         slices = session_slices(rows, gap_secs=gap_secs)
-        events = lookup(_sliced(rows.distinct(), gap_secs), slices, _SLICE_KEYS)
+        events = lookup(_sliced(rows, gap_secs), slices, _SLICE_KEYS)
         return work(events.select(*rows.columns, "session_start"))
 
-    return route_by_size(deliveries, ["user_id"], whole=whole, split=split)
+    return route_by_size(deliveries, ["user_id"], whole=whole, split=split, counted=counted)
 
 
 def transition_counts(

@@ -40,13 +40,20 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def route_by_size(
-    rows: DataFrame, keys: Sequence[str], *, whole: Transform, split: Transform
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    whole: Transform,
+    split: Transform,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``whole`` to the rows of ordinary keys and ``split`` to those of hot keys.
 
     The two must give the same result for a key, and neither may mix the rows of different keys.
+    Where ``rows`` are costly to derive and have no null key, ``counted`` gives the raw rows that
+    they come from, of which the count then reads nothing but the keys.
     """
-    is_hot = hot_key_test(rows, keys)
+    is_hot = hot_key_test(rows if counted is None else counted.select(*keys).dropna(), keys)
     if is_hot is None:
         return whole(rows)
     return whole(rows.where(~is_hot)).unionByName(split(rows.where(is_hot)))

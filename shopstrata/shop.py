@@ -3,25 +3,37 @@
 Every job takes ``(spark, source)``. With a ``Shop`` as its source it reads the stored bronze and
 silver tables of a lakehouse and writes there. With a path it reads a folder of raw Parquet tables,
 cleanses what it needs on the fly and writes to a new scratch lakehouse.
+
+A stored table is used only while it is fresh: built from the current load of each of its sources.
+Otherwise a job derives what it needs from the raw rows, so no result mixes two vintages.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.bronze.loads import INGESTED_AT
+from shopstrata.lineage import SOURCES_OF
 from shopstrata.operators.joins import union_all
 from shopstrata.operators.sessions import over_sessions
 from shopstrata.operators.skew import Transform
+from shopstrata.runtime import small_table
 from shopstrata.silver.clickstream import clean_events
 from shopstrata.silver.orders import clean_order_lines, clean_orders
 from shopstrata.silver.parties import clean_customers, clean_sellers
 from shopstrata.silver.products import clean_products
 from shopstrata.silver.retail import clean_retail_lines
 from shopstrata.silver.reviews import clean_order_reviews, clean_product_reviews
-from shopstrata.sources.lakehouse import BRONZE, SILVER, Lakehouse
-from shopstrata.sources.schemas import SOURCE_SCHEMAS, conform
+from shopstrata.sources.json_lines import OTHER_KEYS
+from shopstrata.sources.lakehouse import BRONZE, SILVER, Lakehouse, Written
+from shopstrata.sources.schemas import OPTIONAL_SCHEMAS, SOURCE_SCHEMAS, conform
+
+log = logging.getLogger(__name__)
 
 _SILVER_EVENTS = "silver_clickstream"
 
@@ -43,29 +55,62 @@ class Shop:
     def __init__(self, lake: Lakehouse):
         self.lake = lake
 
-    def as_stored(self, source: str) -> DataFrame:
-        """A raw source under its declared column names, in whatever types it was stored."""
+    def bronze_tables(self, source: str) -> list[str]:
         config = self.lake.config
+        if source == "retail_lines":
+            return [sheet.table for sheet in config.retail.sources.values()]
+        feeds = {"clickstream": config.clickstream, "review_feed": config.reviews}
+        return [{**config.marketplace.sources, **feeds}[source].table]
 
-        def bronze(table: str) -> DataFrame:
-            return self.lake.read(BRONZE, table).drop(INGESTED_AT)
-
+    def as_stored(self, source: str) -> DataFrame:
+        """A raw source under its declared column names, in whatever types it was stored."""
+        tables = self.bronze_tables(source)
+        parts = [self.lake.read(BRONZE, table).drop(INGESTED_AT, OTHER_KEYS) for table in tables]
         if source == "clickstream":
-            return bronze(config.clickstream.table).withColumnRenamed("timestamp", "event_time")
+            return parts[0].withColumnRenamed("timestamp", "event_time")
         if source == "review_feed":
-            return bronze(config.reviews.table).select("line_no", "raw_line")
+            return parts[0].select("line_no", "raw_line")
         if source == "retail_lines":
             sheets = union_all(
-                bronze(sheet.table).withColumn("sheet_name", F.lit(name))
-                for name, sheet in config.retail.sources.items()
+                sheet.withColumn("sheet_name", F.lit(name))
+                for name, sheet in zip(self.lake.config.retail.sources, parts)
             )
             return sheets.withColumnRenamed("customer_id", "customer_no")
-        return bronze(config.marketplace.sources[source].table)
+        return parts[0]
+
+    def load_id(self, source: str) -> str:
+        """Text that changes whenever the rows of a raw source do."""
+        states = (self.lake.state(BRONZE, table) for table in self.bronze_tables(source))
+        return " ".join(state.load_id for state in states if state)
+
+    def is_fresh(self, layer: str, table: str) -> bool:
+        """Whether a table is stored, and no source has been reloaded since it was built."""
+        state = self.lake.state(layer, table)
+        return state is not None and all(
+            self.load_id(source) == load_id for source, load_id in state.built_from.items()
+        )
+
+    def build(self, layer: str, table: str, derive: Callable[[], DataFrame], **options) -> Written:
+        """Replace a derived table with ``derive()``, and record the loads that it came from."""
+        loads = {source: self.load_id(source) for source in SOURCES_OF[table]}
+        return self.lake.write(layer, table, derive(), built_from=loads, **options)
+
+    def export_lake(self) -> Lakehouse:
+        """Where to land files made from the sources: never over those that they came from."""
+        exports = f"{self.lake.config.root.rstrip('/')}/exports"
+        return Lakehouse(self.lake.spark, replace(self.lake.config, landing_zone=exports))
 
     def raw(self, source: str) -> DataFrame:
         """Every row of a source in its declared schema, repeats and old versions included."""
         return conform(self.as_stored(source), SOURCE_SCHEMAS[source])
 
+    def optional(self, source: str) -> DataFrame:
+        """A source that the shop may lack, from the table ``bronze_<source>``; else no rows."""
+        table, schema = f"bronze_{source}", OPTIONAL_SCHEMAS[source]
+        if self.lake.exists(BRONZE, table):
+            return conform(self.lake.read(BRONZE, table), schema)
+        return small_table(self.lake.spark, [], schema)
+
     def cleanse(self, source: str) -> DataFrame:
         """A source's cleansed rows, derived afresh from the raw ones."""
         if source == "market_products":
@@ -73,8 +118,10 @@ class Shop:
         return _CLEANSERS[source](self.raw(source))
 
     def _silver(self, table: str, source: str) -> DataFrame:
-        if self.lake.exists(SILVER, table):
+        if self.is_fresh(SILVER, table):
             return self.lake.read(SILVER, table)
+        if self.lake.exists(SILVER, table):
+            log.warning("%s is behind its sources, so they are cleansed afresh", table)
         return self.cleanse(source)
 
     def customers(self) -> DataFrame:
@@ -110,16 +157,16 @@ class Shop:
     def events(self, *columns: str) -> DataFrame:
         """The ``deliveries``, each event once."""
         deliveries = self.deliveries(*columns)
-        return deliveries if self.lake.exists(SILVER, _SILVER_EVENTS) else deliveries.distinct()
+        return deliveries if self.is_fresh(SILVER, _SILVER_EVENTS) else deliveries.distinct()
 
     def over_sessions(self, work: Transform, *columns: str) -> DataFrame:
         """Apply ``work``, which must keep users apart, to the ``events`` in their sessions.
 
         A session is known by ``user_id`` and ``session_start``, worked out unless silver holds it.
         """
-        if self.lake.exists(SILVER, _SILVER_EVENTS):
+        if self.is_fresh(SILVER, _SILVER_EVENTS):
             return work(self.deliveries("session_start", *columns))
-        return over_sessions(self.deliveries(*columns), work)
+        return over_sessions(self.deliveries(*columns), work, counted=self.raw("clickstream"))
 
 
 class FolderShop(Shop):
@@ -136,6 +183,17 @@ class FolderShop(Shop):
         reader = self.lake.spark.read.schema(SOURCE_SCHEMAS[source])
         return reader.parquet(f"{self.folder}/{source}.parquet")
 
+    def optional(self, source: str) -> DataFrame:
+        if self.load_id(source):
+            return conform(self.as_stored(source), OPTIONAL_SCHEMAS[source])
+        return super().optional(source)
+
+    def load_id(self, source: str) -> str:
+        return self.lake.files.signature(f"{self.folder}/{source}.parquet")
+
+    def export_lake(self) -> Lakehouse:
+        return self.lake
+
 
 def open_shop(spark: SparkSession, source: str | Shop) -> Shop:
     """``source`` itself, or the shop in that folder with a new scratch lakehouse."""

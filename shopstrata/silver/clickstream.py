@@ -42,7 +42,7 @@ def rejected_events(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
-def flag_events(events: DataFrame) -> DataFrame:
+def flag_events(events: DataFrame, raw_events: DataFrame) -> DataFrame:
     """Drop repeated deliveries, then add each event's place in its session and the flags."""
     kept = events.drop("event_time").withColumnRenamed("session_id", "source_session_id")
     flags = all_flags(
@@ -50,4 +50,4 @@ def flag_events(events: DataFrame) -> DataFrame:
         missing_product="product_id IS NULL",
         late=f"received_at - event_at > INTERVAL {TIMELY_WITHIN_SECS} SECONDS",
     )
-    return sessionize(kept).withColumn("dq_flags", flags)
+    return sessionize(kept, counted=raw_events).withColumn("dq_flags", flags)

@@ -102,6 +102,7 @@ CLICKSTREAM = SilverTable(
     clickstream.flag_events,
     "event_id user_id source_session_id event_type product_id event_at device referrer "
     "session_seq event_index secs_since_prev dq_flags",
+    related=("clickstream",),
     rejected=clickstream.rejected_events,
 )
 
@@ -132,13 +133,15 @@ def write_table(shop: Shop, table: SilverTable) -> RowAccount:
     """Replace one silver table and its quarantine. All counts are observed during the writes."""
     lake = shop.lake
 
+    def accepted_rows():
+        return table.flag(shop.cleanse(table.source), *map(shop.raw, table.related))
+
     def write_accepted():
-        rows = table.flag(shop.cleanse(table.source), *map(shop.raw, table.related))
         measures = (
             F.expr("coalesce(sum(source_rows - 1), 0) AS merged"),
             F.expr("count_if(dq_flags <> '') AS flagged"),
         )
-        return lake.write(SILVER, table.name, rows, measures=measures)
+        return shop.build(SILVER, table.name, accepted_rows, measures=measures)
 
     def write_rejected():
         return lake.write(SILVER, quarantine_of(table.name), table.rejected(shop.raw(table.source)))

@@ -1,57 +1,38 @@
-"""Appends and merges on plain Parquet that can be stopped and replayed without harm.
+"""Tables that grow by numbered batches, and can be stopped and replayed without harm.
 
-Each numbered batch is written to a folder of its own, and counts only once Spark has marked the
-folder complete. Until then readers see the previous state. No batch touches another's files.
+A batch is stored as it is, without a look at what the table holds, so its cost follows the batch
+alone. Where rows of different batches have to be merged, reading does that. Now and then the
+newest folders are folded into one, but a folder joins in only once those after it have outgrown
+it. A table thus has a logarithmic number of folders, and a row is rewritten as many times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.operators.joins import union_all
-from shopstrata.operators.versions import latest_rows
+from shopstrata.operators.skew import Transform
 from shopstrata.runtime import small_table
 from shopstrata.sources.files import Files
+from shopstrata.sources.table_folders import TableFolder
 
 
-class BatchTable:
-    """A table that grows by numbered batches, each stored exactly once."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._path, self._files = spark, path, Files(spark)
-        self._empty = small_table(spark, [], schema)
-        self.columns = self._empty.columns
-
-    def numbers(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        names = self._files.complete_subfolders(self._path)
-        return sorted(int(name.removeprefix("batch=")) for name in names)
+class _Run(NamedTuple):
+    """A folder that holds consecutive batches."""
 
-    def append(self, number: int, rows: DataFrame) -> None:
-        """Store a batch, unless one of that number is already complete."""
-        if not self._files.is_complete(self._folder(number)):
-            rows.to(self._empty.schema).write.parquet(self._folder(number), mode="overwrite")
-
-    def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all."""
-        folders = list(map(self._folder, self.numbers() if numbers is None else numbers))
-        if not folders:
-            return self._empty
-        return self._spark.read.schema(self._empty.schema).parquet(*folders)
-
-    def _folder(self, number: int) -> str:
-        return f"{self._path}/batch={number}"
+    folder: str
+    last_number: int
+    size: int
 
 
-class MergeTable:
-    """A table with one row per key, kept up to date by numbered merges.
+class BatchTable:
+    """A table in which each numbered batch is stored exactly once.
 
-    A merge writes only the rows that it changes, so its cost follows the batch, not the table.
-    Reading picks each key's last change. A snapshot after every ``snapshot_every`` merges bounds
-    the versions to pick from; folders older than the last snapshot are no longer read.
+    ``merge`` reduces the rows of any batches to what the table shows of them. Merging some batches
+    first must not change the result. ``fold_at`` is the fewest folders worth folding.
     """
 
     def __init__(
@@ -59,69 +40,79 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        keys: Sequence[str],
-        snapshot_every: int = 16,
+        merge: Transform = lambda rows: rows,
+        fold_at: int = 8,
     ):
-        versioned = f"{schema}, merge_no bigint"
-        self._changes = BatchTable(spark, f"{path}/changes", versioned)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", versioned)
-        self._snapshot_every = snapshot_every
-        self.keys = list(keys)
-        self.columns = self._changes.columns[:-1]
-        self.values = [name for name in self.columns if name not in keys]
-
-    def read(self) -> DataFrame:
-        """The state after the last complete merge."""
-        return self._current(self._versions())
-
-    def changes(self, number: int) -> DataFrame:
-        """The rows that one merge inserted or changed."""
-        return self._changes.read([number]).select(*self.columns)
-
-    def next_number(self) -> int:
-        return max(self._changes.numbers(), default=0) + 1
-
-    def merge(self, number: int, updates: DataFrame, on_match: Mapping[str, str]) -> None:
-        """Insert the ``updates``, one per key, or combine them with the stored rows.
-
-        ``on_match`` gives each value column as SQL over the structs ``old`` and ``new``. A merge
-        whose number is already complete is a replay, and does nothing.
-        """
-        merged = self._changes.numbers()
-        if number in merged:
+        self._spark, self._files = spark, Files(spark)
+        self._home = TableFolder(self._files, path)
+        self._merge, self._fold_at = merge, fold_at
+        self._empty = small_table(spark, [], schema)
+        self.columns = self._empty.columns
+
+    def last_number(self) -> int | None:
+        runs, _ = self._state()
+        return runs[-1].last_number if runs else None
+
+    def append(self, number: int, rows: DataFrame) -> None:
+        """Store a batch. One with the number of the last is a replay, and does nothing."""
+        runs, retired = self._state()
+        if runs and number <= runs[-1].last_number:
+            if number < runs[-1].last_number:
+                raise ValueError(f"Batch {number} can't follow batch {runs[-1].last_number}.")
             return
-        if merged and number < merged[-1]:
-            raise ValueError(f"Merge {number} can't follow merge {merged[-1]}.")
-
-        def packed(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select(*self.keys, F.struct(*self.values).alias(name))
-
-        stored = self._current(self._versions().join(updates, self.keys, "left_semi"))
-        combined = ", ".join(f"{on_match[name]} AS {name}" for name in self.values)
-        changed = (
-            packed(updates, "new")
-            .join(packed(stored, "old"), self.keys, "left")
-            .withColumn("merged", F.expr(f"IF(old IS NULL, new, struct({combined}))"))
-            .where("NOT merged <=> old")
-            .select(*self.keys, "merged.*", F.lit(number).alias("merge_no"))
-        )
-        self._changes.append(number, changed)
-        if len(self._unfolded()[1]) >= self._snapshot_every:
-            self._snapshots.append(number, self.read().withColumn("merge_no", F.lit(number)))
+        if len(folded := _outgrown(runs)) >= self._fold_at:
+            runs[-len(folded) :] = [self._write(self._read(folded), folded[-1].last_number)]
+            # The folded folders stay until the next fold, for readers that have begun on them.
+            retired = [run.folder for run in folded]
+            self._commit(runs, retired)
+        self._commit([*runs, self._write(rows, number)], retired)
+
+    def read(self, since: int = 0) -> DataFrame:
+        """The merged rows of all batches. ``since`` skips folders that hold only earlier ones."""
+        runs, _ = self._state()
+        return self._read([run for run in runs if run.last_number >= since])
+
+    def _state(self) -> tuple[list[_Run], list[str]]:
+        state = self._home.state() or {"runs": [], "retired": []}
+        return [_Run(*run) for run in state["runs"]], state["retired"]
+
+    def _commit(self, runs: list[_Run], retired: list[str]) -> None:
+        folders = [*(run.folder for run in runs), *retired]
+        self._home.commit({"runs": runs, "retired": retired}, folders)
+
+    def _write(self, rows: DataFrame, last_number: int) -> _Run:
+        with self._home.new_folder() as folder:
+            path = self._home.path_of(folder)
+            rows.to(self._empty.schema).write.parquet(path, mode="append")
+        return _Run(folder, last_number, self._files.total_bytes(path))
+
+    def _read(self, runs: list[_Run]) -> DataFrame:
+        if not runs:
+            return self._empty
+        paths = [self._home.path_of(run.folder) for run in runs]
+        return self._merge(self._spark.read.schema(self._empty.schema).parquet(*paths))
+
 
-    def _unfolded(self) -> tuple[list[int], list[int]]:
-        """The number of the last snapshot, if any, and those of the merges since."""
-        snapshot = self._snapshots.numbers()[-1:]
-        return snapshot, [number for number in self._changes.numbers() if [number] > snapshot]
+def _outgrown(runs: list[_Run]) -> list[_Run]:
+    """The runs from the first one on that is no larger than all after it together."""
+    for place, run in enumerate(runs):
+        if run.size <= sum(later.size for later in runs[place + 1 :]):
+            return runs[place:]
+    return []
 
-    def _versions(self) -> DataFrame:
-        snapshot, since = self._unfolded()
-        return union_all([self._snapshots.read(snapshot), self._changes.read(since)])
 
-    def _current(self, versions: DataFrame) -> DataFrame:
-        return latest_rows(versions, *self.keys, version="merge_no").select(*self.columns)
+def latest_per_key(key: str, version: str, least: Sequence[str] = ()) -> Transform:
+    """A merge rule: per key the whole row, nulls included, whose ``version``, in SQL, is greatest.
 
+    The columns named in ``least`` take the smallest value of any of the key's rows instead.
+    """
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = (
+            (F.min(name) if name in least else F.max_by(name, F.expr(version))).alias(name)
+            for name in rows.columns
+            if name != key
+        )
+        return rows.groupBy(key).agg(*values).select(*rows.columns)
 
-def later_wins(columns: Iterable[str], version: str = "exported_at") -> dict[str, str]:
-    """A merge rule: the columns are replaced, nulls included, only by a strictly later version."""
-    return {name: f"IF(new.{version} > old.{version}, new.{name}, old.{name})" for name in columns}
+    return merge

@@ -10,21 +10,14 @@ import csv
 import re
 import uuid
 from collections.abc import Iterable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shopstrata.sources.files import Files
-
 UNREADABLE = "_unreadable_line"
 
-# Files above this size are worth an extra pass to find out whether they can be split.
-LARGE_FILE_BYTES = 128 << 20
-
-# Quoted headings may hold line breaks.
-_MAX_HEADER_LINES = 200
-
 # The characters that table formats forbid in column names.
 _FORBIDDEN_IN_NAMES = re.compile(r"[,;{}()\n\t= ]+")
 
@@ -71,21 +64,39 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The headings of an export, and the line end that follows them."""
+    """The headings of one part of an export, and the line end that follows them."""
     beginning = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    lines = [f"{row.value}\n" for row in beginning.take(_MAX_HEADER_LINES)]
-    records = csv.reader(lines)
-    headings = next(filter(None, records), None)
+    # Quoted headings may hold line breaks, so lines are taken until the record has ended.
+    for wanted in (4**power for power in count(1)):
+        lines = [f"{row.value}\n" for row in beginning.take(wanted)]
+        records = csv.reader(lines)
+        headings = next(filter(None, records), None)
+        if records.line_num < wanted:
+            break
     if headings is None:
         raise ValueError(f"{path} has no header line.")
     return headings, "\r\n" if lines[records.line_num - 1].endswith("\r\n") else "\n"
 
 
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether the files are large, and no line in them leaves a quoted field open."""
-    if Files(spark).mean_file_bytes(path) <= LARGE_FILE_BYTES:
-        return False
-    return spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def _can_name_columns(headings: list[str]) -> bool:
+    are_distinct = len({heading.lower() for heading in headings}) == len(headings)
+    return are_distinct and all(re.fullmatch(r'[^"\r\n]+', heading) for heading in headings)
+
+
+def _compare_headers(spark: SparkSession, path: str, width: int, options: dict) -> None:
+    """Fail unless all parts start with the same record. This costs a pass over the export."""
+    cells = [f"cell_{number}" for number in range(width + 1)]
+    schema = StructType([StructField(name, StringType()) for name in cells])
+    headers = (
+        spark.read.options(**options)
+        .csv(path, schema, header=False)
+        .where("_metadata.file_block_start = 0")
+        .select("_metadata.file_path", F.monotonically_increasing_id().alias("place"), *cells)
+        .groupBy("file_path")
+        .agg(F.min_by(F.array(*cells), "place").alias("header"))
+    )
+    if len(different := headers.select("header").distinct().take(2)) > 1:
+        raise ValueError(f"The parts of {path} have different headers: {different}")
 
 
 def read_csv(
@@ -101,19 +112,28 @@ def read_csv(
     Without a ``schema`` the types are inferred, which costs a pass over the data. With one, types
     are matched to the header by name and undeclared columns are text; the added column
     ``UNREADABLE`` then holds each short, long or mistyped record as it was landed.
+
+    All parts must have the same header, or reading fails: no value is put under a wrong name.
     """
     headings, line_end = _read_header(spark, path)
     names = sanitize_names(headings)
-    multiline = multiline and not _is_worth_splitting(spark, path)
     options = read_options(multiline=multiline, keep_empty_text=keep_empty_text)
     if multiline and line_end == "\r\n":
         # A parser left to detect CRLF line ends would also turn them into LF inside fields.
         options["lineSep"] = line_end
 
-    reader = spark.read.options(**options)
+    # Spark checks each part's header as it reads, provided that the columns are named after it.
+    spark_checks = _can_name_columns(headings)
+    if not spark_checks:
+        _compare_headers(spark, path, len(headings), options)
+    reader = spark.read.options(**options, enforceSchema=not spark_checks)
     if schema is None:
         return reader.csv(path, inferSchema=True).toDF(*names)
     types = {field.name.lower(): field.dataType for field in StructType.fromDDL(schema)}
-    fields = [StructField(name, types.get(name.lower(), StringType())) for name in names]
+    fields = [
+        StructField(heading if spark_checks else name, types.get(name.lower(), StringType()))
+        for heading, name in zip(headings, names)
+    ]
     declared = StructType(fields).add(UNREADABLE, StringType())
-    return reader.csv(path, schema=declared, columnNameOfCorruptRecord=UNREADABLE)
+    records = reader.csv(path, schema=declared, columnNameOfCorruptRecord=UNREADABLE)
+    return records.toDF(*names, UNREADABLE)

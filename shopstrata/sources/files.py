@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+_made_by_this_run: set[str] = set()
+
 
 class Files:
     """Hadoop's file API, with the session's credentials and settings."""
@@ -25,15 +27,17 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def is_complete(self, folder: str) -> bool:
-        """Whether a Spark job has finished writing the folder."""
-        return self.exists(f"{folder}/_SUCCESS")
+    def total_bytes(self, path: str) -> int:
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
 
-    def mean_file_bytes(self, path: str) -> float:
-        """The size of a file, or the mean size of the files below a folder."""
+    def signature(self, path: str) -> str:
+        """Text that changes when a file or folder is replaced; empty if there is none."""
         system, location = self._locate(path)
-        content = system.getContentSummary(location)
-        return content.getLength() / max(content.getFileCount(), 1)
+        if not system.exists(location):
+            return ""
+        status = system.getFileStatus(location)
+        return f"{status.getPath().toString()} {status.getModificationTime()} {status.getLen()}"
 
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
@@ -45,12 +49,6 @@ class Files:
         entries = system.listStatus(location) if system.exists(location) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def complete_subfolders(self, folder: str) -> list[str]:
-        """The names of the folders directly in ``folder`` that a Spark job has finished."""
-        system, pattern = self._locate(f"{folder}/*/_SUCCESS")
-        markers = system.globStatus(pattern) or []
-        return sorted(marker.getPath().getParent().getName() for marker in markers)
-
     def take_next_number(self, folder: str) -> int:
         """Count from 1 across sessions, by leaving an empty subfolder for each number taken."""
         number = max(map(int, self.subfolders(folder)), default=0) + 1
@@ -65,12 +63,24 @@ class Files:
         finally:
             stream.close()
 
+    def claim(self, path: str) -> None:
+        """Create a new folder, which this run may then remove again."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self.make_folder(path)
+        _made_by_this_run.add(path)
+
+    def discard(self, path: str) -> None:
+        """Remove a folder that this run has claimed. Any other path is left as it is."""
+        if path in _made_by_this_run:
+            system, location = self._locate(path)
+            system.delete(location, True)
+            _made_by_this_run.discard(path)
+
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that goes, with its content, when the application ends."""
+        self.claim(path)
         system, location = self._locate(path)
-        if system.exists(location):
-            raise FileExistsError(path)
-        system.mkdirs(location)
         system.deleteOnExit(location)
 
     def publish_text(self, path: str, text: str) -> None:

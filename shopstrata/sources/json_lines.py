@@ -1,43 +1,126 @@
-"""JSON-lines text whose lines may be malformed, and whose keys may be anything."""
+"""JSON-lines text whose lines may be malformed, and whose keys may be anything.
+
+JSON allows a key twice. Wherever lines are parsed here, its last value counts.
+"""
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from shopstrata.functions.evaluation import evaluated_once
-from shopstrata.operators.ranking import number_runs
+from shopstrata.functions.json_values import json_string, json_type
+from shopstrata.functions.text import is_blank_line
+from shopstrata.operators.joins import broadcast_if_small
+from shopstrata.operators.ranking import running_total
+from shopstrata.operators.skew import Transform
+from shopstrata.runtime import checkpointed, session_settings
+from shopstrata.sources.csv_files import UNREADABLE
+
+# The map that keeps, each under its own name, the keys that have no column.
+OTHER_KEYS = "_other_keys"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_REPEATED_KEYS_ALLOWED = {"spark.sql.variant.allowDuplicateKeys": True}
+_planning = threading.Lock()
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file or folder as ``line_no`` and ``raw_line``, files in name order."""
-    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    lines = number_runs(spark.read.text(path), block, "line_no")
-    return lines.selectExpr("line_no", "value AS raw_line")
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?!\s*:)'
+_NUMBER_MARK = "#number-5f0c9a7e1b3d#"
 
 
-def parse_objects(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, a map from each top-level key of ``raw_line`` to its value as a variant.
+def read_numbered_lines(
+    spark: SparkSession, path: str, decode: Transform = lambda lines: lines
+) -> DataFrame:
+    """The lines of a file or folder as ``line_no`` and ``raw_line``, files in name order.
+
+    ``decode`` adds columns to each line. It runs once, however often the result is read.
+    """
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_block")
+    place = F.monotonically_increasing_id().alias("_place")
+    lines = spark.read.text(path).select(block, place, F.col("value").alias("raw_line"))
+    lines = checkpointed(decode(lines))
+    blocks = lines.groupBy("_block").agg(F.count("*").alias("size"), F.min("_place").alias("first"))
+    shifts = running_total(blocks, ["_block"], "size", "reached").selectExpr(
+        "_block", "reached - size - first + 1 AS _shift"
+    )
+    shifts = broadcast_if_small(checkpointed(shifts), F.length("_block.file_path") * 2 + 128)
+    numbered = lines.join(shifts, "_block").selectExpr("_place + _shift AS line_no", "*")
+    return numbered.drop("_block", "_place", "_shift")
+
+
+def parse_objects(lines: DataFrame, line: str = "raw_line") -> DataFrame:
+    """Add ``fields``, a map from each top-level key of a ``line`` to its value as a variant.
 
     ``fields`` is null unless the line is exactly one well-formed JSON object. Spark's parsers
     stop after the first value and ignore what follows, so the line is parsed as the first element
     of an array whose second element is the line's own hash; trailing text displaces the hash.
-
-    JSON allows a key twice, so the session is told to accept that; the last value counts.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = "try_parse_json(concat('[', raw_line, ',', xxhash64(raw_line), ']'))"
-    fields = """IF(
-        try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(raw_line),
-        try_variant_get(_sealed, '$[0]', 'map<string,variant>'),
-        NULL)"""
-    return (
-        lines.withColumn("_sealed", evaluated_once(F.expr(sealed)))
-        .withColumn("fields", evaluated_once(F.expr(fields)))
-        .drop("_sealed")
+    seal = F.xxhash64(line).cast("string")
+    sealed = F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]"))
+    # The first parser refuses repeated keys. The second accepts them if the session does at the
+    # moment of planning, but it would fail on a line that is really malformed.
+    is_well_formed = F.get(F.from_json(sealed, "array<string>", _STRICT), 1) == seal
+    second_try = F.when(is_well_formed, F.from_json(sealed, "variant"))
+    with _planning, session_settings(lines.sparkSession, _REPEATED_KEYS_ALLOWED):
+        parsed = lines.withColumn(
+            "_sealed", evaluated_once(F.coalesce(F.try_parse_json(sealed), second_try))
+        )
+    fields = F.when(
+        F.try_variant_get("_sealed", "$[1]", "string") == seal,
+        F.try_variant_get("_sealed", "$[0]", "map<string,variant>"),
     )
+    return parsed.withColumn("fields", evaluated_once(fields)).drop("_sealed")
 
 
 def json_field(key: str) -> Column:
     """The variant under a top-level key of a parsed line, null if the key is absent."""
     return F.try_element_at("fields", F.lit(key))
+
+
+def _with_numbers_marked(line: str, schema: str) -> Column:
+    """A line as a struct. Spark passes numbers through a double, so they are parsed as strings."""
+    marked = F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+    options = {**_STRICT, "columnNameOfCorruptRecord": UNREADABLE}
+    return F.from_json(marked, f"{schema}, {UNREADABLE} string", options)
+
+
+def _unmarked(text: Column) -> Column:
+    restored = F.regexp_replace(text, f'"?{_NUMBER_MARK}"?', "")
+    return F.when(text.contains(_NUMBER_MARK), restored).otherwise(text)
+
+
+def json_text(key: str) -> Column:
+    """A parsed line's string under ``key``, or any other value as JSON with every digit."""
+    as_landed = _unmarked(_with_numbers_marked("raw_line", f"`{key}` string")[key])
+    has_other_value = json_type(json_field(key)) != "null"
+    return F.coalesce(json_string(json_field(key)), F.when(has_other_value, as_landed))
+
+
+def decode_records(text: DataFrame, schema: str) -> DataFrame:
+    """The lines of a text scan or stream as the columns of ``schema``, and ``OTHER_KEYS``.
+
+    A text column takes any value, as its JSON text. Blank lines are skipped. ``UNREADABLE`` holds
+    each line that isn't one JSON object or has a value that its column can't take.
+    """
+    declared = StructType.fromDDL(schema)
+    # Only a line with an undeclared key, or with more after a closing brace, is parsed twice.
+    may_hold_more = rf'"(?=\s*:)(?<![^\\]"(?:{"|".join(declared.names)})")|\}}\s*\S'
+    line = F.col("_line")
+    records = (
+        text.where(~is_blank_line("value"))
+        .withColumnRenamed("value", "_line")
+        .select(line, F.inline(F.array(_with_numbers_marked("_line", schema))))
+        .withColumn("_unusual", F.when(line.rlike(may_hold_more), line))
+    )
+    texts = [column.name for column in declared if column.dataType == StringType()]
+    is_unreadable = F.isnotnull(UNREADABLE) | (F.isnotnull("_unusual") & F.isnull("fields"))
+    return parse_objects(records, "_unusual").select(
+        *(_unmarked(F.col(name)).alias(name) if name in texts else name for name in declared.names),
+        F.map_filter("fields", lambda key, _: ~key.isin(declared.names)).alias(OTHER_KEYS),
+        F.when(is_unreadable, line).alias(UNREADABLE),
+    )

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shopstrata.config import LakehouseConfig
+from shopstrata.config import LakehouseConfig, config_from, parse_settings
 from shopstrata.operators.joins import union_all
 from shopstrata.runtime import scratch_folder, small_table
 from shopstrata.sources.files import Files
+from shopstrata.sources.table_folders import TableFolder
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +29,13 @@ LAYER_PURPOSES = {
     GOLD: "Dimensions, facts, the customer mart and reports",
 }
 
+SAVE_MODES = ("overwrite", "append", "ignore", "errorifexists")
+
+# The name that Spark gives the partition of null values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+Layout = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Written:
@@ -37,11 +47,29 @@ class Written:
     ignored: bool = False
 
 
+def _new_load_id() -> str:
+    return uuid.uuid4().hex
+
+
+@dataclass(frozen=True)
+class TableState:
+    """Where a table's rows lie, and what they were made from."""
+
+    folder: str
+    schema: dict
+    partition_by: str | None = None
+    built_from: Mapping[str, str] = field(default_factory=dict)  # the load of each source read
+    load_id: str = field(default_factory=_new_load_id)  # changes whenever the rows do
+    staged: str | None = None  # during a rewrite, the folder whose rows count instead of
+    replaced: list[str] | None = None  # those of these partitions, or of all
+
+
 class Lakehouse:
-    """Reads and writes the catalog tables of one configuration.
+    """Reads and writes the tables of one configuration.
 
-    Tables are external, so their files outlive the session. A catalog that doesn't know a stored
-    table, such as the in-memory catalog of a new session, learns it on first use.
+    What a table holds is decided by its own folder alone, so neither a new session nor another
+    lakehouse with the same schema names can change it. Tables are also entered in the catalog, for
+    readers that use SQL.
     """
 
     def __init__(self, spark: SparkSession, config: LakehouseConfig):
@@ -50,6 +78,13 @@ class Lakehouse:
         self.files = Files(spark)
         self._root = self.files.qualified(config.root)
         self._created_layers: set[str] = set()
+        self._entered: dict[str, str] = {}
+        self._catalog_lock = threading.Lock()
+
+    @classmethod
+    def configured(cls, spark: SparkSession, path: str) -> Lakehouse:
+        """The lakehouse that a settings file describes, on any file system that Spark reads."""
+        return cls(spark, config_from(parse_settings(Files(spark).read_text(path), path)))
 
     @classmethod
     def scratch(cls, spark: SparkSession, **settings) -> Lakehouse:
@@ -59,7 +94,8 @@ class Lakehouse:
         return cls(spark, LakehouseConfig(root, schema_prefix=prefix, **settings))
 
     def schema_name(self, layer: str) -> str:
-        return f"{self.config.catalog}.{self.config.schema_prefix}{layer}"
+        config = self.config
+        return f"{config.catalog}.{config.schema_prefix}{getattr(config.schemas, layer)}"
 
     def table_name(self, layer: str, table: str) -> str:
         return f"{self.schema_name(layer)}.{table}"
@@ -67,6 +103,10 @@ class Lakehouse:
     def table_path(self, layer: str, table: str) -> str:
         return f"{self._root}/{layer}/{table}"
 
+    def data_path(self, layer: str, table: str) -> str:
+        """The folder that holds a stored table's files."""
+        return self._home(layer, table).path_of(self._stored_state(layer, table).folder)
+
     def create_schema(self, layer: str) -> None:
         if layer not in self._created_layers:
             location = f"{self._root}/{layer}".replace("'", r"\'")
@@ -87,31 +127,23 @@ class Lakehouse:
             listing.append((schema.name, schema.description, schema.locationUri))
         return small_table(self.spark, listing, "name string, purpose string, location string")
 
+    def state(self, layer: str, table: str) -> TableState | None:
+        recorded = self._home(layer, table).state()
+        return recorded and TableState(**recorded)
+
     def exists(self, layer: str, table: str) -> bool:
-        """Whether the table is stored. If so, the catalog knows it afterwards."""
-        catalog = self.spark.catalog
-        name, path = self.table_name(layer, table), self.table_path(layer, table)
-        if catalog.tableExists(name):
-            return True
-        if not (self.files.is_complete(path) or self.files.exists(f"{path}/_spark_metadata")):
-            return False
-        self.create_schema(layer)
-        location = path.replace("'", r"\'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} "
-            f"USING {self.config.table_format} LOCATION '{location}'"
-        )
-        if any(column.isPartition for column in catalog.listColumns(name)):
-            catalog.recoverPartitions(name)
-        return True
+        return self._home(layer, table).state() is not None
 
     def read(self, layer: str, table: str) -> DataFrame:
-        name = self.table_name(layer, table)
-        if not self.exists(layer, table):
-            raise LookupError(f"{name} hasn't been built yet.")
-        # A stream or another session may have added files since the table was last listed.
-        self.spark.catalog.refreshTable(name)
-        return self.spark.table(name)
+        """The table as last committed. The catalog knows it afterwards, also in a new session."""
+        state = self._stored_state(layer, table)
+        self._enter_in_catalog(layer, table, state)
+        newest = self._load(layer, table, state, state.staged or state.folder)
+        if state.staged is None or state.replaced is None:
+            return newest
+        partition = F.coalesce(F.col(state.partition_by).cast("string"), F.lit(NULL_PARTITION))
+        in_place = self._load(layer, table, state, state.folder)
+        return in_place.where(~partition.isin(state.replaced)).union(newest)
 
     def write(
         self,
@@ -122,26 +154,47 @@ class Lakehouse:
         mode: str = "overwrite",
         partition_by: str | None = None,
         measures: Iterable[Column] = (),
+        built_from: Mapping[str, str] | None = None,
+        layout: Layout | None = None,
     ) -> Written:
-        """Store ``rows`` under one of Spark's save modes.
+        """Store ``rows`` under one of the ``SAVE_MODES``. A write that fails changes no row.
 
         The row count and any further aggregate ``measures`` are observed during the write, so
-        they describe exactly what was stored and cost no second pass.
+        they describe exactly what was stored and cost no second pass. ``layout`` deals the rows
+        to the writing tasks, in place of the usual rebalancing.
         """
-        name = self.table_name(layer, table)
-        self.create_schema(layer)
-        existed = mode != "overwrite" and self.exists(layer, table)
-        if existed and mode == "ignore":
+        name, home = self.table_name(layer, table), self._home(layer, table)
+        if mode not in SAVE_MODES:
+            raise ValueError(f"The save mode must be one of {SAVE_MODES}.")
+        state = None if mode == "overwrite" else self.state(layer, table)
+        if state and mode == "ignore":
             return Written(name, 0, ignored=True)
-        if partition_by:
-            # Rebalancing gives each value few files, yet splits a value that is too large.
-            rows = rows.hint("rebalance", partition_by)
+        if state and mode == "errorifexists":
+            raise FileExistsError(f"{name} already exists.")
+
         observation = Observation()
-        (
-            rows.observe(observation, F.count("*").alias("rows"), *measures)
-            .write.options(path=self.table_path(layer, table), partitionOverwriteMode="static")
-            .saveAsTable(name, self.config.table_format, mode, partition_by)
-        )
+
+        def save(rows: DataFrame, state: TableState) -> None:
+            counted = _laid_out(rows, state, layout).observe(
+                observation, F.count("*").alias("rows"), *measures
+            )
+            path = home.path_of(state.folder)
+            counted.write.save(path, self.config.table_format, "append", state.partition_by)
+
+        if state:
+            schema = StructType.fromJson(state.schema)
+            if sorted(rows.columns) != sorted(schema.names):
+                raise ValueError(f"{name} has the columns {schema.names}, not {rows.columns}.")
+            # What was built from the table is outdated first, in case the job stops halfway.
+            state = replace(self.finish_rewrite(layer, table), load_id=_new_load_id())
+            self._commit(layer, table, state)
+            save(rows.to(schema.toNullable()), state)
+        else:
+            with home.new_folder() as folder:
+                state = TableState(folder, _stored_schema(rows, partition_by), partition_by)
+                save(rows, state)
+        state = replace(state, load_id=_new_load_id(), built_from=built_from or {})
+        self._commit(layer, table, state)
         observed = observation.get
         log.info("Wrote %d rows to %s", observed["rows"], name)
         return Written(name, observed.pop("rows"), observed)
@@ -150,27 +203,76 @@ class Lakehouse:
         self, layer: str, table: str, rows: DataFrame, partition_by: str | None = None
     ) -> DataFrame:
         """Replace a table with ``rows`` and return the stored table."""
-        return self.spark.table(self.write(layer, table, rows, partition_by=partition_by).table)
+        self.write(layer, table, rows, partition_by=partition_by)
+        return self.read(layer, table)
+
+    def stream_path(self, layer: str, table: str, rows: DataFrame) -> str:
+        """The folder for a file sink to append ``rows`` to. The first call creates the table."""
+        state = self.state(layer, table)
+        if state is None:
+            with self._home(layer, table).new_folder() as folder:
+                state = TableState(folder, {})
+        if state.schema != (schema := _stored_schema(rows, None)):
+            self._commit(layer, table, replace(state, schema=schema))
+        return self.data_path(layer, table)
 
-    def replace_partitions(
-        self, layer: str, table: str, rows: DataFrame, column: str, values: Iterable[str]
+    def rewrite(
+        self,
+        layer: str,
+        table: str,
+        rows: DataFrame,
+        partitions: Iterable[str] | None = None,
+        *,
+        same_rows: bool = False,
+        layout: Layout | None = None,
     ) -> None:
-        """Make ``rows`` the content of the partitions named by ``values``, and touch no others.
+        """Make ``rows`` the content of some ``partitions``, or of all, where the table lies.
 
-        ``rows`` must not read the table itself any more: checkpoint them first.
+        The rows may come from the table itself. They are staged and committed first, and readers
+        take them from there until the table's own files have been replaced. A stop at any moment
+        thus shows either all the old rows or all the new ones. With ``same_rows``, tables that were
+        built from this one stay fresh.
         """
-        path, table_format = self.table_path(layer, table), self.config.table_format
-        observation = Observation()
-        (
-            rows.hint("rebalance", column)
-            .observe(observation, F.collect_set(column).alias("filled"))
-            .write.save(path, table_format, "overwrite", column, partitionOverwriteMode="dynamic")
+        state, home = self._stored_state(layer, table), self._home(layer, table)
+        with home.new_folder() as staged:
+            conformed = rows.to(StructType.fromJson(state.schema).toNullable())
+            conformed.write.save(home.path_of(staged), self.config.table_format, "append")
+        state = replace(
+            self.finish_rewrite(layer, table),
+            staged=staged,
+            replaced=None if partitions is None else sorted(partitions),
+            load_id=state.load_id if same_rows else _new_load_id(),
         )
-        # A dynamic overwrite passes over the partitions that have lost all their rows.
-        for value in set(values) - set(observation.get["filled"]):
-            folder = f"{path}/{column}={quote(value, safe='')}"
-            rows.drop(column).limit(0).write.save(folder, table_format, "overwrite")
-        self.spark.catalog.recoverPartitions(self.table_name(layer, table))
+        self._commit(layer, table, state)
+        self.finish_rewrite(layer, table, layout)
+
+    def finish_rewrite(self, layer: str, table: str, layout: Layout | None = None) -> TableState:
+        """Put the staged rows of a rewrite, if there are any, in the place of the old ones."""
+        state = self._stored_state(layer, table)
+        if state.staged is None:
+            return state
+        path, table_format = self.data_path(layer, table), self.config.table_format
+        staged, column = self._load(layer, table, state, state.staged), state.partition_by
+        scope = "static" if state.replaced is None else "dynamic"
+        writer = _laid_out(staged, state, layout).write.option("partitionOverwriteMode", scope)
+        writer.save(path, table_format, "overwrite", column)
+        if state.replaced:
+            # A dynamic overwrite passes over the partitions that have lost all their rows.
+            filled = staged.select(F.col(column).cast("string")).distinct().collect()
+            for value in set(state.replaced) - {row[0] or NULL_PARTITION for row in filled}:
+                folder = f"{path}/{column}={quote(value, safe=' ')}"
+                staged.drop(column).limit(0).write.save(folder, table_format, "overwrite")
+        state = replace(state, staged=None, replaced=None)
+        self._commit(layer, table, state)
+        return state
+
+    def superseded_folders(self, layer: str, table: str | None = None) -> list[str]:
+        """The replaced data that earlier runs wrote for a table, or for all of a layer.
+
+        A run removes only what it wrote itself, so these are left for their owner to delete.
+        """
+        tables = [table] if table else self.files.subfolders(f"{self._root}/{layer}")
+        return [path for name in tables for path in self._home(layer, name).superseded()]
 
     def row_counts(self, tables: Iterable[tuple[str, str]]) -> DataFrame:
         """Count stored tables, given as (layer, table), in one job: table_name and row_count."""
@@ -180,3 +282,58 @@ class Lakehouse:
             )
             for layer, table in tables
         )
+
+    def _home(self, layer: str, table: str) -> TableFolder:
+        return TableFolder(self.files, self.table_path(layer, table))
+
+    def _stored_state(self, layer: str, table: str) -> TableState:
+        if state := self.state(layer, table):
+            return state
+        raise LookupError(f"{self.table_name(layer, table)} hasn't been built yet.")
+
+    def _load(self, layer: str, table: str, state: TableState, folder: str) -> DataFrame:
+        path, schema = self._home(layer, table).path_of(folder), StructType.fromJson(state.schema)
+        return self.spark.read.load(path, self.config.table_format, schema)
+
+    def _commit(self, layer: str, table: str, state: TableState) -> None:
+        self._home(layer, table).commit(asdict(state), filter(None, [state.folder, state.staged]))
+        self._enter_in_catalog(layer, table, state)
+
+    def _enter_in_catalog(self, layer: str, table: str, state: TableState) -> None:
+        """Point the table's name at its current folder, unless the name is another table's."""
+        catalog, name = self.spark.catalog, self.table_name(layer, table)
+        home = self._home(layer, table)
+        path = home.path_of(state.folder)
+        with self._catalog_lock:
+            listed = self._entered.get(name) or self._catalog_location(name)
+            if listed == path:
+                catalog.refreshTable(name)
+            elif listed is None or listed.startswith(f"{home.path}/"):
+                self.create_schema(layer)
+                if listed:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+                schema = StructType.fromJson(state.schema)
+                catalog.createTable(name, path, self.config.table_format, schema)
+                listed = path
+            elif name not in self._entered:
+                log.warning("The catalog lists %s at %s, so SQL can't reach %s", name, listed, path)
+            self._entered[name] = listed
+
+    def _catalog_location(self, name: str) -> str | None:
+        if not self.spark.catalog.tableExists(name):
+            return None
+        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        return self.files.qualified(details["Location"]) if "Location" in details else "no folder"
+
+
+def _stored_schema(rows: DataFrame, partition_by: str | None) -> dict:
+    """The schema of ``rows`` as they are read back, with the partition column last."""
+    fields = sorted(rows.schema, key=lambda column: column.name == partition_by)
+    return StructType(fields).jsonValue()
+
+
+def _laid_out(rows: DataFrame, state: TableState, layout: Layout | None) -> DataFrame:
+    if layout:
+        return layout(rows)
+    # Rebalancing gives each partition few files, yet splits one that is too large.
+    return rows.hint("rebalance", state.partition_by) if state.partition_by else rows

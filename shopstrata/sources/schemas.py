@@ -64,6 +64,12 @@ SOURCE_SCHEMAS = {
     "review_feed": "line_no bigint, raw_line string",
 }
 
+# Sources that a shop may lack. They aren't part of the landing zone.
+OPTIONAL_SCHEMAS = {
+    "order_cancellations": "order_id bigint, canceled_at timestamp_ntz, cancel_reason string",
+    "promotion_calendar": "promotion_code string, first_day date, last_day date",
+}
+
 # Web events as they land: the device's clock is under "timestamp", and received_at is optional.
 LANDED_CLICKSTREAM = SOURCE_SCHEMAS["clickstream"].replace("event_time", "timestamp")
 

@@ -1,10 +1,10 @@
 """The clickstream as a stream, and the clock that the windowed jobs run on.
 
 Windowed jobs count timely events only: those received no earlier than their own time and at most
-an hour after it. Files land in the order of receipt, so no timely event can be more than an hour
-older than one seen before. A watermark just behind that hour therefore never drops one, and the
-results don't depend on where batches are cut. Devices with a clock in the future are filtered out
-before they can move the watermark.
+an hour after it. Deliveries land in the order of receipt, so no timely event can be more than an
+hour older than one of an earlier delivery. A watermark just behind that hour therefore never drops
+one, as long as a batch takes all that has landed. Devices with a clock in the future are filtered
+out before they can move the watermark. What a job leaves out is counted, and ``follow`` logs it.
 
 Without traffic the watermark stands still and the last windows stay open. The collector can then
 land a heartbeat, a line ``{"heartbeat_at": T}`` which says that all it received before T is there.
@@ -12,39 +12,53 @@ land a heartbeat, a line ``{"heartbeat_at": T}`` which says that all it received
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.functions.times import wall_clock
 from shopstrata.silver.clickstream import TIMELY_WITHIN_SECS, typed_events
-from shopstrata.sources.csv_files import UNREADABLE
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.schemas import LANDED_CLICKSTREAM
 from shopstrata.streaming.queries import Pace, file_stream
 
+log = logging.getLogger(__name__)
+
+LANDED_LINES = f"{LANDED_CLICKSTREAM}, heartbeat_at timestamp_ntz"
+
 # Spark's watermark starts at 1970 and drops anything older, so the stream's clock runs exactly
 # 2000 years ahead: a watermark of 4024-05-01 in a progress report means 2024-05-01.
 _CLOCK_ORIGIN = "TIMESTAMP_NTZ '-0030-01-01 00:00:00'"
 
 
-def _folder(lake: Lakehouse) -> str:
+def landing_folder(lake: Lakehouse) -> str:
     return lake.config.landing_path(lake.config.clickstream.subpath)
 
 
 def landed_events(lake: Lakehouse, pace: Pace) -> DataFrame:
-    """The lines of the clickstream landing folder as they arrive, heartbeats included."""
-    schema = f"{LANDED_CLICKSTREAM}, heartbeat_at timestamp_ntz, {UNREADABLE} string"
-    reader = file_stream(lake.spark, schema, pace)
-    return reader.json(_folder(lake), columnNameOfCorruptRecord=UNREADABLE)
+    """The declared keys of the landed clickstream's lines as they arrive, heartbeats included."""
+    return file_stream(lake.spark, LANDED_LINES, pace).json(landing_folder(lake))
+
+
+def landed_deliveries(lake: Lakehouse, pace: Pace) -> DataFrame:
+    """The ``landed_events`` for a job with a watermark, whose batches must not cut a delivery."""
+    if pace.max_files:
+        raise ValueError(
+            "A job that closes time windows takes no max_files: the watermark would pass the "
+            "events in the files that are left for later."
+        )
+    return landed_events(lake, pace)
 
 
 def land_heartbeat(lake: Lakehouse, moment: datetime) -> None:
     """Declare that every event received before ``moment`` has landed."""
     one_row = lake.spark.range(0, 1, numPartitions=1)
     heartbeat = one_row.select(wall_clock(moment).alias("heartbeat_at"))
-    heartbeat.write.json(_folder(lake), mode="append")
+    heartbeat.write.json(landing_folder(lake), mode="append")
 
 
 def timely_events(landed: DataFrame, condition: str = "true") -> DataFrame:
@@ -58,8 +72,10 @@ def timely_events(landed: DataFrame, condition: str = "true") -> DataFrame:
     def instant(name: str) -> str:
         return f"timestamp_seconds(bigint({name} - {_CLOCK_ORIGIN}))"
 
+    is_untimely = f"heartbeat_at IS NULL AND ({condition}) AND ({is_timely}) IS NOT TRUE"
     return (
         typed_events(landed.withColumnRenamed("timestamp", "event_time"))
+        .observe(condition, F.expr(f"count_if({is_untimely}) AS untimely"))
         .where(f"heartbeat_at IS NOT NULL OR ({is_timely} AND ({condition}))")
         .selectExpr(
             "event_id",
@@ -80,3 +96,24 @@ def timely_events(landed: DataFrame, condition: str = "true") -> DataFrame:
 def as_wall_clock(instant: str) -> str:
     """SQL for the ``timestamp_ntz`` that an instant of ``timely_events`` stands for."""
     return f"timestampadd(SECOND, unix_seconds({instant}), {_CLOCK_ORIGIN})"
+
+
+def follow(query: StreamingQuery, every_secs: float = 10) -> Counter[str]:
+    """Wait for a stream to end, logging the events that each batch leaves out; return the totals.
+
+    ``untimely`` events came early, over an hour late or without both times. ``behind_watermark``
+    counts timely ones that landed after later deliveries, when their window had closed.
+    """
+    totals: Counter[str] = Counter()
+    last_batch, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(every_secs)
+        for progress in query.recentProgress:
+            if progress.batchId > last_batch and progress.numInputRows:
+                last_batch = progress.batchId
+                untimely = sum(each["untimely"] for each in progress.observedMetrics.values())
+                dropped = sum(each.numRowsDroppedByWatermark for each in progress.stateOperators)
+                if left_out := +Counter(untimely=untimely, behind_watermark=dropped):
+                    log.warning("Batch %d left out events: %s", last_batch, dict(left_out))
+                    totals += left_out
+    return totals

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.bronze.loads import stamped
+from shopstrata.sources.json_lines import decode_records
 from shopstrata.sources.lakehouse import BRONZE, Lakehouse
-from shopstrata.streaming.events import landed_events
-from shopstrata.streaming.queries import Pace, append_to_table
+from shopstrata.streaming.events import LANDED_LINES, landing_folder
+from shopstrata.streaming.queries import Pace, append_to_table, file_stream
 
 STREAMED_EVENTS = "bronze_clickstream_stream"
 
@@ -16,12 +17,13 @@ STREAMED_EVENTS = "bronze_clickstream_stream"
 def start_clickstream_ingest(lake: Lakehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Append every landed file to bronze exactly once, across restarts.
 
-    Rows are stamped and carry ``run_no``, the start of this job that stored them. An unreadable
-    line is kept as a row with its text. The table is apart from the batch load's, because a
-    streaming table shows only the files in its own log.
+    Rows are stamped and carry ``run_no``, the start of this job that stored them. Undeclared keys
+    are kept in ``_other_keys``, and an unreadable line as a row with its text. The table is apart
+    from the batch load's, because a streaming table shows only the files in its own log.
     """
     runs = lake.config.checkpoint_path("stream_runs", STREAMED_EVENTS)
     run_no = lake.files.take_next_number(runs)
-    events = landed_events(lake, pace).where("heartbeat_at IS NULL").drop("heartbeat_at")
+    lines = file_stream(lake.spark, "value string", pace).text(landing_folder(lake))
+    events = decode_records(lines, LANDED_LINES).where("heartbeat_at IS NULL").drop("heartbeat_at")
     rows = stamped(events.withColumn("run_no", F.lit(run_no)))
     return append_to_table(lake, BRONZE, STREAMED_EVENTS, rows, pace)

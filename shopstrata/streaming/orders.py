@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.silver.orders import clean_orders
-from shopstrata.sources.batch_tables import MergeTable, later_wins
+from shopstrata.sources.batch_tables import BatchTable, latest_per_key
 from shopstrata.sources.csv_files import read_options
 from shopstrata.sources.lakehouse import SILVER, Lakehouse
 from shopstrata.sources.schemas import SOURCE_SCHEMAS
@@ -19,17 +19,16 @@ ORDER_EXPORTS_FOLDER = "streams/orders"
 _TABLE = "current_orders"
 
 
-def current_orders(lake: Lakehouse) -> MergeTable:
+def current_orders(lake: Lakehouse) -> BatchTable:
     """Each order's latest export, cleaned, with the time of its earliest export."""
     schema = f"{SOURCE_SCHEMAS['market_orders']}, first_exported_at timestamp_ntz"
-    return MergeTable(lake.spark, lake.table_path(SILVER, _TABLE), schema, ["order_id"])
+    merge = latest_per_key("order_id", "exported_at", least=["first_exported_at"])
+    return BatchTable(lake.spark, lake.table_path(SILVER, _TABLE), schema, merge)
 
 
 def merge_orders(lake: Lakehouse, exports: DataFrame, batch_no: int) -> None:
     """Merge one batch. The rule is the same in any order, so late rows and repeats do no harm."""
-    table = current_orders(lake)
-    earliest = {"first_exported_at": "least(old.first_exported_at, new.first_exported_at)"}
-    table.merge(batch_no, clean_orders(exports), later_wins(table.values) | earliest)
+    current_orders(lake).append(batch_no, clean_orders(exports))
 
 
 def start_order_upsert(lake: Lakehouse, pace: Pace = Pace()) -> StreamingQuery:

@@ -1,104 +1,124 @@
 """A live profile per user, to which every event counts however late it is.
 
-State never expires here, so it lives in tables rather than in executors' state stores. A cart is
-one row per user and product, not one value per user, which a shared account would grow without
+All state lies in Spark's keyed state store, so a batch touches only its own users. A cart is one
+entry per user and product, not one value per user, which a shared account would grow without
 bound. A profile holds only the number of open items, and moves by what each batch changed.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from shopstrata.operators.joins import union_all
 from shopstrata.runtime import checkpointed
 from shopstrata.silver.clickstream import clean_events
-from shopstrata.sources.batch_tables import MergeTable, later_wins
-from shopstrata.sources.lakehouse import GOLD, SILVER, Lakehouse
+from shopstrata.sources.batch_tables import BatchTable, latest_per_key
+from shopstrata.sources.lakehouse import GOLD, Lakehouse
 from shopstrata.streaming.events import landed_events
 from shopstrata.streaming.queries import Pace, for_each_batch
 
 _PROFILES = "live_profiles"
+_PROFILE_SCHEMA = """
+    user_id string, first_seen_at timestamp_ntz, last_seen_at timestamp_ntz,
+    last_purchase_at timestamp_ntz, last_viewed_product string, open_cart_items bigint,
+    batch_no bigint
+"""
 
+# A second stateful step could drop late rows, but without a watermark no row is late.
+_CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": False}
 
-def _cart_table(lake: Lakehouse) -> MergeTable:
-    """Each user's last cart addition or purchase of a product, and what it did to their count."""
-    schema = (
-        "user_id string, product_id string, "
-        "action struct<event_at: timestamp_ntz, event_id: string, in_cart: int>, count_change int"
-    )
-    path = lake.table_path(SILVER, "live_cart_items")
-    return MergeTable(lake.spark, path, schema, ["user_id", "product_id"])
 
+def _profile_table(lake: Lakehouse) -> BatchTable:
+    path = lake.table_path(GOLD, _PROFILES)
+    return BatchTable(lake.spark, path, _PROFILE_SCHEMA, latest_per_key("user_id", "batch_no"))
 
-def _profile_table(lake: Lakehouse) -> MergeTable:
-    schema = (
-        "user_id string, first_seen_at timestamp_ntz, last_seen_at timestamp_ntz, "
-        "last_purchase_at timestamp_ntz, "
-        "last_view struct<event_at: timestamp_ntz, event_id: string, product_id: string>, "
-        "open_cart_items bigint"
-    )
-    return MergeTable(lake.spark, lake.table_path(GOLD, _PROFILES), schema, ["user_id"])
-
-
-def read_profiles(lake: Lakehouse, changed_in: int | None = None) -> DataFrame:
-    """All current profiles, or only those published as changed by batch ``changed_in``."""
-    table = _profile_table(lake)
-    return (table.read() if changed_in is None else table.changes(changed_in)).selectExpr(
-        "user_id",
-        "first_seen_at",
-        "last_seen_at",
-        "last_purchase_at",
-        "last_view.product_id AS last_viewed_product",
-        "open_cart_items",
-    )
 
+def read_profiles(lake: Lakehouse, changed_since: int = 0) -> DataFrame:
+    """The current profiles: all, or those that batch ``changed_since`` or a later one changed."""
+    published = _profile_table(lake).read(changed_since)
+    return published.where(F.col("batch_no") >= changed_since).drop("batch_no")
 
-def update_profiles(lake: Lakehouse, events: DataFrame, batch_no: int) -> None:
-    """Fold one batch of cleansed events into the carts, and then into the profiles.
 
-    The second merge reads what the first one stored, so a stop between them loses nothing.
-    """
-    needed = ("event_id", "user_id", "event_at", "event_type", "product_id")
-    events = checkpointed(events.select(*needed))
-    carts = _cart_table(lake)
-    actions = (
+def _cart_changes(events: DataFrame) -> DataFrame:
+    """``user_id`` and ``count_change`` whenever a product enters or leaves a user's cart."""
+
+    def follow_item(
+        item: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        before = tuple(state.get) if state.exists else ("", 0)
+        newest = (max(zip(batch["moment"], batch["in_cart"].tolist())) for batch in batches)
+        latest = max(before, *newest)
+        state.update(latest)
+        if change := latest[1] - before[1]:
+            yield pd.DataFrame({"user_id": [item[0]], "count_change": [change]})
+
+    return (
         events.where("product_id IS NOT NULL AND event_type IN ('add_to_cart', 'purchase')")
-        .withColumn("in_cart", F.expr("int(event_type = 'add_to_cart')"))
-        .groupBy(*carts.keys)
-        .agg(F.expr("max((event_at, event_id, in_cart)) AS action"))
-        .withColumn("count_change", F.col("action.in_cart"))
+        # A valid event time has a fixed width, so this text sorts by time and then by id.
+        .selectExpr(
+            "user_id",
+            "product_id",
+            "concat_ws('', event_time, event_id) AS moment",
+            "int(event_type = 'add_to_cart') AS in_cart",
+        )
+        .groupBy("user_id", "product_id")
+        .applyInPandasWithState(
+            follow_item,
+            outputStructType="user_id string, count_change int",
+            stateStructType="moment string, in_cart int",
+            outputMode="append",
+            timeoutConf="NoTimeout",
+        )
     )
-    step = "new.action.in_cart - old.action.in_cart"
-    change = f"IF(new.action > old.action, {step}, old.count_change)"
-    carts.merge(batch_no, actions, later_wins(["action"], "action") | {"count_change": change})
 
+
+def changed_profiles(events: DataFrame) -> DataFrame:
+    """For a stream of cleansed events, in update mode: the profiles that each batch changes.
+
+    Every extreme carries the time of the batch that first brought it, so a batch that only repeats
+    known events changes nothing.
+    """
+    batch = "unix_micros(current_timestamp())"
+    is_purchase = "event_type = 'purchase'"
     is_view = "event_type = 'page_view' AND product_id IS NOT NULL"
-    updates = (
-        union_all([events, carts.changes(batch_no).select("user_id", "count_change")])
+    aggregates = (
+        "min((event_at, batch)) FILTER (WHERE event_at IS NOT NULL) AS first",
+        "max((event_at, -batch AS age)) AS last",
+        f"max((event_at, -batch AS age)) FILTER (WHERE {is_purchase}) AS purchase",
+        f"max((event_at, event_id, product_id, -batch AS age)) FILTER (WHERE {is_view}) AS view",
+        "zeroifnull(sum(count_change)) AS open_cart_items",
+        "max(batch) FILTER (WHERE count_change <> 0) AS cart_batch",
+    )
+    return (
+        union_all([events, _cart_changes(events)])
+        .withColumn("batch", F.expr(batch))
         .groupBy("user_id")
-        .agg(
-            F.expr("min(event_at) AS first_seen_at"),
-            F.expr("max(event_at) AS last_seen_at"),
-            F.expr("max(event_at) FILTER (WHERE event_type = 'purchase') AS last_purchase_at"),
-            F.expr(f"max((event_at, event_id, product_id)) FILTER (WHERE {is_view}) AS last_view"),
-            F.expr("zeroifnull(sum(count_change)) AS open_cart_items"),
+        .agg(*map(F.expr, aggregates))
+        .where(f"{batch} <= greatest(first.batch, -last.age, -purchase.age, -view.age, cart_batch)")
+        .selectExpr(
+            "user_id",
+            "first.event_at AS first_seen_at",
+            "last.event_at AS last_seen_at",
+            "purchase.event_at AS last_purchase_at",
+            "view.product_id AS last_viewed_product",
+            "open_cart_items",
         )
     )
-    on_match = {
-        "first_seen_at": "least(old.first_seen_at, new.first_seen_at)",
-        "last_seen_at": "greatest(old.last_seen_at, new.last_seen_at)",
-        "last_purchase_at": "greatest(old.last_purchase_at, new.last_purchase_at)",
-        "last_view": "greatest(old.last_view, new.last_view)",
-        "open_cart_items": "old.open_cart_items + new.open_cart_items",
-    }
-    _profile_table(lake).merge(batch_no, updates, on_match)
 
 
 def start_profiles(lake: Lakehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Update the profiles from the landing folder, publishing the changed ones batch by batch."""
+
+    def publish(changed: DataFrame, batch_no: int) -> None:
+        # Even a replayed batch has to be computed, since that is what advances the state.
+        computed = checkpointed(changed)
+        _profile_table(lake).append(batch_no, computed.withColumn("batch_no", F.lit(batch_no)))
+
     events = clean_events(landed_events(lake, pace).withColumnRenamed("timestamp", "event_time"))
-    return for_each_batch(lake, _PROFILES, events, partial(update_profiles, lake), pace)
+    return for_each_batch(lake, _PROFILES, changed_profiles(events), publish, pace, _CHAINED_STATE)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -12,51 +13,49 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from shopstrata.runtime import session_settings
 from shopstrata.sources.lakehouse import Lakehouse
 
+# Spark would otherwise pass over a file dated a week before the newest, as a restored one may be.
+_MAX_FILE_AGE = "1000000d"
+
 # Merging before the shuffle sends a busy account's sessions to its task, not its events.
 _STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True}
 
-_MOUNTED_CHECKPOINT_SETTINGS = {
-    # On a mounted folder a plain rename is atomic, while the default starts a process for each.
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-    # Hadoop already keeps and verifies a checksum of every file there.
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
-}
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its input. By default it works off what has landed, then stops.
 
-    With an ``interval`` such as '30 seconds' it keeps running. ``max_files`` bounds a batch;
-    files are taken oldest first, so they must then have landed in the order of their rows.
-    ``state_partitions`` is the number of tasks that share the stream's state. It defaults to the
-    session's shuffle partitions, and the first start fixes it for the life of the checkpoint.
+    With an ``interval`` such as '30 seconds' it keeps running. ``max_files`` bounds a batch; jobs
+    whose result depends on the order of arrival refuse it. ``state_partitions`` is the number of
+    tasks that share the stream's state. It defaults to the session's shuffle partitions, and the
+    first start fixes it for the life of the checkpoint. ``settings`` are further SQL settings for
+    this stream alone.
     """
 
     interval: str | None = None
     max_files: int | None = None
     state_partitions: int | None = None
+    settings: Mapping[str, object] = field(default_factory=dict)
 
 
 def file_stream(spark: SparkSession, schema: str, pace: Pace) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
+    """A reader that takes every file once, whatever its date."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _MAX_FILE_AGE)
     return reader.option("maxFilesPerTrigger", pace.max_files) if pace.max_files else reader
 
 
 @contextmanager
-def _writer(lake: Lakehouse, name: str, rows: DataFrame, pace: Pace) -> Iterator[DataStreamWriter]:
+def _writer(
+    lake: Lakehouse, name: str, rows: DataFrame, pace: Pace, needed: Mapping[str, object]
+) -> Iterator[DataStreamWriter]:
     """A writer to start within the block; the stream keeps a copy of the settings made for it."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     checkpoint = lake.files.qualified(lake.config.checkpoint_path("streams", name))
-    settings: dict[str, object] = dict(_STREAM_SETTINGS)
+    settings = {**_STREAM_SETTINGS, **pace.settings, **needed}
     if pace.state_partitions:
         settings["spark.sql.shuffle.partitions"] = pace.state_partitions
-    if checkpoint.startswith("file:"):
-        settings |= _MOUNTED_CHECKPOINT_SETTINGS
-    with session_settings(lake.spark, settings):
+    with _starting, session_settings(lake.spark, settings):
         yield rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
@@ -64,16 +63,19 @@ def append_to_table(
     lake: Lakehouse, layer: str, table: str, rows: DataFrame, pace: Pace
 ) -> StreamingQuery:
     """Append a stream to a lakehouse table. The sink's log makes every batch count once."""
-    lake.create_schema(layer)
-    name, path = lake.table_name(layer, table), lake.table_path(layer, table)
-    lake.files.make_folder(path)
-    with _writer(lake, table, rows, pace) as writer:
-        return writer.toTable(name, lake.config.table_format, path=path)
+    path = lake.stream_path(layer, table, rows)
+    with _writer(lake, table, rows, pace, {}) as writer:
+        return writer.start(path, lake.config.table_format)
 
 
 def for_each_batch(
-    lake: Lakehouse, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None], pace: Pace
+    lake: Lakehouse,
+    name: str,
+    rows: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    pace: Pace,
+    settings: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
-    """Hand each batch and its number to ``store``, to which a replay must do no harm."""
-    with _writer(lake, name, rows, pace) as writer:
-        return writer.foreachBatch(store).start()
+    """Hand each batch's new or updated rows and its number to ``store``, which may see a replay."""
+    with _writer(lake, name, rows, pace, settings or {}) as writer:
+        return writer.outputMode("update").foreachBatch(store).start()

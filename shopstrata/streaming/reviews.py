@@ -26,11 +26,7 @@ _TABLE = "live_reviews"
 
 
 def accepted_reviews(lake: Lakehouse) -> BatchTable:
-    """The sound reviews. Their ``line_key`` is the memory by which repeats are recognized."""
-    schema = (
-        "line_no bigint, user_id string, product_id string, rating double, raw_line string, "
-        "line_key binary"
-    )
+    schema = "line_no bigint, user_id string, product_id string, rating double, raw_line string"
     return BatchTable(lake.spark, lake.table_path(SILVER, _TABLE), schema)
 
 
@@ -47,42 +43,42 @@ def routed_lines(lake: Lakehouse) -> DataFrame:
     return both.select("line_no", "destination", "reason", "user_id", "product_id", "rating")
 
 
-def route_lines(lake: Lakehouse, lines: DataFrame, batch_no: int) -> None:
-    """Send each line of a batch that isn't blank to the reviews or, with a reason, to quarantine.
+def with_first_numbers(lines: DataFrame) -> DataFrame:
+    """The lines that aren't blank, and one more row with ``first_no`` for each text among them.
 
-    A sound line is a repeat unless it has the smallest number of its text, stored or new. That
-    holds whether or not the batch's own reviews were stored before a stop, so a replay agrees.
+    Spark's state store remembers the smallest number of every text seen, under its ``line_key``,
+    so a batch looks up only its own texts.
     """
-    reviews = accepted_reviews(lake)
-    fault = first_flag(
-        malformed="fields IS NULL",
-        missing_id="user_id IS NULL OR product_id IS NULL",
-        bad_rating="rating IS NULL OR rating NOT BETWEEN 1 AND 5",
-    )
+    keyed = lines.where(~is_blank_line("raw_line")).withColumn("line_key", fingerprint("raw_line"))
+    return union_all([keyed, keyed.groupBy("line_key").agg(F.min("line_no").alias("first_no"))])
+
+
+def route_lines(lake: Lakehouse, batch: DataFrame, batch_no: int) -> None:
+    """Send each line of a batch of ``with_first_numbers`` to the reviews or to the quarantine."""
+    batch = checkpointed(batch)
+    lines = batch.where("raw_line IS NOT NULL").drop("first_no")
+    firsts = batch.where("raw_line IS NULL").select("line_key", "first_no")
     decoded = {
         "user_id": json_string(json_field("user_id")),
         "product_id": json_string(json_field("product_id")),
         "rating": json_number(json_field("rating")),
-        "line_key": fingerprint("raw_line"),
     }
-    parsed = parse_objects(lines.where(~is_blank_line("raw_line")))
-    checked = checkpointed(parsed.withColumns(decoded).withColumn("fault", fault).drop("fields"))
-
-    new = checked.where("fault IS NULL").select("line_key", "line_no")
-    known = reviews.read().join(new.select("line_key").distinct(), "line_key", "left_semi")
-    firsts = (
-        new.unionByName(known.select(*new.columns))
-        .groupBy("line_key")
-        .agg(F.min("line_no").alias("first_no"))
+    reason = first_flag(
+        malformed="fields IS NULL",
+        missing_id="user_id IS NULL OR product_id IS NULL",
+        bad_rating="rating IS NULL OR rating NOT BETWEEN 1 AND 5",
+        repeat="line_no > first_no",
     )
-    reason = F.expr("coalesce(fault, IF(line_no > first_no, 'repeat', NULL))")
-    routed = checkpointed(lookup(checked, firsts, "line_key").withColumn("reason", reason))
-    reviews.append(batch_no, routed.where("reason IS NULL"))
+    parsed = parse_objects(lookup(lines, firsts, "line_key"))
+    routed = checkpointed(parsed.withColumns(decoded).withColumn("reason", reason).drop("fields"))
+    accepted_reviews(lake).append(batch_no, routed.where("reason IS NULL"))
     quarantined_lines(lake).append(batch_no, routed.where("reason IS NOT NULL"))
 
 
 def start_review_routing(lake: Lakehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Route the numbered feed, ``{"line_no": ..., "raw_line": ...}``, landing in line order."""
+    if pace.max_files:
+        raise ValueError("Review routing takes no max_files, which could put lines out of order.")
     reader = file_stream(lake.spark, SOURCE_SCHEMAS["review_feed"], pace)
     lines = reader.json(lake.config.landing_path(REVIEW_LINES_FOLDER), mode="FAILFAST")
-    return for_each_batch(lake, _TABLE, lines, partial(route_lines, lake), pace)
+    return for_each_batch(lake, _TABLE, with_first_numbers(lines), partial(route_lines, lake), pace)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopstrata.functions.text import UNKNOWN
 from shopstrata.operators.sessions import SESSION_GAP_SECS
 from shopstrata.sources.lakehouse import GOLD, Lakehouse
-from shopstrata.streaming.events import as_wall_clock, landed_events, timely_events
+from shopstrata.streaming.events import as_wall_clock, landed_deliveries, timely_events
 from shopstrata.streaming.queries import Pace, append_to_table
 
 HOURLY_TRAFFIC = "live_hourly_traffic"
@@ -95,17 +95,17 @@ def cart_conversions(landed: DataFrame) -> DataFrame:
 
 def start_hourly_traffic(lake: Lakehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Append each hour's traffic to its gold table when the hour has closed."""
-    hours = hourly_traffic(landed_events(lake, pace))
+    hours = hourly_traffic(landed_deliveries(lake, pace))
     return append_to_table(lake, GOLD, HOURLY_TRAFFIC, hours, pace)
 
 
 def start_sessions(lake: Lakehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Append each visit to its gold table when no timely event can extend it any more."""
-    sessions = closed_sessions(landed_events(lake, pace))
+    sessions = closed_sessions(landed_deliveries(lake, pace))
     return append_to_table(lake, GOLD, SESSIONS, sessions, pace)
 
 
 def start_cart_conversions(lake: Lakehouse, pace: Pace = Pace()) -> StreamingQuery:
     """Append matches as they happen, and unbought additions when their half hour is over."""
-    conversions = cart_conversions(landed_events(lake, pace))
+    conversions = cart_conversions(landed_deliveries(lake, pace))
     return append_to_table(lake, GOLD, CART_CONVERSIONS, conversions, pace)

@@ -17,7 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shopstrata.sources.schemas import EVENT_TYPES, PAYMENT_TYPES, SOURCE_SCHEMAS
+from shopstrata.sources.schemas import EVENT_TYPES, OPTIONAL_SCHEMAS, PAYMENT_TYPES, SOURCE_SCHEMAS
 
 TEXTS = [
     *(None, "", "  ", " Padded ", "padded", "tab\there\t", "two\nlines", "crlf\r\nend", "cr\ronly"),
@@ -182,7 +182,7 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         return (
             draw.randrange(-3, 110),
             pick("user_1", None, "stranger", *draw.sample(USERS, 5)),
-            pick("created", " DELIVERED", "lost", "", None),
+            pick("created", " DELIVERED", "lost", "", None, "Canceled ", "shipped"),
             method,
             *(maybe_moment() for _ in range(4)),
             pick(None, date(2024, 7, 1), moment().date()),
@@ -226,12 +226,13 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         "market_reviews": draw.table(120, (0, 1), review),
         "retail_lines": _retail_lines(draw),
         "review_feed": _review_feed(draw),
+        "order_cancellations": [(draw.randrange(80), draw.maybe_moment(), None) for _ in range(90)],
     }
 
 
 def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
     """Write every source table to ``folder``; those missing from ``rows`` are empty."""
-    for name, ddl in SOURCE_SCHEMAS.items():
+    for name, ddl in (SOURCE_SCHEMAS | OPTIONAL_SCHEMAS).items():
         schema = to_arrow_schema(StructType.fromDDL(ddl))
         records = [dict(zip(schema.names, row, strict=True)) for row in rows.get(name, [])]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")

@@ -11,16 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.runtime import map_concurrently
-from shopstrata.sources.schemas import SOURCE_SCHEMAS
+from shopstrata.sources.schemas import OPTIONAL_SCHEMAS, SOURCE_SCHEMAS
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run SQL with every source table of ``folder`` as a view."""
     with duckdb.connect() as connection:
-        for name in SOURCE_SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for name in SOURCE_SCHEMAS | OPTIONAL_SCHEMAS:
+            if (path := Path(folder, f"{name}.parquet")).exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

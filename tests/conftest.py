@@ -36,15 +36,21 @@ def spark():
     return session
 
 
+def _tables(scale: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(folder, scale))
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
     """Tables with enough rows to judge a model or an estimate."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -12,11 +12,13 @@ from hypothesis import strategies as st
 from shopstrata.bronze.clickstream import ingest_clickstream
 from shopstrata.bronze.csv_sources import ingest_csv, ingest_csv_sources
 from shopstrata.bronze.fill_rates import column_fill
+from shopstrata.bronze.landed_keys import landed_keys
 from shopstrata.bronze.loads import INGESTED_AT, attempt, quarantine_of
 from shopstrata.bronze.review_feed import ingest_review_feed
-from shopstrata.config import CsvGroup, CsvSource
+from shopstrata.config import CsvGroup, CsvSource, ReviewFeedSource
+from shopstrata.landing.review_lines import review_feed_cap
 from shopstrata.runtime import session_settings
-from shopstrata.sources import csv_files
+from shopstrata.shop import Shop
 from shopstrata.sources.csv_files import read_csv, sanitize_names
 from shopstrata.sources.json_lines import read_numbered_lines
 from shopstrata.sources.lakehouse import BRONZE, Lakehouse
@@ -26,6 +28,7 @@ from tests.comparison import sorted_rows
 from tests.landing_files import csv_text, land
 
 NOTES = CsvSource("notes", "id int, note string")
+PLACES = CsvSource("places", "city string")
 
 
 def stored(lake, table, *columns):
@@ -67,18 +70,33 @@ def test_free_text_keeps_every_character(lake, line_end):
     assert stored(lake, "notes") == [(number, text or None) for number, text in rows]
 
 
-@pytest.mark.parametrize(("last_note", "is_split"), [('say "hi"', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(
-    spark, lake, monkeypatch, last_note, is_split
-):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
+@pytest.mark.parametrize(("last_note", "multiline"), [('say "hi"', False), ("two\nlines", True)])
+def test_a_large_file_is_split_unless_fields_may_span_lines(spark, lake, last_note, multiline):
     rows = list(enumerate(["a, b"] * 99 + [last_note]))
     path = land(lake.config, "notes.csv", csv_text(["id", "note"], rows))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
-        records = read_csv(spark, path, NOTES.schema)
+        records = read_csv(spark, path, NOTES.schema, multiline=multiline)
         found = sorted_rows(records.selectExpr("id", "note", "spark_partition_id()"))
     assert [row[:2] for row in found] == rows
-    assert (len({task for *_, task in found}) > 1) == is_split
+    assert (len({task for *_, task in found}) == 1) == multiline
+
+
+@pytest.mark.parametrize(
+    "source",
+    [CsvSource("places"), replace(PLACES, multiline=False), PLACES],
+    ids=["inferred", "line by line", "multi-line"],
+)
+@pytest.mark.parametrize("more", ["", ",,", ',"' + "a\n" * 300 + '"'], ids=["fit", "unfit", "long"])
+def test_parts_load_only_if_their_headers_agree(lake, source, more):
+    source = replace(source, multiline=source.multiline or "\n" in more)
+    cells = ",x" * more.count(",")
+    land(lake.config, "places/1.csv", f"\N{BYTE ORDER MARK}city,state{more}\nrio,RJ{cells}\n")
+    land(lake.config, "places/2.csv", f"\N{BYTE ORDER MARK}city,state{more}\nnatal,RN{cells}\n")
+    load = partial(ingest_csv, lake, lake.config.landing_path("places"), source)
+    assert attempt("places", load).rows == 2
+    land(lake.config, "places/3.csv", f"state,city{more}\nBA,salvador{cells}\n")
+    assert attempt("places", load).outcome == "failed"
+    assert stored(lake, "places", "city", "state") == [("natal", "RN"), ("rio", "RJ")]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -171,7 +189,8 @@ def test_the_review_feed_keeps_every_key_and_accounts_for_every_line(lake):
     land(lake.config, lake.config.reviews.subpath, "\n".join(lines))
     load = ingest_review_feed(lake)
     assert (load.rows, load.skipped, load.quarantined) == (2, 1, 2)
-    columns = "line_no", "title", "rating", "size", "to_json(images)", "_other_keys['Title']"
+    others = "string(_other_keys['size'])", "to_json(images)", "string(_other_keys['Title'])"
+    columns = "line_no", "title", "rating", *others
     assert stored(lake, load.table, *columns) == [
         (1, "Fine", 4.0, "M", '[{"width":9}]', "Loud"),
         (3, "5", 4.5, None, None, None),
@@ -183,12 +202,59 @@ def test_appended_reviews_keep_the_columns_and_continue_the_numbering(lake):
     ingest_review_feed(lake, land(lake.config, "monday.jsonl", '{"rating": 4}\n'))
     tuesday = land(lake.config, "tuesday.jsonl", '{"rating": "good", "size": "M"}\n')
     load = ingest_review_feed(lake, tuesday, mode="append")
-    assert stored(lake, load.table, "line_no", "rating", "_other_keys") == [
-        (1, 4, []),
-        (2, None, [("rating", "good"), ("size", "M")]),
+    assert stored(lake, load.table, "line_no", "rating", "to_json(_other_keys)") == [
+        (1, 4, "{}"),
+        (2, None, '{"rating":"good","size":"M"}'),
     ]
 
 
+def test_hundreds_of_keys_are_all_kept_and_change_no_type(lake):
+    narrow = ingest_review_feed(lake, land(lake.config, "narrow.jsonl", "{}"))
+    types = lake.read(BRONZE, narrow.table).dtypes
+    extra = {f"key_{number:03}": number for number in range(200)}
+    path = land(lake.config, "wide.jsonl", json.dumps({"rating": 4, **extra}))
+    wide = ingest_review_feed(lake, path)
+    assert lake.read(BRONZE, wide.table).dtypes == types
+    ((rating, others),) = stored(lake, wide.table, "rating", "to_json(_other_keys)")
+    assert (rating, json.loads(others)) == (4, extra)
+
+
+def test_numbers_lose_no_digit_and_a_repeated_key_keeps_its_last_value(spark, lake):
+    values = ["-1e2", "1.50", "12345678901234567890.5", '{"a":[1.10,"2 \\"3"]}']
+    lines = "".join(f'{{"user_id": "first", "user_id": {value}}}\n' for value in values)
+    path, settings = land(lake.config, "numbers.jsonl", lines), spark.conf.getAll
+    for ingest in (ingest_review_feed, ingest_clickstream):
+        assert stored(lake, ingest(lake, path).table, "user_id") == list(zip(values))
+    assert spark.conf.getAll == settings
+
+
+def test_undeclared_event_keys_are_kept_and_reported(lake):
+    lines = [
+        '{"event_id": "a", "campaign" : "spring", "client": {"screen": {"width": 9}, "ad": true}}',
+        '{"event_id": "b", "Event_Id": 1, "tags": [1], "campaign": null}',
+        '{"event_id": "c", "referrer": "looks \\"like\\": {a} key"}',
+        '{"event_id": "d"}{"event_id": "on the same line"}',
+    ]
+    load = ingest_clickstream(lake, land(lake.config, "events.json", "\n\n".join(lines)))
+    assert (load.rows, load.quarantined) == (3, 1)
+    assert sorted_rows(landed_keys(lake.read(BRONZE, load.table))) == [
+        ("Event_Id", "number", 1, 1),
+        ("campaign", "string", 1, 1),
+        ("client.ad", "boolean", 1, 1),
+        ("client.screen.width", "number", 1, 1),
+        ("event_id", "string", 3, 3),
+        ("referrer", "string", 1, 1),
+    ]
+
+
+def test_capping_the_feed_leaves_its_own_source_whole(spark, lake):
+    lake = Lakehouse(spark, replace(lake.config, reviews=ReviewFeedSource(max_records=3)))
+    land(lake.config, lake.config.reviews.subpath, "{}\n" * 10)
+    ingest_review_feed(lake)
+    assert review_feed_cap(spark, Shop(lake)).count() == 3
+    assert ingest_review_feed(lake).rows == 10
+
+
 def test_lines_are_numbered_through_files_that_are_split_among_tasks(spark, lake):
     for name, numbers in (("b.txt", range(301, 401)), ("a.txt", range(1, 301))):
         land(lake.config, f"feed/{name}", "".join(f"{number}\n" for number in numbers))

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstrata.analytics.visits import summarize_sessions
-from shopstrata.gold import facts
+from shopstrata.gold import facts, mart
+from shopstrata.operators import skew
 from shopstrata.operators.ranking import top_k
 from shopstrata.runtime import session_settings
 from shopstrata.shop import FolderShop
@@ -41,6 +42,32 @@ def test_sessions_of_ordinary_users_are_found_and_summed_in_one_shuffle(shop, pl
     assert columns_read(plan)[0].isdisjoint({"referrer", "session_id", "received_at"})
 
 
+def test_hot_users_are_found_from_the_key_alone_and_read_once(shop, plan_of, monkeypatch):
+    counted = []
+
+    def one_hot_user(rows, keys):
+        counted.append(plan_of(rows))
+        return F.col("user_id") == "user_1"
+
+    monkeypatch.setattr(skew, "hot_key_test", one_hot_user)
+    plan = plan_of(facts.activity_rows(shop))
+    assert list(map(columns_read, counted)) == [[{"user_id"}]]
+    assert sum("event_time" in columns for columns in columns_read(plan)) == 1
+
+
+def test_the_mart_scans_the_orders_once(shop, plan_of, monkeypatch):
+    plans, checkpointed = [], mart.checkpointed
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(mart, "checkpointed", noted)
+    plans.append(plan_of(mart.customer_measures(shop)))
+    scans = [columns for plan in plans for columns in columns_read(plan)]
+    assert sum({"order_id", "customer_id"} <= columns for columns in scans) == 1
+
+
 def test_cleansing_reads_only_what_the_job_uses(shop, plan_of):
     plan = plan_of(shop.products().select("product_id", "brand"))
     assert columns_read(plan) == [{"product_id", "brand", "exported_at"}]

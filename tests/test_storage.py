@@ -5,68 +5,143 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
-from shopstrata.sources.batch_tables import BatchTable, MergeTable, later_wins
+from shopstrata.config import SchemaNames
+from shopstrata.sources import files
+from shopstrata.sources.batch_tables import BatchTable, latest_per_key
 from shopstrata.sources.lakehouse import GOLD, Lakehouse
 from tests.comparison import sorted_rows
 
 ORDERS = "key int, state string, exported_at int"
-LATER_WINS = later_wins(["state", "exported_at"])
+SALES = "sale int, month string"
 
 
-def test_setting_up_twice_does_no_harm(lake):
+def in_a_new_catalog(lake: Lakehouse) -> Lakehouse:
+    """The same folders under schema names that the catalog hasn't seen, as in a new session."""
+    unseen_schemas = f"{lake.config.schema_prefix}again_"
+    return Lakehouse(lake.spark, replace(lake.config, schema_prefix=unseen_schemas))
+
+
+def failing_at_the_end(spark):
+    return spark.range(0, 5000, numPartitions=2).selectExpr(
+        "int(id) AS key", "IF(id = 4999, raise_error('stop'), 'paid') AS state", "2 AS exported_at"
+    )
+
+
+def test_setting_up_twice_does_no_harm(spark, lake):
+    lake = Lakehouse(spark, replace(lake.config, schemas=SchemaNames(gold="serving")))
     lake.set_up()
     names = [row.name.removeprefix(lake.config.schema_prefix) for row in lake.set_up().collect()]
-    assert names == ["bronze", "silver", "gold"]
+    assert names == ["bronze", "silver", "serving"]
     assert Path(lake.config.landing_path()).is_dir()
 
 
 def test_a_new_catalog_finds_stored_tables_and_their_partitions(spark, lake, table):
     rows = [(1, "2024-01"), (2, "2024-02")]
-    written = lake.write(GOLD, "sales", table("sale int, month string", rows), partition_by="month")
-    assert written.rows == 2
-    unseen_schemas = f"{lake.config.schema_prefix}again_"
-    reopened = Lakehouse(spark, replace(lake.config, schema_prefix=unseen_schemas))
+    assert lake.write(GOLD, "sales", table(SALES, rows), partition_by="month").rows == 2
+    reopened = in_a_new_catalog(lake)
     assert sorted_rows(reopened.read(GOLD, "sales")) == rows
+    assert sorted_rows(spark.table(reopened.table_name(GOLD, "sales"))) == rows
     with pytest.raises(LookupError):
         reopened.read(GOLD, "absent")
 
 
+def test_sql_sees_each_overwrite_and_append(spark, lake):
+    counts = []
+    for size, mode in ((3, "overwrite"), (2, "append"), (1, "overwrite")):
+        Lakehouse(spark, lake.config).write(GOLD, "numbers", spark.range(size), mode=mode)
+        counts.append(spark.table(lake.table_name(GOLD, "numbers")).count())
+    assert counts == [3, 5, 1]
+
+
+@pytest.mark.parametrize("mode", ["overwrite", "append"])
+def test_a_failed_write_leaves_the_earlier_rows(spark, lake, table, mode):
+    with pytest.raises(PySparkException):
+        lake.write(GOLD, "orders", failing_at_the_end(spark), mode=mode)
+    assert not lake.exists(GOLD, "orders")
+    lake.write(GOLD, "orders", table(ORDERS, [(1, "new", 1)]))
+    with pytest.raises(PySparkException):
+        lake.write(GOLD, "orders", failing_at_the_end(spark), mode=mode)
+    assert sorted_rows(spark.table(lake.table_name(GOLD, "orders"))) == [(1, "new", 1)]
+    assert sorted_rows(in_a_new_catalog(lake).read(GOLD, "orders")) == [(1, "new", 1)]
+
+
+def test_two_roots_with_the_same_schema_names_stay_apart(spark, lake, tmp_path):
+    other = Lakehouse(spark, replace(lake.config, root=str(tmp_path / "other")))
+    lake.write(GOLD, "numbers", spark.range(3))
+    assert not other.exists(GOLD, "numbers")
+    other.write(GOLD, "numbers", spark.range(7))
+    assert [each.read(GOLD, "numbers").count() for each in (lake, other)] == [3, 7]
+    assert spark.table(lake.table_name(GOLD, "numbers")).count() == 3
+
+
+def test_a_run_removes_only_the_versions_that_it_wrote(spark, lake, monkeypatch):
+    lake.write(GOLD, "numbers", spark.range(1))
+    from_an_earlier_run = lake.data_path(GOLD, "numbers")
+    monkeypatch.setattr(files, "_made_by_this_run", set())
+    lake.write(GOLD, "numbers", spark.range(2))
+    lake.write(GOLD, "numbers", spark.range(3))
+    assert lake.superseded_folders(GOLD) == [from_an_earlier_run]
+
+
+@pytest.mark.parametrize("finished_writes", [0, 1, 2, 3])
+def test_a_stopped_rewrite_shows_a_moved_row_once(lake, table, monkeypatch, finished_writes):
+    before, after = [(1, "a"), (2, "b"), (3, None)], [(1, "a"), (2, "c"), (3, None)]
+    lake.write(GOLD, "sales", table(SALES, before), partition_by="month")
+    save, saved = DataFrameWriter.save, []
+
+    def save_then_stop(*arguments, **options):
+        if len(saved) < finished_writes:
+            saved.append(save(*arguments, **options))
+        if len(saved) == finished_writes:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "save", save_then_stop)
+        lake.rewrite(GOLD, "sales", table(SALES, [(2, "c")]), ["b", "c"])
+    expected = after if finished_writes > 1 else before
+    assert sorted_rows(in_a_new_catalog(lake).read(GOLD, "sales")) == expected
+    lake.write(GOLD, "sales", table(SALES, [(4, "b")]), mode="append")
+    assert sorted_rows(lake.read(GOLD, "sales")) == [*expected, (4, "b")]
+
+
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path, table):
-    batches = BatchTable(spark, str(tmp_path), "value int")
-    batches.append(1, table("value int", [(1,)]))
-    batches.append(1, table("value int", [(99,)]))
-    (tmp_path / "batch=2").mkdir()
-    # A made-up remnant of a stopped write.
-    (tmp_path / "batch=2" / "part-0.parquet").write_text("cut off")
-    assert sorted_rows(batches.read()) == [(1,)]
-    batches.append(2, table("value int", [(2,)]))
-    assert sorted_rows(batches.read()) == [(1,), (2,)]
-
-
-def test_merges_keep_the_latest_rows_across_snapshots(spark, tmp_path, table):
-    orders = MergeTable(spark, str(tmp_path), ORDERS, ["key"], snapshot_every=2)
-    loads = [
-        [(1, "new", 5), (2, "new", 5)],
-        [(1, None, 6), (2, "late", 4)],
-        [(2, "same time", 5), (3, "new", 1)],
-    ]
-    for number, load in enumerate(loads, start=1):
-        orders.merge(number, table(ORDERS, load), LATER_WINS)
-    orders.merge(3, table(ORDERS, [(4, "replayed", 9)]), LATER_WINS)
-    assert sorted_rows(orders.read()) == [(1, None, 6), (2, "new", 5), (3, "new", 1)]
-    assert sorted_rows(orders.changes(2)) == [(1, None, 6)]
+    orders = BatchTable(spark, str(tmp_path), ORDERS)
+    orders.append(1, table(ORDERS, [(1, "new", 1)]))
+    orders.append(1, table(ORDERS, [(99, "replayed", 1)]))
+    with pytest.raises(PySparkException):
+        orders.append(2, failing_at_the_end(spark))
+    assert (sorted_rows(orders.read()), orders.last_number()) == ([(1, "new", 1)], 1)
+    orders.append(2, table(ORDERS, [(2, "new", 1)]))
+    assert orders.read().count() == 2
     with pytest.raises(ValueError, match="can't follow"):
-        orders.merge(0, table(ORDERS, []), LATER_WINS)
+        orders.append(0, table(ORDERS, []))
 
 
-def test_a_stopped_merge_leaves_the_previous_state(spark, tmp_path, table):
-    orders = MergeTable(spark, str(tmp_path), ORDERS, ["key"])
-    orders.merge(1, table(ORDERS, [(1, "new", 1)]), LATER_WINS)
-    failing = spark.range(4).selectExpr(
-        "int(id) AS key", "IF(id = 3, raise_error('stop'), 'paid') AS state", "2 AS exported_at"
-    )
-    with pytest.raises(PySparkException, match="stop"):
-        orders.merge(2, failing, LATER_WINS)
-    assert sorted_rows(orders.read()) == [(1, "new", 1)]
-    assert orders.next_number() == 2
+def test_merges_keep_the_latest_rows_across_folds(spark, tmp_path, table):
+    merge = latest_per_key("key", "exported_at")
+    orders = BatchTable(spark, str(tmp_path), ORDERS, merge, fold_at=2)
+    loads = [[], [(1, "new", 5), (2, "new", 5)], [(1, None, 6), (2, "late", 4)], [(3, "new", 1)]]
+    for number, load in enumerate(loads):
+        orders.append(number, table(ORDERS, load))
+    assert sorted_rows(orders.read()) == [(1, None, 6), (2, "new", 5), (3, "new", 1)]
+    assert sorted_rows(orders.read(since=3)) == [(3, "new", 1)]
+
+
+def test_small_batches_never_touch_a_large_table_and_leave_few_folders(spark, tmp_path):
+    def exports(first: int, end: int):
+        keys = spark.range(first, end, numPartitions=1)
+        return keys.selectExpr("int(id) AS key", "uuid() AS state", f"{end} AS exported_at")
+
+    orders = BatchTable(spark, str(tmp_path), ORDERS, latest_per_key("key", "exported_at"))
+    orders.append(0, exports(1000, 21_000))
+    (large,) = tmp_path.glob("data-*/*.parquet")
+    content = large.read_bytes()
+    # Any attempt to read the large file would now fail.
+    large.write_bytes(bytes(len(content)))
+    for number in range(1, 101):
+        orders.append(number, exports(number, number + 2))
+        assert len(list(tmp_path.glob("data-*"))) <= 20
+    large.write_bytes(content)
+    assert orders.read().count() == 20_101

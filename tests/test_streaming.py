@@ -1,6 +1,8 @@
 """Streaming jobs, restarted after every delivery. Their input is made up for the tests."""
 
+import os
 import shutil
+import time
 import uuid
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -12,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from shopstrata.runtime import session_settings
 from shopstrata.sources.lakehouse import BRONZE, GOLD, Lakehouse
 from shopstrata.streaming import ingest, orders, profiles, reviews, windows
-from shopstrata.streaming.events import land_heartbeat
+from shopstrata.streaming.events import follow, land_heartbeat
 from shopstrata.streaming.queries import Pace
 from tests.comparison import sorted_rows
 from tests.landing_files import csv_text, json_lines, land
@@ -67,6 +69,42 @@ def test_every_file_is_ingested_once(lake):
     assert sorted_rows(stored.select("event_id", "run_no")) == [("a", 1), ("a", 1), ("b", 2)]
 
 
+def test_a_file_dated_a_month_back_is_ingested_once_with_its_new_keys(lake):
+    start = ingest.start_clickstream_ingest
+    run(lake, start, event("a", 0))
+    restored = land(lake.config, "clickstream/old.json", json_lines([event("b", 1) | {"ad": 7}]))
+    os.utime(restored, (time.time() - 30 * 86_400,) * 2)
+    run(lake, start)
+    run(lake, start)
+    stored = lake.read(BRONZE, ingest.STREAMED_EVENTS)
+    found = sorted_rows(stored.selectExpr("event_id", "to_json(_other_keys)"))
+    assert found == [("a", None), ("b", '{"ad":7}')]
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        windows.start_hourly_traffic,
+        windows.start_sessions,
+        windows.start_cart_conversions,
+        reviews.start_review_routing,
+    ],
+)
+def test_jobs_that_depend_on_arrival_order_refuse_to_cut_a_delivery(lake, start):
+    with pytest.raises(ValueError, match="max_files"):
+        start(lake, Pace(max_files=1))
+
+
+def test_events_that_a_windowed_job_leaves_out_are_counted(spark, lake):
+    settings = spark.conf.getAll
+    run(lake, windows.start_sessions, event("a", 500))
+    unstamped = event("c", 501) | {"received_at": None}
+    land(lake.config, "clickstream/more.json", json_lines([event("b", 0), unstamped, unstamped]))
+    left_out = follow(windows.start_sessions(lake))
+    assert left_out == {"untimely": 2, "behind_watermark": 1}
+    assert spark.conf.getAll == settings
+
+
 def test_hours_are_written_when_closed_and_a_future_clock_loses_nothing(lake):
     start = windows.start_hourly_traffic
     run(lake, start, event("a", 5), event("future", 5000, received=6), event("b", 119))
@@ -91,7 +129,7 @@ def test_a_damaged_state_file_stops_the_job(lake, tmp_path):
     with pytest.raises(StreamingQueryException, match="CANNOT_LOAD_STATE_STORE") as stop:
         run(elsewhere, windows.start_sessions, event("b", 1))
     with session_settings(lake.spark, {"spark.sql.pyspark.jvmStacktrace.enabled": True}):
-        assert "ChecksumException" in str(stop.value)
+        assert "CHECKSUM_VERIFICATION_FAILED" in str(stop.value)
 
 
 def test_an_event_out_of_order_joins_two_sessions(lake):
@@ -130,7 +168,7 @@ def test_profiles_follow_event_time_and_publish_only_changes(lake):
     changed = ("user_1", at(-9000), at(30), at(30), None, 1)
     unchanged = ("user_2", at(20), at(20), None, "prod_1", 0)
     assert sorted_rows(profiles.read_profiles(lake)) == [changed, unchanged]
-    assert sorted_rows(profiles.read_profiles(lake, changed_in=1)) == [changed]
+    assert sorted_rows(profiles.read_profiles(lake, changed_since=1)) == [changed]
 
 
 def test_an_older_order_export_only_moves_the_first_export_time(lake):
