@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.keys import date_key
 from shopstrata.functions.measures import count_total, total_or_zero
-from shopstrata.functions.text import or_unknown
+from shopstrata.functions.text import lower_trimmed, or_unknown
 from shopstrata.functions.times import days_between, month_label
 from shopstrata.gold.dimensions import CUSTOMER
 from shopstrata.gold.facts import FACT_MONTH, Fact, publish_fact, with_members
-from shopstrata.operators.joins import union_all
+from shopstrata.operators.joins import lookup, union_all
 from shopstrata.operators.ranges import days_spanned
 from shopstrata.runtime import checkpointed
 from shopstrata.shop import Shop, open_shop
@@ -21,8 +21,16 @@ from shopstrata.sources.lakehouse import GOLD
 OPEN_STATES = {
     "awaiting_approval": ("purchased", "approved"),
     "awaiting_shipment": ("approved", "shipped"),
-    "in_transit": ("shipped", "delivered"),
-    "overdue": ("promise_broken", "delivered"),
+    "in_transit": ("shipped", "closed"),
+    "overdue": ("promise_broken", "closed"),
+}
+
+# The statuses by which an export shows that a milestone has been reached.
+_MILESTONE_STATUSES = {
+    "approved": ["approved"],
+    "shipped": ["shipped"],
+    "delivered": ["delivered"],
+    "canceled": ["canceled", "unavailable"],
 }
 
 
@@ -70,27 +78,51 @@ def fact_order_fulfilment(spark: SparkSession, source: str | Shop) -> DataFrame:
     return publish_fact(spark, source, FULFILMENT)
 
 
-def _milestone_days(orders: DataFrame) -> DataFrame:
-    """The milestones' days, in order: none precedes the purchase, and each implies those before."""
+def milestone_days(orders: DataFrame, exports: DataFrame, notices: DataFrame) -> DataFrame:
+    """The milestones' days, in order: none precedes the purchase, and each implies those before.
 
-    def not_before_purchase(day: Column) -> Column:
-        return F.when(day.isNotNull(), F.greatest(day, F.to_date("purchased_at")))
+    A milestone without a time counts from the first export that shows its status. An order that is
+    now canceled or unavailable closed with that export, or with an earlier cancellation notice.
+    """
+    status = lower_trimmed("order_status")
+    first_shown = exports.groupBy("order_id").agg(
+        *(
+            F.min(F.when(status.isin(statuses), F.col("exported_at"))).alias(f"shown_{milestone}")
+            for milestone, statuses in _MILESTONE_STATUSES.items()
+        )
+    )
+    first_notices = (
+        lookup(notices, orders, "order_id", "inner")
+        .where("canceled_at >= purchased_at")
+        .groupBy("order_id")
+        .agg(F.min("canceled_at").alias("canceled_at"))
+    )
+
+    def day_of(moment: Column) -> Column:
+        return F.when(moment.isNotNull(), F.greatest(F.to_date(moment), F.to_date("purchased_at")))
 
     approved, shipped, delivered = (
-        not_before_purchase(F.to_date(name))
-        for name in ("approved_at", "shipped_at", "delivered_at")
+        day_of(F.coalesce(f"{milestone}_at", f"shown_{milestone}"))
+        for milestone in ("approved", "shipped", "delivered")
     )
-    promise_broken = not_before_purchase(F.date_add("promised_date", 1))
-    return orders.select(
-        F.to_date("purchased_at").alias("purchased"),
-        F.least(approved, shipped, delivered).alias("approved"),
-        F.least(shipped, delivered).alias("shipped"),
-        F.least(promise_broken, delivered).alias("promise_broken"),
-        delivered.alias("delivered"),
+    is_canceled = F.col("order_status").isin(_MILESTONE_STATUSES["canceled"])
+    canceled = day_of(F.when(is_canceled, F.least("canceled_at", "shown_canceled")))
+    closed = F.least(delivered, canceled)
+    return (
+        orders.dropna(subset="purchased_at")
+        .join(first_shown, "order_id")
+        .join(first_notices, "order_id", "left")
+        .select(
+            F.to_date("purchased_at").alias("purchased"),
+            F.least(approved, shipped, closed).alias("approved"),
+            F.least(shipped, closed).alias("shipped"),
+            F.least(day_of(F.date_add("promised_date", 1)), closed).alias("promise_broken"),
+            closed.alias("closed"),
+        )
     )
 
 
-def backlog_rows(orders: DataFrame) -> DataFrame:
+def backlog_rows(milestones: DataFrame) -> DataFrame:
     """The orders in each of the ``OPEN_STATES`` at the end of each day, first to last purchase.
 
     An order adds 1 on the day it enters a state and takes 1 off on the day it leaves, so it costs
@@ -100,12 +132,8 @@ def backlog_rows(orders: DataFrame) -> DataFrame:
         f"'{state}', {begin}, 1, '{state}', {end}, -1"
         for state, (begin, end) in OPEN_STATES.items()
     )
-    live = orders.dropna(subset="purchased_at").where(
-        "(order_status IN ('canceled', 'unavailable')) IS NOT TRUE"
-    )
     changes = checkpointed(
-        _milestone_days(live)
-        .selectExpr(f"stack({2 * len(OPEN_STATES)}, {steps}) AS (state, day, change)")
+        milestones.selectExpr(f"stack({2 * len(OPEN_STATES)}, {steps}) AS (state, day, change)")
         .groupBy("state", "day")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("entered"))
     )
@@ -127,4 +155,6 @@ def backlog_rows(orders: DataFrame) -> DataFrame:
 def fact_order_backlog(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Store each day's orders awaiting approval, awaiting shipment, in transit and overdue."""
     shop = open_shop(spark, source)
-    return shop.lake.store(GOLD, "fact_order_backlog", backlog_rows(shop.orders()))
+    notices = shop.optional("order_cancellations")
+    milestones = milestone_days(shop.orders(), shop.raw("market_orders"), notices)
+    return shop.lake.store(GOLD, "fact_order_backlog", backlog_rows(milestones))
