@@ -1,7 +1,7 @@
 """The extra units and revenue that each promotion caused.
 
 Lines with a code overstate a promotion, as many would have been bought anyway. To find the share
-that was extra, each category's sales from the code's first to its last day are modelled as
+that was extra, each category's sales during the promotion are modelled as
 
     units = season * baseline units + extra share * coded units
 
@@ -13,6 +13,9 @@ counts as much as it is precise:
   this exposure doesn't rise just because a category happened to sell well.
 * Across time. The whole shop should outgrow its baseline. This is all there is for a code that is
   used evenly everywhere, and it is weak, since the season isn't known.
+
+A promotion runs as its calendar says. Without one it runs over the days on which its code was in
+dense use, so a stray redemption long after doesn't stretch it.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from shopstrata.analytics.revenue import purchased_lines, with_category
 from shopstrata.functions.flags import first_flag
 from shopstrata.functions.measures import money_total, ratio
+from shopstrata.functions.text import upper_trimmed
 from shopstrata.operators.joins import lookup, union_all
 from shopstrata.runtime import checkpointed
 from shopstrata.shop import Shop, open_shop
@@ -30,6 +34,9 @@ from shopstrata.shop import Shop, open_shop
 BASELINE_DAYS = 28
 MIN_BASELINE_DAYS = 14
 
+# Use is dense from this share of a code's usual orders per day.
+DENSE_SHARE = 0.25
+
 # How far from 0 the extra share is thought likely to lie before any sales are seen.
 PRIOR_SHARE_ERROR = 0.5
 
@@ -49,7 +56,12 @@ def _daily_sales(lines: DataFrame) -> DataFrame:
         .groupBy(*cell, "order_id")
         .agg(F.count("*").alias("size"), *amounts)
         .groupBy(*cell)
-        .agg(F.expr("sum(size) AS units"), F.expr("sum(pow(size, 2)) AS variance"), *amounts)
+        .agg(
+            F.expr("count(*) AS orders"),
+            F.expr("sum(size) AS units"),
+            F.expr("sum(pow(size, 2)) AS variance"),
+            *amounts,
+        )
         .withColumn("scope", F.expr("explode(array(array(category), array()))"))
     )
 
@@ -68,21 +80,64 @@ def _running_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def _promotions(sales: DataFrame) -> DataFrame:
-    """Each code's days of use and coded sales, and its baseline as far as the shop was open.
+def _days_of_dense_use(sales: DataFrame) -> DataFrame:
+    """Per code, the ``first_day`` and ``last_day`` of the stretch in which it was used densely.
+
+    The usual rate is that of the middle half of its orders. Each day costs a share of that rate,
+    and the stretch whose orders exceed its cost the most is taken.
+    """
+    code = Window.partitionBy("promotion_code")
+    so_far = code.orderBy("day")
+    total = F.sum("orders").over(code)
+    lower, upper = (
+        F.min(F.when(F.col("reached") >= share * F.col("total"), F.col("day"))).over(code)
+        for share in (0.25, 0.75)
+    )
+    daily_cost = DENSE_SHARE * (F.col("total") / 2) / (F.datediff(upper, lower) + 1)
+    level_before = F.expr("reached - orders - daily_cost * unix_date(day)").alias("level")
+    gain = "reached - daily_cost * (unix_date(day) + 1) - start.level"
+    return (
+        sales.where("promotion_code IS NOT NULL AND size(scope) = 0")
+        .groupBy("promotion_code", "day")
+        .agg(F.sum("orders").alias("orders"))
+        .withColumns({"reached": F.sum("orders").over(so_far), "total": total})
+        .withColumn("daily_cost", daily_cost)
+        .withColumn("start", F.min(F.struct(level_before, "day")).over(so_far))
+        .groupBy("promotion_code")
+        .agg(F.expr(f"max(({gain} AS gain, start.day AS first_day, day AS last_day)) AS best"))
+        .select("promotion_code", "best.first_day", "best.last_day")
+    )
+
+
+def _schedule(sales: DataFrame, calendar: DataFrame | None) -> DataFrame:
+    """Each code's ``first_day`` and ``last_day``: as the ``calendar`` says, or else as derived."""
+    derived = _days_of_dense_use(sales)
+    if calendar is None:
+        return derived
+    shop_first, shop_last = (sales.select(bound("day")).scalar() for bound in (F.min, F.max))
+    given = (
+        calendar.where("first_day <= last_day")
+        .groupBy(upper_trimmed("promotion_code").alias("promotion_code"))
+        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+        .withColumn("first_day", F.greatest("first_day", shop_first))
+        .withColumn("last_day", F.least("last_day", shop_last))
+    )
+    return derived.join(given, "promotion_code", "anti").unionByName(given)
+
+
+def _promotions(sales: DataFrame, promoted: DataFrame) -> DataFrame:
+    """Each promotion's days and coded sales, and its baseline as far as the shop was open.
 
-    ``stretch`` is the days of use over those of the baseline, null if the baseline is too short.
+    ``stretch`` is its days over those of the baseline, null if the baseline is too short.
     """
     days = F.datediff("last_day", "first_day") + 1
     baseline_days = F.datediff("baseline_to", "baseline_from") + 1 - days
     has_baseline = baseline_days >= F.greatest(F.lit(MIN_BASELINE_DAYS), days / 4)
     shop_first, shop_last = (sales.select(bound("day")).scalar() for bound in (F.min, F.max))
     return (
-        sales.where("promotion_code IS NOT NULL AND size(scope) = 0")
-        .groupBy("promotion_code")
+        promoted.where("size(scope) = 0")
+        .groupBy("promotion_code", "first_day", "last_day")
         .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
             F.sum("units").alias("promoted_units"),
             money_total("net_amount").alias("promoted_revenue"),
             money_total("discount").alias("discount_total"),
@@ -93,7 +148,7 @@ def _promotions(sales: DataFrame) -> DataFrame:
     )
 
 
-def _periods(sales: DataFrame, promotions: DataFrame) -> DataFrame:
+def _periods(sales: DataFrame, promoted: DataFrame, promotions: DataFrame) -> DataFrame:
     """Per promotion and scope in which its code was used: the sales during it and in its baseline.
 
     A period's total is a difference of two running totals, so four days' rows are enough however
@@ -105,7 +160,7 @@ def _periods(sales: DataFrame, promotions: DataFrame) -> DataFrame:
         last_day, 1, -1,
         baseline_to, 0, 1) AS (day, during, baseline)"""
     probes = (
-        sales.groupBy("promotion_code", "scope")
+        promoted.groupBy("promotion_code", "scope")
         .agg(F.sum("units").alias("coded_units"))
         .join(promotions, "promotion_code")
         .selectExpr("promotion_code", "scope", "coded_units", "stretch", boundaries)
@@ -178,16 +233,21 @@ def _extra_shares(periods: DataFrame) -> DataFrame:
     )
 
 
-def estimate_uplift(lines: DataFrame) -> DataFrame:
-    """One row per promotion code of dated, categorized order lines.
+def estimate_uplift(lines: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """One row per promotion whose code was used during it, from dated, categorized order lines.
+
+    ``calendar`` may give any ``promotion_code`` its ``first_day`` and ``last_day``. Uses outside a
+    promotion's days count as ordinary sales.
 
     ``extra_revenue`` is what the extra units brought in, less the discounts on those that would
     have sold anyway. ``verdict`` says whether ``extra_units`` lies more than two standard errors
     from 0. A code in use nearly all the time has 'no_baseline' and no estimates.
     """
     sales = checkpointed(_daily_sales(lines))
-    promotions = checkpointed(_promotions(sales))
-    periods = checkpointed(_periods(sales, promotions.dropna(subset="stretch")))
+    scheduled = lookup(sales, _schedule(sales, calendar), "promotion_code", "inner")
+    promoted = checkpointed(scheduled.where("day BETWEEN first_day AND last_day"))
+    promotions = checkpointed(_promotions(sales, promoted))
+    periods = checkpointed(_periods(sales, promoted, promotions.dropna(subset="stretch")))
     estimates = {
         "extra_units": F.expr("extra_share * promoted_units"),
         "extra_units_error": F.expr("share_error * promoted_units"),
@@ -211,4 +271,5 @@ def estimate_uplift(lines: DataFrame) -> DataFrame:
 def promotion_uplift(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Estimate each promotion's extra units and net revenue, with the estimate's uncertainty."""
     shop = open_shop(spark, source)
-    return estimate_uplift(with_category(purchased_lines(shop), shop))
+    lines = with_category(purchased_lines(shop), shop)
+    return estimate_uplift(lines, shop.optional("promotion_calendar"))

@@ -180,12 +180,12 @@ def test_recommendations_run_short_only_when_products_run_out(spark, awkward_tab
     assert empty.empty
 
 
-def uplift_of(table, lines: list[tuple]) -> list:
+def uplift_of(table, lines: list[tuple], calendar=None) -> list:
     """The estimates for orders of one line each, sold for 10 after a discount of 1."""
     ddl = "order_id int, category string, purchased_at timestamp_ntz, promotion_code string"
     orders = table(ddl, [(number, *line) for number, line in enumerate(lines)])
     priced = orders.selectExpr("*", "10.0 AS net_amount", "1.0 AS discount")
-    return estimate_uplift(priced).orderBy("promotion_code").collect()
+    return estimate_uplift(priced, calendar).orderBy("promotion_code").collect()
 
 
 def test_uplift_finds_a_planted_effect_and_not_a_busy_season(table):
@@ -220,8 +220,23 @@ def test_codes_handed_out_at_random_show_no_uplift(table):
     assert abs(extra) <= 0.1 * promoted
 
 
-def test_uplift_finds_a_promotion_that_doubles_the_whole_shop(table):
+def doubled_sales() -> list[tuple]:
+    """Made-up sales that one code doubles, by 400 units, from the 1st to the 10th of February."""
     usual = [(name, datetime(2024, 1, 1) + timedelta(day)) for day in range(70) for name in "abcd"]
     promoted = [(*sale, "DOUBLE") for sale in usual if sale[1].month == 2 and sale[1].day <= 10]
-    (double,) = uplift_of(table, ([(*sale, None) for sale in usual] + promoted) * 10)
+    return ([(*sale, None) for sale in usual] + promoted) * 10
+
+
+@pytest.mark.parametrize("stray_days", [[], [2, 43, 55, 69]])
+def test_uplift_finds_a_promotion_that_doubles_the_shop_despite_stray_uses(table, stray_days):
+    strays = [("a", datetime(2024, 1, 1) + timedelta(day), "DOUBLE") for day in stray_days]
+    (double,) = uplift_of(table, doubled_sales() + strays)
+    assert (str(double.first_day), str(double.last_day)) == ("2024-02-01", "2024-02-10")
     assert (double.verdict, double.extra_units) == ("raised", pytest.approx(400, rel=0.1))
+
+
+def test_a_promotion_calendar_overrides_the_derived_period(table):
+    first, last = datetime(2024, 1, 30).date(), datetime(2024, 2, 5).date()
+    ddl = "promotion_code string, first_day date, last_day date"
+    (double,) = uplift_of(table, doubled_sales(), table(ddl, [(" double", first, last)]))
+    assert (double.first_day, double.last_day, double.promoted_units) == (first, last, 200)
