@@ -16,22 +16,29 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from shopstrata.bronze.csv_sources import outcome_report
+from shopstrata.bronze.landed_keys import landed_keys
 from shopstrata.config import load_config
 from shopstrata.gold.validation import VALIDATION_TABLE
 from shopstrata.incremental import customers, order_lines
 from shopstrata.jobs import BATCH_JOBS, STREAMS
 from shopstrata.landing.generator import land_clickstream
+from shopstrata.maintenance.compaction import TARGET_FILE_BYTES, compact_table
+from shopstrata.maintenance.retention import erase_dormant_customers, unerased_folders
 from shopstrata.plans.all_layers import run_all_layers
 from shopstrata.plans.ingestion import ingest_all, verify_ingestion
+from shopstrata.plans.refresh import refresh_stale_tables
 from shopstrata.quality.rules import load_rules
 from shopstrata.quality.source_checks import dq_rule_metrics
 from shopstrata.runtime import build_session
 from shopstrata.shop import FolderShop, Shop
-from shopstrata.sources.lakehouse import GOLD, SILVER, Lakehouse
+from shopstrata.sources.lakehouse import BRONZE, GOLD, LAYER_PURPOSES, SAVE_MODES, SILVER, Lakehouse
+from shopstrata.streaming.events import follow
 from shopstrata.streaming.queries import Pace
 
 SHOWN_ROWS = 40
-SAVE_MODES = ("overwrite", "append", "ignore", "errorifexists")
+
+# The options that only some jobs take, by the name of the job's parameter.
+_JOB_DATES = {"cutoff": "a model's first day to predict", "as_of": "the last day to monitor"}
 
 
 class FaultFound(Exception):
@@ -69,18 +76,58 @@ def _ingest(lake: Lakehouse, options: Namespace) -> None:
     _show(verify_ingestion(lake, outcomes))
 
 
-def _run(lake: Lakehouse, options: Namespace) -> None:
-    """Build every layer up to the validated mart, resuming the run if it was stopped."""
-    _show(run_all_layers(lake, options.run_id).orderBy("stage", "table_name"))
+def _require_valid_mart(lake: Lakehouse) -> None:
     checks = lake.read(GOLD, VALIDATION_TABLE).collect()
     if failed := [check.check_name for check in checks if not check.passed]:
         raise FaultFound(f"Mart checks failed: {', '.join(failed)}")
 
 
+def _run(lake: Lakehouse, options: Namespace) -> None:
+    """Build every layer up to the validated mart, resuming the run if it was stopped."""
+    _show(run_all_layers(lake, options.run_id).orderBy("stage", "table_name"))
+    _require_valid_mart(lake)
+
+
+def _refresh(lake: Lakehouse, options: Namespace) -> None:
+    """Rebuild the silver and gold tables that are missing or behind a reloaded source."""
+    print(*refresh_stale_tables(_shop(lake, options)), sep="\n")
+    _require_valid_mart(lake)
+
+
+def _compact(lake: Lakehouse, options: Namespace) -> None:
+    """Merge a table's small files."""
+    partitions = compact_table(lake, options.layer, options.table, options.target_mib << 20)
+    print(f"Compacted {len(partitions)} partitions of {options.table}")
+
+
+def _erase(lake: Lakehouse, options: Namespace) -> None:
+    """Erase from bronze the customers who haven't been active since a given time."""
+    _show(erase_dormant_customers(lake, options.active_since))
+    if folders := unerased_folders(lake):
+        raise FaultFound(f"Delete these superseded folders to finish: {', '.join(folders)}")
+
+
+def _superseded(lake: Lakehouse, options: Namespace) -> None:
+    """List the data folders that earlier runs wrote and that no table needs any more."""
+    for layer in LAYER_PURPOSES:
+        for path in lake.superseded_folders(layer):
+            print(path)
+
+
+def _keys(lake: Lakehouse, options: Namespace) -> None:
+    """Count every key, announced or not, that a bronze table of web events holds."""
+    keys = landed_keys(lake.read(BRONZE, options.table or lake.config.clickstream.table))
+    for key in keys.orderBy("key_path").toLocalIterator():
+        print(*key, sep="\t")
+
+
+def _job_dates(options: Namespace) -> dict[str, date]:
+    return {name: day for name in _JOB_DATES if (day := getattr(options, name, None))}
+
+
 def _job(lake: Lakehouse, options: Namespace) -> None:
     """Run one batch job and show its result."""
-    parameters = {"cutoff": options.cutoff} if options.cutoff else {}
-    result = BATCH_JOBS[options.name](lake.spark, _shop(lake, options), **parameters)
+    result = BATCH_JOBS[options.name](lake.spark, _shop(lake, options), **_job_dates(options))
     _show(lake.store(GOLD, options.save_as, result) if options.save_as else result)
 
 
@@ -95,8 +142,7 @@ def _check(lake: Lakehouse, options: Namespace) -> None:
 def _upsert_customers(lake: Lakehouse, options: Namespace) -> None:
     """Merge the raw customer exports into the table of current customers."""
     load_no = customers.upsert_customers(lake, _shop(lake, options).raw("market_customers"))
-    changed = customers.current_customers(lake).changes(load_no).count()
-    print(f"Load {load_no} inserted or replaced {changed} customers")
+    print(f"Merged load {load_no}")
 
 
 def _refresh_order_lines(lake: Lakehouse, options: Namespace) -> None:
@@ -112,7 +158,7 @@ def _refresh_order_lines(lake: Lakehouse, options: Namespace) -> None:
 def _stream(lake: Lakehouse, options: Namespace) -> None:
     """Run a streaming job from its checkpoint."""
     pace = Pace(options.interval, options.max_files, options.state_partitions)
-    STREAMS[options.name](lake, pace).awaitTermination()
+    follow(STREAMS[options.name](lake, pace))
 
 
 def _summary(function: Callable) -> str:
@@ -142,11 +188,13 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--clickstream-only", action="store_true", help="skip the public sources")
 
     command("run", _run).add_argument("run_id", help="a name for the run, such as its date")
+    command("refresh", _refresh, reads_sources=True)
 
     job = command("job", _job, reads_sources=True)
     job.add_argument("name", choices=BATCH_JOBS, metavar="name", help="as shown by 'list'")
     job.add_argument("--save-as", metavar="TABLE", help="also store the result as this gold table")
-    job.add_argument("--cutoff", type=date.fromisoformat, help="a model's first day to predict")
+    for name, meaning in _JOB_DATES.items():
+        job.add_argument(f"--{name.replace('_', '-')}", type=date.fromisoformat, help=meaning)
 
     check = command("check", _check, reads_sources=True)
     check.add_argument("rules", help="a YAML or JSON list of rules")
@@ -156,6 +204,14 @@ def _parser() -> ArgumentParser:
     refresh = command("refresh-order-lines", _refresh_order_lines, reads_sources=True)
     refresh.add_argument("since", type=datetime.fromisoformat, help="the first new export's time")
 
+    compact = command("compact", _compact)
+    compact.add_argument("layer", choices=LAYER_PURPOSES)
+    compact.add_argument("table")
+    compact.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES >> 20)
+    command("erase-dormant", _erase).add_argument("active_since", type=datetime.fromisoformat)
+    command("superseded", _superseded)
+    command("keys", _keys).add_argument("table", nargs="?", help="by default the batch load's")
+
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="keep running with this trigger, such as '30 seconds'")
@@ -173,9 +229,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
             for name, job in jobs.items():
                 print(f"{kind} {name}: {_summary(job)}")
         return 0
-    if options.command == "job" and options.cutoff:
-        if "cutoff" not in inspect.signature(BATCH_JOBS[options.name]).parameters:
-            parser.error(f"{options.name} takes no cutoff")
+    for name in _job_dates(options):
+        if name not in inspect.signature(BATCH_JOBS[options.name]).parameters:
+            parser.error(f"{options.name} takes no {name}")
     try:
         config = load_config(options.config, root=options.root)
     except (OSError, TypeError, ValueError) as error:
