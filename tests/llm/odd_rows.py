@@ -14,7 +14,7 @@ ODD_ROWS = [
     (6, "One id", "a"),
     (6, "and two different texts", None),
     (None, "A text without an id\nThis row is there twice.", "a"),
-    (-7, "﻿Über 😀 東京。 \x00 İ", "é"),
+    (-7, "\ufeffÜber 😀 東京。\xa0\x00 İ", "é"),
     (2**62 + 1, "x" * 50_000, "b"),
 ]
 

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import cycle
 
 import pytest
 

@@ -19,7 +19,7 @@ from shopstrata.llm.tokenizing import ID_TYPE, Encoder, tokenizer_file
 from tests.comparison import sorted_rows
 from tests.llm.odd_rows import ODD_ROWS
 
-FRAGMENTS = [*" \n\r\t.,'sa1é  \x1c\x85“😀", "  ", "re", "<|endoftext|>"]
+FRAGMENTS = [*" \n\r\t.,'sa1é\xa0\u2003\x1c\x85“😀", "  ", "re", "<|endoftext|>"]
 
 
 @cache

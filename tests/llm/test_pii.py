@@ -36,10 +36,10 @@ def test_patterns_find_what_their_plain_forms_find(documents):
 
 def test_terms_are_generalised_where_that_is_safe_and_else_removed(documents):
     ordinary = [f"spring in the town number{number}" for number in range(60)]
-    exposed = [f"﻿😀 Springvale Zyx {word} in the town: ann@example.org" for word in "abc"]
+    exposed = [f"\ufeff😀 Springvale Zyx {word} in the town: ann@example.org" for word in "abc"]
     once = "Quuxley in the town: bob@example.org"
     found = by_id(sanitise(documents([*exposed, once, *ordinary])))
-    assert found[0].text == "﻿😀 Spr*  a in the town: [EMAIL]"
+    assert found[0].text == "\ufeff😀 Spr*  a in the town: [EMAIL]"
     assert [span[:3] for span in found[0].spans] == [
         ("term", 3, 13),
         ("term", 14, 17),
@@ -79,8 +79,8 @@ def test_disclosing_terms_are_those_of_the_formula(documents):
 
 
 def test_long_runs_and_many_spans_stay_cheap(documents):
-    texts = ["a" * 300_000 + " @", "1" * 300_000 + ".5", "a@b" + ".c" * 100_000, "é a@b.c " * 30_000]
-    found = by_id(sanitise(documents(texts)))
+    runs = ["a" * 300_000 + " @", "1" * 300_000 + ".5", "a@b" + ".c" * 100_000]
+    found = by_id(sanitise(documents([*runs, "é a@b.c " * 30_000])))
     assert [len(found[i].spans) for i in range(4)] == [0, 0, 1, 30_000]
     assert found[3].text == "é [EMAIL] " * 30_000
 
