@@ -8,11 +8,11 @@ is the minimum of a sliding range, which a monotone queue yields in constant tim
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import groupby
+from itertools import count, groupby, islice
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
@@ -79,33 +79,41 @@ def cut_candidates(
     return places, penalties
 
 
+def _unpadded_starts(places: np.ndarray, windows: Windows) -> tuple[list[int], Iterator[int]]:
+    """How many earlier places lie an unpadded length before each place, and which, in turn."""
+    lengths = np.array(windows.unpadded_lengths, np.int64)
+    index_at = np.full(windows.length + places[-1] + 1, -1, np.int32)
+    index_at[windows.length + places] = np.arange(len(places))
+    starts = index_at[(windows.length + places)[:, None] - lengths]
+    return np.count_nonzero(starts >= 0, axis=1).tolist(), iter(starts[starts >= 0].tolist())
+
+
 def best_cuts(places: np.ndarray, penalties: np.ndarray, windows: Windows) -> np.ndarray:
     """The cheapest choice of ``places``, from the first to the last, at most a window apart."""
-    unpadded_starts = defaultdict(list)
-    for length in windows.unpadded_lengths:
-        starts = np.searchsorted(places, places - length)
-        ends = np.flatnonzero(places[starts] == places - length)
-        for end, start in zip(ends.tolist(), starts[ends].tolist()):
-            unpadded_starts[end].append(start)
-
+    unpadded_counts, unpadded_starts = _unpadded_starts(places, windows)
     at, full, short_penalty = places.tolist(), windows.length, windows.short_penalty
     costs, chosen = [0], [0]
-    # Starts within reach, as (cost + place, index). Both ascend, so the front is the best.
-    queue = deque([(at[0], 0)])
-    for end, (place, penalty) in enumerate(zip(at[1:], penalties[1:].tolist()), 1):
-        while at[queue[0][1]] < place - full:
+    # Starts within reach, as (cost + reach, reach, index). All ascend, so the front is the best.
+    queue = deque([(full, full, 0)])
+    for end, place, penalty, unpadded in islice(
+        zip(count(), at, penalties.tolist(), unpadded_counts), 1, None
+    ):
+        while queue[0][1] < place:
             queue.popleft()
-        cost, best = queue[0]
-        cost += full - place
-        for start in unpadded_starts.get(end, ()):
-            if costs[start] + short_penalty < cost:
-                cost, best = costs[start] + short_penalty, start
+        cost, _, best = queue[0]
+        cost -= place
+        if unpadded:
+            for start in islice(unpadded_starts, unpadded):
+                if costs[start] + short_penalty < cost:
+                    cost, best = costs[start] + short_penalty, start
         cost += penalty
         costs.append(cost)
         chosen.append(best)
-        while queue and queue[-1][0] >= cost + place:
+        reach = place + full
+        rank = cost + reach
+        while queue and queue[-1][0] >= rank:
             queue.pop()
-        queue.append((cost + place, end))
+        queue.append((rank, reach, end))
 
     path = [len(at) - 1]
     while path[-1]:
@@ -202,8 +210,9 @@ def pack(
                 yield pieces
 
     shard = Shards.of(documents, shard_documents).number()
+    text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
     return (
-        documents.select(shard, "doc_id", whole_text().cast("binary").alias("text"))
+        documents.select(shard, "doc_id", text)
         .repartitionById(shuffle_partitions(spark), "shard")
         .sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
         .mapInArrow(pack_shards, _PIECES)

@@ -5,7 +5,6 @@ Spark's own range partitioning draws its bounds from a sample, which differs fro
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass
 
@@ -33,7 +32,9 @@ class Shards:
         return cls(sorted({doc_id for (doc_id,) in firsts}) or [0])
 
     def first_id(self, shard: Column) -> Column:
-        return F.get(F.from_json(F.lit(json.dumps(self.first_ids)), "array<bigint>"), shard)
+        # Spark folds this into one constant. A list of literals would be sent element by element.
+        listing = F.lit(",".join(map(str, self.first_ids)))
+        return F.get(F.split(listing, ",").cast("array<bigint>"), shard)
 
     def number(self) -> Column:
         """A row's ``shard``, from 0, by binary search. Null ids fall into the last."""

@@ -10,14 +10,15 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shopstrata.llm.batches import offsets
 
@@ -26,19 +27,17 @@ ID_TYPE = np.dtype("<u4")
 # A worker remembers the ids of so many fragments of up to so many bytes, about 150 MB in all.
 _REMEMBERED_FRAGMENTS = 1_000_000
 _REMEMBERED_BYTES = 32
-_FRAGMENTS_PER_CALL = 2_000
+_WORDS_PER_CALL = 200
 
-
-def _byte_set(members: bytes) -> bytes:
-    """A table for ``bytes.translate`` that turns the members into 1 and all else into 0."""
-    return bytes(byte in members for byte in range(256))
-
-
-_SPACE = _byte_set(b" \t\n\r")
-_LETTER = _byte_set(bytes(byte for byte in range(128) if chr(byte).isalpha()))
-_STOP = _byte_set(b".,")
+_SPACES, _STOPS = b" \t\n\r", b".,"
 # All white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
-_SURELY_VISIBLE = _byte_set(bytes(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3}))
+_SURELY_VISIBLE = bytes(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})
+_WORD_STARTS = {bytes([space, visible]) for space in _SPACES for visible in _SURELY_VISIBLE}
+
+# Tables for ``bytes.translate``. Two bytes in a row share the low bit if a word starts with them,
+# and the next bit if a stop follows a letter.
+_AS_FIRST = bytes((byte in _SPACES) + 2 * bytes([byte]).isalpha() for byte in range(256))
+_AS_SECOND = bytes((byte in _SURELY_VISIBLE) + 2 * (byte in _STOPS) for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,6 +55,9 @@ def _splits_predictably(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and all(byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
+        and not definition["model"].get("continuing_subword_prefix")
+        and not definition["model"].get("end_of_word_suffix")
         and not any(
             token["lstrip"]
             or token["rstrip"]
@@ -74,10 +76,18 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _splits_predictably(json.loads(definition))
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._added_tokens = [token.content.encode() for token in added]
+        added = self._tokenizer.get_added_tokens_decoder()
+        # Blanks before an added token aren't split, since the pattern never sees that token.
+        openers = {token.content.encode()[0] for token in added.values()}
+        self._as_second = bytes(bits * (b not in openers) for b, bits in enumerate(_AS_SECOND))
+        self._word_starts = {
+            start for start in _WORD_STARTS if self._may_cut and start[1] not in openers
+        }
         self._known: dict[bytes, bytes] = {}
         ids = range(max(self._tokenizer.get_vocab().values()) + 1)
+        # A byte-level vocabulary spells each byte as one character.
+        self._byte_counts = np.array([len(self._tokenizer.id_to_token(i) or "") for i in ids])
+        self._byte_counts[list(added)] = [len(token.content.encode()) for token in added.values()]
         self.spellings = self._tokenizer.decode_batch([[token_id] for token_id in ids])
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -102,32 +112,45 @@ class Encoder:
         """Marks the last blank before a word, and a full stop or comma after a letter."""
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_cut and data:
-            space, visible, letter, stop = (
-                np.frombuffer(data.translate(table), bool)
-                for table in (_SPACE, _SURELY_VISIBLE, _LETTER, _STOP)
-            )
-            is_cut[:-2] = space[:-1] & visible[1:]
-            is_cut[1:-1] |= letter[:-1] & stop[1:]
-            # Blanks before an added token aren't split, since the pattern never sees that token.
-            for token in self._added_tokens:
-                is_cut[[match.start() - 1 for match in re.finditer(re.escape(token), data)]] = False
+            first = np.frombuffer(data.translate(_AS_FIRST), np.uint8)
+            pairs = first[:-1] & np.frombuffer(data.translate(self._as_second), np.uint8)[1:]
+            np.equal(pairs, 1, out=is_cut[:-2])
+            is_cut[1:-1] |= pairs == 2
         return is_cut
 
     def _ids_of(self, fragments: list[bytes]) -> list[bytes]:
+        # Frequent words are met early, so it is the latest that are forgotten.
         if len(self._known) > _REMEMBERED_FRAGMENTS:
-            self._known.clear()
+            while len(self._known) > 0.75 * _REMEMBERED_FRAGMENTS:
+                self._known.popitem()
         found = list(map(self._known.get, fragments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            places = missing[first : first + _FRAGMENTS_PER_CALL]
-            texts = [fragments[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = array("I", encoding.ids).tobytes()
+        words, others = [], []
+        for place, ids in enumerate(found):
+            if ids is None:
+                (words if fragments[place][:2] in self._word_starts else others).append(place)
+        for places, encode in ((words, self._encode_together), (others, self._encode_singly)):
+            for place, ids in zip(places, encode([fragments[place] for place in places])):
+                found[place] = ids
                 if len(fragments[place]) <= _REMEMBERED_BYTES:
-                    self._known[fragments[place]] = found[place]
+                    self._known[fragments[place]] = ids
         return found
 
+    def _plain_ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+    def _encode_singly(self, fragments: list[bytes]) -> Iterator[bytes]:
+        return (self._plain_ids(fragment).tobytes() for fragment in fragments)
+
+    def _encode_together(self, words: list[bytes]) -> Iterator[bytes]:
+        """Words may follow anything, so many go into one call and are parted by their lengths."""
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            group = words[first : first + _WORDS_PER_CALL]
+            ids = self._plain_ids(b"".join(group))
+            edges = np.searchsorted(offsets(self._byte_counts[ids]), offsets(list(map(len, group))))
+            packed, edges = ids.tobytes(), (edges * ids.itemsize).tolist()
+            yield from (packed[start:end] for start, end in pairwise(edges))
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
