@@ -136,7 +136,8 @@ def _gaps_to_true_neighbours(placed: DataFrame, width: int, k: int, sample_size:
     indexed = placed.where("NOT is_query")
     scored = indexed.select("point", "id", "vector").mapInArrow(brute_force, _SCORED)
     asked = probes.selectExpr("point AS probe", "id AS query_id", "places AS query_places")
-    others = scored.join(F.broadcast(asked), "probe").where("vec_id <> query_id")
+    merged = top_k(scored, ["probe"], _nearest_first(), k + 1)
+    others = merged.join(F.broadcast(asked), "probe").where("vec_id <> query_id")
     truth = top_k(others, ["probe"], _nearest_first(), k)
     gap = F.array_min(F.zip_with("places", "query_places", lambda a, b: F.abs(a - b)))
     gaps = indexed.join(F.broadcast(truth), "point").select(gap.alias("gap"))
