@@ -13,7 +13,16 @@ from shopstrata.operators.joins import lookup, union_all
 from shopstrata.runtime import checkpointed, shuffle_partitions
 
 
-def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
+def _spread_long(cursors: DataFrame, spread_from: int) -> DataFrame:
+    """Deal out the cursors with many later items, so that no task expands a whole large basket."""
+    is_long = F.size("later") >= spread_from
+    tasks = shuffle_partitions(cursors.sparkSession)
+    return cursors.where(~is_long).union(cursors.where(is_long).repartition(tasks))
+
+
+def frequent_itemsets(
+    members: DataFrame, min_baskets: int, max_size: int, spread_from: int = 50
+) -> DataFrame:
     """Sorted ``items`` and ``basket_count`` of all sets of 2 to ``max_size`` frequent items.
 
     ``members`` holds distinct ``basket`` and ``item`` rows. Baskets are first cut to their
@@ -31,7 +40,7 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int) -> Da
         .selectExpr("slice(later, 1, 0) AS prefix", "later")
     )
     levels = []
-    for _ in range(2, max_size + 1):
+    for size in range(2, max_size + 1):
         cursors = (
             cursors.where("size(later) > 1")
             .selectExpr("*", "posexplode(later)")
@@ -39,6 +48,8 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int) -> Da
                 "array_append(prefix, col) AS prefix", "slice(later, pos + 2, size(later)) AS later"
             )
         )
+        if size == 2:
+            cursors = _spread_long(cursors, spread_from)
         level = checkpointed(
             cursors.selectExpr("prefix", "explode(later) AS item")
             .groupBy("prefix", "item")

@@ -52,4 +52,5 @@ def test_frequent_itemsets_are_exact(members, baskets):
     )
     expected = sorted((list(subset), count) for subset, count in counts.items() if count >= 5)
     assert any(len(subset) == 4 for subset, _ in expected)
-    assert sorted_rows(frequent_itemsets(members, min_baskets=5, max_size=4)) == expected
+    found = frequent_itemsets(members, min_baskets=5, max_size=4, spread_from=10)
+    assert sorted_rows(found) == expected
