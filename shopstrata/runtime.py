@@ -90,15 +90,12 @@ def shared_folder(spark: SparkSession) -> str:
     process.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not named and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = _temporary_folder()
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(named or _temporary_folder())
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
