@@ -42,7 +42,7 @@ def test_a_refresh_rewrites_only_touched_months_and_equals_a_rebuild(lake, table
         return sorted_rows(lake.read(SILVER, order_lines.TABLE))
 
     def january_files():
-        folder = Path(lake.data_path(SILVER, order_lines.TABLE), "purchase_month=2024-01")
+        (folder,) = Path(lake.config.root, SILVER, order_lines.TABLE).glob("*/*=2024-01")
         return {(path.name, path.stat().st_mtime_ns) for path in folder.iterdir()}
 
     before_may = "month(exported_at) < 5"
