@@ -33,6 +33,8 @@ RUN_BYTES = 8 << 20
 
 _ROW_BYTES = 100
 _SENTENCE_ENDS = (".", "!", "?", '."', '!"', '?"')
+# A sentence ends between a closing token and one that opens with a blank, or after a line break.
+_CLOSES, _OPENS, _BREAKS = 1, 2, 4
 _PIECES = """
     doc_id bigint, copy_no bigint, start bigint, length bigint, token_ids binary,
     doc_tokens bigint, sequence_id bigint, offset bigint
@@ -123,12 +125,20 @@ def best_cuts(places: np.ndarray, penalties: np.ndarray, windows: Windows) -> np
 
 @lru_cache(maxsize=1)
 def _token_traits(encoder: Encoder) -> np.ndarray:
-    """Per token id, whether it ends like a sentence, starts with a blank, and ends a line."""
+    """Per token id, the sum of ``_CLOSES``, ``_OPENS`` and ``_BREAKS`` as far as they apply."""
     traits = [
-        (token.endswith(_SENTENCE_ENDS), token[:1].isspace(), token.endswith(("\n", "。")))
+        _CLOSES * token.endswith(_SENTENCE_ENDS)
+        + _OPENS * token[:1].isspace()
+        + _BREAKS * token.endswith(("\n", "。"))
         for token in encoder.spellings
     ]
-    return np.array(traits).T.copy()
+    return np.array(traits, np.uint8)
+
+
+def _sentence_ends(ids: np.ndarray, encoder: Encoder) -> np.ndarray:
+    traits = _token_traits(encoder)[ids]
+    pairs = (traits[:-1] & (_CLOSES | _BREAKS)) | (traits[1:] & _OPENS)
+    return np.flatnonzero(pairs >= (_CLOSES | _OPENS)) + 1
 
 
 def _pack_run(
@@ -136,10 +146,9 @@ def _pack_run(
 ) -> pa.RecordBatch:
     copy_numbers, doc_ids, texts = zip(*run)
     ids, text_edges = encoder.encode(texts)
-    closes, opens, breaks = _token_traits(encoder).take(ids, axis=1)
-    sentence_ends = np.flatnonzero(closes[:-1] & opens[1:] | breaks[:-1]) + 1
+    sentence_ends = _sentence_ends(ids, encoder)
 
-    ids = np.insert(ids, text_edges[1:], end_id).astype(ID_TYPE, copy=False)
+    ids = np.insert(ids, text_edges[1:], end_id)
     document_edges = text_edges + np.arange(len(text_edges))
     sentence_ends += np.searchsorted(text_edges[1:], sentence_ends, side="right")
 
@@ -172,7 +181,7 @@ def _runs(shard_rows: Iterable[tuple]) -> Iterator[list[_Document]]:
             if held >= RUN_BYTES:
                 yield sorted(run, key=itemgetter(0))
                 run, held = [], 0
-            run.append(_Document(copy_no, doc_id, text))
+            run.append(_Document(copy_no, doc_id, text.decode(errors="replace").encode()))
             held += len(text) + _ROW_BYTES
     yield sorted(run, key=itemgetter(0))
 
@@ -210,9 +219,8 @@ def pack(
                 yield pieces
 
     shard = Shards.of(documents, shard_documents).number()
-    text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
     return (
-        documents.select(shard, "doc_id", text)
+        documents.select(shard, "doc_id", whole_text().cast("binary").alias("text"))
         .repartitionById(shuffle_partitions(spark), "shard")
         .sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
         .mapInArrow(pack_shards, _PIECES)

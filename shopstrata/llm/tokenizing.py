@@ -102,11 +102,10 @@ class Encoder:
             pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]
         ).dictionary_encode()
         encoded = self._ids_of(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = pa.LargeListArray.from_arrays(
-            offsets(list(map(len, encoded))) // ID_TYPE.itemsize,
-            np.frombuffer(b"".join(encoded), np.uint32),
-        ).take(fragments.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(edges, text_edges)]
+        _, id_edges, ids = pa.array(encoded, pa.large_binary()).take(fragments.indices).buffers()
+        id_edges = np.frombuffer(id_edges, np.int64, len(edges))
+        text_edges = id_edges[np.searchsorted(edges, text_edges)] // ID_TYPE.itemsize
+        return np.frombuffer(ids, ID_TYPE, text_edges[-1]), text_edges
 
     def _safe_cuts(self, data: bytes) -> np.ndarray:
         """Marks the last blank before a word, and a full stop or comma after a letter."""
@@ -137,7 +136,7 @@ class Encoder:
 
     def _plain_ids(self, text: bytes) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32)
+        return np.array(encoding.ids, ID_TYPE)
 
     def _encode_singly(self, fragments: list[bytes]) -> Iterator[bytes]:
         return (self._plain_ids(fragment).tobytes() for fragment in fragments)
