@@ -116,8 +116,9 @@ def _near_repeats(suspects: DataFrame, likeness: Likeness) -> DataFrame:
         .select("variant", "earlier", F.array(*gaps).alias("earlier_gaps"))
     )
     edits = F.size(F.array_remove(F.array_union(F.array(*gaps), "earlier_gaps"), -1))
+    # Spark would otherwise broadcast variants by the far smaller size of their lines.
     candidates = (
-        lookup(variants, partners, "variant", "inner")
+        lookup(variants, partners.hint("merge"), "variant", "inner")
         .where((F.col("earlier") < F.col("turn")) & (edits <= likeness.max_edits))
         .select("turn", "earlier")
         .distinct()
