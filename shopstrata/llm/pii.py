@@ -146,14 +146,18 @@ def _disclosing_terms(
 def _term_spans(
     texts: DataFrame, holders: DataFrame, threshold: float, min_support: int, rank: int
 ) -> DataFrame:
-    """Per ``digest``, the spans ``added`` for terms that disclose one of the text's entities."""
+    """Per ``digest``, the spans ``added`` for terms that disclose one of the text's entities.
+
+    The hints keep Spark from broadcasting exploded words by the size of their compressed texts.
+    """
     mentions = checkpointed(_recurring_mentions(holders, min_support))
     exposed = lookup(holders.select("digest", "text"), mentions, "digest", "semi")
     exposed = spooled(exposed.distinct())
-    pairs = lookup(exposed.select("digest", _distinct_terms()), mentions, "digest", "inner")
+    terms = exposed.select("digest", _distinct_terms())
+    pairs = lookup(terms.hint("merge"), mentions, "digest", "inner")
     disclosing = _disclosing_terms(texts, pairs, threshold, min_support)
     verdicts = (
-        lookup(pairs, disclosing, ["entity", "term"], "inner")
+        lookup(pairs.hint("merge"), disclosing, ["entity", "term"], "inner")
         .groupBy("digest", "term")
         .agg(F.bool_and("stem_is_safe").alias("stem_is_safe"))
     )
@@ -168,7 +172,7 @@ def _term_spans(
         F.when(F.col("stem_is_safe"), generalised).otherwise("").alias("replacement"),
     )
     return (
-        lookup(occurrences, verdicts, ["digest", "term"], "inner")
+        lookup(occurrences.hint("merge"), verdicts, ["digest", "term"], "inner")
         .groupBy("digest")
         .agg(F.collect_list(span).alias("added"))
     )
