@@ -82,11 +82,14 @@ def json_field(key: str) -> Column:
     return F.try_element_at("fields", F.lit(key))
 
 
-def _with_numbers_marked(line: str, schema: str) -> Column:
-    """A line as a struct. Spark passes numbers through a double, so they are parsed as strings."""
-    marked = F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+def _as_struct(line: Column, schema: str) -> Column:
     options = {**_STRICT, "columnNameOfCorruptRecord": UNREADABLE}
-    return F.from_json(marked, f"{schema}, {UNREADABLE} string", options)
+    return F.from_json(line, f"{schema}, {UNREADABLE} string", options)
+
+
+def _numbers_marked(line: str) -> Column:
+    """A line with its numbers turned into marked strings, which Spark won't round to doubles."""
+    return F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
 
 
 def _unmarked(text: Column) -> Column:
@@ -96,7 +99,7 @@ def _unmarked(text: Column) -> Column:
 
 def json_text(key: str) -> Column:
     """A parsed line's string under ``key``, or any other value as JSON with every digit."""
-    as_landed = _unmarked(_with_numbers_marked("raw_line", f"`{key}` string")[key])
+    as_landed = _unmarked(_as_struct(_numbers_marked("raw_line"), f"`{key}` string")[key])
     has_other_value = json_type(json_field(key)) != "null"
     return F.coalesce(json_string(json_field(key)), F.when(has_other_value, as_landed))
 
@@ -108,14 +111,17 @@ def decode_records(text: DataFrame, schema: str) -> DataFrame:
     each line that isn't one JSON object or has a value that its column can't take.
     """
     declared = StructType.fromDDL(schema)
-    # Only a line with an undeclared key, or with more after a closing brace, is parsed twice.
-    may_hold_more = rf'"(?=\s*:)(?<![^\\]"(?:{"|".join(declared.names)})")|\}}\s*\S'
+    # Only a line with an undeclared key, a value other than text, or more after a closing brace
+    # needs more than one plain parse.
+    is_undeclared = rf'(?<![^\\]"(?:{"|".join(declared.names)})")'
+    unusual = rf'["}}](?:(?=\s*+:)(?:{is_undeclared}|\s*+:\s*+(?!"|null))|(?<=\}})\s*+\S)'
     line = F.col("_line")
+    record = _as_struct(F.coalesce(_numbers_marked("_unusual"), line), schema)
     records = (
         text.where(~is_blank_line("value"))
         .withColumnRenamed("value", "_line")
-        .select(line, F.inline(F.array(_with_numbers_marked("_line", schema))))
-        .withColumn("_unusual", F.when(line.rlike(may_hold_more), line))
+        .withColumn("_unusual", F.when(line.rlike(unusual), line))
+        .select("*", F.inline(F.array(record)))
     )
     texts = [column.name for column in declared if column.dataType == StringType()]
     is_unreadable = F.isnotnull(UNREADABLE) | (F.isnotnull("_unusual") & F.isnull("fields"))
