@@ -111,16 +111,15 @@ def decode_records(text: DataFrame, schema: str) -> DataFrame:
     each line that isn't one JSON object or has a value that its column can't take.
     """
     declared = StructType.fromDDL(schema)
-    # Only a line with an undeclared key, a value other than text, or more after a closing brace
-    # needs more than one plain parse.
-    is_undeclared = rf'(?<![^\\]"(?:{"|".join(declared.names)})")'
-    unusual = rf'["}}](?:(?=\s*+:)(?:{is_undeclared}|\s*+:\s*+(?!"|null))|(?<=\}})\s*+\S)'
+    # A line with nothing but declared keys and text values needs only one plain parse.
+    usual_member = rf'\s*+"(?:{"|".join(declared.names)})"\s*+:\s*+(?:{_STRING}|null)\s*+,?'
+    usual = rf"\A\s*+\{{(?:{usual_member})*+\}}\s*+\z"
     line = F.col("_line")
     record = _as_struct(F.coalesce(_numbers_marked("_unusual"), line), schema)
     records = (
         text.where(~is_blank_line("value"))
         .withColumnRenamed("value", "_line")
-        .withColumn("_unusual", F.when(line.rlike(unusual), line))
+        .withColumn("_unusual", F.when(~line.rlike(usual), line))
         .select("*", F.inline(F.array(record)))
     )
     texts = [column.name for column in declared if column.dataType == StringType()]
