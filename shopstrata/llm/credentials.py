@@ -137,7 +137,7 @@ def find_credentials(
 
     Every input row gives one output row and is scanned by itself, whether its id is repeated or
     null. A null text is empty, and texts of any length are read whole. Spans are ordered by start
-    and then as ``parts`` are. Other columns are ignored. No text is shuffled.
+    and then as ``parts`` are. Other columns are ignored, and no rows give no rows.
     """
     detected = detect(F.col("text"), [*(part.detector for part in parts), _SCOPE_BREAK])
     scanned = spooled(

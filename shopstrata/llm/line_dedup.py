@@ -169,7 +169,8 @@ def dedup_lines(
 
     Every row stays with all its other columns, even if no line is left. A null text stays null, and
     lines of any length are compared whole. Null ids come last, and different texts under one id
-    follow their hashes. Rows equal in id and text are one document and get the same result.
+    follow their hashes. Rows equal in id and text are one document and get the same result. No rows
+    give no rows.
     """
     findings = _repeated_lines(documents, likeness)
     found = with_findings(documents, findings, extra_bytes=4 * F.size("redundant"))

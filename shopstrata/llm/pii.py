@@ -194,7 +194,7 @@ def sanitise(
     Every input row gives one output row, whether its id is repeated or null, and counts as one
     document. Equal texts get equal results, and a document without entities is unchanged. A null
     text is empty, and texts of any length are read whole. Spans with the same start follow the
-    order of the detectors, terms last. Other columns are ignored.
+    order of the detectors, terms last. Other columns are ignored, and no rows give no rows.
     """
     texts = documents.select("doc_id", whole_text())
     scanned = texts.withColumn("found", detect(F.col("text"), detectors))

@@ -118,7 +118,7 @@ def near_duplicate_groups(
 
     Texts of any length are read whole. One shorter than a shingle is one shingle, and a null or
     blank one has fingerprint 0. Every input row gives one output row, repeated or not. A null id
-    names a group only if it has no other. Other columns are ignored.
+    names a group only if it has no other. Other columns are ignored, and no rows give no rows.
     """
     return _grouped(documents, shingle_words, max_distance).select(
         "key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
