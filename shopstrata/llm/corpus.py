@@ -49,8 +49,9 @@ def with_findings(
 def labelled_texts(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``text`` and ``label`` of the documents that ``labels`` (``doc_id``, ``label``) mark 0 or 1.
 
-    A document with both marks counts as 1. Beyond ``max_examples`` labels, those with the smallest
-    hashes are used, which bounds the broadcast that spares the corpus a shuffle.
+    A document with both marks counts as 1. Copies with the same label count once, so that a large
+    group of them can't outweigh everything else. Beyond ``max_examples`` labels, those with the
+    smallest hashes are used, which bounds the broadcast that spares the corpus a shuffle.
     """
     marks = checkpointed(
         labels.select("doc_id", F.col("label").cast("int"))
@@ -62,4 +63,4 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, max_examples: int) -
         draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
         marks = marks.where(draw < 2 * max_examples / count).orderBy(draw).limit(max_examples)
     labelled = documents.select("doc_id", whole_text()).join(F.broadcast(marks), "doc_id")
-    return labelled.select(F.make_valid_utf8("text").alias("text"), "label")
+    return labelled.select(F.make_valid_utf8("text").alias("text"), "label").distinct()

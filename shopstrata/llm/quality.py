@@ -152,8 +152,7 @@ def _log_count_ratios(examples: DataFrame, smoothing: float) -> np.ndarray:
 
 def _bounded_sample(examples: DataFrame, max_indicators: int) -> tuple[list, np.ndarray]:
     """Indicators and signs of the examples with the smallest draws, as many as fit the bound."""
-    sizes = examples.groupBy("draw").agg(F.sum(F.col("size") + 1).alias("size")).toArrow()
-    sizes = sizes.sort_by("draw")
+    sizes = examples.selectExpr("draw", "size + 1L AS size").toArrow().sort_by("draw")
     fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_indicators, side="right")
     if fitting < len(sizes):
         examples = examples.where(F.col("draw") < sizes["draw"][fitting].as_py())
@@ -177,8 +176,8 @@ def fit_quality(
     by nature and runs in one process, on a sample of them with up to ``max_indicators`` n-grams in
     all, four bytes each. Both samples are chosen by hash, so a rerun gives the same model.
 
-    Null labels and ids are ignored, and a repeated row counts each time. With labels of one class
-    every text leans to that class; with none, every score is 0.5.
+    Null labels and ids are ignored, and copies of a labelled text count once. With labels of one
+    class every text leans to that class; without labels or documents, every score is 0.5.
     """
     find_buckets = text_function(documents.sparkSession, ngram_buckets, "array<int>")
     draw = F.xxhash64("text", "label").alias("draw")

@@ -111,8 +111,8 @@ def fit_toxicity(
     ``max_terms`` strongest terms, ties by code point. The trees learn from three quarters of the
     examples and are calibrated on the rest; both use all if a part would lack a class.
 
-    Null labels and ids are ignored. A repeated row counts each time, and equal texts share a fold.
-    Without both classes, every score is the smoothed share of toxic labels: 0.5 without any.
+    Null labels and ids are ignored. Copies of a labelled text count once. Without both classes,
+    every score is the smoothed share of toxic labels: 0.5 without labels or documents.
     """
     examples = spooled(labelled_texts(documents, labels, max_examples))
     count, toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()

@@ -120,6 +120,13 @@ def test_training_samples_keep_to_their_bounds(documents, table):
     assert all((score >= 0.5) == (number % 2 == 0) for number, score in scores)
 
 
+def test_a_large_group_of_copies_does_not_crowd_out_the_other_examples(documents, table):
+    texts = documents(["JUNK!! JUNK!!", "other words", *["the same fine words"] * 500])
+    labels = table(LABELS, [(number, int(number > 0)) for number in range(502)])
+    scores = sorted_rows(fit_quality(texts, labels, max_indicators=100).score(texts))
+    assert [score > 0.5 for _, score in scores[:3]] == [False, True, True]
+
+
 def test_held_out_labels_are_never_learned_from(spark, sample_tables):
     used = queries.training_labels(spark, sample_tables, "toxic")
     remainders = used.selectExpr("crc32(string(doc_id)) % 3").distinct()
