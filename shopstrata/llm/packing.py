@@ -26,12 +26,14 @@ from shopstrata.llm.batches import sorted_distinct
 from shopstrata.llm.corpus import whole_text
 from shopstrata.llm.shards import Shards
 from shopstrata.llm.tokenizing import ID_TYPE, Encoder, shared_encoder
-from shopstrata.runtime import ship_package, shuffle_partitions
+from shopstrata.runtime import ship_package
 
 # A shard is packed in runs of about so many bytes, which bounds the memory of a task.
 RUN_BYTES = 8 << 20
 
 _ROW_BYTES = 100
+# A sequence id is its shard, followed by so many bits that count within the shard.
+_SEQUENCE_BITS = 32
 _SENTENCE_ENDS = (".", "!", "?", '."', '!"', '?"')
 # A sentence ends between a closing token and one that opens with a blank, or after a line break.
 _CLOSES, _OPENS, _BREAKS = 1, 2, 4
@@ -202,8 +204,9 @@ def pack(
 
     A null or empty text is just ``end_id``, and a long one fills as many sequences as it needs.
     Every row is packed: rows with the same id are told apart by ``copy_no``, in the order of their
-    texts, and null ids come last. Of equally good cuts the later wins. Other columns are ignored,
-    and no documents give no pieces.
+    texts, and null ids come last. The rows of an id that fills several shards are spread over them,
+    which shuffles its texts once more and leaves their ``copy_no`` distinct but with gaps. Of
+    equally good cuts the later wins. Other columns are ignored, and no documents give no pieces.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -212,19 +215,18 @@ def pack(
     def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for shard, shard_rows in groupby(rows, itemgetter(0)):
-            encoder, next_sequence = shared_encoder(definition.value), shard << 32
+            encoder, next_sequence = shared_encoder(definition.value), shard << _SEQUENCE_BITS
             for run in _runs(shard_rows):
                 pieces = _pack_run(run, encoder, end_id, windows, next_sequence)
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
-    shard = Shards.of(documents, shard_documents).number()
-    return (
-        documents.select(shard, "doc_id", whole_text().cast("binary").alias("text"))
-        .repartitionById(shuffle_partitions(spark), "shard")
-        .sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
-        .mapInArrow(pack_shards, _PIECES)
-    )
+    shards = Shards.of(documents, shard_documents)
+    texts = documents.select("doc_id", whole_text().cast("binary").alias("text"))
+    pieces = shards.deal(texts).mapInArrow(pack_shards, _PIECES)
+    # Each shard counts an id's rows from 0, so the counts of shards that share one are interleaved.
+    lane = shards.number() - F.shiftright("sequence_id", _SEQUENCE_BITS)
+    return pieces.withColumn("copy_no", F.col("copy_no") * shards.width() + lane)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, windows: Windows = Windows()) -> DataFrame:

@@ -6,44 +6,99 @@ Spark's own range partitioning draws its bounds from a sample, which differs fro
 from __future__ import annotations
 
 import math
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.ranking import number_rows
+from shopstrata.runtime import shuffle_partitions
 
 # Beyond this number, shards grow instead of multiplying, which bounds the list of first ids.
 MAX_SHARDS = 1 << 17
 
 
+def sort_id() -> Column:
+    """A row's ``doc_id``, with null as the largest there is."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+
+
+def _spread_out(crowded: DataFrame) -> DataFrame:
+    """Deal rows by text over their id's shards. Equal rows are counted and dealt as ``copies``."""
+    turns = F.sequence(F.lit(0), F.least("count", "width") - 1)
+    return (
+        crowded.groupBy("shard", "width", "doc_id", "text")
+        .count()
+        .withColumn("turn", F.explode(turns))
+        .selectExpr(
+            "int(shard - pmod(hash(text) + turn, width)) AS shard",
+            "doc_id",
+            "text",
+            "int((count - turn - 1) div width + 1) AS copies",
+        )
+    )
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    placed = rows.repartitionById(shuffle_partitions(rows.sparkSession), "shard")
+    return placed.sortWithinPartitions("shard", F.asc_nulls_last("doc_id"), "text")
+
+
 @dataclass(frozen=True)
 class Shards:
-    """The smallest ``doc_id`` of each shard; there is always at least one."""
+    """The smallest ``sort_id`` of each shard; there is always at least one.
+
+    An id is crowded if it has so many rows that it starts several shards.
+    """
 
     first_ids: list[int]
 
     @classmethod
     def of(cls, documents: DataFrame, size: int) -> Shards:
         """Shards of ``size`` rows each, found by sorting the ids alone."""
-        numbered = number_rows(documents.select("doc_id").dropna(), ["doc_id"], "number")
+        # The second column lets the sort cut a crowded id into several ranges.
+        ids = documents.select(sort_id().alias("id"), F.spark_partition_id().alias("origin"))
+        numbered = number_rows(ids, ids.columns, "number")
         size = max(size, math.ceil(numbered.count() / MAX_SHARDS))
-        firsts = numbered.where((F.col("number") - 1) % size == 0).select("doc_id").collect()
-        return cls(sorted({doc_id for (doc_id,) in firsts}) or [0])
+        firsts = numbered.where((F.col("number") - 1) % size == 0).select("id").collect()
+        return cls(sorted(first for (first,) in firsts) or [0])
 
     def first_id(self, shard: Column) -> Column:
         # Spark folds this into one constant. A list of literals would be sent element by element.
         listing = F.lit(",".join(map(str, self.first_ids)))
         return F.get(F.split(listing, ",").cast("array<bigint>"), shard)
 
+    def _count(self, precedes: Callable[[Column, Column], Column]) -> Column:
+        """How many first ids precede a row's id, by binary search."""
+
+        def advance(count: Column, stride: Column) -> Column:
+            is_reached = precedes(self.first_id(count + stride - 1), sort_id())
+            return F.when(is_reached, count + stride).otherwise(count)
+
+        strides = [1 << power for power in reversed(range(len(self.first_ids).bit_length()))]
+        return F.aggregate(F.lit(strides), F.lit(0), advance)
+
     def number(self) -> Column:
-        """A row's ``shard``, from 0, by binary search. Null ids fall into the last."""
-        last = len(self.first_ids) - 1
+        """The ``shard`` of a row's id, from 0; for a crowded id, the last of those it starts."""
+        return F.greatest(self._count(operator.le) - 1, F.lit(0)).alias("shard")
+
+    def width(self) -> Column:
+        """How many shards, up to its ``number``, share the rows with a row's id."""
+        started = self._count(operator.le) - self._count(operator.lt)
+        return F.greatest(started, F.lit(1)).alias("width")
 
-        def advance(shard: Column, stride: Column) -> Column:
-            is_reached = self.first_id(shard + stride) <= F.col("doc_id")
-            return F.when(is_reached, shard + stride).otherwise(shard)
+    def deal(self, documents: DataFrame) -> DataFrame:
+        """``shard``, ``doc_id`` and ``text`` of every row, each shard in order in one partition.
 
-        strides = F.lit([1 << power for power in range(last.bit_length(), -1, -1)])
-        start = F.when(F.isnull("doc_id"), last).otherwise(0)
-        return F.aggregate(strides, start, advance).alias("shard")
+        What a shard gets doesn't depend on how the ``documents`` are partitioned.
+        """
+        rows = documents.select(self.number(), "doc_id", "text")
+        if len(set(self.first_ids)) == len(self.first_ids):
+            return _in_order(rows)
+        rows = rows.select("*", self.width())
+        ordinary = rows.where("width = 1").drop("width").withColumn("copies", F.lit(1))
+        dealt = _in_order(ordinary.union(_spread_out(rows.where("width > 1"))))
+        repeats = F.explode(F.sequence(F.lit(1), "copies"))
+        return dealt.select("*", repeats).select("shard", "doc_id", "text")

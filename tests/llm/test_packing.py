@@ -1,7 +1,7 @@
 """Packed pieces give back every document's tokens, and their cuts are the cheapest possible."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 from itertools import groupby, pairwise
 from pathlib import Path
@@ -109,6 +109,22 @@ def test_odd_rows_are_all_packed_whatever_the_partitioning(odd_documents, no_doc
     assert packed(no_documents, Windows()) == []
 
 
+@pytest.mark.parametrize("crowded_id", [0, 17, None])
+def test_the_rows_of_a_crowded_id_are_spread_over_shards(table, crowded_id):
+    rows = [(doc_id, f"Text {doc_id}.") for doc_id in range(40)]
+    rows += [(crowded_id, "A copy.")] * 101 + [(crowded_id, f"Other {n}.") for n in range(50)]
+    documents = table("doc_id bigint, text string", rows)
+    pieces = packed(documents, Windows(256), shard_documents=10)
+    assert pieces == packed(documents.repartition(7), Windows(256), shard_documents=10)
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) <= 25
+    assert max(sequence_lengths(pieces)) <= 256
+    assert len({(piece.doc_id, piece.copy_no) for piece in pieces}) == len(rows)
+    found = Counter((p.doc_id, *np.frombuffer(p.token_ids, ID_TYPE).tolist()) for p in pieces)
+    assert found == Counter((doc_id, *token_ids(text)) for doc_id, text in rows)
+    placed = sorted((p.sequence_id >> 32, np.inf if p.doc_id is None else p.doc_id) for p in pieces)
+    assert all(earlier <= later for (_, earlier), (_, later) in pairwise(placed))
+
+
 def test_runs_are_bounded_and_keep_repeats_apart(monkeypatch):
     monkeypatch.setattr(packing, "RUN_BYTES", 3000)
     rows = [(0, doc_id, b"x" * 1000) for doc_id in (1, 1, 2, 2, 3)]
