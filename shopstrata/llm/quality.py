@@ -150,10 +150,17 @@ def _log_count_ratios(examples: DataFrame, smoothing: float) -> np.ndarray:
     return ratios
 
 
-def _bounded_sample(examples: DataFrame, max_indicators: int) -> tuple[list, np.ndarray]:
-    """Indicators and signs of the examples with the smallest draws, as many as fit the bound."""
-    sizes = examples.selectExpr("draw", "size + 1L AS size").toArrow().sort_by("draw")
-    fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_indicators, side="right")
+def _bounded_sample(
+    examples: DataFrame, max_examples: int, max_indicators: int
+) -> tuple[list, np.ndarray]:
+    """Indicators and signs of the examples with the smallest draws, as many as fit both bounds.
+
+    There can be more examples than labels, since any number of texts may share a labelled id.
+    """
+    sizes = examples.selectExpr("draw", "size + 1L AS size").orderBy("draw")
+    sizes = sizes.limit(max_examples + 1).toArrow()
+    reached = np.cumsum(sizes["size"].to_numpy()[:max_examples])
+    fitting = np.searchsorted(reached, max_indicators, side="right")
     if fitting < len(sizes):
         examples = examples.where(F.col("draw") < sizes["draw"][fitting].as_py())
     sample = examples.toArrow()
@@ -187,6 +194,6 @@ def fit_quality(
         .withColumn("size", F.size("buckets"))
     )
     ratios = _log_count_ratios(examples, smoothing)
-    rows, signs = _bounded_sample(examples, max_indicators)
+    rows, signs = _bounded_sample(examples, max_examples, max_indicators)
     weights, bias = dual_coordinate_descent(rows, signs, ratios, cost)
     return QualityModel(ratios, weights.astype(np.float32), bias)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shopstrata.llm import queries
+from shopstrata.llm import quality, queries
 from shopstrata.llm.corpus import labelled_texts, read_table
 from shopstrata.llm.quality import dual_coordinate_descent, fit_quality, ngram_buckets
 from shopstrata.llm.toxicity import fit_toxicity
@@ -120,6 +120,19 @@ def test_training_samples_keep_to_their_bounds(documents, table):
     assert all((score >= 0.5) == (number % 2 == 0) for number, score in scores)
 
 
+def test_many_texts_under_one_labelled_id_keep_to_the_bound(table, monkeypatch):
+    sample_sizes = []
+
+    def recording_descent(rows, *arguments):
+        sample_sizes.append(len(rows))
+        return dual_coordinate_descent(rows, *arguments)
+
+    monkeypatch.setattr(quality, "dual_coordinate_descent", recording_descent)
+    texts = table("doc_id bigint, text string", [(1, f"text {number}") for number in range(200)])
+    fit_quality(texts, table(LABELS, [(1, 1)]), max_examples=50)
+    assert sample_sizes == [50]
+
+
 def test_a_large_group_of_copies_does_not_crowd_out_the_other_examples(documents, table):
     texts = documents(["JUNK!! JUNK!!", "other words", *["the same fine words"] * 500])
     labels = table(LABELS, [(number, int(number > 0)) for number in range(502)])
