@@ -1,11 +1,14 @@
 """Reducing repeated and versioned rows to one row per key.
 
-Both operators are aggregates rather than windows: copies collapse before the shuffle, however
+The batch operators are aggregates rather than windows: copies collapse before the shuffle, however
 many there are, and columns that nobody reads are pruned back to the scan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,21 @@ def latest_rows(rows: DataFrame, *keys: str, version: str = "exported_at") -> Da
     )
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch, without a shuffle or any state.
+
+    On a stream, ``dropDuplicates`` shuffles every copy to the task that holds its key. After this,
+    that task gets one copy for every batch of some thousand rows.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema.toNullable())
+
+
 def collapse_copies(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per key, where rows of one key are copies; ``source_rows`` counts them."""
     values = [name for name in rows.columns if name not in keys]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.functions.times import wall_clock
+from shopstrata.operators.versions import thin_copies
 from shopstrata.silver.clickstream import TIMELY_WITHIN_SECS, typed_events
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.schemas import LANDED_CLICKSTREAM
@@ -85,6 +86,7 @@ def timely_events(landed: DataFrame, condition: str = "true") -> DataFrame:
             f"{instant('coalesce(heartbeat_at, event_at)')} AS event_at",
             f"{instant('heartbeat_at')} AS heartbeat_at",
         )
+        .transform(thin_copies)
         .withWatermark("event_at", f"{TIMELY_WITHIN_SECS + 1} seconds")
         # Spark would push a filter that doesn't mention event_at in front of the watermark.
         .where(~F.col("event_at").eqNullSafe(F.col("heartbeat_at")))

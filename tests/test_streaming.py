@@ -105,6 +105,18 @@ def test_events_that_a_windowed_job_leaves_out_are_counted(spark, lake):
     assert spark.conf.getAll == settings
 
 
+def test_copies_of_one_event_collapse_before_they_are_shuffled(lake):
+    flood = [event("a", 5)] * 3000 + [event("b", 5, user=None), event("c", 5, user=None)]
+    land(lake.config, "clickstream/flood.json", json_lines(flood))
+    query = windows.start_hourly_traffic(lake, Pace(state_partitions=2))
+    query.awaitTermination()
+    metrics = [state.customMetrics for state in query.recentProgress[0].stateOperators]
+    dropped = [each.get("numDroppedDuplicateRows") for each in metrics]
+    assert [count for count in dropped if count is not None] == [0]
+    finish(lake, windows.start_hourly_traffic)
+    assert sorted_rows(lake.read(GOLD, windows.HOURLY_TRAFFIC)) == [(at(0), "page_view", 3, 1)]
+
+
 def test_hours_are_written_when_closed_and_a_future_clock_loses_nothing(lake):
     start = windows.start_hourly_traffic
     run(lake, start, event("a", 5), event("future", 5000, received=6), event("b", 119))
