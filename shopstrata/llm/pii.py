@@ -110,21 +110,31 @@ def _recurring_mentions(holders: DataFrame, min_support: int) -> DataFrame:
     return lookup(mentions, representatives, "entity", "inner")
 
 
-def _disclosing_terms(
-    texts: DataFrame, pairs: DataFrame, threshold: float, min_support: int
-) -> DataFrame:
-    """Each ``entity`` and ``term`` that reach the threshold, and whether ``stem_is_safe``."""
-    total = float(texts.count())
-    stem = F.substring("term", 1, STEM_LENGTH).alias("stem")
-    frequencies = spooled(
+def _term_frequencies(texts: DataFrame, min_support: int) -> DataFrame:
+    return (
         texts.select(_distinct_terms())
         .groupBy("term")
         .agg(F.count("*").alias("term_documents"))
         .where(F.col("term_documents") >= min_support)
     )
+
+
+def _frequency_ceiling(total: float, threshold: float) -> Column:
+    """In how many documents a term can occur and still disclose a mention's entity.
+
+    The two can't meet more often than the entity occurs, so p(t) is at most p(c) ** threshold.
+    """
+    return F.ceil(total * F.pow(F.col("entity_documents") / total, threshold))
+
+
+def _disclosing_terms(
+    pairs: DataFrame, frequencies: DataFrame, total: float, threshold: float, min_support: int
+) -> DataFrame:
+    """Each ``entity`` and ``term`` that reach the threshold, and whether ``stem_is_safe``."""
+    stem = F.substring("term", 1, STEM_LENGTH).alias("stem")
     stems = frequencies.groupBy(stem).agg(F.max("term_documents").alias("stem_documents"))
     together = (
-        pairs.groupBy("entity", "entity_documents", "term")
+        pairs.groupBy("entity", "entity_documents", "term", "term_documents")
         .agg(F.sum("copies").alias("joint_documents"), F.count("*").alias("support"))
         .where(F.col("support") >= min_support)
     )
@@ -135,9 +145,7 @@ def _disclosing_terms(
     # A stem is at least as common as any of its terms, and can't tell more than its own content.
     stem_content = F.log(total / F.col("stem_documents"))
     stem_is_safe = (F.length("term") > STEM_LENGTH) & (stem_content < allowed)
-    disclosing = lookup(together, frequencies, "term", "inner").where(
-        (entity_content > 0) & (mutual_information >= allowed)
-    )
+    disclosing = together.where((entity_content > 0) & (mutual_information >= allowed))
     return lookup(disclosing.select("*", stem), stems, "stem", "inner").select(
         "entity", "term", stem_is_safe.alias("stem_is_safe")
     )
@@ -148,14 +156,22 @@ def _term_spans(
 ) -> DataFrame:
     """Per ``digest``, the spans ``added`` for terms that disclose one of the text's entities.
 
-    The hints keep Spark from broadcasting exploded words by the size of their compressed texts.
+    Terms that are too common to disclose an entity are never paired with it, which spares most
+    pairs and loses none that counts. The hints keep Spark from broadcasting exploded words by the
+    size of their compressed texts.
     """
+    total = float(texts.count())
+    ceiling = _frequency_ceiling(total, threshold)
+    frequencies = spooled(_term_frequencies(texts, min_support))
     mentions = checkpointed(_recurring_mentions(holders, min_support))
-    exposed = lookup(holders.select("digest", "text"), mentions, "digest", "semi")
-    exposed = spooled(exposed.distinct())
-    terms = exposed.select("digest", _distinct_terms())
-    pairs = lookup(terms.hint("merge"), mentions, "digest", "inner")
-    disclosing = _disclosing_terms(texts, pairs, threshold, min_support)
+    ceilings = mentions.groupBy("digest").agg(F.max(ceiling).alias("ceiling"))
+    exposed = lookup(holders.select("digest", "text"), mentions, "digest", "semi").distinct()
+    exposed = spooled(exposed.join(ceilings.hint("shuffle_hash"), "digest"))
+    terms = exposed.select("digest", "ceiling", _distinct_terms()).hint("merge")
+    rare = spooled(lookup(terms, frequencies, "term", "inner").where("term_documents <= ceiling"))
+    pairs = lookup(rare.hint("merge"), mentions, "digest", "inner")
+    pairs = pairs.where(F.col("term_documents") <= ceiling)
+    disclosing = _disclosing_terms(pairs, frequencies, total, threshold, min_support)
     verdicts = (
         lookup(pairs.hint("merge"), disclosing, ["entity", "term"], "inner")
         .groupBy("digest", "term")

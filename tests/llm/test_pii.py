@@ -78,6 +78,18 @@ def test_disclosing_terms_are_those_of_the_formula(documents):
     assert found == expected and len(expected) > 20
 
 
+def test_a_term_discloses_up_to_the_frequency_that_the_formula_allows(documents):
+    # Among 100 texts, a term tells over half of a twice-named entity if it is in 14 or fewer.
+    exposed = [f"rarer commoner {word} ann@example.org" for word in "ab"]
+    others = ["rarer commoner"] * 12 + ["commoner"] + ["nothing"] * 85
+    found = by_id(sanitise(documents([*exposed, *others]), threshold=0.5))
+    assert [found[i].text for i in range(3)] == [
+        " commoner a [EMAIL]",
+        " commoner b [EMAIL]",
+        "rarer commoner",
+    ]
+
+
 def test_long_runs_and_many_spans_stay_cheap(documents):
     runs = ["a" * 300_000 + " @", "1" * 300_000 + ".5", "a@b" + ".c" * 100_000]
     found = by_id(sanitise(documents([*runs, "é a@b.c " * 30_000])))
