@@ -58,9 +58,12 @@ def read_options(*, multiline: bool = True, keep_empty_text: bool = False) -> di
     return options
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write an export in parts. Null is an empty field and empty text is ``""``."""
-    rows.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", **options: object) -> None:
+    """Write an export in parts. Null is an empty field and empty text is ``""``.
+
+    ``options`` are further options of Spark's CSV writer, such as ``compression``.
+    """
+    rows.write.mode(mode).options(**{**WRITE_OPTIONS, **options}).csv(path)
 
 
 def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -179,7 +179,7 @@ class Lakehouse:
                 observation, F.count("*").alias("rows"), *measures
             )
             path = home.path_of(state.folder)
-            counted.write.save(path, self.config.table_format, "append", state.partition_by)
+            self._writer(counted).save(path, mode="append", partitionBy=state.partition_by)
 
         if state:
             schema = StructType.fromJson(state.schema)
@@ -236,7 +236,7 @@ class Lakehouse:
         state, home = self._stored_state(layer, table), self._home(layer, table)
         with home.new_folder() as staged:
             conformed = rows.to(StructType.fromJson(state.schema).toNullable())
-            conformed.write.save(home.path_of(staged), self.config.table_format, "append")
+            self._writer(conformed).save(home.path_of(staged), mode="append")
         state = replace(
             self.finish_rewrite(layer, table),
             staged=staged,
@@ -251,17 +251,17 @@ class Lakehouse:
         state = self._stored_state(layer, table)
         if state.staged is None:
             return state
-        path, table_format = self.data_path(layer, table), self.config.table_format
+        path = self.data_path(layer, table)
         staged, column = self._load(layer, table, state, state.staged), state.partition_by
         scope = "static" if state.replaced is None else "dynamic"
-        writer = _laid_out(staged, state, layout).write.option("partitionOverwriteMode", scope)
-        writer.save(path, table_format, "overwrite", column)
+        writer = self._writer(_laid_out(staged, state, layout))
+        writer.save(path, mode="overwrite", partitionBy=column, partitionOverwriteMode=scope)
         if state.replaced:
             # A dynamic overwrite passes over the partitions that have lost all their rows.
             filled = staged.select(F.col(column).cast("string")).distinct().collect()
             for value in set(state.replaced) - {row[0] or NULL_PARTITION for row in filled}:
                 folder = f"{path}/{column}={quote(value, safe=' ')}"
-                staged.drop(column).limit(0).write.save(folder, table_format, "overwrite")
+                self._writer(staged.drop(column).limit(0)).save(folder, mode="overwrite")
         state = replace(state, staged=None, replaced=None)
         self._commit(layer, table, state)
         return state
@@ -295,6 +295,14 @@ class Lakehouse:
         path, schema = self._home(layer, table).path_of(folder), StructType.fromJson(state.schema)
         return self.spark.read.load(path, self.config.table_format, schema)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Parquet is compressed with Zstandard, unless the session has chosen a codec."""
+        writer = rows.write.format(self.config.table_format)
+        if self.config.table_format != "parquet":
+            return writer
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        return writer.option("compression", codec)
+
     def _commit(self, layer: str, table: str, state: TableState) -> None:
         self._home(layer, table).commit(asdict(state), filter(None, [state.folder, state.staged]))
         self._enter_in_catalog(layer, table, state)

@@ -3,11 +3,13 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from shopstrata.config import SchemaNames
+from shopstrata.runtime import session_settings
 from shopstrata.sources import files
 from shopstrata.sources.batch_tables import BatchTable, latest_per_key
 from shopstrata.sources.lakehouse import GOLD, Lakehouse
@@ -47,6 +49,20 @@ def test_a_new_catalog_finds_stored_tables_and_their_partitions(spark, lake, tab
         reopened.read(GOLD, "absent")
 
 
+def test_tables_are_stored_with_zstandard_unless_the_session_chooses(spark, lake):
+    def codecs() -> set[str]:
+        parts = map(pq.read_metadata, Path(lake.config.root).rglob("*.parquet"))
+        return {part.row_group(0).column(0).compression for part in parts}
+
+    lake.write(GOLD, "numbers", spark.range(100))
+    assert codecs() == {"ZSTD"}
+    lake.rewrite(GOLD, "numbers", spark.range(50))
+    assert codecs() == {"ZSTD"}
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        lake.write(GOLD, "numbers", spark.range(100))
+    assert codecs() == {"SNAPPY"}
+
+
 def test_sql_sees_each_overwrite_and_append(spark, lake):
     counts = []
     for size, mode in ((3, "overwrite"), (2, "append"), (1, "overwrite")):
