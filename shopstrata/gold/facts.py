@@ -12,8 +12,17 @@ from shopstrata.functions.keys import UNKNOWN_KEY, date_key, surrogate_key
 from shopstrata.functions.measures import count_total, money_total
 from shopstrata.functions.text import or_unknown
 from shopstrata.functions.times import days_between, month_label
-from shopstrata.gold.dimensions import CUSTOMER, PRODUCT, SELLER, Dimension, member_keys
+from shopstrata.gold.dimensions import (
+    CUSTOMER,
+    PRODUCT,
+    PROMOTION,
+    SELLER,
+    SHIPPING,
+    Dimension,
+    member_keys,
+)
 from shopstrata.operators.joins import lookup, union_all
+from shopstrata.operators.skew import Transform
 from shopstrata.runtime import map_concurrently
 from shopstrata.shop import Shop, open_shop
 from shopstrata.silver.orders import with_order_value
@@ -37,12 +46,24 @@ def _with_key(rows: DataFrame, shop: Shop, dimension: Dimension) -> DataFrame:
     return keyed.fillna(UNKNOWN_KEY, dimension.key)
 
 
+def _keys_from_ids(*dimensions: Dimension) -> Transform:
+    """Derive keys from ids that are null unless known, so that no shuffle has to carry the keys."""
+    return lambda rows: rows.withColumns(
+        {each.key: each.make_key(each.natural_key) for each in dimensions}
+    )
+
+
+def _key_of_known_customer(days: DataFrame) -> DataFrame:
+    key = F.when(F.col("known_customer"), CUSTOMER.make_key(CUSTOMER.natural_key))
+    return days.withColumn(CUSTOMER.key, key.otherwise(UNKNOWN_KEY))
+
+
 def with_members(rows: DataFrame, shop: Shop, *dimensions: Dimension) -> DataFrame:
     """Add the dimensions' keys, and clear the ids that led to an unknown member."""
     for dimension in dimensions:
         known_id = F.expr(f"IF({dimension.key} = '{UNKNOWN_KEY}', NULL, {dimension.natural_key})")
         rows = _with_key(rows, shop, dimension).withColumn(dimension.natural_key, known_id)
-    return rows
+    return rows.transform(_keys_from_ids(*dimensions))
 
 
 def order_line_rows(shop: Shop) -> DataFrame:
@@ -134,12 +155,20 @@ def activity_rows(shop: Shop) -> DataFrame:
 
 
 class Fact(NamedTuple):
-    """A fact table, the amount that its control totals sum, and the keys that only joins need."""
+    """A fact table, the amount that its control totals sum, and the keys that only joins need.
+
+    ``rekeyed`` derives the keys again from the other columns, after the rows' last shuffle.
+    """
 
     table: str
     rows: Callable[[Shop], DataFrame]
     amount: str
     join_keys: tuple[str, ...]
+    rekeyed: Transform = lambda rows: rows
+
+    def by_month(self, rows: DataFrame) -> DataFrame:
+        """Give each month few files, yet split one that is too large."""
+        return self.rekeyed(rows.hint("rebalance", FACT_MONTH))
 
 
 ORDER_LINE = Fact(
@@ -147,15 +176,30 @@ ORDER_LINE = Fact(
     order_line_rows,
     "net_amount",
     ("customer_key", "product_key", "seller_key", "promotion_key", "shipping_key"),
+    _keys_from_ids(CUSTOMER, PRODUCT, SELLER, PROMOTION, SHIPPING),
+)
+RETURN = Fact(
+    "fact_return",
+    return_rows,
+    "refund_amount",
+    ("customer_key", "product_key"),
+    _keys_from_ids(CUSTOMER, PRODUCT),
+)
+ACTIVITY = Fact(
+    "fact_customer_activity",
+    activity_rows,
+    "net_spend",
+    ("customer_key", "date_key"),
+    _key_of_known_customer,
 )
-RETURN = Fact("fact_return", return_rows, "refund_amount", ("customer_key", "product_key"))
-ACTIVITY = Fact("fact_customer_activity", activity_rows, "net_spend", ("customer_key", "date_key"))
 
 FACTS = (ORDER_LINE, RETURN, ACTIVITY)
 
 
 def write_fact(shop: Shop, fact: Fact) -> DataFrame:
-    shop.build(GOLD, fact.table, lambda: fact.rows(shop), partition_by=FACT_MONTH)
+    shop.build(
+        GOLD, fact.table, lambda: fact.rows(shop), partition_by=FACT_MONTH, layout=fact.by_month
+    )
     return shop.lake.read(GOLD, fact.table)
 
 

@@ -44,13 +44,26 @@ CHECKS = (
 )
 
 
+def _mark_linked(lines: DataFrame, members: dict[str, DataFrame]) -> DataFrame:
+    """Add ``has_<key>`` for each key column: whether its dimension holds the line's key.
+
+    Distinct keys are looked up first, so lines are shuffled only by a key of which some dangle.
+    """
+    marked = lines
+    for key, dimension in members.items():
+        if lines.select(key).distinct().join(dimension, key, "anti").isEmpty():
+            marked = marked.withColumn(f"has_{key}", F.lit(True))
+        else:
+            marked = mark_known(marked, dimension, key, f"has_{key}")
+    return marked
+
+
 def _totals(shop: Shop) -> DataFrame:
-    """One row with every total that the checks use, from a single scan of each table."""
+    """One row with every total that the checks use."""
     gold = partial(shop.lake.read, GOLD)
     known = f"customer_key <> '{UNKNOWN_KEY}'"
-    lines = gold(ORDER_LINE.table)
-    for dimension in _LINKED_DIMENSIONS:
-        lines = mark_known(lines, gold(dimension.table), dimension.key, f"has_{dimension.key}")
+    members = {dimension.key: gold(dimension.table) for dimension in _LINKED_DIMENSIONS}
+    lines = _mark_linked(gold(ORDER_LINE.table), members)
     is_linked = " AND ".join(f"has_{dimension.key}" for dimension in _LINKED_DIMENSIONS)
     customers = shop.raw("market_customers")
     per_table = union_all(

@@ -6,8 +6,8 @@ put a shared account or a robot into one task, so a hot user is treated differen
 * Their time is cut into slices as wide as the gap. No session can end inside such a slice, so the
   events are reduced to one row per slice, and only those rows pass through the user's window: at
   most 17,568 a year for a gap of 30 minutes, however many events the user has.
-* Where the order of single events matters, they are numbered by a range sort, which spreads them
-  over all tasks even if they share one second.
+* Where the order of single events matters, a window per slice numbers them. Where a slice is itself
+  too large for that, a range sort spreads them over all tasks even if they share one second.
 
 Events have ``event_id``, ``user_id`` and ``event_at``, in whole seconds. They are ordered by time
 and then by id, and rows with the same id are copies.
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopstrata.functions.times import time_slice
-from shopstrata.operators.joins import lookup
+from shopstrata.operators.joins import broadcast_if_small, lookup
 from shopstrata.operators.ranking import number_rows, with_neighbour
 from shopstrata.operators.skew import Transform, route_by_size
 from shopstrata.runtime import checkpointed
@@ -30,8 +30,8 @@ SESSION_GAP_SECS = 1800
 _SLICE_KEYS = ["slice_no", "user_id"]
 
 
-def _by_user() -> WindowSpec:
-    return Window.partitionBy("user_id").orderBy("event_at", "event_id")
+def _by_user(*within: str) -> WindowSpec:
+    return Window.partitionBy(*within, "user_id").orderBy("event_at", "event_id")
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -72,9 +72,12 @@ def session_slices(
     )
 
 
-def _sessionize_whole(deliveries: DataFrame, gap_secs: int) -> DataFrame:
-    """An event's copies are neighbours, so the distance to the next event counts them."""
-    by_user = _by_user()
+def _sessionize_whole(deliveries: DataFrame, gap_secs: int, *within: str) -> DataFrame:
+    """An event's copies are neighbours, so the distance to the next event counts them.
+
+    The columns named in ``within`` cut a user's history into parts that each start afresh.
+    """
+    by_user = _by_user(*within)
     next_delivery = F.coalesce(F.lead("delivery_no").over(by_user), F.col("deliveries") + 1)
     opening_no = F.max(F.expr("IF(opens_session, event_no, NULL)")).over(_so_far(by_user))
     return (
@@ -113,16 +116,38 @@ def _with_previous(numbered: DataFrame, *columns: str) -> DataFrame:
     return with_neighbour(numbered, "user_id", "event_no", -1, F.struct(*columns).alias("previous"))
 
 
+def _ordered_in_slices(deliveries: DataFrame, gap_secs: int) -> DataFrame:
+    """The distinct events, with an ``event_no`` and a ``previous_at`` that hold within a slice."""
+    sliced = _sliced(deliveries, gap_secs)
+    columns = [*sliced.columns, "source_rows", "event_no", "previous_at"]
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return _sessionize_whole(rows, gap_secs, "slice_no").select(columns)
+
+    def split(rows: DataFrame) -> DataFrame:
+        events = _with_previous(_numbered(rows), "event_at")
+        return events.withColumn("previous_at", F.col("previous.event_at")).select(columns)
+
+    return route_by_size(sliced, _SLICE_KEYS, whole=whole, split=split)
+
+
 def _sessionize_split(deliveries: DataFrame, gap_secs: int) -> DataFrame:
-    events = _numbered(deliveries)
-    slices = session_slices(events, F.min("event_no").alias("first_no"), gap_secs=gap_secs)
-    opening_no = F.min("first_no").over(Window.partitionBy("user_id", "session_seq"))
-    sessions = slices.withColumn("opening_no", opening_no)
-    sequenced = _sliced(_with_previous(events, "event_at"), gap_secs)
-    return lookup(sequenced, sessions, _SLICE_KEYS).selectExpr(
+    events = checkpointed(_ordered_in_slices(deliveries, gap_secs))
+    measures = F.min("event_no").alias("first_no"), F.count("*").alias("size")
+    by_session = Window.partitionBy("user_id", "session_seq").orderBy("slice_no")
+    slices = session_slices(events, *measures, gap_secs=gap_secs).select(
+        *_SLICE_KEYS,
+        "session_seq",
+        "session_start",
+        "first_no",
+        F.col("previous_at").alias("before_slice"),
+        (F.sum("size").over(_so_far(by_session)) - F.col("size")).alias("earlier_events"),
+    )
+    slices = broadcast_if_small(checkpointed(slices), F.octet_length("user_id") * 2 + 128)
+    return lookup(events, slices, _SLICE_KEYS).selectExpr(
         "*",
-        "event_no - opening_no + 1 AS event_index",
-        "bigint(event_at - previous.event_at) AS secs_since_prev",
+        "earlier_events + event_no - first_no + 1 AS event_index",
+        "bigint(event_at - IF(event_no = first_no, before_slice, previous_at)) AS secs_since_prev",
     )
 
 

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstrata.analytics.visits import summarize_sessions
-from shopstrata.gold import facts, mart
+from shopstrata.gold import facts, mart, validation
 from shopstrata.operators import skew
 from shopstrata.operators.ranking import top_k
 from shopstrata.runtime import session_settings
 from shopstrata.shop import FolderShop
+from tests.comparison import sorted_rows
 
 
 @pytest.fixture
@@ -87,6 +88,28 @@ def test_facts_force_no_broadcast_and_use_no_python(spark, shop, plan_of, fact):
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
+@pytest.mark.parametrize("fact", facts.FACTS, ids=lambda fact: fact.table)
+def test_facts_are_dealt_to_their_months_without_surrogate_keys(shop, plan_of, fact):
+    rows = fact.rows(shop)
+    dealt = fact.by_month(rows)
+    (carried,) = re.findall(r"Exchange\nInput (.*)\nArguments: .*REBALANCE", plan_of(dealt))
+    assert not re.search("(customer|product|seller|promotion|shipping)_key", carried)
+    assert sorted_rows(dealt) == sorted_rows(rows)
+
+
+def test_lines_are_joined_only_by_a_key_of_which_some_dangle(table, plan_of):
+    lines = table("sound int, broken int", [(1, 1), (1, 2), (1, 2), (1, None)])
+    members = {key: table(f"{key} int", [(1,), (1,)]) for key in lines.columns}
+    marked = validation._mark_linked(lines, members)
+    assert sum(step.endswith("Join") for step in steps(plan_of(marked))) == 1
+    assert sorted_rows(marked.drop("sound")) == [
+        (1, True, True),
+        (2, True, False),
+        (2, True, False),
+        (None, True, False),
+    ]
+
+
 def test_a_month_of_a_fact_is_read_without_the_others(shop, plan_of):
     plan = plan_of(facts.write_fact(shop, facts.RETURN).where("fact_month = '2024-03'"))
     assert re.search(r"PartitionFilters: .*fact_month#\d+ = 2024-03", plan)

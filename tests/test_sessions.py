@@ -8,6 +8,7 @@ from itertools import groupby
 import pytest
 
 from shopstrata.analytics.attribution import DIRECT, attribute_purchases
+from shopstrata.operators.ranking import number_rows
 from shopstrata.operators.sessions import (
     over_sessions,
     session_slices,
@@ -80,6 +81,27 @@ def test_a_burst_within_one_second_is_ordered_by_event_id(table):
     assert sorted_rows(numbered) == [(f"{number:04d}", number) for number in range(1, 501)]
 
 
+def test_only_the_bursts_of_a_busy_user_take_the_range_sort(table, monkeypatch):
+    sorted_sizes = []
+
+    def noted(rows, *arguments):
+        sorted_sizes.append(rows.count())
+        return number_rows(rows, *arguments)
+
+    monkeypatch.setattr("shopstrata.operators.sessions.number_rows", noted)
+    offsets = sorted([*range(0, 100, 2), *[11] * 100, *[71] * 100])
+    events = [
+        ("robot", START + timedelta(seconds=at), f"{number:03d}", "a")
+        for number, at in enumerate(offsets)
+    ]
+    pauses = [None, *(later - earlier for earlier, later in zip(offsets, offsets[1:]))]
+    found = sessionize(table(EVENTS, events), GAP)
+    assert sorted_rows(found.select("event_id", "event_index", "secs_since_prev")) == [
+        (f"{number:03d}", number + 1, pause) for number, pause in enumerate(pauses)
+    ]
+    assert sum(sorted_sizes) <= 220
+
+
 def test_only_a_pause_of_more_than_half_an_hour_ends_a_session(table):
     offsets = [0, 1799, 1799 + 1800, 1799 + 1800 + 1801]
     events = [("user_1", START + timedelta(seconds=at), str(at), "a") for at in offsets]
