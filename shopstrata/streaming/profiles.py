@@ -7,13 +7,9 @@ bound. A profile holds only the number of open items, and moves by what each bat
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from shopstrata.operators.joins import union_all
 from shopstrata.runtime import checkpointed
@@ -33,6 +29,10 @@ _PROFILE_SCHEMA = """
 # A second stateful step could drop late rows, but without a watermark no row is late.
 _CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": False}
 
+# The state never expires, so it is kept off the heap unless the caller has chosen a store.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _profile_table(lake: Lakehouse) -> BatchTable:
     path = lake.table_path(GOLD, _PROFILES)
@@ -46,35 +46,27 @@ def read_profiles(lake: Lakehouse, changed_since: int = 0) -> DataFrame:
 
 
 def _cart_changes(events: DataFrame) -> DataFrame:
-    """``user_id`` and ``count_change`` whenever a product enters or leaves a user's cart."""
-
-    def follow_item(
-        item: tuple, batches: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        before = tuple(state.get) if state.exists else ("", 0)
-        newest = (max(zip(batch["moment"], batch["in_cart"].tolist())) for batch in batches)
-        latest = max(before, *newest)
-        state.update(latest)
-        if change := latest[1] - before[1]:
-            yield pd.DataFrame({"user_id": [item[0]], "count_change": [change]})
+    """``user_id`` and ``count_change`` whenever a product enters or leaves a user's cart.
 
+    An aggregate tells where an item is after a batch, but not where it was before. So its reports
+    get a rising ``version``, and a stay in or out of the cart is known by the last version on the
+    other side, which stands still while the stay lasts. The first report of each stay is a change.
+    """
+    item = ["user_id", "product_id"]
     return (
         events.where("product_id IS NOT NULL AND event_type IN ('add_to_cart', 'purchase')")
-        # A valid event time has a fixed width, so this text sorts by time and then by id.
-        .selectExpr(
-            "user_id",
-            "product_id",
-            "concat_ws('', event_time, event_id) AS moment",
-            "int(event_type = 'add_to_cart') AS in_cart",
-        )
-        .groupBy("user_id", "product_id")
-        .applyInPandasWithState(
-            follow_item,
-            outputStructType="user_id string, count_change int",
-            stateStructType="moment string, in_cart int",
-            outputMode="append",
-            timeoutConf="NoTimeout",
+        .withColumn("in_cart", F.expr("event_type = 'add_to_cart'"))
+        .groupBy(item)
+        .agg(F.expr("max((event_at, event_id, in_cart)) AS latest"), F.expr("count(*) AS version"))
+        .groupBy(item)
+        .agg(
+            F.expr("max(IF(latest.in_cart, version, 0)) AS last_in"),
+            F.expr("max(IF(latest.in_cart, 0, version)) AS last_out"),
         )
+        .where("last_in > 0")
+        .withColumn("stay", F.least("last_in", "last_out"))
+        .dropDuplicates([*item, "stay"])
+        .selectExpr("user_id", "IF(last_in > last_out, 1, -1) AS count_change")
     )
 
 
@@ -121,4 +113,6 @@ def start_profiles(lake: Lakehouse, pace: Pace = Pace()) -> StreamingQuery:
         _profile_table(lake).append(batch_no, computed.withColumn("batch_no", F.lit(batch_no)))
 
     events = clean_events(landed_events(lake, pace).withColumnRenamed("timestamp", "event_time"))
-    return for_each_batch(lake, _PROFILES, changed_profiles(events), publish, pace, _CHAINED_STATE)
+    store = pace.settings.get(_STATE_STORE) or lake.spark.conf.get(_STATE_STORE, _ROCKSDB)
+    settings = {**_CHAINED_STATE, _STATE_STORE: store}
+    return for_each_batch(lake, _PROFILES, changed_profiles(events), publish, pace, settings)

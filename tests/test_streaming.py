@@ -183,6 +183,22 @@ def test_profiles_follow_event_time_and_publish_only_changes(lake):
     assert sorted_rows(profiles.read_profiles(lake, changed_since=1)) == [changed]
 
 
+def test_an_item_enters_and_leaves_the_cart_again_and_again_without_python(lake):
+    add, buy = "add_to_cart", "purchase"
+    batches = [
+        ([event("a", 10, buy)], 0),
+        ([event("b", 20, add), event("c", 15, buy)], 1),
+        ([event("d", 30, add), event("e", 25, buy), event("b", 20, add)], 1),
+        ([event("f", 30, buy)], 0),
+        ([event("g", 5, add), event("d", 30, add)], 0),
+        ([event("h", 40, add)], 1),
+    ]
+    for events, open_items in batches:
+        progress = run(lake, profiles.start_profiles, *events)
+        assert profiles.read_profiles(lake).first().open_cart_items == open_items
+        assert not any("Pandas" in each.operatorName for each in progress.stateOperators)
+
+
 def test_an_older_order_export_only_moves_the_first_export_time(lake):
     header = orders.current_orders(lake).columns[:-1]
     for status, minute in ((" Shipped", 20), ("created", 10)):
