@@ -130,7 +130,8 @@ class LakehouseConfig:
 
     Tables are stored under ``<root>/<layer>/<table>`` and named
     ``<catalog>.<schema_prefix><schema>.<table>``. The landing zone and the checkpoint folder lie
-    under ``root`` too unless they are given.
+    under ``root`` too unless they are given. Batch jobs compress Parquet tables with
+    ``default_codec``, unless the session has chosen a codec.
     """
 
     root: str
@@ -146,6 +147,7 @@ class LakehouseConfig:
     reviews: ReviewFeedSource = ReviewFeedSource()
     clickstream: ClickstreamSource = ClickstreamSource()
     generator: GeneratorSettings = GeneratorSettings()
+    default_codec: str = "snappy"
 
     def landing_path(self, *parts: str) -> str:
         return _join(self.landing_zone or _join(self.root, "landing"), *parts)

@@ -34,6 +34,8 @@ SAVE_MODES = ("overwrite", "append", "ignore", "errorifexists")
 # The name that Spark gives the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_SESSION_CODEC = "spark.sql.parquet.compression.codec"
+
 Layout = Callable[[DataFrame], DataFrame]
 
 
@@ -91,6 +93,7 @@ class Lakehouse:
         """A new, empty lakehouse in the shared scratch space, with schemas of its own."""
         root = scratch_folder(spark, "lakehouse")
         prefix = f"scratch_{uuid.uuid4().hex[:12]}_"
+        settings = {"default_codec": "zstd", **settings}
         return cls(spark, LakehouseConfig(root, schema_prefix=prefix, **settings))
 
     def schema_name(self, layer: str) -> str:
@@ -296,11 +299,10 @@ class Lakehouse:
         return self.spark.read.load(path, self.config.table_format, schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Parquet is compressed with Zstandard, unless the session has chosen a codec."""
         writer = rows.write.format(self.config.table_format)
         if self.config.table_format != "parquet":
             return writer
-        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        codec = self.spark.conf.get(_SESSION_CODEC, self.config.default_codec)
         return writer.option("compression", codec)
 
     def _commit(self, layer: str, table: str, state: TableState) -> None:

@@ -50,6 +50,8 @@ def test_a_new_catalog_finds_stored_tables_and_their_partitions(spark, lake, tab
 
 
 def test_tables_are_stored_with_zstandard_unless_the_session_chooses(spark, lake):
+    lake = Lakehouse(spark, replace(Lakehouse.scratch(spark).config, root=lake.config.root))
+
     def codecs() -> set[str]:
         parts = map(pq.read_metadata, Path(lake.config.root).rglob("*.parquet"))
         return {part.row_group(0).column(0).compression for part in parts}
