@@ -7,10 +7,11 @@ import math
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shopstrata.runtime import small_table
+from shopstrata.operators.joins import union_all
+from shopstrata.runtime import session_settings, small_table
 from shopstrata.sources.lakehouse import NULL_PARTITION, Lakehouse
 from shopstrata.sources.listing import list_files
 
@@ -21,6 +22,9 @@ TARGET_FILE_BYTES = 128 << 20
 # Merged files take less room than the small ones did, so a first pass may leave too many.
 _MAX_PASSES = 3
 
+# Each partition adds a scan to the plan, so a table with more of them takes several rewrites.
+_PARTITIONS_PER_REWRITE = 100
+
 
 def file_sizes(lake: Lakehouse, layer: str, table: str) -> DataFrame:
     """``files``, ``bytes`` and ``largest`` per ``partition``, which is '' if the table has none."""
@@ -33,10 +37,10 @@ def file_sizes(lake: Lakehouse, layer: str, table: str) -> DataFrame:
     )
 
 
-def _files_wanted(sizes: DataFrame, target_bytes: int) -> dict[str, int]:
-    """The right number of files for each partition with too many of them or too large a one."""
+def _untidy(sizes: DataFrame, target_bytes: int) -> list[Row]:
+    """The sizes of each partition with too many files or too large a one."""
     untidy = sizes.where(f"files > 1 + 2 * bytes / {target_bytes} OR largest > 2L * {target_bytes}")
-    return {row.partition: math.ceil(row.bytes / target_bytes) for row in untidy.collect()}
+    return sorted(untidy.collect())
 
 
 def _partition_name(column: str | None) -> Column:
@@ -61,6 +65,41 @@ def _one_task_per_file(rows: DataFrame, column: str | None, wanted: dict[str, in
     )
 
 
+def _scanned_apart(rows: DataFrame, column: str | None, partitions: list[str]) -> DataFrame:
+    """Read stored ``partitions`` so that no task gets files of two of them."""
+    return union_all(rows.where(_partition_name(column) == name) for name in partitions)
+
+
+def _merging_settings(target_bytes: int) -> dict[str, int]:
+    """Have a task read files of up to ``target_bytes`` in all, and write rows as it reads them."""
+    return {
+        "spark.sql.files.maxPartitionBytes": target_bytes,
+        "spark.sql.files.openCostInBytes": 0,
+        "spark.sql.files.minPartitionNum": 1,
+        # Without a writer to spare, a task sorts its rows by partition even if it has only one.
+        "spark.sql.maxConcurrentOutputFileWriters": 2,
+    }
+
+
+def _compact_partitions(
+    lake: Lakehouse, layer: str, table: str, sizes: list[Row], target_bytes: int
+) -> None:
+    """Merge files without a shuffle. Only a partition with a file to be cut up needs one."""
+    stored, column = lake.read(layer, table), lake.state(layer, table).partition_by
+    names = [row.partition for row in sizes]
+    oversized = [row for row in sizes if row.largest > 2 * target_bytes]
+    wanted = {row.partition: math.ceil(row.bytes / target_bytes) for row in oversized}
+    parts = []
+    if merged := [name for name in names if name not in wanted]:
+        parts.append(_scanned_apart(stored, column, merged))
+    if wanted:
+        to_cut = stored.where(_partition_name(column).isin(*wanted))
+        parts.append(_one_task_per_file(to_cut, column, wanted))
+    rows, layout = union_all(parts), partial(_scanned_apart, column=column, partitions=names)
+    with session_settings(lake.spark, _merging_settings(target_bytes)):
+        lake.rewrite(layer, table, rows, names if column else None, same_rows=True, layout=layout)
+
+
 def compact_table(
     lake: Lakehouse, layer: str, table: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> list[str]:
@@ -68,19 +107,20 @@ def compact_table(
 
     A partition is left alone if its files, but for one, hold half the target on average, and none
     holds more than twice the target. Readers see the same rows throughout, also after a stop, and
-    tables built from this one stay fresh.
+    tables built from this one stay fresh. The session's settings for the size of a scan's tasks
+    are changed meanwhile, so a session should compact one table at a time.
     """
     if lake.files.exists(f"{lake.data_path(layer, table)}/_spark_metadata"):
         raise ValueError(f"The files of {table} are listed in a stream's log and must stay.")
-    column = lake.finish_rewrite(layer, table).partition_by
+    lake.finish_rewrite(layer, table)
     rewritten: set[str] = set()
     for _ in range(_MAX_PASSES):
-        wanted = _files_wanted(file_sizes(lake, layer, table), target_bytes)
-        if not wanted:
+        untidy = _untidy(file_sizes(lake, layer, table), target_bytes)
+        if not untidy:
             break
-        log.info("Compacting %d partitions of %s", len(wanted), table)
-        rows = lake.read(layer, table).where(_partition_name(column).isin(*wanted))
-        layout = partial(_one_task_per_file, column=column, wanted=wanted)
-        lake.rewrite(layer, table, rows, wanted if column else None, same_rows=True, layout=layout)
-        rewritten.update(wanted)
+        log.info("Compacting %d partitions of %s", len(untidy), table)
+        for first in range(0, len(untidy), _PARTITIONS_PER_REWRITE):
+            sizes = untidy[first : first + _PARTITIONS_PER_REWRITE]
+            _compact_partitions(lake, layer, table, sizes, target_bytes)
+        rewritten.update(row.partition for row in untidy)
     return sorted(rewritten)

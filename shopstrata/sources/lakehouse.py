@@ -234,12 +234,14 @@ class Lakehouse:
         The rows may come from the table itself. They are staged and committed first, and readers
         take them from there until the table's own files have been replaced. A stop at any moment
         thus shows either all the old rows or all the new ones. With ``same_rows``, tables that were
-        built from this one stay fresh.
+        built from this one stay fresh. For a ``layout`` the rows are staged by partition, so that
+        it can read each one apart.
         """
         state, home = self._stored_state(layer, table), self._home(layer, table)
+        column = state.partition_by if layout else None
         with home.new_folder() as staged:
             conformed = rows.to(StructType.fromJson(state.schema).toNullable())
-            self._writer(conformed).save(home.path_of(staged), mode="append")
+            self._writer(conformed).save(home.path_of(staged), mode="append", partitionBy=column)
         state = replace(
             self.finish_rewrite(layer, table),
             staged=staged,

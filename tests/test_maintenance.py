@@ -5,11 +5,13 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shopstrata.analytics.visits import session_summary
 from shopstrata.bronze.loads import load_rows, quarantine_of
 from shopstrata.gold.dimensions import DIMENSIONS
 from shopstrata.lineage import SOURCES_OF
+from shopstrata.maintenance import compaction
 from shopstrata.maintenance.compaction import compact_table, file_sizes
 from shopstrata.maintenance.retention import erase_dormant_customers
 from shopstrata.plans.refresh import refresh_stale_tables
@@ -22,6 +24,7 @@ from shopstrata.sources.schemas import SOURCE_SCHEMAS
 from tests.awkward_tables import write_tables
 from tests.comparison import sorted_rows
 from tests.hand_made import source_rows
+from tests.stage_metrics import shuffled_rows
 
 OLD, CUTOFF = datetime(2024, 6, 30), datetime(2024, 7, 1)
 
@@ -79,6 +82,40 @@ def test_compaction_changes_files_but_no_row(spark, lake, monkeypatch, partition
     assert compact_table(lake, BRONZE, "events", target) == []
 
 
+def store_small_files(spark, lake: Lakehouse) -> list[tuple]:
+    ids = spark.range(6000, numPartitions=12)
+    rows = ids.selectExpr("id", "sha2(string(id), 256) AS text", "nullif(id % 2, 0) AS month")
+    lake.write(BRONZE, "events", rows, partition_by="month", layout=lambda rows: rows)
+    return sorted_rows(rows)
+
+
+def test_small_files_are_merged_without_shuffling_their_rows(spark, lake):
+    before, target, settings = store_small_files(spark, lake), 80_000, spark.conf.getAll
+    assert shuffled_rows(spark, lambda: compact_table(lake, BRONZE, "events", target)) < 200
+    assert sorted_rows(lake.read(BRONZE, "events")) == before and spark.conf.getAll == settings
+    for sizes in file_sizes(lake, BRONZE, "events").collect():
+        assert 1 < sizes.files <= 1 + 2 * sizes.bytes / target and sizes.largest <= target
+
+
+@pytest.mark.parametrize("finished_writes", [1, 2, 4])
+def test_a_stopped_compaction_loses_and_doubles_no_row(spark, lake, monkeypatch, finished_writes):
+    before, save, saved = store_small_files(spark, lake), DataFrameWriter.save, []
+    monkeypatch.setattr(compaction, "_PARTITIONS_PER_REWRITE", 1)
+
+    def save_then_stop(*arguments, **options):
+        saved.append(save(*arguments, **options))
+        if len(saved) == finished_writes:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "save", save_then_stop)
+        compact_table(lake, BRONZE, "events")
+    assert sorted_rows(lake.read(BRONZE, "events")) == before
+    compact_table(lake, BRONZE, "events")
+    assert sorted_rows(lake.read(BRONZE, "events")) == before
+    assert len(list(Path(lake.config.root).rglob("*.parquet"))) == 2
+
+
 def test_a_stopped_erasure_is_completed_and_leaves_no_trace(spark, lake, table, monkeypatch):
     exports = {"sleeper": OLD, "browser": OLD, "newcomer": CUTOFF}
     lines = ['{"user_id": "sleeper"}', '"sleeper", cut', '{"user_id": "browser"}']
